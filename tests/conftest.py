@@ -3,11 +3,14 @@ from pathlib import Path
 
 import pytest
 
+from tests.awkward_tables import awkward_tables
+from tests.support import write_tables
 from tidepeg import Warehouse, build_session
 
 
 def pytest_addoption(parser):
     parser.addoption("--tables", default="sf0.01", help="the folder under TEST_DATA_DIR that the queries run on")
+    parser.addoption("--awkward-seed", type=int, default=1, help="the seed of the generated awkward tables")
 
 
 @pytest.fixture(scope="session")
@@ -23,6 +26,15 @@ def sample_tables(request) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / request.config.getoption("--tables"))
 
 
+@pytest.fixture(scope="session", params=["sample", "awkward", "empty"])
+def tables(request, spark, sample_tables, tmp_path_factory) -> str:
+    """In turn, the sample tables, generated ones full of odd rows, and tables without any rows."""
+    if request.param == "sample":
+        return sample_tables
+    content = awkward_tables(request.config.getoption("--awkward-seed")) if request.param == "awkward" else {}
+    return write_tables(tmp_path_factory.mktemp(request.param), content)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

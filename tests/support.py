@@ -4,9 +4,11 @@ import math
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -32,6 +34,13 @@ def _zoneless(table: pa.Table) -> pa.Table:
     return table.cast(pa.schema(zip(table.column_names, kinds, strict=True)))
 
 
+def write_tables(folder: Path, tables: Mapping[str, list]) -> str:
+    """Write all input tables into a folder, empty where no rows are given."""
+    for name in SCHEMAS:
+        pq.write_table(_zoneless(arrow_table(name, tables.get(name, []))), folder / f"{name}.parquet")
+    return str(folder)
+
+
 def _sorted_tuples(table: pa.Table) -> list[tuple]:
     """Floats sort last, so that their noise cannot change the order of rows that differ elsewhere."""
     columns = sorted(range(table.num_columns), key=lambda i: pa.types.is_floating(table.schema.types[i]))

@@ -1,13 +1,14 @@
 """The network of USDT payments: who is linked to whom, and where funds come from and go."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidepeg.functions.assets import ZERO_ADDRESS
+from tidepeg.functions.numbers import total
 from tidepeg.operators import graph
 from tidepeg.operators.joins import lookup
-from tidepeg.operators.labels import addresses, entities, exchange_labels, excluding
-from tidepeg.operators.transfers import between_parties, each_once, legs, payments
+from tidepeg.operators.labels import addresses, describe_side, entities, exchange_labels, excluding
+from tidepeg.operators.transfers import TRANSFER_KEY, between_parties, each_once, legs, payments, transfer_day
 from tidepeg.scratch import Staged, stage
 
 _ENDS = ("from_address", "to_address")
@@ -18,10 +19,6 @@ def _links(transfers: DataFrame) -> DataFrame:
     return between_parties(payments(transfers))
 
 
-def _totals_by_link(paid: DataFrame) -> DataFrame:
-    return each_once(paid, *_ENDS, "amount").groupBy(*_ENDS).agg(F.sum("amount").alias("weight"))
-
-
 def clusters(transfers: DataFrame, labels: DataFrame) -> DataFrame:
     """Groups of addresses that paid each other without passing through a labelled service or the zero address."""
     links = _links(transfers).select(*_ENDS).distinct()
@@ -48,40 +45,55 @@ def minted_funds_reach(transfers: DataFrame, labels: DataFrame) -> DataFrame:
 
 def flow_rank(transfers: DataFrame, iterations: int = 20) -> DataFrame:
     """The PageRank of every address, with links weighted by the USDT sent over them."""
-    edges = _totals_by_link(_links(transfers)).withColumnsRenamed(_AS_EDGE)
-    return graph.page_rank(edges, iterations).withColumnRenamed("node", "address")
+    links = each_once(_links(transfers), *_ENDS, "amount").groupBy(*_ENDS).agg(F.sum("amount").alias("weight"))
+    return graph.page_rank(links.withColumnsRenamed(_AS_EDGE), iterations).withColumnRenamed("node", "address")
 
 
-def exchange_exposure(transfers: DataFrame, labels: DataFrame, tolerance: float = 1e-4) -> DataFrame:
-    """The ``share`` and ``amount`` of each address's USDT inflow that last left each exchange.
+def exchange_exposure(transfers: DataFrame, labels: DataFrame, tolerance: float = 0.001) -> DataFrame:
+    """The ``share`` and ``amount`` of each address's USDT that was last withdrawn from each exchange.
 
-    Funds are traced in proportion: what an address sends is mixed like all that it received. A trail ends at an
-    exchange's address, at a mint, at an unknown sender or at an address that received nothing, so an address's
-    shares add up to at most 1. Exchange addresses get no rows. ``traced`` is the part of the inflow that was
-    followed to an end; the rest, caught in loops, is estimated from it.
+    An address's funds are all that it received plus its opening balance, and what it sends is mixed like them.
+    Trails are followed back through any number of addresses. They end at an exchange, or else at a mint, an
+    unknown sender or an opening balance, so an address's shares add up to at most 1. Exchanges' own addresses and
+    addresses without any exposure get no rows.
     """
-    from_anyone = payments(transfers).fillna({"from_address": ZERO_ADDRESS}).where(F.col("to_address") != ZERO_ADDRESS)
-    with Staged(_totals_by_link(between_parties(from_anyone))) as links:
-        nodes = stage(
-            legs(links.frame)
-            .groupBy(F.col("party").alias("address"))
-            .agg(F.sum(F.when(~F.col("outgoing"), F.col("weight"))).alias("inflow"))
-            .join(entities(exchange_labels(labels)), "address", "left")
-            .toDF("node", "inflow", "origin")
+    known_ends = payments(transfers).fillna(ZERO_ADDRESS, list(_ENDS))
+    exchanges = entities(exchange_labels(labels))
+    with Staged(each_once(between_parties(known_ends), *_ENDS, "amount", "block_timestamp").drop(*TRANSFER_KEY)) as paid:
+        passed_on = F.col("from_entity").isNull() & (F.col("from_address") != ZERO_ADDRESS)
+        received = describe_side(paid.frame, exchanges, "from").select(
+            F.col("to_address").alias("address"),
+            F.when(passed_on, F.col("from_address")).alias("src"),
+            F.col("from_entity").alias("origin"),
+            "amount",
         )
-        is_end = F.col("origin").isNotNull() | F.col("inflow").isNull()
-        holders = nodes.where(~is_end).drop("origin")
-        edges = lookup(links.frame.withColumnsRenamed(_AS_EDGE), holders.withColumnRenamed("node", "dst"), ["dst"], "inner")
-        weighted = edges.select("src", "dst", (F.col("weight") / F.col("inflow")).alias("weight"))
-        shares = graph.origin_shares(weighted, nodes.where(is_end), tolerance)
-    return (
-        shares.where(F.col("origin").isNotNull() & (F.col("share") > 0))
-        .join(holders, "node")
-        .select(
-            F.col("node").alias("address"),
-            F.col("origin").alias("exchange"),
-            "share",
-            (F.col("share") * F.col("inflow")).alias("amount"),
-            "traced",
+        supplies = stage(
+            lookup(received.unionByName(opening_balances(paid.frame), allowMissingColumns=True), exchanges, ["address"], "left_anti")
+            .where(F.col("address") != ZERO_ADDRESS)
+            .groupBy(F.col("address").alias("dst"), "src", "origin")
+            .agg(F.sum("amount").alias("weight"))
         )
-    )
+    funds = supplies.groupBy(F.col("dst").alias("address")).agg(F.sum("weight").alias("funds"))
+    shares = graph.origin_shares(supplies, tolerance).toDF("address", "exchange", "share")
+    return shares.join(funds, "address").withColumn("amount", F.col("share") * F.col("funds")).drop("funds")
+
+
+def opening_balances(paid: DataFrame) -> DataFrame:
+    """The least ``amount`` that each ``address`` must have held beforehand to afford its payments when it made them.
+
+    Funds received in a second are not spent in that second. The running balance is taken within each day and then
+    across days, so a busy address is never sorted as a whole.
+    """
+
+    def deepest_shortfall(steps: DataFrame, keys: list[str], order: str) -> DataFrame:
+        before = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return (
+            steps.withColumn("amount", F.col("amount") - F.coalesce(F.sum("net").over(before), F.lit(0.0)))
+            .groupBy(*keys)
+            .agg(F.max("amount").alias("amount"), F.sum("net").alias("net"))
+        )
+
+    sent, received = total("amount", F.col("outgoing")), total("amount", ~F.col("outgoing"))
+    seconds = legs(paid).groupBy(F.col("party").alias("address"), transfer_day(), "block_timestamp")
+    days = deepest_shortfall(seconds.agg(sent.alias("amount"), (received - sent).alias("net")), ["address", "day"], "block_timestamp")
+    return deepest_shortfall(days, ["address"], "day").where(F.col("amount") > 0).drop("net")

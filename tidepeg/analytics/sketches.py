@@ -49,15 +49,15 @@ def heavy_receivers(transfers: DataFrame, share: float = 0.005) -> DataFrame:
     steps so that no single task receives one from every input file.
     """
     tracked = int(40 / share)
-    merged = (
-        transfers.select(F.lower("to_address").alias("address"), (F.spark_partition_id() % _MERGE_GROUPS).alias("part"))
-        .dropna(subset="address")
+    part = (F.spark_partition_id() % _MERGE_GROUPS).alias("part")
+    return (
+        transfers.dropna(subset="to_address")
+        .select(F.lower("to_address").alias("address"), part)
         .groupBy("part")
         .agg(F.expr(f"approx_top_k_accumulate(address, {tracked})").alias("sketch"), F.count("*").alias("rows"))
+        # A constant key gives no row for no input, where a global aggregate fails on having no sketch to combine.
+        .groupBy(F.lit(True))
         .agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("rows").alias("rows"))
-    )
-    return (
-        merged.where(F.col("rows") > 0)
         .select("rows", F.inline(F.expr(f"approx_top_k_estimate(sketch, {int(2 / share)})")))
         .where(F.col("count") >= 0.75 * share * F.col("rows"))
         .select(F.col("item").alias("address"), F.col("count").alias("transfers"))

@@ -16,6 +16,12 @@ from tidepeg.scratch import Staged
 # A search rewrites its edges this often without those that can no longer matter.
 _PRUNE_EVERY = 4
 
+# A sender is bypassed if it supplies this share of a node and has at most this many suppliers of its own, which
+# bounds the edges that a node can gain. These settings change how fast shares converge, not what they converge to.
+_BYPASS_SHARE = 0.25
+_BYPASS_FAN_IN = 8
+_BYPASS_STEPS = 4
+
 
 def send(edges: DataFrame, values: DataFrame) -> DataFrame:
     """Pass the rows that ``values`` holds for a ``node`` along its edges; ``node`` is then the receiving end."""
@@ -148,28 +154,52 @@ def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataF
     return state.frame.select("node", (F.col("received") + base).alias("score"))
 
 
-def origin_shares(edges: DataFrame, origins: DataFrame, tolerance: float) -> DataFrame:
-    """What ``share`` of each ``node``'s inflow stems from each ``origin``, if every node mixes what it receives.
+def origin_shares(supplies: DataFrame, tolerance: float) -> DataFrame:
+    """The ``share`` of each ``node``'s funds that stems from each ``origin``, if every node mixes what it has.
 
-    ``edges`` carry the ``weight`` of a sender in its receiver's inflow, and none leads into a node of ``origins``.
-    Shares move one edge per iteration, until no new node is reached and the mean share that moved is below the
-    tolerance. What then still circulates in loops is taken to be mixed like the rest, so a node's shares add up to
-    1; ``traced`` tells how much of that was followed all the way.
+    A row of ``supplies`` gives ``dst`` an amount, ``weight``: from the node ``src``, or where that is null from an
+    ``origin``, itself null if of no interest. Every loop must have some supply from outside. All funds start as
+    untraced and are followed back one edge per iteration until no node has more than ``tolerance`` of them left,
+    which is thus the most by which a node's shares together fall short.
     """
-    share, fresh = F.col("share"), F.col("fresh")
-    progress = {"moved": F.sum(fresh), "settled": F.sum(share)}
-    state = Staged(origins.select("node", "origin", F.lit(1.0).alias("share"), F.lit(1.0).alias("fresh")), **progress)
-    with Staged(edges) as graph:
-        spreading = state.rows > 0
-        while spreading:
-            moved = send(graph.frame, state.frame.where(fresh > 0).drop("share"))
-            updated = (
-                state.frame.withColumn("fresh", F.lit(0.0))
-                .unionByName(moved.select("node", "origin", F.lit(0.0).alias("share"), (fresh * F.col("weight")).alias("fresh")))
-                .groupBy("node", "origin")
-                .agg(F.sum(share + fresh).alias("share"), F.sum(fresh).alias("fresh"))
-            )
-            rows_before, state = state.rows, _superseded(state, Staged(updated, **progress))
-            spreading = state.rows > rows_before or state.metrics["moved"] > tolerance * state.metrics["settled"]
-    traced = state.frame.groupBy("node").agg(F.sum(share).alias("traced"))
-    return state.frame.join(traced, "node").select("node", "origin", F.try_divide(share, "traced").alias("share"), "traced")
+    graph = Staged(supplies)
+    for _ in range(_BYPASS_STEPS):
+        graph = _superseded(graph, Staged(_bypass(_as_shares(graph.frame))))
+    with _superseded(graph, Staged(_as_shares(graph.frame))) as graph:
+        from_node, untraced = F.col("src").isNotNull(), F.col("origin").isNull()
+        as_state = [F.col("dst").alias("node"), "origin", F.col("weight").alias("share")]
+
+        def summed(shares: DataFrame) -> Staged:
+            totals = shares.groupBy("node", "origin").agg(F.sum("share").alias("share"))
+            return Staged(totals, unsettled=F.count_if(untraced & (F.col("share") > tolerance)))
+
+        direct = graph.frame.where(~untraced).select(*as_state)
+        state = summed(graph.frame.where(from_node).select(*as_state).union(direct))
+        while state.metrics["unsettled"]:
+            passed = send(graph.frame.drop("origin"), state.frame)
+            inherited = passed.select("node", "origin", F.col("share") * F.col("weight"))
+            state = _superseded(state, summed(direct.union(inherited)))
+    return state.frame.where(~untraced)
+
+
+def _as_shares(supplies: DataFrame) -> DataFrame:
+    totals = supplies.groupBy("dst").agg(F.sum("weight").alias("total"), F.count("*").alias("fan_in"))
+    return lookup(supplies, totals, ["dst"], "inner").withColumn("weight", F.col("weight") / F.col("total")).drop("total")
+
+
+def _bypass(shares: DataFrame) -> DataFrame:
+    """Replace a node's main senders by their own suppliers, which halves chains and dissolves short loops.
+
+    What then flows from a node to itself is mixed like the rest of its funds, so it can be left out.
+    """
+    upstream = shares.where(F.col("fan_in") <= _BYPASS_FAN_IN).select(
+        F.col("dst").alias("bypassed"), F.struct("src", "origin", "weight").alias("supply")
+    )
+    unchanged = F.struct("src", "origin", F.lit(1.0).alias("weight"))
+    return (
+        lookup(shares.withColumn("bypassed", F.when(F.col("weight") >= _BYPASS_SHARE, F.col("src"))), upstream, ["bypassed"])
+        .withColumn("supply", F.coalesce("supply", unchanged))
+        .groupBy("dst", "supply.src", "supply.origin")
+        .agg(F.sum(F.col("weight") * F.col("supply.weight")).alias("weight"))
+        .where(~F.col("src").eqNullSafe(F.col("dst")) & (F.col("weight") > 0))
+    )
