@@ -192,7 +192,7 @@ def _landed_files(rng: random.Random) -> list:
     return rows
 
 
-def awkward_tables(seed: int = 1) -> dict[str, list]:
+def awkward_rows(seed: int) -> dict[str, list]:
     """The rows of every input table."""
     rng = random.Random(seed)
     registered = [*rng.choices(ADDRESSES[:50], k=18), ADDRESSES[0], None]

@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.awkward_tables import awkward_tables
+from tests.awkward_tables import awkward_rows
 from tests.support import write_tables
 from tidepeg import Warehouse, build_session
 
@@ -26,13 +26,20 @@ def sample_tables(request) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / request.config.getoption("--tables"))
 
 
-@pytest.fixture(scope="session", params=["sample", "awkward", "empty"])
-def tables(request, spark, sample_tables, tmp_path_factory) -> str:
-    """In turn, the sample tables, generated ones full of odd rows, and tables without any rows."""
-    if request.param == "sample":
-        return sample_tables
-    content = awkward_tables(request.config.getoption("--awkward-seed")) if request.param == "awkward" else {}
-    return write_tables(tmp_path_factory.mktemp(request.param), content)
+@pytest.fixture(scope="session")
+def awkward_tables(request, spark, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_rows(request.config.getoption("--awkward-seed")))
+
+
+@pytest.fixture(scope="session")
+def empty_tables(spark, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(params=["sample", "awkward", "empty"])
+def tables(request) -> str:
+    """In turn, the folders of the sample tables, of generated ones full of odd rows, and of ones without rows."""
+    return request.getfixturevalue(f"{request.param}_tables")
 
 
 @pytest.fixture

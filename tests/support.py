@@ -4,15 +4,19 @@ import math
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime
+from functools import partial
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tidepeg.sinks.table import Table
 from tidepeg.sources.inputs import SCHEMAS
 
 at = datetime.fromisoformat
@@ -65,7 +69,7 @@ def sql_rows(folder: str, sql: str) -> list[tuple]:
     return _sorted_tuples(run_sql(folder, sql))
 
 
-def assert_same_table(result: DataFrame, expected: pa.Table, last_digits: Mapping[str, float]) -> None:
+def assert_same_table(result: DataFrame, expected: pa.Table, **last_digits: float) -> None:
     """Require equal columns, types and rows, up to the noise of adding floats in another order.
 
     That noise can tip a rounded sum which lies on a half. The columns in ``last_digits`` may therefore be off by
@@ -85,14 +89,35 @@ def assert_same_table(result: DataFrame, expected: pa.Table, last_digits: Mappin
     assert tipped <= actual.num_rows / 20
 
 
+def data_files(folder: str) -> set[Path]:
+    return set(Path(folder).rglob("part-*"))
+
+
+def csv_lines(export: str, folders: str, header: str) -> list[str]:
+    """The data lines of an export's files in the matching folders, in file order. Each must have the header."""
+    lines = []
+    for file in sorted(Path(export).glob(f"{folders}/*.csv")):
+        first, *rest = file.read_text(encoding="utf-8").splitlines()
+        assert first == header
+        lines += rest
+    return lines
+
+
 @contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Change some session settings for a block."""
-    before = {key: spark.conf.get(key) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
+def _stopped(table_name: str, after_write: bool) -> Iterator[None]:
+    """Expect the block to die at its first write to a table, as a killed process would."""
+    write = Table.write
+
+    def write_or_stop(table, *args, **kwargs):
+        if table.name != table_name:
+            return write(table, *args, **kwargs)
+        if after_write:
+            write(table, *args, **kwargs)
+        raise RuntimeError("the job was stopped")
+
+    with patch.object(Table, "write", write_or_stop), pytest.raises(Exception, match="the job was stopped"):
         yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
+
+
+stopped_before_writing = partial(_stopped, after_write=False)
+stopped_after_writing = partial(_stopped, after_write=True)

@@ -66,7 +66,7 @@ def test_segments_are_tight_and_repeatable(spark, tables):
         SELECT address, count(*) FILTER (sent) AS sent_count, count(*) FILTER (NOT sent) AS received_count,
                sum(if(sent, amount, 0)) AS sent_amount, sum(if(sent, 0, amount)) AS received_amount
         FROM sides WHERE address IS NOT NULL GROUP BY 1"""
-    assert_same_table(segmented.drop("segment"), run_sql(tables, totals), {})
+    assert_same_table(segmented.drop("segment"), run_sql(tables, totals))
     assert rows(models.address_behaviour_segments(spark, tables), "address", "segment") == rows(segmented, "address", "segment")
     if found := rows(segmented):
         points = np.log1p([row[1:5] for row in found])
@@ -107,7 +107,7 @@ def test_forecast_covers_every_hour_that_follows_another(spark, tables):
     expected = f"""WITH {LATEST_CANDLES}
         SELECT exchange, symbol, c.date, c.volume, p.volume AS previous_volume FROM candles c JOIN candles p USING (exchange, symbol)
         WHERE p.timestamp = c.timestamp - 3600000 AND c.volume > 0 AND p.volume > 0 AND c.date >= '2024-03-01'"""
-    assert_same_table(forecasts.drop("forecast"), run_sql(tables, expected), {})
+    assert_same_table(forecasts.drop("forecast"), run_sql(tables, expected))
     assert all(0 < forecast < np.inf for (forecast,) in rows(forecasts, "forecast"))
 
 

@@ -14,4 +14,4 @@ ROUNDED_SUMS = {"market_history_load": PERIOD_TOTALS, "market_request_summary":
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_matches_its_sql(spark, tables, name):
     query = QUERIES[name]
-    assert_same_table(query.run(spark, tables), run_sql(tables, query.sql), ROUNDED_SUMS.get(name, {}))
+    assert_same_table(query.run(spark, tables), run_sql(tables, query.sql), **ROUNDED_SUMS.get(name, {}))

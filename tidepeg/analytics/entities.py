@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from tidepeg.functions.assets import STABLECOINS
 from tidepeg.functions.numbers import total
 from tidepeg.operators.joins import lookup
-from tidepeg.operators.labels import describe_side, describe_sides, entities, excluding, or_unlabelled
+from tidepeg.operators.labels import by_address, describe_side, describe_sides, entities, excluding, or_unlabelled
 from tidepeg.operators.ordering import top_rows
 from tidepeg.operators.transfers import TRANSFER_KEY, each_once, exact_amounts, legs, payments, transfer_day
+from tidepeg.scratch import stage
 
 
 def daily_netflow(transfers: DataFrame, labels: DataFrame, symbols: Sequence[str] = STABLECOINS) -> DataFrame:
@@ -55,11 +56,22 @@ def flow_matrix(transfers: DataFrame, labels: DataFrame) -> DataFrame:
 def largest_transfers(
     transfers: DataFrame, labels: DataFrame, count: int = 10, symbols: Sequence[str] = STABLECOINS
 ) -> DataFrame:
-    """Each day's largest transfers of each coin. Only these few are labelled."""
-    paid = each_once(payments(transfers, symbols), transfer_day(), "symbol", "from_address", "to_address", "amount")
-    largest = top_rows(paid, ["day", "symbol"], [F.desc("amount"), *TRANSFER_KEY], count)
-    return describe_sides(largest, entities(labels)).select(
-        "day", "symbol", "rank", *TRANSFER_KEY, "from_address", "from_entity", "to_address", "to_entity", "amount"
+    """Each day's largest transfers of each coin, found without shuffling the others.
+
+    A first pass deals each day's amounts into a fixed number of lots and keeps the maximum of each. Those belong to
+    different transfers, so nothing below the ``count``-th of them can make the list. Only what is left is
+    deduplicated, ranked and labelled.
+    """
+    group = ["day", "symbol"]
+    paid = payments(transfers, symbols).withColumn("day", transfer_day())
+    lots = paid.groupBy(*group, F.pmod(F.hash("amount"), F.lit(4 * count))).agg(F.max("amount").alias("floor"))
+    floors = top_rows(lots, group, [F.desc("floor")], count).where(F.col("rank") == count).select(*group, "floor")
+    contenders = lookup(paid, stage(floors), group).where(F.col("amount") >= F.coalesce("floor", F.lit(0)))
+    distinct = each_once(contenders, *group, "from_address", "to_address", "amount")
+    largest = stage(top_rows(distinct, group, [F.desc("amount"), *TRANSFER_KEY], count))
+    relevant = lookup(by_address(labels), legs(largest).select(F.col("party").alias("address")), ["address"], "left_semi")
+    return describe_sides(largest, entities(relevant)).select(
+        *group, "rank", *TRANSFER_KEY, "from_address", "from_entity", "to_address", "to_entity", "amount"
     )
 
 

@@ -8,6 +8,7 @@ from tidepeg.operators.joins import lookup
 from tidepeg.operators.ordering import with_runs
 from tidepeg.operators.series import TEN_YEAR_YIELD, by_date, change
 from tidepeg.operators.spreads import pair_spreads
+from tidepeg.scratch import stage
 
 # Changes are rounded to this many places so that equal moves compare as equal despite binary noise.
 MOVE_PLACES = 6
@@ -58,7 +59,7 @@ def benchmark_beta(values: DataFrame, benchmark: str = TEN_YEAR_YIELD, min_chang
 def inversions(values: DataFrame, pairs: DataFrame) -> DataFrame:
     """The stretches of common dates on which a pair's long rate lay below its short rate."""
     spreads = (
-        pair_spreads(pairs, values)
+        pair_spreads(pairs, stage(values))
         .dropna(subset="spread")
         .withColumn("inverted", F.col("long_value") < F.col("short_value"))
         .withColumn("is_latest", F.lead("date").over(Window.partitionBy("pair_id").orderBy("date")).isNull())

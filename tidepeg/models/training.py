@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidepeg.scratch import cached
-from tidepeg.session import shuffle_partitions
+from tidepeg.session import fixed_partitions
 
 SEED = 7
 
@@ -18,7 +18,7 @@ PARAMETER_PLACES = 6
 
 def in_fixed_layout(rows: DataFrame, key: str) -> DataFrame:
     """Partition and order rows by a unique key. A seed repeats its draws only over the same layout."""
-    return rows.repartition(shuffle_partitions(rows.sparkSession), key).sortWithinPartitions(key)
+    return rows.repartition(fixed_partitions(rows.sparkSession), key).sortWithinPartitions(key)
 
 
 def learn_centres(rows: DataFrame, point: Sequence[Column], count: int, cell_size: float) -> list[tuple[float, ...]]:

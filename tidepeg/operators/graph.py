@@ -10,8 +10,13 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidepeg.functions.numbers import total
 from tidepeg.operators.joins import lookup
-from tidepeg.scratch import Staged
+from tidepeg.scratch import Staged, cached
+from tidepeg.session import fixed_partitions
+
+# A hub's outgoing edges are spread over tasks in shards of about this many.
+_EDGES_PER_SHARD = 10_000
 
 # A search rewrites its edges this often without those that can no longer matter.
 _PRUNE_EVERY = 4
@@ -131,27 +136,51 @@ def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataF
 
     Nodes without outgoing edges spread their score evenly. That part and the teleport are the same for all nodes,
     so they are kept as one number, ``base``, and the table holds only what each node ``received`` along edges.
+    The edges are partitioned and sorted once; an iteration shuffles only scores, under integer ids.
     """
     with Staged(edges) as graph:
-        ends = graph.frame.select(F.stack(F.lit(2), "src", "weight", "dst", F.lit(None)).alias("node", "sent"))
-        nodes = ends.groupBy("node").agg(F.sum("sent").alias("sent"), F.lit(0.0).alias("received"))
-        is_sink = F.col("sent").isNull()
-        sink_metrics = {"sinks": F.count_if(is_sink), "sunk": F.sum(F.when(is_sink, F.col("received")).otherwise(0.0))}
-        state = Staged(nodes, **sink_metrics)
-        base = 1 / max(state.rows, 1)
-        for _ in range(iterations if state.rows else 0):
-            rates = state.frame.where(~is_sink).select("node", ((F.col("received") + base) / F.col("sent")).alias("rate"))
-            passed = send(graph.frame, rates).select("node", (F.col("rate") * F.col("weight")).alias("passed"))
+        nodes = _numbered_nodes(graph.frame)
+        numbered_edges = Staged(_numbered_edges(graph.frame, nodes.frame))
+    shard = ["id", "shard"]
+    layout = numbered_edges.frame.repartition(fixed_partitions(edges.sparkSession), *shard)
+    size = max(nodes.rows, 1)
+    state, base = Staged(nodes.frame.select("id", "shards", F.lit(0.0).alias("received"))), 1 / size
+    received = F.coalesce("received", F.lit(0.0))
+    with numbered_edges, cached(layout.sortWithinPartitions(shard)) as links:
+        # The planner trusts a cached layout only once it has been filled.
+        links.count()
+        for _ in range(iterations):
+            senders = state.frame.withColumn("shard", F.explode(F.sequence(F.lit(1), "shards")))
             updated = (
-                state.frame.select("node", "sent", F.lit(0.0).alias("passed"))
-                .unionByName(passed, allowMissingColumns=True)
-                .groupBy("node")
-                .agg(F.max("sent").alias("sent"), (damping * F.sum("passed")).alias("received"))
+                links.join(senders.where(F.col("shards") > 0), shard, "left")
+                .groupBy(F.col("dst_id").alias("id"), F.col("dst_shards").alias("shards"))
+                .agg((damping * F.sum((received + base) * F.col("fraction"))).alias("received"))
             )
-            stranded = state.metrics["sunk"] + base * state.metrics["sinks"]
-            base = (1 - damping + damping * stranded) / state.rows
-            state = _superseded(state, Staged(updated, **sink_metrics))
-    return state.frame.select("node", (F.col("received") + base).alias("score"))
+            state = _superseded(state, Staged(updated, received=total("received")))
+            base = (1 - state.metrics["received"]) / size
+    return nodes.frame.join(state.frame, "id", "left").select("node", (received + base).alias("score"))
+
+
+def _numbered_nodes(edges: DataFrame) -> Staged:
+    """Each node with an ``id``, the weight it ``sent`` and the number of ``shards`` that its edges are split into."""
+    return Staged(
+        edges.select(F.stack(F.lit(2), "src", "weight", "dst", F.lit(None)).alias("node", "weight"))
+        .groupBy("node")
+        .agg(F.sum("weight").alias("sent"), F.ceil(F.count("weight") / _EDGES_PER_SHARD).alias("shards"))
+        .withColumn("id", F.monotonically_increasing_id())
+    )
+
+
+def _numbered_edges(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Edges from a ``shard`` of the node ``id`` to ``dst_id``, with their ``fraction`` of all that it sent."""
+    receivers = nodes.select("node", "id", "shards").toDF("dst", "dst_id", "dst_shards")
+    return lookup(lookup(edges, receivers, ["dst"]), nodes.withColumnRenamed("node", "src"), ["src"]).select(
+        "id",
+        (F.pmod(F.hash("dst_id"), "shards") + 1).alias("shard"),
+        "dst_id",
+        "dst_shards",
+        (F.col("weight") / F.col("sent")).alias("fraction"),
+    )
 
 
 def origin_shares(supplies: DataFrame, tolerance: float) -> DataFrame:

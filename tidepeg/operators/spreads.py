@@ -62,15 +62,35 @@ def check_pairs(pairs: DataFrame, series: DataFrame) -> DataFrame:
     return pairs.select("pair_id", "long_id", "short_id", skipped.alias("skipped"))
 
 
+def _with_yearly_values(operands: DataFrame, series: DataFrame) -> DataFrame:
+    """Give each operand a row per ``year`` of its series, with that year's ``values`` as a map by date.
+
+    One series can serve a great many pairs. Packed by year, it is copied to them in a few large rows instead of
+    thousands of small ones, and the year in the join key spreads that copying over many tasks. Dates are unpacked
+    only after the shuffle by pair, whose partitioning the caller's grouping and windows then reuse.
+    """
+    packed = series.groupBy("series_id", F.year("date").alias("year")).agg(
+        F.map_from_entries(F.collect_list(F.struct("date", "value"))).alias("values")
+    )
+    by_year = lookup(operands, packed.select("series_id", "year"), ["series_id"], "inner")
+    return lookup(by_year, packed, ["series_id", "year"], "inner").repartition("pair_id")
+
+
+def _side(sign: int, value: Column) -> Column:
+    """The value on a pair's long (1) or short (-1) operand."""
+    return F.first(F.when(F.col("sign") == sign, value), ignorenulls=True)
+
+
 def pair_spreads(pairs: DataFrame, series: DataFrame) -> DataFrame:
     """Both values and their difference, per pair and date on which either of its series has a row."""
+    long, short = (F.coalesce(_side(sign, F.col("values")), F.create_map()) for sign in (1, -1))
+    both = F.map_zip_with(long, short, lambda _, a, b: F.struct(a.alias("long_value"), b.alias("short_value")))
     return (
-        lookup(_operands(pairs), series, ["series_id"], "inner")
-        .groupBy("pair_id", "spread_name", "date")
-        .agg(
-            F.max(F.when(F.col("sign") == 1, F.col("value"))).alias("long_value"),
-            F.max(F.when(F.col("sign") == -1, F.col("value"))).alias("short_value"),
-        )
+        _with_yearly_values(_operands(pairs), series)
+        .groupBy("pair_id", "spread_name", "year")
+        .agg(both.alias("dates"))
+        .select("pair_id", "spread_name", F.explode("dates").alias("date", "both"))
+        .select("pair_id", "spread_name", "date", "both.*")
         .withColumn("spread", F.col("long_value") - F.col("short_value"))
     )
 
@@ -103,10 +123,7 @@ def _subtract(operands: DataFrame, formula: Column) -> DataFrame:
     depth = F.greatest("long.depth", "short.depth") + 1
     return (
         operands.groupBy("pair_id", "spread_name")
-        .agg(
-            F.first(F.when(F.col("sign") == 1, formula), ignorenulls=True).alias("long"),
-            F.first(F.when(F.col("sign") == -1, formula), ignorenulls=True).alias("short"),
-        )
+        .agg(_side(1, formula).alias("long"), _side(-1, formula).alias("short"))
         .dropna(subset=["long", "short"])
         .select("pair_id", "spread_name", F.struct(depth.alias("depth"), weights.alias("weights")).alias("formula"))
     )
@@ -121,10 +138,17 @@ def evaluate_formulas(expanded: DataFrame, series: DataFrame) -> DataFrame:
         F.size("formula.weights").alias("needed"),
         F.explode("formula.weights").alias("series_id", "weight"),
     )
+    weighted = F.transform_values("values", lambda _, value: value * F.col("weight"))
+    summed = F.aggregate(
+        F.slice("terms", 2, "needed"),
+        F.col("terms")[0],
+        lambda so_far, term: F.map_zip_with(so_far, term, lambda _, a, b: a + b),
+    )
     return (
-        lookup(terms, series.dropna(subset="value"), ["series_id"], "inner")
-        .groupBy("pair_id", "spread_name", "depth", "date", "needed")
-        .agg(F.sum(F.col("weight") * F.col("value")).alias("spread"), F.count("*").alias("found"))
-        .where(F.col("found") == F.col("needed"))
-        .drop("found", "needed")
+        _with_yearly_values(terms, series)
+        .groupBy("pair_id", "spread_name", "depth", "needed", "year")
+        .agg(F.collect_list(weighted).alias("terms"))
+        .where(F.size("terms") == F.col("needed"))
+        .select("pair_id", "spread_name", "depth", F.explode(summed).alias("date", "spread"))
+        .dropna(subset="spread")
     )

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tidepeg.functions.text import folder_name
 from tidepeg.operators.bars import MARKET, OHLCV
 from tidepeg.operators.flow_requests import DEFAULT_FLOW_TABLE
+from tidepeg.operators.series import FIRST_DAY
 from tidepeg.plans.flows import flow_tables, read_flows, with_date_text
 from tidepeg.plans.markets import BAR_SCHEMA
 from tidepeg.scratch import Staged
@@ -32,7 +33,9 @@ def quarantined_records_table(warehouse: Warehouse) -> Table:
     return warehouse.table("quarantine/landed_records", schema)
 
 
-def ingest_observations(files: DataFrame, warehouse: Warehouse, start: date, end: date) -> DataFrame:
+def ingest_observations(
+    files: DataFrame, warehouse: Warehouse, start: date = FIRST_DAY, end: date = date.max
+) -> DataFrame:
     """Append the rate observations dated from start to end, and return the stored table."""
     table = warehouse.table("landed_observations", "file_id bigint, position int, series_id string, date date, value double")
     with _screened_files(landed.parse_observations(files), warehouse, "observations") as parsed:

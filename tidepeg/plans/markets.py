@@ -10,6 +10,7 @@ from tidepeg.functions.text import folder_name
 from tidepeg.operators.bars import candle_defect, latest_candles, request_bars, request_candles
 from tidepeg.operators.pairs import matches_hints, on_fiat_stable_markets, resolve_requests
 from tidepeg.scratch import Staged, cached
+from tidepeg.session import fixed_partitions
 from tidepeg.sinks.csv_export import export_csv, read_export
 from tidepeg.sinks.table import Table
 from tidepeg.sinks.warehouse import Warehouse
@@ -91,8 +92,13 @@ def read_market_export(warehouse: Warehouse) -> DataFrame:
 
 
 def _by_folder(bars: DataFrame) -> DataFrame:
-    """Sort bars into ranges of folders, which keeps files few and still shares a popular label among tasks."""
-    return bars.withColumn("tag", folder_name(F.col("label"))).orderBy("tag", *_EXPORT_ORDER)
+    """Sort bars into ranges of folders, which keeps files few and still shares a popular label among tasks.
+
+    The number of ranges is fixed because the cost lies in opening many small files, which row sizes do not show.
+    """
+    order = ("tag", *_EXPORT_ORDER)
+    tagged = bars.withColumn("tag", folder_name(F.col("label")))
+    return tagged.repartitionByRange(fixed_partitions(bars.sparkSession), *order).sortWithinPartitions(*order)
 
 
 def _export(bars: DataFrame, warehouse: Warehouse) -> None:

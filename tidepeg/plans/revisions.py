@@ -53,12 +53,12 @@ def upsert_rates(observations: DataFrame, warehouse: Warehouse, batch_name: str)
 
 
 def candle_table(warehouse: Warehouse) -> Table:
-    """The latest fetch of every candle. Months within an exchange keep a refetch from rewriting its whole history."""
+    """The latest fetch of every candle. By exchange and year, so a refetch does not rewrite a whole history."""
     return warehouse.table(
         "candles",
         "exchange string, symbol string, date timestamp, open double, high double, low double, close double,"
-        " volume double, fetched_at timestamp, replaced boolean, exchange_folder string, month date",
-        ("exchange_folder", "month"),
+        " volume double, fetched_at timestamp, replaced boolean, exchange_folder string, year int",
+        ("exchange_folder", "year"),
     )
 
 
@@ -71,7 +71,7 @@ def upsert_candles(candles: DataFrame, warehouse: Warehouse) -> None:
         return rows.groupBy(*table.partition_by, *MARKET, "date").agg(*latest_fetch(), replaced.alias("replaced"))
 
     batch = dated_candles(candles).withColumns(
-        {"replaced": F.lit(False), "exchange_folder": folder_name(F.col("exchange")), "month": F.trunc("date", "month")}
+        {"replaced": F.lit(False), "exchange_folder": folder_name(F.col("exchange")), "year": F.year("date")}
     )
     table.merge(batch, keep_latest)
 

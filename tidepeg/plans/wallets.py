@@ -98,6 +98,18 @@ def load_wallet_pages(
     return load
 
 
+def rebuilds_table(warehouse: Warehouse, registry: Table) -> Table:
+    """The registry as each rebuild left it, with what happened to every address."""
+    schema = f"{registry.schema}, old_entity string, action string, load_name string"
+    return warehouse.table(f"{registry.name}_rebuilds", schema, ("load_name",))
+
+
+def addressless_table(warehouse: Warehouse, registry: Table) -> Table:
+    """The rows that rebuilds took out of the registry because they have no address."""
+    schema = f"{registry.schema}, load_name string"
+    return warehouse.table(f"quarantine/{registry.name}_addressless", schema, ("load_name",))
+
+
 def rebuild_registry(
     labels: DataFrame,
     transactions: DataFrame,
@@ -111,10 +123,7 @@ def rebuild_registry(
     Rows without an address go to quarantine. The new content is stored under ``load_name`` before the registry is
     replaced, so a run that stops halfway loses nothing and is finished by repeating it under the same name.
     """
-    rebuilds = warehouse.table(
-        f"{registry.name}_rebuilds", f"{registry.schema}, old_entity string, action string, load_name string", ("load_name",)
-    )
-    quarantine = warehouse.table(f"quarantine/{registry.name}", f"{registry.schema}, load_name string", ("load_name",))
+    rebuilds, quarantine = rebuilds_table(warehouse, registry), addressless_table(warehouse, registry)
     this_load = F.col("load_name") == load_name
     if rebuilds.read().where(this_load).isEmpty():
         stored = registry.read()

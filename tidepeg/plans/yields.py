@@ -16,6 +16,8 @@ from tidepeg.sinks.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+YIELDS_TABLE = "daily_treasury_yields"
+
 
 @dataclass(frozen=True)
 class PanelLayout:
@@ -42,7 +44,7 @@ class YieldLoad:
     bad_date_rows: int = 0
 
 
-def yields_table(warehouse: Warehouse, layout: PanelLayout = DEFAULT_LAYOUT, name: str = "daily_treasury_yields") -> Table:
+def yields_table(warehouse: Warehouse, layout: PanelLayout = DEFAULT_LAYOUT, name: str = YIELDS_TABLE) -> Table:
     """The rates table. Each run is one partition, which appears whole or not at all."""
     values = [f"`{column}` double" for column in layout.columns]
     return warehouse.table(name, ", ".join(["date date", *values, "load_start date"]), ("load_start",))

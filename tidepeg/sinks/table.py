@@ -97,6 +97,18 @@ class Table:
         folder = "/".join(f"{column}={partition[column]}" for column in self.partition_by)
         self.read().drop(*self.partition_by).limit(0).write.save(f"{self.path}/{folder}", self.format, "overwrite")
 
+    def publish(self, catalog_name: str) -> None:
+        """Make the stored rows available to SQL under a name in the session's catalog. Call it again after a load."""
+        catalog = self.spark.catalog
+        if not catalog.tableExists(catalog_name):
+            columns = ", ".join(self.partition_by)
+            partitioning = f"PARTITIONED BY ({columns})" if columns else ""
+            statement = f"CREATE TABLE IDENTIFIER(:name) ({self.schema}) USING {self.format} {partitioning}"
+            self.spark.sql(f"{statement} LOCATION :path", args={"name": catalog_name, "path": self.path})
+        if self.partition_by:
+            catalog.recoverPartitions(catalog_name)
+        catalog.refreshTable(catalog_name)
+
     def _check_writable(self) -> None:
         if self.read_only:
             raise WriteRefused(f"Table {self.name} is read-only.")

@@ -47,3 +47,6 @@ class Warehouse:
         table = self.table(f"reports/{name}", findings.schema.toDDL().replace(" NOT NULL", ""))
         log.info("%s: %d rows in %s", name, table.write(findings, "replace"), table.path)
         return table.read()
+
+    def read_report(self, name: str) -> DataFrame:
+        return self.spark.read.load(f"{self.root}/reports/{name}", self.format)

@@ -7,23 +7,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tidepeg.scratch import Staged
+from tidepeg.session import SHUFFLE_PARTITIONS, fixed_partitions, settings
 from tidepeg.sinks.table import Table
 from tidepeg.sinks.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
 class StreamOptions:
-    """How a job runs. Both settings are intervals such as ``30 seconds`` or ``14 days``.
+    """How a job runs. Intervals are written like ``30 seconds`` or ``14 days``.
 
     With ``every``, the job keeps running and looks for new rows that often. Without it, the job takes in what has
     arrived and stops; its checkpoint lets the next start carry on from there.
 
     ``max_lateness`` is for a source that guarantees one: state older than that is released, and a row that breaks
     the guarantee is ignored. Without it, rows count however late they are and state stays on the executors' disks.
+
+    ``state_partitions`` is fixed for good by a job's first start, so size it for the state that the job will reach.
     """
 
     every: str | None = None
     max_lateness: str | None = None
+    state_partitions: int | None = None
 
 
 UNTIL_CAUGHT_UP = StreamOptions()
@@ -34,10 +38,12 @@ def watermarked(stream: DataFrame, event_time: str, options: StreamOptions) -> D
     return stream.withWatermark(event_time, options.max_lateness) if options.max_lateness else stream
 
 
-def stream_writer(rows: DataFrame, warehouse: Warehouse, table: Table, options: StreamOptions) -> DataStreamWriter:
-    """A writer with the options' trigger and a checkpoint that belongs to the table."""
-    writer = rows.writeStream.option("checkpointLocation", warehouse.checkpoint_folder(table.name))
-    return writer.trigger(processingTime=options.every) if options.every else writer.trigger(availableNow=True)
+def start(writer: DataStreamWriter, warehouse: Warehouse, table: Table, options: StreamOptions) -> StreamingQuery:
+    """Start a query under the options, with a checkpoint that belongs to the table it maintains."""
+    trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
+    partitions = options.state_partitions or fixed_partitions(warehouse.spark)
+    with settings(warehouse.spark, {SHUFFLE_PARTITIONS: str(partitions)}):
+        return writer.trigger(**trigger).start(checkpointLocation=warehouse.checkpoint_folder(table.name))
 
 
 def store_batches(
@@ -59,4 +65,4 @@ def store_batches(
             if staged.rows:
                 store(staged.frame, batch_id)
 
-    return stream_writer(rows, warehouse, table, options).outputMode("update").foreachBatch(handle).start()
+    return start(rows.writeStream.outputMode("update").foreachBatch(handle), warehouse, table, options)

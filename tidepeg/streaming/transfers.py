@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,10 +13,13 @@ from tidepeg.operators.transfers import TRANSFER_KEY, of_token, payments
 from tidepeg.sinks.table import Table
 from tidepeg.sinks.warehouse import Warehouse
 from tidepeg.sources.inputs import conform
-from tidepeg.streaming.runtime import UNTIL_CAUGHT_UP, StreamOptions, store_batches, stream_writer, watermarked
+from tidepeg.streaming.runtime import UNTIL_CAUGHT_UP, StreamOptions, start, store_batches, watermarked
 
 SESSION_GAP = timedelta(minutes=30)
 
+# How many times wider than the matching time limit a pass-through slot is.
+_SLOT_WIDTHS = 4
+
 
 def _first_deliveries(transfers: DataFrame, options: StreamOptions, *columns: str) -> DataFrame:
     """Each transfer once. State holds only its key and its time, by which a watermark can release it."""
@@ -133,17 +136,19 @@ def alert_pass_through(
     as well as the address, which spreads a hot wallet over all tasks and compares only near matches.
     """
     table = pass_through_table(warehouse)
-    slot = F.floor(F.unix_micros("block_timestamp") / (within // MICROSECOND))
 
-    def side(prefix: str, address: str, slots: list[Column]) -> DataFrame:
+    def side(prefix: str, address: str, reach: timedelta) -> DataFrame:
+        """Each transfer under the slots from its time to ``reach`` later. Slots are wide, so most need only one."""
+        times = (F.col("block_timestamp"), F.col("block_timestamp") + F.lit(reach))
+        slots = [F.floor(F.unix_micros(time) / (_SLOT_WIDTHS * within // MICROSECOND)) for time in times]
         return _first_deliveries(payments(transfers).dropna(subset=address), options, address, "amount").select(
             F.col(address).alias("address"),
             "amount",
-            F.explode(F.array(*slots)).alias("slot"),
+            F.explode(F.sequence(*slots)).alias("slot"),
             *[F.col(name).alias(f"{prefix}_{name}") for name in (*TRANSFER_KEY, "block_timestamp")],
         )
 
-    received, sent = side("in", "to_address", [slot, slot + 1]), side("out", "from_address", [slot])
+    received, sent = side("in", "to_address", within), side("out", "from_address", timedelta())
     came, went = F.col("in_block_timestamp"), F.col("out_block_timestamp")
     same = [F.col(f"received.{name}") == F.col(f"sent.{name}") for name in ("address", "amount", "slot")]
     alerts = (
@@ -152,4 +157,5 @@ def alert_pass_through(
         .select("received.*", *[f"out_{name}" for name in (*TRANSFER_KEY, "block_timestamp")])
         .withColumn("delay_seconds", seconds_between("in_block_timestamp", "out_block_timestamp"))
     )
-    return stream_writer(conform(alerts, table.schema), warehouse, table, options).start(table.path, table.format)
+    writer = conform(alerts, table.schema).writeStream.format(table.format).option("path", table.path)
+    return start(writer, warehouse, table, options)
