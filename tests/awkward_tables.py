@@ -55,15 +55,17 @@ def _transfers(rng: random.Random) -> list:
 
 def _labels(rng: random.Random) -> list:
     roles = [" hot_wallet", " Hot_Wallet 2", "-deposit_wallet", " DEPOSIT_WALLET", "", "us", "\tcold", "_7"]
+    types = ["cex", "cex", "dex", "CEX", None]
     rows = []
     for address in ADDRESSES[:4] + ADDRESSES[10:30] + rng.choices(ADDRESSES[:4] + ADDRESSES[10:30], k=25) + [None] * 3:
         name = rng.choice([None, " binance 1"] + [f"{entity}{rng.choice(roles)}" for entity in ENTITIES[:5] * 2 + [""]])
-        rows.append((_spelled(rng, address), rng.choice(ENTITIES), name, rng.choice(["cex", "cex", "dex", "CEX", None])))
+        rows.append((_spelled(rng, address), rng.choice(ENTITIES), name, rng.choice(types)))
     return rows + rng.choices(rows, k=5)
 
 
 def _transactions(rng: random.Random) -> list:
-    times = ["2021-12-31 23:59:59", "2022-01-01", "2024-04-01", "2024-03-31 23:59:59", "2024-12-31", "2024-12-31 00:00:01"]
+    times = ["2021-12-31 23:59:59", "2022-01-01", "2024-04-01", "2024-03-31 23:59:59"]
+    times += ["2024-12-31", "2024-12-31 00:00:01"]
     rows = [("0xlast", at("2025-04-01"), ADDRESSES[0], None, 0.0)]
     for number in range(90):
         ends = _spelled(rng, rng.choice(ADDRESSES[:5])), _spelled(rng, rng.choice([*ADDRESSES[:40], None]))
@@ -90,7 +92,8 @@ def _observations(rng: random.Random) -> list:
     rows = []
     for series in ["DGS10", "DGS2", "FEDFUNDS", "RRPONTSYD", "dgs10", "A", "B_A", "A_B", "A_A_spread", *curves, *fixed]:
         for day in rng.choices(days, k=8 if series == "FEDFUNDS" else 170) + rng.choices(JUNK_DATES, k=3):
-            value = rng.choice([f"{rng.uniform(3, 5):.2f}"] * 6 + [rng.choice(ODD_NUMBERS), *rng.choices(JUNK_NUMBERS, k=2)])
+            plain = f"{rng.uniform(3, 5):.2f}"
+            value = rng.choice([plain] * 6 + [rng.choice(ODD_NUMBERS), *rng.choices(JUNK_NUMBERS, k=2)])
             silent = series == "DGS2" and day is not None and day <= "2024-01-12"
             rows.append((series, day, None if silent else fixed.get(series, value), rng.choice(fetches)))
     return _with_repeats(rng, rows)
@@ -129,7 +132,8 @@ def _candles(rng: random.Random) -> list:
         for hour in rng.sample(_hours(), 24):
             for minutes in rng.sample([20, 59, 60, 30_000], rng.choice([1, 1, 2, 3])):
                 volume = rng.choice([200.0, 400.0, 1000.0, 200.0, 0.0, -200.0, None])
-                rows.append((*market, _millis(hour), *rng.choices(prices, k=4), volume, hour + timedelta(minutes=minutes)))
+                fetched = hour + timedelta(minutes=minutes)
+                rows.append((*market, _millis(hour), *rng.choices(prices, k=4), volume, fetched))
     return _with_repeats(rng, rows)
 
 
@@ -157,13 +161,18 @@ def _document(rng: random.Random, kind: str) -> dict:
         amount = rng.choice([12, 1.5, 1e30, *JUNK_NUMBERS, *ODD_NUMBERS])
         return sparse(date=rng.choice(times), tx_hash="0x1", from_entity="None", to_address="", usdt_amount=amount)
 
-    market = {"exchange": rng.choice(EXCHANGES[:2]), "symbol": "USDT/TRY"}
-    time, days = 1_711_929_600_000, ["2024-01-05", "1968-01-01", "1967-12-31", "2025-04-08", "2025-04-09"] * 3
-    makers = {
-        "observations": lambda: sparse(date=rng.choice(days + JUNK_DATES), value=rng.choice(JUNK_NUMBERS + ODD_NUMBERS)),
-        "trades": lambda: sparse(id=rng.choice(["1", "01", "2"]), timestamp=time, price=rng.random(), amount=2, side="buy"),
-        "ohlcv": lambda: [rng.choice([time, time + 3_600_000, None]), rng.random(), 2, None, 4, 5, 6][: rng.randrange(8)],
-    }
+    def observation() -> dict:
+        days = ["2024-01-05", "1968-01-01", "1967-12-31", "2025-04-08", "2025-04-09"] * 3
+        return sparse(date=rng.choice(days + JUNK_DATES), value=rng.choice(JUNK_NUMBERS + ODD_NUMBERS))
+
+    def trade() -> dict:
+        return sparse(id=rng.choice(["1", "01", "2"]), timestamp=time, price=rng.random(), amount=2, side="buy")
+
+    def candle() -> list:
+        return [rng.choice([time, time + 3_600_000, None]), rng.random(), 2, None, 4, 5, 6][: rng.randrange(8)]
+
+    market, time = {"exchange": rng.choice(EXCHANGES[:2]), "symbol": "USDT/TRY"}, _millis(at("2024-04-01"))
+    makers = {"observations": observation, "trades": trade, "ohlcv": candle}
     if kind == "markets":
         listed = rng.sample(["USDT/TRY", "usdt/try ", "币/USDT", 'a"b', ""], rng.randrange(6))
         return sparse(**market, markets={symbol: rng.choice([{}, {"spot": True}, None]) for symbol in listed})
@@ -175,9 +184,9 @@ def _document(rng: random.Random, kind: str) -> dict:
 def _csv(rng: random.Random) -> str:
     times = ["2024-04-01 10:00:00", "2024-04-01 10:00:00+02:00", "1711929600000", "2024-04-01T10:00:00", "1.7e12", ""]
     header = rng.sample(["date", "timestamp", "datetime", "Date_UTC_Time", "Date", "open", "close", "volume"], 4)
-    lines = [header]
+    lines, numbers = [header], [*ODD_NUMBERS, "NaN", ""]
     for _ in range(6):
-        cells = [rng.choice(ODD_NUMBERS + ["NaN", ""] if name in ("open", "close", "volume") else times) for name in header]
+        cells = [rng.choice(numbers if name in ("open", "close", "volume") else times) for name in header]
         lines.append(rng.choice([cells] * 6 + [cells[:2], [*cells, ""], []]))
     return "\n".join(",".join(line) for line in lines) + rng.choice(["", "\n"])
 
@@ -186,7 +195,8 @@ def _landed_files(rng: random.Random) -> list:
     rows = []
     for number, kind in enumerate(["observations", "markets", "trades", "ohlcv", "flows", "candle_csv"] * 70):
         body = _csv(rng) if kind == "candle_csv" else json.dumps(_document(rng, kind), indent=rng.choice([None, 1]))
-        broken = [None, "", "<html>busy</html>", '{"error":429}', "null", body[:-1], body + "}", body + body, f"[{body}]"]
+        broken = [None, "", "<html>busy</html>", '{"error":429}', "null"]
+        broken += [body[:-1], body + "}", body + body, f"[{body}]"]
         landed_at = at("2024-04-01") + timedelta(days=rng.randrange(5))
         rows.append((number, kind, landed_at, rng.choice([body] * 25 + broken)))
     return rows

@@ -1,12 +1,20 @@
 import os
+import re
 from pathlib import Path
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from tests.awkward_tables import awkward_rows
-from tests.support import write_tables
+from tests.support import physical_plan, write_tables
 from tidepeg import Warehouse, build_session
 
+# Joins without keys, row-at-a-time Python, and windows that gather a whole table in one task.
+UNSCALABLE = re.compile(
+    r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython"
+    r"|windowspecdefinition\((specifiedwindowframe|[^,]* (ASC|DESC))"
+)
+
 
 def pytest_addoption(parser):
     parser.addoption("--tables", default="sf0.01", help="the folder under TEST_DATA_DIR that the queries run on")
@@ -15,8 +23,8 @@ def pytest_addoption(parser):
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g", "spark.ui.showConsoleProgress": "false"}
-    session = build_session("local[*]", settings)
+    config = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g", "spark.ui.showConsoleProgress": "false"}
+    session = build_session("local[*]", config)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -45,3 +53,19 @@ def tables(request) -> str:
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture(autouse=True)
+def only_scalable_plans(monkeypatch):
+    """Check the plan of everything that any test stages, stores or collects."""
+
+    def checking(action):
+        def checked(frame, *args, **kwargs):
+            plan = physical_plan(frame)
+            assert not UNSCALABLE.search(plan), plan
+            return action(frame, *args, **kwargs)
+
+        return checked
+
+    for name in ("observe", "toArrow"):
+        monkeypatch.setattr(DataFrame, name, checking(getattr(DataFrame, name)))

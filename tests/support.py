@@ -89,6 +89,11 @@ def assert_same_table(result: DataFrame, expected: pa.Table, **last_digits: floa
     assert tipped <= actual.num_rows / 20
 
 
+def physical_plan(result: DataFrame) -> str:
+    """The plan as text. Once this very DataFrame has run, it shows what adaptive execution made of it."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def data_files(folder: str) -> set[Path]:
     return set(Path(folder).rglob("part-*"))
 

@@ -4,7 +4,11 @@ import shlex
 
 import pytest
 
+from tests.support import rows
+from tidepeg import Inputs
 from tidepeg.cli import main
+from tidepeg.plans.wallets import registry_table
+from tidepeg.queries.wallets import active_exchange_wallets
 
 PERIOD = "--start '2024-01-02 00:00' --end '2024-01-05 00:00'"
 
@@ -22,6 +26,10 @@ PERIOD = "--start '2024-01-02 00:00' --end '2024-01-05 00:00'"
         ("wallets --seed", "inserted", "wallet_registry"),
         ("wallets --paged-as may --page-size 2 --pages 1", "2 wallets found, 2 inserted", "reports/wallet_pages"),
         ("ingest observations", "rows stored", "landed_observations"),
+        ("ingest ohlcv", "rows stored", "landed_candles"),
+        ("arrivals --until '2024-01-05 00:00'", "transfers added", "daily_transfers"),
+        (f"upsert rates {PERIOD}", "merged", "revised_rates"),
+        (f"upsert candles {PERIOD}", "merged", "candles"),
         ("query label_conflicts --show 1", "label_list", "reports/label_conflicts"),
     ],
 )
@@ -31,6 +39,13 @@ def test_command(spark, sample_tables, tmp_path, capsys, command, printed, writt
     assert (tmp_path / written).is_dir()
 
 
+def test_stream_command(spark, sample_tables, warehouse, tmp_path):
+    feed = str(tmp_path / "feed")
+    Inputs(spark, sample_tables)["chain_transactions"].write.parquet(feed)
+    main(["--inputs", sample_tables, "--warehouse", warehouse.root, "stream", "wallets", "--feed", feed])
+    assert rows(registry_table(warehouse).read()) == rows(active_exchange_wallets(spark, sample_tables))
+
+
 def test_a_malformed_time_is_refused(capsys):
     with pytest.raises(SystemExit):
         main(shlex.split("--inputs in --warehouse out flows --start soon --end later --tag x"))

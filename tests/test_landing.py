@@ -2,6 +2,7 @@
 
 from tests.support import at, frame, rows
 from tidepeg.plans import landing
+from tidepeg.sources.landed import read_landing_folder
 
 
 def files(spark, kind, *bodies):
@@ -34,7 +35,8 @@ def test_markets(spark, warehouse):
         r'{"exchange":"y","markets":{"币\/B":{},"币/B":{"spot":true}}}',
         '{"exchange":"y","markets":null}',
     )
-    assert rows(landing.ingest_markets(files(spark, "markets", *bodies), warehouse), "exchange", "symbol") == [("y", "币/B")]
+    stored = landing.ingest_markets(files(spark, "markets", *bodies), warehouse)
+    assert rows(stored, "exchange", "symbol") == [("y", "币/B")]
     assert quarantine(warehouse) == ([(3, "missing_markets")], [])
 
 
@@ -43,7 +45,8 @@ def test_trades(spark, warehouse):
     bodies = (page % '{"id":"1","timestamp":0,"price":2},{"timestamp":0},{"id":"2"}', page % '{"id":"1","timestamp":0}')
     stored = landing.ingest_trades(files(spark, "trades", *bodies), warehouse)
     assert rows(stored, "id", "price", "copies") == [("1", None, 2)]
-    assert quarantine(warehouse) == ([], [(0, 2, "missing_id", '{"timestamp":0}'), (0, 3, "missing_time", '{"id":"2"}')])
+    rejected = [(0, 2, "missing_id", '{"timestamp":0}'), (0, 3, "missing_time", '{"id":"2"}')]
+    assert quarantine(warehouse) == ([], rejected)
 
 
 def test_candles(spark, warehouse):
@@ -65,3 +68,13 @@ def test_candle_csv(spark, warehouse):
     stored = landing.ingest_candle_csv(files(spark, "candle_csv", *bodies), warehouse)
     assert rows(stored, "line_no", "date", "open", "close") == [(2, None, None, 1.5)]
     assert quarantine(warehouse) == ([(1, "no_time_column")], [(0, 4, "wrong_width", '["2","0"]')])
+
+
+def test_raw_files_accumulate_by_load_and_a_rerun_adds_nothing(spark, warehouse, tmp_path):
+    for day, close in (("monday", 1), ("tuesday", 2), ("monday", 1)):
+        folder = tmp_path / day / "candle_csv"
+        folder.mkdir(parents=True, exist_ok=True)
+        (folder / "candles.csv").write_text(f"timestamp,close\n0,{close}\ncut off")
+        stored = landing.ingest_candle_csv(read_landing_folder(spark, str(folder.parent)), warehouse, day)
+    assert rows(stored, "close") == [(1,), (2,)]
+    assert rows(landing.quarantined_records_table(warehouse).read(), "load_name") == [("monday",), ("tuesday",)]

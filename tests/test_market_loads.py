@@ -30,9 +30,11 @@ def history_inputs(spark, listings):
         (3, "x", "rub", "usdt", at("2024-01-01 00:00"), at("2024-01-01 02:00"), None),
         (4, "x", "eur", "usdt", at("2024-01-01 00:00"), at("2024-01-01 02:00"), None),
     ]
-    ticks = [("8", 599_999, 1.0), ("9", 600_000, 95.0), ("10", 600_000, 94.0), ("11", HOUR - 1, 93.0), ("12", HOUR, 1.0)]
+    ticks = [("8", 599_999, 1.0), ("9", 600_000, 95.0), ("10", 600_000, 94.0)]
+    ticks += [("11", HOUR - 1, 93.0), ("12", HOUR, 1.0)]
     trades = [("x", "USDT/TRY", name, MIDNIGHT + 3 * HOUR + offset, price, 2.0) for name, offset, price in ticks]
-    candles = [candle(0, 90, 10), candle(1, 92, 30), candle(1, 1, 1, "2024-01-01"), candle(2, 91, 20), candle(4, 99, 100)]
+    candles = [candle(0, 90, 10), candle(1, 92, 30), candle(2, 91, 20), candle(4, 99, 100)]
+    candles.append(candle(1, 1, 1, fetched="2024-01-01"))
     return (
         frame(spark, "pair_requests", requests),
         listings,

@@ -19,12 +19,14 @@ from tidepeg.models.regimes import detect_regimes
 from tidepeg.models.volume_forecast import forecast_errors, forecast_volume
 from tidepeg.queries import models
 from tidepeg.queries.fragments import COIN_PAYMENTS, LATEST_CANDLES, RATE_VALUES, USDT_PAYMENTS
+from tidepeg.queries.macro import regime_exchange_flows
 
 SIDES = "sides AS (SELECT *, unnest([from_address, to_address]) AS address, unnest([true, false]) AS sent FROM paid)"
 
 
 def series(spark, **histories):
-    days = [(name, date(2020, 1, 1) + timedelta(n), x) for name, values in histories.items() for n, x in enumerate(values)]
+    start = date(2020, 1, 1)
+    days = [(name, start + timedelta(n), x) for name, values in histories.items() for n, x in enumerate(values)]
     return frame(spark, "series_id string, date date, value double", days)
 
 
@@ -34,7 +36,8 @@ def test_classifier_covers_every_active_address(spark, tables):
         tables,
         f"""WITH {COIN_PAYMENTS}, {SIDES}
         SELECT s.address, min(label_type) AS known, known IS NOT NULL AND right(s.address, 1) IN ('0', '1', '2', '3')
-        FROM sides s LEFT JOIN address_labels l ON lower(l.address) = s.address WHERE s.address IS NOT NULL GROUP BY 1""",
+        FROM sides s LEFT JOIN address_labels l ON lower(l.address) = s.address
+        WHERE s.address IS NOT NULL GROUP BY 1""",
     )
     assert rows(classified.drop("predicted_type")) == expected
     trained_types = {(known,) for _, known, held_out in expected if known and not held_out}
@@ -67,7 +70,8 @@ def test_segments_are_tight_and_repeatable(spark, tables):
                sum(if(sent, amount, 0)) AS sent_amount, sum(if(sent, 0, amount)) AS received_amount
         FROM sides WHERE address IS NOT NULL GROUP BY 1"""
     assert_same_table(segmented.drop("segment"), run_sql(tables, totals))
-    assert rows(models.address_behaviour_segments(spark, tables), "address", "segment") == rows(segmented, "address", "segment")
+    again = models.address_behaviour_segments(spark, tables)
+    assert rows(again, "address", "segment") == rows(segmented, "address", "segment")
     if found := rows(segmented):
         points = np.log1p([row[1:5] for row in found])
         used, segment = np.unique([row[5] for row in found], return_inverse=True)
@@ -97,7 +101,8 @@ def test_curve_factors_equal_a_singular_value_decomposition(spark, tables):
 
 
 def test_mean_reversion_recovers_an_exact_line(spark):
-    values = series(spark, decay=[2000 + 500 * 0.9**n for n in range(30)], flat=[1.1] * 29 + [2.0], short=[1.0, 2.0, 4.0])
+    decay = [2000 + 500 * 0.9**n for n in range(30)]
+    values = series(spark, decay=decay, flat=[1.1] * 29 + [2.0], short=[1.0, 2.0, 4.0])
     line = [pytest.approx(number, abs=1e-8) for number in (200, 0.9, 0, 2000 + 500 * 0.9**30)]
     assert rows(mean_reversion(values)) == [("decay", 29, *line)]
 
@@ -105,7 +110,8 @@ def test_mean_reversion_recovers_an_exact_line(spark):
 def test_forecast_covers_every_hour_that_follows_another(spark, tables):
     forecasts = models.hourly_volume_forecast(spark, tables)
     expected = f"""WITH {LATEST_CANDLES}
-        SELECT exchange, symbol, c.date, c.volume, p.volume AS previous_volume FROM candles c JOIN candles p USING (exchange, symbol)
+        SELECT exchange, symbol, c.date, c.volume, p.volume AS previous_volume
+        FROM candles c JOIN candles p USING (exchange, symbol)
         WHERE p.timestamp = c.timestamp - 3600000 AND c.volume > 0 AND p.volume > 0 AND c.date >= '2024-03-01'"""
     assert_same_table(forecasts.drop("forecast"), run_sql(tables, expected))
     assert all(0 < forecast < np.inf for (forecast,) in rows(forecasts, "forecast"))
@@ -121,7 +127,8 @@ def test_forecast_beats_the_previous_hour_without_looking_ahead(spark, sample_ta
     cut = instant(hours[len(hours) // 2][0])
     inflated = F.when(F.timestamp_millis("timestamp") >= cut, F.col("volume") * 50).otherwise(F.col("volume"))
     again = forecast_volume(candles.withColumn("volume", inflated), models.FORECAST_FROM)
-    assert rows(again.where(F.col("date") <= cut).drop("volume")) == rows(forecasts.where(F.col("date") <= cut).drop("volume"))
+    unaffected = F.col("date") <= cut
+    assert rows(again.where(unaffected).drop("volume")) == rows(forecasts.where(unaffected).drop("volume"))
 
 
 def test_regimes_cover_each_history_once(spark, tables):
@@ -139,7 +146,8 @@ def test_regimes_recover_planted_trends_at_any_scale(spark):
     rng = np.random.default_rng(3)
     drift = np.repeat([0, 1, 0, -1], 120)
     histories = {name: (scale * (drift + rng.normal(0, 0.7, 480))).cumsum() for name, scale in (("a", 0.01), ("b", 30))}
-    found = rows(detect_regimes(series(spark, flat=[2.0] * 50, single=[1.0], **histories)), "series_id", "period_no", "regime", "observations")
+    regimes = detect_regimes(series(spark, flat=[2.0] * 50, single=[1.0], **histories))
+    found = rows(regimes, "series_id", "period_no", "regime", "observations")
     direction = {"easing": -1, "steady": 0, "tightening": 1}
     for name in histories:
         labelled = np.concatenate([[direction[regime]] * count for key, _, regime, count in found if key == name])
@@ -147,16 +155,35 @@ def test_regimes_recover_planted_trends_at_any_scale(spark):
     assert found[-2:] == [("flat", 1, "steady", 50), ("single", 1, "steady", 1)]
 
 
+def test_flows_by_regime_equal_a_day_by_day_lookup(spark, tables):
+    net_inflows = sql_rows(
+        tables,
+        f"""WITH {USDT_PAYMENTS}, owned AS (SELECT lower(address) FROM address_labels WHERE label_type = 'cex')
+        SELECT day, sum(if(to_address IN (FROM owned), amount, 0) - if(from_address IN (FROM owned), amount, 0))
+        FROM paid GROUP BY day""",
+    )
+    regimes = rows(models.rate_regime_detection(spark, tables), "series_id", "start_date", "end_date", "regime")
+    days = defaultdict(list)
+    for name, group in groupby(regimes, key=lambda row: row[0]):
+        periods = list(group)
+        for day, net in net_inflows:
+            if periods[0][1] <= day <= periods[-1][2]:
+                days[name, max(period for period in periods if period[1] <= day)[3]].append(net)
+    expected = [(*key, len(nets), pytest.approx(np.mean(nets), abs=1e-6)) for key, nets in sorted(days.items())]
+    assert rows(regime_exchange_flows(spark, tables).drop("net_inflow_deviation")) == expected
+
+
 def test_every_payment_gets_a_finite_anomaly_score(spark, tables):
     scored = rows(models.transfer_anomaly_scores(spark, tables), "tx_hash", "event_index", "score")
-    assert [row[:2] for row in scored] == sql_rows(tables, f"WITH {COIN_PAYMENTS} SELECT tx_hash, event_index FROM paid")
+    paid = sql_rows(tables, f"WITH {COIN_PAYMENTS} SELECT tx_hash, event_index FROM paid")
+    assert [row[:2] for row in scored] == paid
     assert all(0 <= score < np.inf for *_, score in scored)
 
 
 def test_planted_anomalies_score_highest_for_the_right_reason(spark):
     rng, noon = random.Random(5), at("2024-01-01 12:00")
     habitual = [
-        (f"{sender}-{day}", 0, noon + timedelta(days=day, hours=shift), sender, "0xshop", "USDT", size * rng.uniform(0.8, 1.2))
+        (sender, day, noon + timedelta(days=day, hours=shift), sender, "0xshop", "USDT", size * rng.uniform(0.8, 1.2))
         for sender, size, shift in (("0xsmall", 100, 0), ("0xwhale", 1e6, 14))
         for day in range(60)
     ]

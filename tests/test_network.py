@@ -74,7 +74,8 @@ def test_minted_funds_equal_sweeps_in_time_order(spark, tables):
 def test_a_longer_but_earlier_trail_opens_further_transfers(spark):
     noon, evening = at("2024-01-01 12:00"), at("2024-01-01 18:00")
     detour = [(f"n{n}", f"n{n + 1}", noon) for n in range(9)]
-    edges = [("mint", "n0", noon), *detour, ("mint", "n9", evening), ("n9", "end", noon), ("n9", "past", at("2024-01-01"))]
+    edges = [("mint", "n0", noon), *detour, ("mint", "n9", evening)]
+    edges += [("n9", "end", noon), ("n9", "past", at("2024-01-01"))]
     found = dict(rows(graph.earliest_arrivals(frame(spark, "src string, dst string, time timestamp", edges), "mint")))
     assert found["n9"] == found["end"] == noon
     assert "past" not in found
@@ -99,9 +100,11 @@ def test_exposure_is_within_its_tolerance_of_the_fixed_point(spark, tables):
     owners = "SELECT lower(address), min(label) FROM address_labels WHERE label_type = 'cex' AND label IS NOT NULL"
     exchange_of = dict(sql_rows(tables, f"{owners} GROUP BY 1"))
     ends = ", ".join(f"coalesce({end}_address, '{ZERO_ADDRESS}') AS {end}_end" for end in ("from", "to"))
-    paid = sql_rows(tables, f"WITH {USDT_PAYMENTS} SELECT block_timestamp, {ends}, amount FROM paid WHERE from_end <> to_end")
+    moves = f"SELECT block_timestamp, {ends}, amount FROM paid WHERE from_end <> to_end"
+    paid = sql_rows(tables, f"WITH {USDT_PAYMENTS} {moves}")
     balance, funds = Counter(), Counter()
-    for _, arrives, address, amount in sorted(leg for t, a, b, x in paid for leg in ((t, False, a, x), (t, True, b, x))):
+    legs = [leg for time, a, b, amount in paid for leg in ((time, False, a, amount), (time, True, b, amount))]
+    for _, arrives, address, amount in sorted(legs):
         funds[address] += amount if arrives else max(amount - balance[address], 0)
         balance[address] = max(balance[address] + (amount if arrives else -amount), 0)
     index = {address: i for i, address in enumerate(funds)}

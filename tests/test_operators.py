@@ -17,7 +17,9 @@ from tidepeg.queries.rates import CLEAN_FILL_ALL_SERIES_SQL, chained_spreads, cl
 
 KEYS = st.sampled_from(["a", "a", "b", None])
 TIMES = st.builds(
-    lambda days, ticks: at("1969-12-30") + timedelta(days=days, microseconds=ticks), st.integers(0, 5), st.integers(-1, 1)
+    lambda days, ticks: at("1969-12-30") + timedelta(days=days, microseconds=ticks),
+    st.integers(0, 5),
+    st.integers(-1, 1),
 )
 few_examples = settings(max_examples=8, deadline=None, database=None)
 
@@ -41,8 +43,9 @@ def test_asof_join(spark, left, right, match):
 @few_examples
 @given(st.lists(st.tuples(KEYS, TIMES), min_size=15), st.lists(st.tuples(KEYS, TIMES, TIMES), min_size=6))
 def test_period_join(spark, facts, periods):
-    sides = frame(spark, "key string, t timestamp", facts), frame(spark, "key string, a timestamp, b timestamp", periods)
-    joined = period_join(*sides, F.col("t"), F.col("a"), F.col("b"), ["key"])
+    spans = frame(spark, "key string, a timestamp, b timestamp", periods)
+    moments = frame(spark, "key string, t timestamp", facts)
+    joined = period_join(moments, spans, F.col("t"), F.col("a"), F.col("b"), ["key"])
     expected = [(key, t, a, b) for key, t in facts for other, a, b in periods if key and key == other and a <= t <= b]
     assert Counter(rows(joined)) == Counter(expected)
 

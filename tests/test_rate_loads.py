@@ -78,8 +78,9 @@ def test_revisions_merge_in_any_order(spark, warehouse, order):
     early, late = at("2024-01-03"), at("2024-02-01")
     batches = [
         [("A", "2023-12-31", "1", early), ("A", "2024-01-02", "9", early), ("A", "2024-01-03", "3", early)],
-        [("A", "2024-01-02", "2", late), ("A", "2024-01-02", ".", late), ("A", "2024-01-03", ".", late), ("A", "?", "", late)],
+        [("A", "2024-01-02", "2", late), ("A", "2024-01-02", ".", late), ("A", "2024-01-03", ".", late)],
     ]
+    batches[1].append(("A", "?", "", late))
     for number in order:
         upsert_rates(frame(spark, "rate_observations", batches[number]), warehouse, f"batch_{number}")
     assert rows(revised_rates_table(warehouse).read().drop("series_id", "year")) == [

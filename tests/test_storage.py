@@ -57,11 +57,20 @@ def test_bad_writes_are_rejected(spark, warehouse):
     assert not table.exists()
 
 
+@pytest.mark.parametrize("name", ["", "..", "a/../..", "/etc", "a/"])
+def test_a_table_cannot_lie_outside_its_warehouse(warehouse, name):
+    with pytest.raises(ValueError, match="table name"):
+        warehouse.table(name, SCHEMA)
+
+
 def test_merge_leaves_other_partitions_alone(spark, warehouse):
+    def keep_largest(all_rows):
+        return all_rows.groupBy("name", "part").agg(F.max("amount").alias("amount"))
+
     table = warehouse.table("t", SCHEMA, ("part",))
     table.write(frame(spark, SCHEMA, [("a", 1, 1), ("b", 2, 2), ("c", 2, 3)]))
     untouched = data_files(f"{table.path}/part=1")
-    table.merge(frame(spark, SCHEMA, [("b", 2, 9)]), lambda all_rows: all_rows.groupBy("name", "part").agg(F.max("amount").alias("amount")))
+    table.merge(frame(spark, SCHEMA, [("b", 2, 9)]), keep_largest)
     assert rows(table.read()) == [("a", 1, 1), ("b", 2, 9), ("c", 2, 3)]
     assert data_files(f"{table.path}/part=1") == untouched
 

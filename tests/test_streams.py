@@ -116,4 +116,5 @@ def test_a_lateness_bound_releases_state_and_keeps_rows_within_it(feed, warehous
         query.stop()
     assert rows(transfers.pass_through_table(warehouse).read(), "address", "delay_seconds") == [("0xb", 1800)]
     operators = [operator for progress in query.recentProgress for operator in progress.stateOperators]
-    assert {operator.operatorName for operator in operators if operator.numRowsRemoved} == {"dedupe", "symmetricHashJoin"}
+    released = {operator.operatorName for operator in operators if operator.numRowsRemoved}
+    assert released == {"dedupe", "symmetricHashJoin"}

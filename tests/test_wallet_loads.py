@@ -14,8 +14,8 @@ NEW = [("0xa1", "binance 14", "CEX"), ("0xf6", "binance 9", "CEX")]
 @pytest.fixture
 def chain(spark):
     names = [("0xA1", "Binance Hot_Wallet"), ("0xA1", "Binance 14"), ("0xa1", "Binance Cold"), ("0xb2", "Binance-Peg")]
-    names += [("0xc3", "binance 7"), ("0xd4", "binance"), ("0xe5", "binance 8"), ("0xf6", "binance 9"), (None, "binance 0")]
-    names += [("0xc3", "Quolvex 1")]
+    names += [("0xc3", "binance 7"), ("0xd4", "binance"), ("0xe5", "binance 8"), ("0xf6", "binance 9")]
+    names += [(None, "binance 0"), ("0xc3", "Quolvex 1")]
     receipts = [("0xa1", "2022-01-01"), ("0xa1", "2023-06-01"), ("0xB2", "2024-12-31"), ("0xc3", "2024-12-31 00:00:01")]
     receipts += [("0xd4", "2023-06-01"), ("0xF6", "2023-06-01"), (None, "2023-06-01")]
     return (
@@ -67,6 +67,7 @@ def test_rebuild_survives_a_stop_and_is_stable(chain, warehouse, registry):
     assert actions == [("0xa1", "inserted"), ("0xb2", "updated"), ("0xf6", "inserted"), ("0xff", "kept")]
     rebuilt = rows(registry.read())
     assert rebuilt == sorted([*NEW, ("0xb2", "binance-peg", "CEX"), ("0xff", "other", "OTC")])
-    assert set(rows(wallets.rebuild_registry(*chain, warehouse, registry, "june"), "action")) == {("unchanged",), ("kept",)}
+    again = wallets.rebuild_registry(*chain, warehouse, registry, "june")
+    assert set(rows(again, "action")) == {("unchanged",), ("kept",)}
     assert rows(registry.read()) == rebuilt
     assert rows(wallets.addressless_table(warehouse, registry).read()) == [(None, "lost", "CEX", "may")]

@@ -13,6 +13,7 @@ from tidepeg.operators.asof import asof_join
 from tidepeg.operators.flow_requests import parse_flow_requests
 from tidepeg.operators.joins import lookup, period_join
 from tidepeg.operators.transfers import (
+    ENDS,
     TRANSFER_KEY,
     between_parties,
     each_once,
@@ -30,7 +31,7 @@ def _up_to_day(key: str) -> WindowSpec:
 
 def daily_balances(transfers: DataFrame) -> DataFrame:
     """Each address's exact USDT sums per active day and its running balance, counted from 0."""
-    paid = each_once(exact_amounts(payments(transfers)), transfer_day(), "from_address", "to_address", "amount")
+    paid = each_once(exact_amounts(payments(transfers)), transfer_day(), *ENDS, "amount")
     return (
         legs(paid)
         .groupBy(F.col("party").alias("address"), "day")
@@ -56,10 +57,10 @@ def round_trips(transfers: DataFrame, within: timedelta = DAY) -> DataFrame:
 
     Most pairs of addresses only ever pay one way. They are dropped before any transfer is matched.
     """
-    ends = ("from_address", "to_address")
-    paid = between_parties(payments(transfers)).withColumns({"low": F.least(*ends), "high": F.greatest(*ends)})
+    paid = between_parties(payments(transfers)).withColumns({"low": F.least(*ENDS), "high": F.greatest(*ENDS)})
     mutual = paid.groupBy("low", "high").agg(varies(F.col("from_address") == F.col("low")).alias("both")).where("both")
-    candidates = stage(each_once(lookup(paid, mutual, ["low", "high"], "left_semi"), *ends, "amount", "block_timestamp"))
+    two_way = lookup(paid, mutual, ["low", "high"], "left_semi")
+    candidates = stage(each_once(two_way, *ENDS, "amount", "block_timestamp"))
     returns = candidates.select(
         F.col("to_address").alias("from_address"),
         F.col("from_address").alias("to_address"),
@@ -68,9 +69,9 @@ def round_trips(transfers: DataFrame, within: timedelta = DAY) -> DataFrame:
     )
     delay = seconds_between("block_timestamp", "returned_at").alias("delay_seconds")
     return (
-        asof_join(candidates, returns, ends, "block_timestamp", "returned_at", "after")
+        asof_join(candidates, returns, ENDS, "block_timestamp", "returned_at", "after")
         .where(F.col("returned_at") <= F.col("block_timestamp") + F.lit(within))
-        .select(*TRANSFER_KEY, *ends, "amount", "return_tx_hash", "return_amount", delay)
+        .select(*TRANSFER_KEY, *ENDS, "amount", "return_tx_hash", "return_amount", delay)
     )
 
 
@@ -82,7 +83,11 @@ def compare_periods(typed_requests: DataFrame, transfers: DataFrame) -> DataFram
     stretches = (
         period_join(paid, requests, time, F.timestamp_micros(2 * F.unix_micros(start) - F.unix_micros(end)), end)
         .groupBy("request_id", (time < start).alias("prior"))
-        .agg(F.count("*").alias("transfers"), F.sum("amount").alias("volume"), F.count_distinct("from_address").alias("senders"))
+        .agg(
+            F.count("*").alias("transfers"),
+            F.sum("amount").alias("volume"),
+            F.count_distinct("from_address").alias("senders"),
+        )
     )
     measures = {
         prefix + name: total(name, F.col("prior") == prior)

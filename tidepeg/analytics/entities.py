@@ -14,13 +14,22 @@ from tidepeg.functions.numbers import total
 from tidepeg.operators.joins import lookup
 from tidepeg.operators.labels import by_address, describe_side, describe_sides, entities, excluding, or_unlabelled
 from tidepeg.operators.ordering import top_rows
-from tidepeg.operators.transfers import TRANSFER_KEY, each_once, exact_amounts, legs, payments, transfer_day
+from tidepeg.operators.transfers import (
+    ENDS,
+    TRANSFER_KEY,
+    each_once,
+    exact_amounts,
+    legs,
+    payments,
+    transfer_day,
+    transfer_month,
+)
 from tidepeg.scratch import stage
 
 
 def daily_netflow(transfers: DataFrame, labels: DataFrame, symbols: Sequence[str] = STABLECOINS) -> DataFrame:
     """Exact inflow, outflow and net flow per day, coin and entity. Moves within one entity are not flows."""
-    paid = each_once(exact_amounts(payments(transfers, symbols)), transfer_day(), "symbol", "from_address", "to_address", "amount")
+    paid = each_once(exact_amounts(payments(transfers, symbols)), transfer_day(), "symbol", *ENDS, "amount")
     external = describe_sides(paid, entities(labels)).where(~F.col("from_entity").eqNullSafe(F.col("to_entity")))
     inflow, outflow = total("amount", ~F.col("outgoing")), total("amount", F.col("outgoing"))
     return (
@@ -38,8 +47,7 @@ def daily_netflow(transfers: DataFrame, labels: DataFrame, symbols: Sequence[str
 def flow_matrix(transfers: DataFrame, labels: DataFrame) -> DataFrame:
     """Monthly USDT from each entity to each other, and its ``share`` of all that the sender's entity sent."""
     owners = entities(labels)
-    month = F.trunc("block_timestamp", "month").alias("month")
-    paid = each_once(payments(transfers), month, "from_address", "to_address", "amount")
+    paid = each_once(payments(transfers), transfer_month(), *ENDS, "amount")
     by_sender = (
         describe_side(paid, owners, "to")
         .groupBy("month", "from_address", or_unlabelled("to_entity"))
@@ -48,7 +56,11 @@ def flow_matrix(transfers: DataFrame, labels: DataFrame) -> DataFrame:
     return (
         describe_side(by_sender, owners, "from")
         .groupBy("month", or_unlabelled("from_entity"), "to_entity")
-        .agg(F.sum("transfers").alias("transfers"), F.sum("volume").alias("volume"), F.count("from_address").alias("senders"))
+        .agg(
+            F.sum("transfers").alias("transfers"),
+            F.sum("volume").alias("volume"),
+            F.count("from_address").alias("senders"),
+        )
         .withColumn("share", F.col("volume") / F.sum("volume").over(Window.partitionBy("month", "from_entity")))
     )
 
@@ -67,9 +79,10 @@ def largest_transfers(
     lots = paid.groupBy(*group, F.pmod(F.hash("amount"), F.lit(4 * count))).agg(F.max("amount").alias("floor"))
     floors = top_rows(lots, group, [F.desc("floor")], count).where(F.col("rank") == count).select(*group, "floor")
     contenders = lookup(paid, stage(floors), group).where(F.col("amount") >= F.coalesce("floor", F.lit(0)))
-    distinct = each_once(contenders, *group, "from_address", "to_address", "amount")
+    distinct = each_once(contenders, *group, *ENDS, "amount")
     largest = stage(top_rows(distinct, group, [F.desc("amount"), *TRANSFER_KEY], count))
-    relevant = lookup(by_address(labels), legs(largest).select(F.col("party").alias("address")), ["address"], "left_semi")
+    parties = legs(largest).select(F.col("party").alias("address"))
+    relevant = lookup(by_address(labels), parties, ["address"], "left_semi")
     return describe_sides(largest, entities(relevant)).select(
         *group, "rank", *TRANSFER_KEY, "from_address", "from_entity", "to_address", "to_entity", "amount"
     )
@@ -78,7 +91,7 @@ def largest_transfers(
 def top_counterparties(transfers: DataFrame, labels: DataFrame, count: int = 10) -> DataFrame:
     """The outside addresses that sent each entity the most USDT, with their share of all its outside inflow."""
     owners = entities(labels)
-    paid = each_once(exact_amounts(payments(transfers)).dropna(subset="from_address"), "from_address", "to_address", "amount")
+    paid = each_once(exact_amounts(payments(transfers)).dropna(subset="from_address"), *ENDS, "amount")
     by_sender = (
         describe_side(paid, owners, "to", "inner")
         .groupBy("to_entity", "from_address")
@@ -118,10 +131,10 @@ def inflow_calendar(received: DataFrame, transfers: DataFrame) -> DataFrame:
     )
 
 
-def inflow_spikes(transfers: DataFrame, labels: DataFrame, baseline_days: int = 14, threshold: float = 3.0) -> DataFrame:
+def inflow_spikes(transfers: DataFrame, labels: DataFrame, baseline_days: int = 14, threshold: float = 3) -> DataFrame:
     """Each entity's daily USDT inflow from outside, scored against the days before it."""
     owners = entities(labels)
-    paid = each_once(payments(transfers), transfer_day(), "from_address", "to_address", "amount")
+    paid = each_once(payments(transfers), transfer_day(), *ENDS, "amount")
     received = _from_outside(describe_side(paid, owners, "to", "inner"), owners)
     before = Window.partitionBy("entity").orderBy("day").rowsBetween(-baseline_days, -1)
     baseline = F.avg("inflow").over(before)

@@ -1,24 +1,27 @@
 """Analyses that bring chain flows, exchange prices and interest rates together."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidepeg.analytics.entities import inflow_calendar
-from tidepeg.analytics.rates import MOVE_PLACES
-from tidepeg.functions.assets import USDT, base_asset
+from tidepeg.analytics.markets import depegs
+from tidepeg.functions.assets import STABLECOINS, USDT, base_asset
 from tidepeg.functions.numbers import correlation, total
 from tidepeg.functions.times import HOUR
 from tidepeg.operators.asof import asof_join
-from tidepeg.operators.bars import latest_candles, traded_candles
-from tidepeg.operators.joins import lookup
-from tidepeg.operators.labels import addresses, describe_side, entities, with_membership
-from tidepeg.operators.series import CORE_SERIES, TEN_YEAR_YIELD, change, series_columns
-from tidepeg.operators.transfers import TRANSFER_KEY, each_once, of_token, payments, transfer_day
+from tidepeg.operators.bars import MARKET, latest_candles, traded_candles
+from tidepeg.operators.joins import lookup, period_join
+from tidepeg.operators.labels import addresses, describe_side, entities, exchange_labels, with_membership
+from tidepeg.operators.series import CORE_SERIES, TEN_YEAR_YIELD, move, series_columns
+from tidepeg.operators.transfers import ENDS, TRANSFER_KEY, each_once, of_token, payments, transfer_day
+from tidepeg.scratch import stage
 
 
 def daily_panel(transfers: DataFrame, registry: DataFrame, candles: DataFrame, rates: DataFrame) -> DataFrame:
     """One row per day with USDT payments: chain volume, exchange inflow, exchange trading and the rates known then."""
-    paid = each_once(payments(transfers), transfer_day(), "from_address", "to_address", "amount")
+    paid = each_once(payments(transfers), transfer_day(), *ENDS, "amount")
     on_chain = (
         with_membership(paid, addresses(registry))
         .groupBy("day")
@@ -41,7 +44,7 @@ def _with_latest_rates(days: DataFrame, rates: DataFrame) -> DataFrame:
     """Add a column per core series to a frame with one row per ``day``, by sorting the days in among its dates."""
     asked = days.select("day", F.struct("*").alias("row"), F.explode(F.lit(list(CORE_SERIES))).alias("series_id"))
     known = rates.where(F.col("series_id").isin(*CORE_SERIES)).withColumnRenamed("date", "day")
-    up_to_day = Window.partitionBy("series_id").orderBy("day").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    up_to_day = Window.partitionBy("series_id").orderBy("day").rangeBetween(Window.unboundedPreceding, 0)
     return (
         asked.unionByName(known, allowMissingColumns=True)
         .withColumn("value", F.last("value", ignorenulls=True).over(up_to_day))
@@ -66,7 +69,7 @@ def lag_correlation(
         .withColumn("lag_days", F.explode(F.sequence(F.lit(0), F.lit(max_lag))))
         .withColumn("date", F.date_sub("day", "lag_days"))
     )
-    moves = rates.withColumn("move", F.round(change(), MOVE_PLACES)).where(F.col("series_id") == series_id)
+    moves = rates.withColumn("move", move()).where(F.col("series_id") == series_id)
     pairs, paired_inflow = F.count("move"), F.when(F.col("move").isNotNull(), F.col("inflow"))
     return (
         lookup(lagged, moves, ["date"])
@@ -86,9 +89,58 @@ def dollar_values(transfers: DataFrame, candles: DataFrame, symbol: str = USDT)
         .groupBy(base_asset(F.col("symbol")).alias("symbol"), F.col("date").alias("price_hour"))
         .agg((F.sum(F.col("close") * F.col("volume")) / F.sum("volume")).alias("price"))
     )
-    moved = of_token(transfers, symbol).withColumn("last_full_hour", F.date_trunc("hour", "block_timestamp") - F.lit(HOUR))
+    last_full_hour = F.date_trunc("hour", "block_timestamp") - F.lit(HOUR)
+    moved = of_token(transfers, symbol).withColumn("last_full_hour", last_full_hour)
     hours = moved.select("symbol", "last_full_hour").distinct()
     priced_hours = asof_join(hours, prices, ["symbol"], "last_full_hour", "price_hour", "at_or_before")
     return lookup(each_once(moved, "amount", "last_full_hour"), priced_hours, ["last_full_hour"]).select(
         *TRANSFER_KEY, "amount", "price_hour", "price", (F.col("amount") * F.col("price")).alias("usd_value")
     )
+
+
+def hourly_exchange_flows(transfers: DataFrame, labels: DataFrame, symbols: Sequence[str] = (USDT,)) -> DataFrame:
+    """The ``inflow`` to and ``outflow`` from all exchanges together, per coin and hour in which it moved at all."""
+    paid = each_once(payments(transfers, symbols), "symbol", "block_timestamp", *ENDS, "amount")
+    sender, receiver = F.col("from_member"), F.col("to_member")
+    return (
+        with_membership(paid, addresses(exchange_labels(labels)))
+        .groupBy("symbol", F.date_trunc("hour", "block_timestamp").alias("hour"))
+        .agg(total("amount", receiver & ~sender).alias("inflow"), total("amount", sender & ~receiver).alias("outflow"))
+    )
+
+
+def flows_during_depegs(transfers: DataFrame, labels: DataFrame, candles: DataFrame) -> DataFrame:
+    """For each depeg episode, how much of the coin was sent to and withdrawn from exchanges while it lasted."""
+    episodes = stage(depegs(candles).withColumn("stablecoin", base_asset(F.col("symbol"))))
+    flows = hourly_exchange_flows(transfers, labels, STABLECOINS).withColumnRenamed("symbol", "stablecoin")
+    episode = [*MARKET, "first_hour"]
+    during = (
+        period_join(flows, episodes, F.col("hour"), F.col("first_hour"), F.col("last_hour"), ["stablecoin"])
+        .groupBy(*episode)
+        .agg(F.sum("inflow").alias("inflow"), F.sum("outflow").alias("outflow"))
+    )
+    described = episodes.select(*episode, "hours", "min_close", "max_close")
+    return described.join(during, episode, "left").fillna(0, ["inflow", "outflow"])
+
+
+def flows_by_regime(transfers: DataFrame, labels: DataFrame, regimes: DataFrame) -> DataFrame:
+    """Per series and regime, the mean and spread of the daily net USDT inflow to exchanges.
+
+    A regime is taken to last until the series' next one begins, so the days between observations count too.
+    """
+    daily = (
+        hourly_exchange_flows(transfers, labels)
+        .groupBy(F.date_trunc("day", "hour").alias("day"))
+        .agg(F.sum(F.col("inflow") - F.col("outflow")).alias("net_inflow"))
+    )
+    next_start = F.lead("start_date").over(Window.partitionBy("series_id").orderBy("start_date"))
+    periods = stage(regimes.withColumn("end_date", F.coalesce(F.date_sub(next_start, 1), "end_date")))
+    return (
+        period_join(daily, periods, F.col("day"), F.to_timestamp("start_date"), F.to_timestamp("end_date"))
+        .groupBy("series_id", "regime")
+        .agg(
+            F.count("*").alias("days"),
+            F.avg("net_inflow").alias("mean_net_inflow"),
+            F.stddev_samp("net_inflow").alias("net_inflow_deviation"),
+        )
+    )

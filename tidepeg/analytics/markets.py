@@ -17,27 +17,58 @@ from tidepeg.operators.bars import MARKET, latest_candles, priced_trades, traded
 from tidepeg.operators.joins import lookup
 from tidepeg.operators.ordering import number_rows
 from tidepeg.operators.pairs import on_fiat_stable_markets
+from tidepeg.scratch import stage
 
 _SNAPSHOTS_PER_BLOCK = 100_000
 
 
-def fiat_stable_volume(candles: DataFrame) -> DataFrame:
-    """Daily quantity traded of each fiat currency and stablecoin, and their rate in fiat per coin."""
+def _daily_quantities(candles: DataFrame) -> DataFrame:
+    """The coins and the fiat traded per day, exchange and pair, whichever way round the pair is listed."""
     base, quote = F.col("volume"), F.col("volume") * F.col("close")
-    coins = F.sum(F.when(F.col("coin_first"), base).otherwise(quote))
-    fiat = F.sum(F.when(F.col("coin_first"), quote).otherwise(base))
     return (
         on_fiat_stable_markets(traded_candles(candles))
-        .groupBy(F.to_date("date").alias("day"), "fiat", "stablecoin")
+        .groupBy(F.to_date("date").alias("day"), "fiat", "stablecoin", "exchange")
+        .agg(
+            F.sum(F.when(F.col("coin_first"), base).otherwise(quote)).alias("stable_volume"),
+            F.sum(F.when(F.col("coin_first"), quote).otherwise(base)).alias("fiat_volume"),
+        )
+    )
+
+
+def fiat_stable_volume(candles: DataFrame) -> DataFrame:
+    """Daily quantity traded of each fiat currency and stablecoin, and their rate in fiat per coin."""
+    coins, fiat = F.sum("stable_volume"), F.sum("fiat_volume")
+    return (
+        _daily_quantities(candles)
+        .groupBy("day", "fiat", "stablecoin")
         .agg(
             coins.alias("stable_volume"),
             fiat.alias("fiat_volume"),
             F.try_divide(fiat, coins).alias("rate"),
-            F.count_distinct("exchange").alias("exchanges"),
+            F.count("*").alias("exchanges"),
         )
     )
 
 
+def exchange_standing(candles: DataFrame) -> DataFrame:
+    """Each exchange's daily share of a fiat and stablecoin pair, and what the coin cost there over the mean rate."""
+    pair = ["day", "fiat", "stablecoin"]
+    quantities = stage(_daily_quantities(candles))
+    overall = quantities.groupBy(*pair).agg(
+        F.sum("stable_volume").alias("all_coins"),
+        F.try_divide(F.sum("fiat_volume"), F.sum("stable_volume")).alias("mean_rate"),
+    )
+    rate = F.try_divide("fiat_volume", "stable_volume")
+    return lookup(quantities, overall, pair).select(
+        *pair,
+        "exchange",
+        "stable_volume",
+        F.try_divide("stable_volume", "all_coins").alias("share"),
+        rate.alias("rate"),
+        (10_000 * (F.try_divide(rate, "mean_rate") - 1)).alias("premium_bps"),
+    )
+
+
 def net_buying(trades: DataFrame) -> DataFrame:
     """Stablecoins bought and sold for each fiat currency per day. Where the fiat is the base, sides are swapped."""
     coin_first, side = F.col("coin_first"), F.col("side")
@@ -108,7 +139,13 @@ def rolling_vwap(candles: DataFrame, span: timedelta = DAY) -> DataFrame:
     return (
         traded_candles(candles)
         .withColumn("start", F.unix_micros("date"))
-        .select(*MARKET, "date", F.count("*").over(trailing).alias("candles"), volume.alias("volume_24h"), bounded.alias("vwap_24h"))
+        .select(
+            *MARKET,
+            "date",
+            F.count("*").over(trailing).alias("candles"),
+            volume.alias("volume_24h"),
+            bounded.alias("vwap_24h"),
+        )
     )
 
 

@@ -8,10 +8,9 @@ from tidepeg.functions.numbers import total
 from tidepeg.operators import graph
 from tidepeg.operators.joins import lookup
 from tidepeg.operators.labels import addresses, describe_side, entities, exchange_labels, excluding
-from tidepeg.operators.transfers import TRANSFER_KEY, between_parties, each_once, legs, payments, transfer_day
+from tidepeg.operators.transfers import ENDS, TRANSFER_KEY, between_parties, each_once, legs, payments, transfer_day
 from tidepeg.scratch import Staged, stage
 
-_ENDS = ("from_address", "to_address")
 _AS_EDGE = {"from_address": "src", "to_address": "dst"}
 
 
@@ -21,7 +20,7 @@ def _links(transfers: DataFrame) -> DataFrame:
 
 def clusters(transfers: DataFrame, labels: DataFrame) -> DataFrame:
     """Groups of addresses that paid each other without passing through a labelled service or the zero address."""
-    links = _links(transfers).select(*_ENDS).distinct()
+    links = _links(transfers).select(*ENDS).distinct()
     for side in ("from", "to"):
         links = excluding(links.where(F.col(f"{side}_address") != ZERO_ADDRESS), addresses(labels), side)
     members = stage(graph.connected_components(links.withColumnsRenamed(_AS_EDGE)))
@@ -45,7 +44,7 @@ def minted_funds_reach(transfers: DataFrame, labels: DataFrame) -> DataFrame:
 
 def flow_rank(transfers: DataFrame, iterations: int = 20) -> DataFrame:
     """The PageRank of every address, with links weighted by the USDT sent over them."""
-    links = each_once(_links(transfers), *_ENDS, "amount").groupBy(*_ENDS).agg(F.sum("amount").alias("weight"))
+    links = each_once(_links(transfers), *ENDS, "amount").groupBy(*ENDS).agg(F.sum("amount").alias("weight"))
     return graph.page_rank(links.withColumnsRenamed(_AS_EDGE), iterations).withColumnRenamed("node", "address")
 
 
@@ -57,27 +56,31 @@ def exchange_exposure(transfers: DataFrame, labels: DataFrame, tolerance: float
     unknown sender or an opening balance, so an address's shares add up to at most 1. Exchanges' own addresses and
     addresses without any exposure get no rows.
     """
-    known_ends = payments(transfers).fillna(ZERO_ADDRESS, list(_ENDS))
-    exchanges = entities(exchange_labels(labels))
-    with Staged(each_once(between_parties(known_ends), *_ENDS, "amount", "block_timestamp").drop(*TRANSFER_KEY)) as paid:
-        passed_on = F.col("from_entity").isNull() & (F.col("from_address") != ZERO_ADDRESS)
-        received = describe_side(paid.frame, exchanges, "from").select(
-            F.col("to_address").alias("address"),
-            F.when(passed_on, F.col("from_address")).alias("src"),
-            F.col("from_entity").alias("origin"),
-            "amount",
-        )
-        supplies = stage(
-            lookup(received.unionByName(opening_balances(paid.frame), allowMissingColumns=True), exchanges, ["address"], "left_anti")
-            .where(F.col("address") != ZERO_ADDRESS)
-            .groupBy(F.col("address").alias("dst"), "src", "origin")
-            .agg(F.sum("amount").alias("weight"))
-        )
+    moves = between_parties(payments(transfers).fillna(ZERO_ADDRESS, ENDS))
+    with Staged(each_once(moves, *ENDS, "amount", "block_timestamp").drop(*TRANSFER_KEY)) as paid:
+        supplies = stage(_supplies(paid.frame, entities(exchange_labels(labels))))
     funds = supplies.groupBy(F.col("dst").alias("address")).agg(F.sum("weight").alias("funds"))
     shares = graph.origin_shares(supplies, tolerance).toDF("address", "exchange", "share")
     return shares.join(funds, "address").withColumn("amount", F.col("share") * F.col("funds")).drop("funds")
 
 
+def _supplies(paid: DataFrame, exchanges: DataFrame) -> DataFrame:
+    """What each address outside the exchanges got from each other such address, each exchange and elsewhere."""
+    passed_on = F.col("from_entity").isNull() & (F.col("from_address") != ZERO_ADDRESS)
+    received = describe_side(paid, exchanges, "from").select(
+        F.col("to_address").alias("address"),
+        F.when(passed_on, F.col("from_address")).alias("src"),
+        F.col("from_entity").alias("origin"),
+        "amount",
+    )
+    funds = received.unionByName(opening_balances(paid), allowMissingColumns=True)
+    return (
+        lookup(funds.where(F.col("address") != ZERO_ADDRESS), exchanges, ["address"], "left_anti")
+        .groupBy(F.col("address").alias("dst"), "src", "origin")
+        .agg(F.sum("amount").alias("weight"))
+    )
+
+
 def opening_balances(paid: DataFrame) -> DataFrame:
     """The least ``amount`` that each ``address`` must have held beforehand to afford its payments when it made them.
 
@@ -94,6 +97,10 @@ def opening_balances(paid: DataFrame) -> DataFrame:
         )
 
     sent, received = total("amount", F.col("outgoing")), total("amount", ~F.col("outgoing"))
-    seconds = legs(paid).groupBy(F.col("party").alias("address"), transfer_day(), "block_timestamp")
-    days = deepest_shortfall(seconds.agg(sent.alias("amount"), (received - sent).alias("net")), ["address", "day"], "block_timestamp")
+    seconds = (
+        legs(paid)
+        .groupBy(F.col("party").alias("address"), transfer_day(), "block_timestamp")
+        .agg(sent.alias("amount"), (received - sent).alias("net"))
+    )
+    days = deepest_shortfall(seconds, ["address", "day"], "block_timestamp")
     return deepest_shortfall(days, ["address"], "day").where(F.col("amount") > 0).drop("net")

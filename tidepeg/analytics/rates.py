@@ -6,13 +6,10 @@ from pyspark.sql import functions as F
 from tidepeg.functions.numbers import correlation, varies
 from tidepeg.operators.joins import lookup
 from tidepeg.operators.ordering import with_runs
-from tidepeg.operators.series import TEN_YEAR_YIELD, by_date, change
+from tidepeg.operators.series import TEN_YEAR_YIELD, by_date, change, move
 from tidepeg.operators.spreads import pair_spreads
 from tidepeg.scratch import stage
 
-# Changes are rounded to this many places so that equal moves compare as equal despite binary noise.
-MOVE_PLACES = 6
-
 
 def monthly_rollup(values: DataFrame) -> DataFrame:
     """Monthly figures per series. ``change`` is on the calendar month before, and null after a month without data."""
@@ -44,7 +41,7 @@ def benchmark_beta(values: DataFrame, benchmark: str = TEN_YEAR_YIELD, min_chang
     benchmark_values = values.where(is_benchmark).select("date", F.col("value").alias("benchmark"))
     return (
         lookup(values.where(~is_benchmark), benchmark_values, ["date"], "inner")
-        .select("series_id", F.round(change("benchmark"), MOVE_PLACES).alias("x"), F.round(change(), MOVE_PLACES).alias("y"))
+        .select("series_id", move("benchmark").alias("x"), move().alias("y"))
         .dropna(subset="x")
         .groupBy("series_id")
         .agg(

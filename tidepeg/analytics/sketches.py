@@ -1,20 +1,25 @@
-"""Estimates from fixed-size sketches, which are built in every task and merged, so raw rows are not shuffled."""
+"""Estimates from fixed-size sketches, which are built in every task and merged, so no group is ever gathered."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidepeg.functions.assets import STABLECOINS
 from tidepeg.operators.labels import describe_side, entities, exchange_labels, or_unlabelled
 from tidepeg.operators.ordering import number_rows
-from tidepeg.operators.transfers import each_once, legs, payments, transfer_day
+from tidepeg.operators.transfers import each_once, legs, payments, transfer_day, transfer_month
 
 # Base-2 logarithm of a sketch's size. It gives distinct counts a standard error of about 0.8%.
 _PRECISION = 14
 _MERGE_GROUPS = 256
 
 
+def _merge_group() -> Column:
+    """A key for merging sketches in two steps, so that no single task receives one from every input task."""
+    return F.spark_partition_id() % _MERGE_GROUPS
+
+
 def active_addresses(transfers: DataFrame, symbols: Sequence[str] = STABLECOINS) -> DataFrame:
     """Distinct senders and receivers of each coin per day, per month and overall.
 
@@ -33,10 +38,10 @@ def active_addresses(transfers: DataFrame, symbols: Sequence[str] = STABLECOINS)
 
 def size_quantiles(transfers: DataFrame, labels: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
     """Percentiles of the USDT amounts that each entity received per month, within 0.05% in rank."""
-    month = F.trunc("block_timestamp", "month").alias("month")
+    paid = each_once(payments(transfers), transfer_month(), "to_address", "amount")
     sizes = F.percentile_approx("amount", [percent / 100 for percent in percents], 2_000)
     return (
-        describe_side(each_once(payments(transfers), month, "to_address", "amount"), entities(labels), "to")
+        describe_side(paid, entities(labels), "to")
         .groupBy(or_unlabelled("to_entity").alias("entity"), "month")
         .agg(F.count("*").alias("transfers"), *[sizes[i].alias(f"p{percent}") for i, percent in enumerate(percents)])
     )
@@ -45,14 +50,12 @@ def size_quantiles(transfers: DataFrame, labels: DataFrame, percents: Sequence[i
 def heavy_receivers(transfers: DataFrame, share: float = 0.005) -> DataFrame:
     """Every address that receives at least ``share`` of all rows, and none that receives under half of it.
 
-    The frequent-items sketch is sized to miscount by less than a tenth of the share. Sketches are merged in two
-    steps so that no single task receives one from every input file.
+    The frequent-items sketch is sized to miscount by less than a tenth of the share.
     """
     tracked = int(40 / share)
-    part = (F.spark_partition_id() % _MERGE_GROUPS).alias("part")
     return (
         transfers.dropna(subset="to_address")
-        .select(F.lower("to_address").alias("address"), part)
+        .select(F.lower("to_address").alias("address"), _merge_group().alias("part"))
         .groupBy("part")
         .agg(F.expr(f"approx_top_k_accumulate(address, {tracked})").alias("sketch"), F.count("*").alias("rows"))
         # A constant key gives no row for no input, where a global aggregate fails on having no sketch to combine.
@@ -69,8 +72,15 @@ def exchange_user_overlap(transfers: DataFrame, labels: DataFrame) -> DataFrame:
 
     Users are never paired: each exchange is reduced to one theta sketch, and a result row combines two of them.
     """
-    deposits = describe_side(payments(transfers).dropna(subset="from_address"), entities(exchange_labels(labels)), "to", "inner")
-    users = deposits.groupBy("to_entity").agg(F.theta_sketch_agg(F.xxhash64("from_address"), _PRECISION).alias("users"))
+    paid = payments(transfers).dropna(subset="from_address").withColumn("user", F.xxhash64("from_address"))
+    users = (
+        describe_side(paid, entities(exchange_labels(labels)), "to", "inner")
+        .withColumn("part", _merge_group())
+        .groupBy("to_entity", "part")
+        .agg(F.theta_sketch_agg("user", _PRECISION).alias("users"))
+        .groupBy("to_entity")
+        .agg(F.theta_union_agg("users", _PRECISION).alias("users"))
+    )
     numbered = number_rows(users, ["to_entity"], "number")
     first = numbered.toDF("number_a", "exchange_a", "users_a")
     second = numbered.where(F.col("number") > 1).toDF("number_b", "exchange_b", "users_b")

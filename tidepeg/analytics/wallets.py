@@ -9,8 +9,16 @@ from tidepeg.functions.numbers import total
 from tidepeg.functions.times import seconds_between
 from tidepeg.operators.asof import asof_join
 from tidepeg.operators.joins import lookup
-from tidepeg.operators.labels import addresses, by_address, describe_side, describe_sides, entities, named, with_membership
-from tidepeg.operators.transfers import TRANSFER_KEY, each_once, legs, of_token, payments, transfer_day
+from tidepeg.operators.labels import (
+    addresses,
+    by_address,
+    describe_side,
+    describe_sides,
+    entities,
+    named,
+    with_membership,
+)
+from tidepeg.operators.transfers import ENDS, each_once, legs, of_token, payments, transfer_day
 from tidepeg.scratch import stage
 
 
@@ -19,7 +27,7 @@ def registry_flows(transfers: DataFrame, registry: DataFrame) -> DataFrame:
     sender, receiver = F.col("from_member"), F.col("to_member")
     inflow, outflow = receiver & ~sender, sender & ~receiver
     outsider = F.when(inflow, F.col("from_address")).when(outflow, F.col("to_address"))
-    paid = each_once(payments(transfers), transfer_day(), "from_address", "to_address", "amount")
+    paid = each_once(payments(transfers), transfer_day(), *ENDS, "amount")
     return (
         with_membership(paid, addresses(registry))
         .where(sender | receiver)
@@ -59,10 +67,10 @@ def activity_profile(
 
 def discover_deposit_wallets(transfers: DataFrame, labels: DataFrame) -> DataFrame:
     """Unlabelled addresses that receive USDT and send it only to the hot wallets of one exchange."""
-    ends, outgoing = ["from_address", "to_address"], F.col("outgoing")
+    outgoing = F.col("outgoing")
     links = (
-        each_once(payments(transfers).dropna(subset=ends), *ends, "amount")
-        .groupBy(*ends)
+        each_once(payments(transfers).dropna(subset=ENDS), *ENDS, "amount")
+        .groupBy(*ENDS)
         .agg(F.count("*").alias("transfers"), F.sum("amount").alias("amount"))
     )
     destination = F.when(outgoing, F.col("to_entity"))
@@ -85,7 +93,8 @@ def sweep_delays(transfers: DataFrame, labels: DataFrame) -> DataFrame:
     """Every USDT transfer into a deposit wallet, with the time at which that wallet next paid out."""
     wallets = addresses(named(labels, "deposit_wallet")).withColumnRenamed("address", "wallet")
     sides = legs(payments(transfers)).withColumnRenamed("party", "wallet")
-    moves = stage(each_once(lookup(sides, wallets, ["wallet"], "left_semi"), "wallet", "amount", "block_timestamp", "outgoing"))
+    of_wallets = lookup(sides, wallets, ["wallet"], "left_semi")
+    moves = stage(each_once(of_wallets, "wallet", "amount", "block_timestamp", "outgoing"))
     deposits = moves.where(~F.col("outgoing")).withColumnRenamed("block_timestamp", "deposited_at").drop("outgoing")
     payouts = moves.where("outgoing").select("wallet", F.col("block_timestamp").alias("swept_at"))
     swept = asof_join(deposits, payouts, ["wallet"], "deposited_at", "swept_at", "after")

@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tidepeg import Inputs, Warehouse, build_session
 from tidepeg.functions.times import as_utc
@@ -13,17 +14,37 @@ from tidepeg.operators.bars import request_summaries
 from tidepeg.operators.flow_requests import DEFAULT_FLOW_TABLE
 from tidepeg.operators.pairs import resolve_requests
 from tidepeg.operators.wallets import DEFAULT_SEARCH, WalletSearch
-from tidepeg.plans import flows, landing, markets, wallets, yields
+from tidepeg.plans import flows, landing, markets, revisions, wallets, yields
 from tidepeg.queries import catalogue
 from tidepeg.sources.inputs import SCHEMAS
-
-INGESTS = {
+from tidepeg.sources.landed import read_landing_folder
+from tidepeg.streaming.feeds import Feed
+from tidepeg.streaming.rates import track_latest_rates
+from tidepeg.streaming.runtime import StreamOptions
+from tidepeg.streaming.trades import track_sliding_vwap
+from tidepeg.streaming.transfers import alert_pass_through, label_arrivals, track_hourly_inflow, track_sessions
+from tidepeg.streaming.wallets import discover_wallets
+
+ADDING_INGESTS = {
     "observations": landing.ingest_observations,
+    "flows": landing.ingest_flows,
+    "candle_csv": landing.ingest_candle_csv,
+}
+REBUILDING_INGESTS = {
     "markets": landing.ingest_markets,
     "trades": landing.ingest_trades,
     "ohlcv": landing.ingest_candles,
-    "flows": landing.ingest_flows,
-    "candle_csv": landing.ingest_candle_csv,
+}
+
+# Each streaming job with the table whose rows it is fed and the other arguments it needs.
+STREAMS = {
+    "flows": (label_arrivals, "token_transfers", ["labels"]),
+    "inflow": (track_hourly_inflow, "token_transfers", ["labels"]),
+    "sessions": (track_sessions, "token_transfers", []),
+    "pass-through": (alert_pass_through, "token_transfers", []),
+    "vwap": (track_sliding_vwap, "market_trades", []),
+    "wallets": (discover_wallets, "chain_transactions", ["labels", "registry"]),
+    "rates": (track_latest_rates, "rate_observations", []),
 }
 
 
@@ -98,7 +119,39 @@ def run_wallets(args: Namespace, inputs: Inputs, warehouse: Warehouse) -> None:
 
 def run_ingest(args: Namespace, inputs: Inputs, warehouse: Warehouse) -> None:
     """Turn the landed files of one kind into a table, quarantining what is broken."""
-    print(f"{args.kind}: {INGESTS[args.kind](inputs['landed_files'], warehouse).count()} rows stored")
+    files = read_landing_folder(inputs.spark, args.folder) if args.folder else inputs["landed_files"]
+    if args.kind in ADDING_INGESTS:
+        stored = ADDING_INGESTS[args.kind](files, warehouse, args.load_name)
+    else:
+        stored = REBUILDING_INGESTS[args.kind](files, warehouse)
+    print(f"{args.kind}: {stored.count()} rows stored")
+
+
+def run_arrivals(args: Namespace, inputs: Inputs, warehouse: Warehouse) -> None:
+    """Store the USDT transfers that arrived since the last run under the day they happened."""
+    print(f"{revisions.load_arrivals(inputs['token_transfers'], warehouse, args.until)} transfers added")
+
+
+def run_upsert(args: Namespace, inputs: Inputs, warehouse: Warehouse) -> None:
+    """Merge the rates or candles fetched in a period into their stored table."""
+    fetched = F.col("fetched_at").between(args.start, args.end)
+    if args.what == "rates":
+        revisions.upsert_rates(inputs["rate_observations"].where(fetched), warehouse, f"{args.start:%Y%m%d_%H%M}")
+    else:
+        revisions.upsert_candles(inputs["market_candles"].where(fetched), warehouse)
+    print(f"{args.what} merged")
+
+
+def run_stream(args: Namespace, inputs: Inputs, warehouse: Warehouse) -> None:
+    """Run a streaming job over a folder into which Parquet files arrive."""
+    job, source, needs = STREAMS[args.job]
+    arguments = {"warehouse": warehouse, "options": StreamOptions(args.every, args.max_lateness, args.state_partitions)}
+    if "labels" in needs:
+        arguments["labels"] = inputs["address_labels"]
+    if "registry" in needs:
+        arguments["registry"] = wallets.registry_table(warehouse)
+    job(Feed(inputs.spark, args.feed, SCHEMAS[source]).stream(), **arguments).awaitTermination()
+    print(f"{args.job}: caught up")
 
 
 def run_query(args: Namespace, inputs: Inputs, warehouse: Warehouse) -> None:
@@ -164,8 +217,23 @@ def build_parser() -> ArgumentParser:
     options.add_argument("--offset", type=int, default=0)
     options.add_argument("--pages", type=int)
 
-    command("ingest", run_ingest).add_argument("kind", choices=INGESTS)
-    command("query", run_query, show).add_argument("name", choices=sorted(catalogue()), metavar="NAME", help="%(choices)s")
+    options = command("ingest", run_ingest)
+    options.add_argument("kind", choices=[*ADDING_INGESTS, *REBUILDING_INGESTS])
+    options.add_argument("--folder", help="read raw files from FOLDER/KIND instead of the landed_files table")
+    options.add_argument("--load-name", default=landing.ALL_FILES, help="a rerun under this name replaces its rows")
+
+    command("arrivals", run_arrivals).add_argument("--until", type=utc_minute)
+    command("upsert", run_upsert, period).add_argument("what", choices=["rates", "candles"])
+
+    options = command("stream", run_stream)
+    options.add_argument("job", choices=STREAMS)
+    options.add_argument("--feed", required=True, help="the folder to watch")
+    options.add_argument("--every", help="keep running at this interval instead of stopping when caught up")
+    options.add_argument("--max-lateness", help="release state older than this interval, and ignore later rows")
+    options.add_argument("--state-partitions", type=int)
+
+    options = command("query", run_query, show)
+    options.add_argument("name", choices=sorted(catalogue()), metavar="NAME", help="%(choices)s")
     return parser
 
 

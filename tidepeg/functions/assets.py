@@ -1,6 +1,7 @@
 """The currencies of interest, and how market symbols name them."""
 
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,7 +22,8 @@ def is_fiat_stable(
 
     The accepted spellings are listed instead of splitting the symbol, so that the test reaches the file scan.
     """
-    return symbol.isin([name for fiat in fiats for coin in stablecoins for name in (f"{fiat}/{coin}", f"{coin}/{fiat}")])
+    pairs = [*product(fiats, stablecoins), *product(stablecoins, fiats)]
+    return symbol.isin([f"{base}/{quote}" for base, quote in pairs])
 
 
 def base_asset(symbol: Column) -> Column:

@@ -9,7 +9,7 @@ from tidepeg.functions.assets import STABLECOINS, USDT
 from tidepeg.functions.numbers import total
 from tidepeg.models.training import SEED, in_fixed_layout
 from tidepeg.operators.labels import by_address
-from tidepeg.operators.transfers import each_once, legs, payments
+from tidepeg.operators.transfers import ENDS, each_once, legs, payments
 from tidepeg.scratch import Staged, stage
 
 # Addresses ending in these digits, a quarter of all, are kept out of training to measure the model.
@@ -22,7 +22,7 @@ _ABSENT = -100.0
 def behaviour(transfers: DataFrame) -> DataFrame:
     """An array of ``behaviour`` figures for every address that moved a stablecoin."""
     outgoing, size = F.col("outgoing"), F.log("amount")
-    paid = each_once(payments(transfers, STABLECOINS), "from_address", "to_address", "amount", "symbol", "block_timestamp")
+    paid = each_once(payments(transfers, STABLECOINS), *ENDS, "amount", "symbol", "block_timestamp")
     by_counterparty = (
         legs(paid)
         .groupBy(F.col("party").alias("address"), "counterparty")

@@ -12,7 +12,7 @@ from tidepeg.functions.assets import STABLECOINS
 from tidepeg.models.training import PARAMETER_PLACES
 from tidepeg.operators.joins import lookup
 from tidepeg.operators.labels import describe_side, entities
-from tidepeg.operators.transfers import TRANSFER_KEY, each_once, payments
+from tidepeg.operators.transfers import ENDS, TRANSFER_KEY, each_once, payments
 from tidepeg.scratch import Staged
 
 # How many average transfers pad each sender's history.
@@ -26,7 +26,7 @@ def score_transfers(transfers: DataFrame, labels: DataFrame) -> DataFrame:
 
     All addresses of an entity count as one counterparty, so paying a known exchange's new wallet is not unusual.
     """
-    paid = each_once(payments(transfers, STABLECOINS), "block_timestamp", "symbol", "from_address", "to_address", "amount")
+    paid = each_once(payments(transfers, STABLECOINS), "block_timestamp", "symbol", *ENDS, "amount")
     described = describe_side(paid, entities(labels), "to").withColumns(
         {
             "size": F.log("amount"),
@@ -54,13 +54,17 @@ def score_transfers(transfers: DataFrame, labels: DataFrame) -> DataFrame:
     }
     parts = {name: F.col(f"{name}_surprise") for name in surprises}
     score = F.round(sum(parts.values()), PARAMETER_PLACES)
-    strongest = F.greatest(*[F.struct(part.alias("surprise"), F.lit(name).alias("name")) for name, part in parts.items()])
+    strongest = F.greatest(*[F.struct(part.alias("nats"), F.lit(name).alias("name")) for name, part in parts.items()])
     return (
         lookup(lookup(rows, links, link), habits, ["from_address"])
         .fillna(0, ["others"])
         .select(
             *TRANSFER_KEY,
-            *("block_timestamp", "symbol", "from_address", "to_address", "to_entity", "amount"),
+            "block_timestamp",
+            "symbol",
+            *ENDS,
+            "to_entity",
+            "amount",
             *[F.round(surprise, PARAMETER_PLACES).alias(f"{name}_surprise") for name, surprise in surprises.items()],
         )
         .withColumns({"score": score, "main_reason": F.when(score > 0, strongest["name"])})

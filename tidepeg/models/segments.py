@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tidepeg.functions.numbers import total
 from tidepeg.models.training import learn_centres, nearest_centre
-from tidepeg.operators.transfers import each_once, legs, payments
+from tidepeg.operators.transfers import ENDS, each_once, legs, payments
 from tidepeg.scratch import stage
 
 ACTIVITY = ("sent_count", "received_count", "sent_amount", "received_amount")
@@ -17,7 +17,7 @@ def address_activity(transfers: DataFrame) -> DataFrame:
     """The number and sum of the USDT payments that each address sent and received."""
     outgoing = F.col("outgoing")
     return (
-        legs(each_once(payments(transfers), "from_address", "to_address", "amount"))
+        legs(each_once(payments(transfers), *ENDS, "amount"))
         .groupBy(F.col("party").alias("address"))
         .agg(
             F.count_if(outgoing).alias("sent_count"),

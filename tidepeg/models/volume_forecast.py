@@ -68,5 +68,7 @@ def forecast_errors(forecasts: DataFrame) -> DataFrame:
         return F.avg(F.abs(F.log(guess) - F.log("volume")))
 
     return forecasts.agg(
-        F.count("*").alias("hours"), error("forecast").alias("forecast_error"), error("previous_volume").alias("naive_error")
+        F.count("*").alias("hours"),
+        error("forecast").alias("forecast_error"),
+        error("previous_volume").alias("naive_error"),
     )

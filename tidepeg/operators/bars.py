@@ -11,6 +11,8 @@ MARKET = ("exchange", "symbol")
 PRICES = ("open", "high", "low", "close")
 OHLCV = (*PRICES, "volume")
 
+_FEW_MARKETS = 100
+
 
 def dated_candles(candles: DataFrame) -> DataFrame:
     """The candles with their epoch-millisecond start as the instant ``date``."""
@@ -45,7 +47,7 @@ def candle_defect() -> Column:
 
 
 def priced_trades(trades: DataFrame, *columns: str) -> DataFrame:
-    """Each trade that has a price and an amount, once, though overlapping pages repeat it. Its time is ``traded_at``."""
+    """Each trade with a price and an amount once, though overlapping pages repeat it. Its time is ``traded_at``."""
     return (
         trades.where(F.col("price").isNotNull() & F.col("amount").isNotNull())
         .select(*MARKET, "id", F.timestamp_millis("timestamp").alias("traded_at"), "price", "amount", *columns)
@@ -82,6 +84,17 @@ def _roll_up(minutes: Column) -> Column:
     return F.when(F.size(minutes) > 0, bar)
 
 
+def _asked_for(requests: DataFrame) -> Column:
+    """A scan filter that skips the trades and candles no request needs, as long as few markets are requested."""
+    spans = requests.groupBy(*MARKET).agg(F.unix_millis(F.min("start_ts")), F.unix_millis(F.max("end_ts")))
+    markets = spans.take(_FEW_MARKETS + 1)
+    if not 0 < len(markets) <= _FEW_MARKETS:
+        return F.lit(True)
+    exchanges, symbols, starts, ends = zip(*markets, strict=True)
+    in_span = F.col("timestamp").between(min(starts), max(ends))
+    return F.col("exchange").isin(*set(exchanges)) & F.col("symbol").isin(*set(symbols)) & in_span
+
+
 def _market_hours(trades: DataFrame, candles: DataFrame) -> DataFrame:
     """A ``bar`` per market, hour and ``source``. One made of trades also keeps its at most sixty ``minutes``."""
     from_trades = (
@@ -104,9 +117,10 @@ def _bars_of_both_sources(requests: DataFrame, trades: DataFrame, candles: DataF
     whole hours as they are and cuts its first and last hour from their minutes.
     """
     date, start, end = F.col("date"), F.col("start_ts"), F.col("end_ts")
-    hours = period_join(
-        _market_hours(trades, candles), requests.dropna(subset="symbol"), date, F.date_trunc("hour", start), end, MARKET
-    )
+    listed = requests.dropna(subset="symbol")
+    needed = _asked_for(listed)
+    market_hours = _market_hours(trades.where(needed), candles.where(needed))
+    hours = period_join(market_hours, listed, date, F.date_trunc("hour", start), end, MARKET)
     whole = (date >= start) & ((F.col("source") == "candles") | (date + F.lit(HOUR) <= end))
     cut = F.filter("minutes", lambda minute: (minute["date"] >= start) & (minute["date"] < end))
     return (
@@ -136,7 +150,8 @@ def _summary(base_volume: Column, quote_volume: Column) -> list[Column]:
 def request_candles(requests: DataFrame, candles: DataFrame) -> DataFrame:
     """The latest candles that start within each resolved request's period, both bounds included."""
     listed = requests.dropna(subset="symbol")
-    return period_join(latest_candles(candles), listed, F.col("date"), F.col("start_ts"), F.col("end_ts"), MARKET)
+    needed = latest_candles(candles.where(_asked_for(listed)))
+    return period_join(needed, listed, F.col("date"), F.col("start_ts"), F.col("end_ts"), MARKET)
 
 
 def request_bars(requests: DataFrame, trades: DataFrame, candles: DataFrame) -> DataFrame:

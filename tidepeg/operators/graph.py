@@ -96,8 +96,8 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
         )
         frontier = Staged(reached.join(recent, "node", "left_anti"))
         if frontier.rows and len(levels) % _PRUNE_EVERY == 0:
-            open_edges = _superseded(open_edges, Staged(lookup(open_edges.frame, recent.toDF("dst"), ["dst"], "left_anti")))
-            pruned_levels = len(levels)
+            useful = lookup(open_edges.frame, recent.toDF("dst"), ["dst"], "left_anti")
+            open_edges, pruned_levels = _superseded(open_edges, Staged(useful)), len(levels)
         levels.append(frontier.frame)
     open_edges.discard()
     return reduce(DataFrame.union, levels)
@@ -135,7 +135,7 @@ def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataF
     """The PageRank ``score`` of every ``node``, for distinct edges with a positive ``weight``.
 
     Nodes without outgoing edges spread their score evenly. That part and the teleport are the same for all nodes,
-    so they are kept as one number, ``base``, and the table holds only what each node ``received`` along edges.
+    so the table holds only what each node ``received`` along edges, and ``base`` is an even share of the rest.
     The edges are partitioned and sorted once; an iteration shuffles only scores, under integer ids.
     """
     with Staged(edges) as graph:
@@ -213,7 +213,8 @@ def origin_shares(supplies: DataFrame, tolerance: float) -> DataFrame:
 
 def _as_shares(supplies: DataFrame) -> DataFrame:
     totals = supplies.groupBy("dst").agg(F.sum("weight").alias("total"), F.count("*").alias("fan_in"))
-    return lookup(supplies, totals, ["dst"], "inner").withColumn("weight", F.col("weight") / F.col("total")).drop("total")
+    shares = lookup(supplies, totals, ["dst"], "inner")
+    return shares.withColumn("weight", F.col("weight") / F.col("total")).drop("total")
 
 
 def _bypass(shares: DataFrame) -> DataFrame:
@@ -225,8 +226,9 @@ def _bypass(shares: DataFrame) -> DataFrame:
         F.col("dst").alias("bypassed"), F.struct("src", "origin", "weight").alias("supply")
     )
     unchanged = F.struct("src", "origin", F.lit(1.0).alias("weight"))
+    main_sender = F.when(F.col("weight") >= _BYPASS_SHARE, F.col("src"))
     return (
-        lookup(shares.withColumn("bypassed", F.when(F.col("weight") >= _BYPASS_SHARE, F.col("src"))), upstream, ["bypassed"])
+        lookup(shares.withColumn("bypassed", main_sender), upstream, ["bypassed"])
         .withColumn("supply", F.coalesce("supply", unchanged))
         .groupBy("dst", "supply.src", "supply.origin")
         .agg(F.sum(F.col("weight") * F.col("supply.weight")).alias("weight"))

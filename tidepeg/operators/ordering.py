@@ -27,8 +27,9 @@ def number_rows(frame: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     part = F.shiftright("_id", _INDEX_BITS).cast("int")
     sizes = dict(indexed.groupBy(part).count().collect())
     firsts = accumulate((sizes.get(earlier, 0) for earlier in range(max(sizes, default=0))), initial=1)
+    first_of_part = F.get(F.expr(f"array({', '.join(map(str, firsts))})"), part)
     index = F.col("_id").bitwiseAND(2**_INDEX_BITS - 1)
-    return indexed.select((F.get(F.lit(list(firsts)), part) + index).alias(name), *frame.columns)
+    return indexed.select((first_of_part + index).alias(name), *frame.columns)
 
 
 def top_rows(frame: DataFrame, groups: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
@@ -46,7 +47,6 @@ def with_runs(frame: DataFrame, keys: Sequence[str], order: str, state: str) ->
     Meant for frames with one row per key and day or hour, where the calendar bounds a key's rows.
     """
     history = Window.partitionBy(*keys).orderBy(order)
-    return (
-        frame.withColumn("run", ~F.lag(state).over(history).eqNullSafe(F.col(state)))
-        .withColumn("run", F.count_if("run").over(history.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    )
+    so_far = history.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    switches = frame.withColumn("_switch", ~F.lag(state).over(history).eqNullSafe(F.col(state)))
+    return switches.withColumn("run", F.count_if("_switch").over(so_far)).drop("_switch")

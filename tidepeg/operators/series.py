@@ -28,6 +28,11 @@ def change(column: str = "value") -> Column:
     return F.col(column) - F.lag(column).over(by_date())
 
 
+def move(column: str = "value") -> Column:
+    """The change rounded to six places, so that equal moves compare as equal despite binary noise."""
+    return F.round(change(column), 6)
+
+
 def raw_series(observations: DataFrame, series_id: str, start: date, end: date) -> DataFrame:
     """One series exactly as fetched, between two dates compared as text."""
     wanted = (F.col("series_id") == series_id) & F.col("date").between(start.isoformat(), end.isoformat())

@@ -12,6 +12,7 @@ from tidepeg.functions.times import chunk_number, chunk_start, instant
 from tidepeg.operators.ordering import number_rows
 
 TRANSFER_KEY = ("tx_hash", "event_index")
+ENDS = ("from_address", "to_address")
 
 # Amounts from here up are spam, and would not fit the decimal in which exact sums are kept.
 _SPAM_AMOUNT = 1e15
@@ -23,6 +24,11 @@ def transfer_day() -> Column:
     return F.to_date("block_timestamp").alias("day")
 
 
+def transfer_month() -> Column:
+    """The first day of the UTC ``month`` in which a transfer happened."""
+    return F.trunc("block_timestamp", "month").alias("month")
+
+
 def of_token(transfers: DataFrame, symbol: str = USDT) -> DataFrame:
     """The transfers of one token. The symbol must match exactly, since look-alikes are other tokens."""
     return transfers.where(F.col("symbol") == symbol)

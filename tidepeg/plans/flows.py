@@ -15,10 +15,10 @@ from tidepeg.operators.joins import period_join
 from tidepeg.operators.labels import label_transfers
 from tidepeg.operators.transfers import in_period, of_token
 from tidepeg.scratch import cached, stage
-from tidepeg.sinks.csv_export import export_csv, export_headers
+from tidepeg.sinks.csv_export import export_csv, export_headers, read_export
 from tidepeg.sinks.table import Table
 from tidepeg.sinks.warehouse import Warehouse
-from tidepeg.sources.inputs import conform
+from tidepeg.sources.inputs import column_names, conform
 
 log = logging.getLogger(__name__)
 
@@ -27,8 +27,13 @@ FLOW_SCHEMA = (
     " to_entity string, usdt_amount double, label string"
 )
 FLOW_EXPORT = "usdt_flows"
-EXPORT_COLUMNS = ("date", "tx_hash", "from_address", "from_entity", "to_address", "to_entity", "usdt_amount")
-EXPORT_FOLDERS = ("tag", "period", "chunk_date")
+EXPORT_SCHEMA = (
+    "date timestamp, tx_hash string, from_address string, from_entity string, to_address string, to_entity string,"
+    " usdt_amount double"
+)
+_FOLDER_SCHEMA = "tag string, period string, chunk_date date"
+EXPORT_COLUMNS = column_names(EXPORT_SCHEMA)
+EXPORT_FOLDERS = column_names(_FOLDER_SCHEMA)
 
 
 @dataclass(frozen=True)
@@ -44,7 +49,7 @@ class FlowRequest:
 
 def flow_tables(warehouse: Warehouse) -> Table:
     """All flow tables, one folder each, so that a single write can feed any number of them."""
-    schema = f"{FLOW_SCHEMA}, table string, tag string, period string, chunk_date date"
+    schema = f"{FLOW_SCHEMA}, table string, {_FOLDER_SCHEMA}"
     return warehouse.table("usdt_flows", schema, ("table", *EXPORT_FOLDERS))
 
 
@@ -54,6 +59,12 @@ def read_flows(warehouse: Warehouse, table: str = DEFAULT_FLOW_TABLE, *, with_ch
     return conform(rows, f"chunk_date date, {FLOW_SCHEMA}" if with_chunks else FLOW_SCHEMA)
 
 
+def read_flow_export(warehouse: Warehouse) -> DataFrame:
+    """All exported chunks as one table, with the ``tag``, ``period`` and ``chunk_date`` of each row's folder."""
+    schema = f"{EXPORT_SCHEMA}, {_FOLDER_SCHEMA}"
+    return read_export(warehouse.spark, warehouse.export_folder(FLOW_EXPORT), schema)
+
+
 def with_date_text(flows: DataFrame) -> DataFrame:
     """Add ``date_utc``, the time as text, which the flow table keeps beside the timestamp."""
     return flows.withColumn("date_utc", F.date_format("date", SECOND_FORMAT))

@@ -1,7 +1,12 @@
-"""Ingestion of the landing area. Whatever cannot be used is quarantined with a reason instead of failing the job."""
+"""Ingestion of the landing area. Whatever cannot be used is quarantined with a reason instead of failing the job.
+
+Observations, flows and CSV candles accumulate: each load adds its files' rows under its ``load_name``, and running
+it again replaces just those. Catalogues, trades and candles depend on which file came last, so they are rebuilt
+from all the files given.
+"""
 
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date
 
@@ -21,35 +26,65 @@ from tidepeg.sources import landed
 
 log = logging.getLogger(__name__)
 
+ALL_FILES = "all"
+
 _ARRIVAL = ("landed_at", "file_id", "position")
 
 
 def quarantined_files_table(warehouse: Warehouse) -> Table:
-    return warehouse.table("quarantine/landed_files", "file_id bigint, kind string, reason string")
+    schema = "file_id bigint, reason string, kind string, load_name string"
+    return warehouse.table("quarantine/landed_files", schema, ("kind", "load_name"))
 
 
 def quarantined_records_table(warehouse: Warehouse) -> Table:
-    schema = "file_id bigint, position int, kind string, reason string, record string"
-    return warehouse.table("quarantine/landed_records", schema)
+    schema = "file_id bigint, position int, reason string, record string, kind string, load_name string"
+    return warehouse.table("quarantine/landed_records", schema, ("kind", "load_name"))
 
 
 def ingest_observations(
-    files: DataFrame, warehouse: Warehouse, start: date = FIRST_DAY, end: date = date.max
+    files: DataFrame, warehouse: Warehouse, load_name: str = ALL_FILES, start: date = FIRST_DAY, end: date = date.max
 ) -> DataFrame:
-    """Append the rate observations dated from start to end, and return the stored table."""
-    table = warehouse.table("landed_observations", "file_id bigint, position int, series_id string, date date, value double")
-    with _screened_files(landed.parse_observations(files), warehouse, "observations") as parsed:
-        records = _screened_records(landed.observation_records(parsed), warehouse, "observations")
-        table.write(records.where(F.col("date").between(start, end)))
-    return table.read()
+    """Add the rate observations dated from start to end, and return the stored table."""
+    schema = "file_id bigint, position int, series_id string, date date, value double, load_name string"
+    table = warehouse.table("landed_observations", schema, ("load_name",))
+    with _screened(files, warehouse, "observations", landed.observation_records, load_name) as records:
+        in_range = records.where(F.col("date").between(start, end))
+        table.write(in_range.withColumn("load_name", F.lit(load_name)), "replace_partitions", clustered=True)
+    return table.read().drop("load_name")
+
+
+def ingest_flows(
+    files: DataFrame, warehouse: Warehouse, load_name: str = ALL_FILES, table: str = DEFAULT_FLOW_TABLE
+) -> DataFrame:
+    """Add the flow extracts to a flow table, in chunks by the month they landed in, and return that table."""
+    route = {
+        "table": folder_name(F.lit(table)),
+        "tag": folder_name(F.col("label")),
+        "period": F.lit(f"landed_{load_name}"),
+        "chunk_date": F.trunc("landed_at", "month"),
+    }
+    with _screened(files, warehouse, "flows", load_name=load_name) as extracts:
+        flows = with_date_text(landed.flow_records(extracts)).withColumns(route)
+        flow_tables(warehouse).write(flows, "replace_partitions")
+    return read_flows(warehouse, table)
+
+
+def ingest_candle_csv(files: DataFrame, warehouse: Warehouse, load_name: str = ALL_FILES) -> DataFrame:
+    """Add the candles of CSV files of any layout under one schema, and return the stored table."""
+    schema = f"file_id bigint, line_no int, {BAR_SCHEMA}, load_name string"
+    table = warehouse.table("landed_csv_candles", schema, ("load_name",))
+    with _screened(files, warehouse, "candle_csv", landed.candle_csv_records, load_name) as records:
+        lines = records.withColumns({"line_no": F.col("position"), "load_name": F.lit(load_name)})
+        table.write(lines, "replace_partitions", clustered=True)
+    return table.read().drop("load_name")
 
 
 def ingest_markets(files: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Rebuild the market catalogue from each exchange's latest usable listing, and return it."""
     table = warehouse.table("market_catalogue", "exchange string, symbol string, file_id bigint, landed_at timestamp")
-    with _screened_files(landed.parse_markets(files), warehouse, "markets") as parsed:
-        listings = _latest(parsed, ["exchange"], ["landed_at", "file_id"], ["symbols"])
-        table.write(listings.withColumn("symbol", F.explode("symbols")), "replace")
+    with _screened(files, warehouse, "markets") as listings:
+        current = _latest(listings, ["exchange"], ["landed_at", "file_id"], ["symbols"])
+        table.write(current.withColumn("symbol", F.explode("symbols")), "replace")
     return table.read()
 
 
@@ -60,8 +95,7 @@ def ingest_trades(files: DataFrame, warehouse: Warehouse) -> DataFrame:
         "exchange string, symbol string, id string, traded_at timestamp, price double, amount double, side string,"
         " copies bigint",
     )
-    with _screened_files(landed.parse_trades(files), warehouse, "trades") as parsed:
-        records = _screened_records(landed.trade_records(parsed), warehouse, "trades")
+    with _screened(files, warehouse, "trades", landed.trade_records) as records:
         table.write(_latest(records, [*MARKET, "id"], _ARRIVAL, ["traded_at", "price", "amount", "side"]), "replace")
     return table.read()
 
@@ -69,52 +103,33 @@ def ingest_trades(files: DataFrame, warehouse: Warehouse) -> DataFrame:
 def ingest_candles(files: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Rebuild the table that holds each market's hours once, as the latest response has them, and return it."""
     table = warehouse.table("landed_candles", f"exchange string, symbol string, {BAR_SCHEMA}, file_id bigint")
-    with _screened_files(landed.parse_candles(files), warehouse, "ohlcv") as parsed:
-        records = _screened_records(landed.candle_records(parsed), warehouse, "ohlcv")
+    with _screened(files, warehouse, "ohlcv", landed.candle_records) as records:
         table.write(_latest(records, [*MARKET, "date"], _ARRIVAL, OHLCV), "replace")
     return table.read()
 
 
-def ingest_flows(files: DataFrame, warehouse: Warehouse, table: str = DEFAULT_FLOW_TABLE) -> DataFrame:
-    """Append all flow extracts to a flow table, filed under the month they landed in, and return that table."""
-    with _screened_files(landed.parse_flows(files), warehouse, "flows") as parsed:
-        route = {
-            "table": folder_name(F.lit(table)),
-            "tag": folder_name(F.col("label")),
-            "period": F.lit("landed"),
-            "chunk_date": F.trunc("landed_at", "month"),
-        }
-        flow_tables(warehouse).write(with_date_text(landed.flow_records(parsed)).withColumns(route))
-    return read_flows(warehouse, table)
-
-
-def ingest_candle_csv(files: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Append the candles of CSV files of any layout under one schema, and return the stored table."""
-    table = warehouse.table("landed_csv_candles", f"file_id bigint, line_no int, {BAR_SCHEMA}")
-    with _screened_files(landed.parse_candle_csv(files), warehouse, "candle_csv") as parsed:
-        records = _screened_records(landed.candle_csv_records(parsed), warehouse, "candle_csv")
-        table.write(records.withColumnRenamed("position", "line_no"))
-    return table.read()
-
-
 @contextmanager
-def _screened_files(parsed: DataFrame, warehouse: Warehouse, kind: str) -> Iterator[DataFrame]:
-    """Parse the files once, quarantine the unusable ones and lend out the rest."""
-    with Staged(parsed, unusable=F.count("problem")) as files:
-        if files.metrics["unusable"]:
-            _quarantine(files.frame, quarantined_files_table(warehouse), kind)
-        yield files.frame.where(F.col("problem").isNull())
-
-
-def _screened_records(records: DataFrame, warehouse: Warehouse, kind: str) -> DataFrame:
-    """Quarantine the rejected records, as JSON, and return the rest."""
-    _quarantine(records.withColumn("record", F.to_json("record")), quarantined_records_table(warehouse), kind)
-    return landed.accepted(records)
-
-
-def _quarantine(rows: DataFrame, table: Table, kind: str) -> None:
-    rejected = rows.where(F.col("problem").isNotNull()).withColumns({"kind": F.lit(kind), "reason": F.col("problem")})
-    log.info("%s: %d rows quarantined in %s", kind, table.write(rejected), table.path)
+def _screened(
+    files: DataFrame,
+    warehouse: Warehouse,
+    kind: str,
+    unpack: Callable[[DataFrame], DataFrame] | None = None,
+    load_name: str = ALL_FILES,
+) -> Iterator[DataFrame]:
+    """Parse the files of a kind once and lend out the usable ones, or with ``unpack`` their usable records."""
+
+    def quarantine(rows: DataFrame, table: Table) -> None:
+        filing = {"reason": F.col("problem"), "kind": F.lit(kind), "load_name": F.lit(load_name)}
+        count = table.write(rows.dropna(subset="problem").withColumns(filing), "replace_partitions", clustered=True)
+        log.info("%s: %d rows quarantined in %s", kind, count, table.path)
+
+    with Staged(landed.PARSERS[kind](files)) as parsed:
+        rows = parsed.frame
+        quarantine(rows, quarantined_files_table(warehouse))
+        if unpack:
+            rows = unpack(landed.accepted(rows))
+            quarantine(rows.withColumn("record", F.to_json("record")), quarantined_records_table(warehouse))
+        yield landed.accepted(rows)
 
 
 def _latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]) -> DataFrame:

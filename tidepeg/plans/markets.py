@@ -75,9 +75,13 @@ def load_market_history(
                 _export(bars, warehouse)
             if upload:
                 market_table(warehouse).write(bars.withColumn("exchange_folder", folder_name(F.col("exchange"))))
-            unserved = resolved.frame.join(bars.select("request_id").distinct(), "request_id", "left_anti")
-            reason = F.when(F.col("symbol").isNull(), "unlisted_pair").otherwise("empty_period").alias("reason")
-            return warehouse.report("unserved_market_requests", unserved.select("request_id", "exchange", "symbol", reason))
+            return warehouse.report("unserved_market_requests", _unserved(resolved.frame, bars))
+
+
+def _unserved(requests: DataFrame, bars: DataFrame) -> DataFrame:
+    reason = F.when(F.col("symbol").isNull(), "unlisted_pair").otherwise("empty_period").alias("reason")
+    without_bars = requests.join(bars.select("request_id").distinct(), "request_id", "left_anti")
+    return without_bars.select("request_id", "exchange", "symbol", reason)
 
 
 def export_market_candles(requests: DataFrame, markets: DataFrame, candles: DataFrame, warehouse: Warehouse) -> None:
@@ -107,10 +111,12 @@ def _export(bars: DataFrame, warehouse: Warehouse) -> None:
 
 
 def sound_candles_table(warehouse: Warehouse) -> Table:
+    """The candles that passed validation."""
     return warehouse.table("sound_candles", _CHECKED_SCHEMA)
 
 
 def defective_candles_table(warehouse: Warehouse) -> Table:
+    """The candles that failed validation, with their values and the reason."""
     return warehouse.table("quarantine/candles", f"{_CHECKED_SCHEMA}, reason string")
 
 

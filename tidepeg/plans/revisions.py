@@ -22,8 +22,11 @@ from tidepeg.sinks.warehouse import Warehouse
 
 def revised_rates_table(warehouse: Warehouse) -> Table:
     """The latest fetched value of every series and date, by year: revisions rarely reach far back."""
-    schema = "series_id string, date date, value double, first_fetched_at timestamp, last_fetched_at timestamp, year int"
-    return warehouse.table("revised_rates", schema, ("year",))
+    return warehouse.table(
+        "revised_rates",
+        "series_id string, date date, value double, first_fetched_at timestamp, last_fetched_at timestamp, year int",
+        ("year",),
+    )
 
 
 def upsert_rates(observations: DataFrame, warehouse: Warehouse, batch_name: str) -> AuditEntry:
@@ -36,7 +39,10 @@ def upsert_rates(observations: DataFrame, warehouse: Warehouse, batch_name: str)
     def keep_latest(rows: DataFrame) -> DataFrame:
         return (
             rows.groupBy("year", "series_id", "date")
-            .agg(F.min("first_fetched_at").alias("first_fetched_at"), F.max(F.struct("last_fetched_at", "value")).alias("last"))
+            .agg(
+                F.min("first_fetched_at").alias("first_fetched_at"),
+                F.max(F.struct("last_fetched_at", "value")).alias("last"),
+            )
             .select("year", "series_id", "date", "first_fetched_at", "last.*")
         )
 

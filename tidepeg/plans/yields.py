@@ -89,12 +89,14 @@ def load_yields(
             entry.status = "skipped"
             return YieldLoad(entry)
         missing, bad_dates = _check_source(observations, layout.series, start, today)
-        panel = yield_panel(observations, start, today, layout).orderBy("date")
-        entry.row_count = target.write(panel.withColumn("load_start", F.lit(start)), "replace_partitions", clustered=True)
+        panel = yield_panel(observations, start, today, layout).orderBy("date").withColumn("load_start", F.lit(start))
+        entry.row_count = target.write(panel, "replace_partitions", clustered=True)
         return YieldLoad(entry, missing, bad_dates)
 
 
-def _check_source(observations: DataFrame, series: tuple[str, ...], start: date, end: date) -> tuple[tuple[str, ...], int]:
+def _check_source(
+    observations: DataFrame, series: tuple[str, ...], start: date, end: date
+) -> tuple[tuple[str, ...], int]:
     """Report the series without a value in the range, and count the rows whose date cannot be placed in any."""
     day = iso_date(F.col("date"))
     has_value = day.between(start, end) & F.col("value").isNotNull()

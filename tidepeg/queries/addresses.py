@@ -47,7 +47,8 @@ SELECT a.tx_hash, a.event_index, a.from_address, a.to_address, a.amount, b.tx_ha
        b.amount AS return_amount, date_sub('second', a.block_timestamp, b.block_timestamp) AS delay_seconds
 FROM paid a JOIN paid b ON b.from_address = a.to_address AND b.to_address = a.from_address
 WHERE a.from_address <> a.to_address AND delay_seconds BETWEEN 1 AND 86400
-QUALIFY row_number() OVER (PARTITION BY a.tx_hash, a.event_index ORDER BY delay_seconds, b.tx_hash, b.event_index) = 1"""
+QUALIFY row_number() OVER (PARTITION BY a.tx_hash, a.event_index
+                           ORDER BY delay_seconds, b.tx_hash, b.event_index) = 1"""
 
 
 def tagged_period_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,6 +65,7 @@ matched AS (
     WHERE start_ts < end_ts)
 SELECT request_id, label, count(*) FILTER (inside) AS transfers, sum(if(inside, amount, 0)) AS volume,
        count(DISTINCT from_address) FILTER (inside) AS senders, count(*) FILTER (NOT inside) AS prior_transfers,
-       sum(if(NOT inside, amount, 0)) AS prior_volume, count(DISTINCT from_address) FILTER (NOT inside) AS prior_senders,
+       sum(if(NOT inside, amount, 0)) AS prior_volume,
+       count(DISTINCT from_address) FILTER (NOT inside) AS prior_senders,
        volume / nullif(prior_volume, 0) AS volume_ratio
 FROM matched GROUP BY request_id, label"""

@@ -4,7 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidepeg import Inputs
 from tidepeg.analytics import entities
-from tidepeg.queries.fragments import COIN_PAYMENTS, EXACT_COIN_PAYMENTS, EXACT_USDT_PAYMENTS, NAMED_PAYMENTS, USDT_PAYMENTS
+from tidepeg.queries.fragments import (
+    COIN_PAYMENTS,
+    EXACT_COIN_PAYMENTS,
+    EXACT_USDT_PAYMENTS,
+    NAMED_PAYMENTS,
+    USDT_PAYMENTS,
+)
 
 # Needs ``paid`` and ``received``, a subset of ``named``, before it.
 INFLOW_CALENDAR = """inflows AS (
@@ -23,9 +29,11 @@ def entity_daily_netflow(spark: SparkSession, data_dir: str) -> DataFrame:
 ENTITY_DAILY_NETFLOW_SQL = f"""
 WITH {EXACT_COIN_PAYMENTS}, {NAMED_PAYMENTS},
 sides AS (
-    SELECT day, symbol, unnest([to_entity, from_entity]) AS entity, unnest([amount, 0]) AS came, unnest([0, amount]) AS went
+    SELECT day, symbol, unnest([to_entity, from_entity]) AS entity,
+           unnest([amount, 0]) AS came, unnest([0, amount]) AS went
     FROM named WHERE from_entity IS DISTINCT FROM to_entity)
-SELECT day, symbol, entity, sum(came) AS inflow, sum(went) AS outflow, inflow - outflow AS net_flow, count(*) AS transfers
+SELECT day, symbol, entity, sum(came) AS inflow, sum(went) AS outflow, inflow - outflow AS net_flow,
+       count(*) AS transfers
 FROM sides WHERE entity IS NOT NULL GROUP BY 1, 2, 3"""
 
 
@@ -52,7 +60,8 @@ def largest_daily_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 LARGEST_DAILY_TRANSFERS_SQL = f"""
 WITH {COIN_PAYMENTS}, {NAMED_PAYMENTS}
-SELECT day, symbol, (row_number() OVER (PARTITION BY day, symbol ORDER BY amount DESC, tx_hash, event_index))::INT AS rank,
+SELECT day, symbol,
+       (row_number() OVER (PARTITION BY day, symbol ORDER BY amount DESC, tx_hash, event_index))::INT AS rank,
        tx_hash, event_index, from_address, from_entity, to_address, to_entity, amount
 FROM named QUALIFY rank <= 10"""
 

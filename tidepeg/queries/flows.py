@@ -9,7 +9,8 @@ from tidepeg.functions.times import HOUR
 from tidepeg.operators.flow_requests import DEFAULT_FLOW_TABLE
 from tidepeg.operators.labels import label_transfers
 from tidepeg.operators.transfers import chunk_totals, in_time_order, of_token
-from tidepeg.plans.flows import EXPORT_COLUMNS, FlowRequest, load_flow_days, load_flow_period, read_flows, run_flow_requests
+from tidepeg.plans import flows
+from tidepeg.plans.flows import EXPORT_COLUMNS, FlowRequest
 from tidepeg.plans.revisions import arrival_days_table, load_arrivals
 from tidepeg.queries.fragments import FLOW_REQUESTS, trimmed_sql
 
@@ -22,8 +23,8 @@ _IN_QUARTER = f"BETWEEN '{QUARTER_START}' AND '{QUARTER_END}'"
 def labelled_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """All USDT transfers with the named entities on both sides, in time order."""
     inputs = Inputs(spark, data_dir)
-    flows = label_transfers(of_token(inputs["token_transfers"]), inputs["address_labels"])
-    return flows.select(*EXPORT_COLUMNS).orderBy("date", "tx_hash")
+    labelled = label_transfers(of_token(inputs["token_transfers"]), inputs["address_labels"])
+    return labelled.select(*EXPORT_COLUMNS).orderBy("date", "tx_hash")
 
 
 LABELLED_FLOWS_SQL = """
@@ -39,8 +40,8 @@ def flow_period_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flow table after the first quarter was exported and stored in one piece."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.fresh(spark)
     request = FlowRequest(QUARTER_START, QUARTER_END, " q1 review ")
-    load_flow_period(inputs["token_transfers"], inputs["address_labels"], warehouse, request)
-    return read_flows(warehouse)
+    flows.load_flow_period(inputs["token_transfers"], inputs["address_labels"], warehouse, request)
+    return flows.read_flows(warehouse)
 
 
 FLOW_PERIOD_LOAD_SQL = f"""
@@ -52,8 +53,8 @@ def flow_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flow table after the first quarter was exported and stored in 24-hour chunks."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.fresh(spark)
     request = FlowRequest(QUARTER_START, QUARTER_END, "q1_daily")
-    load_flow_days(inputs["token_transfers"], inputs["address_labels"], warehouse, request)
-    return read_flows(warehouse, with_chunks=True)
+    flows.load_flow_days(inputs["token_transfers"], inputs["address_labels"], warehouse, request)
+    return flows.read_flows(warehouse, with_chunks=True)
 
 
 FLOW_DAILY_LOAD_SQL = f"""
@@ -62,10 +63,21 @@ FROM ({FLOW_PERIOD_LOAD_SQL}) f
 ASOF JOIN range(TIMESTAMP '{QUARTER_START}', TIMESTAMP '{QUARTER_END}', INTERVAL 1 DAY) c(start) ON start <= date"""
 
 
+def flow_chunk_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first quarter's flows as read back from their daily CSV chunks, with nothing uploaded."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.fresh(spark)
+    request = FlowRequest(QUARTER_START, QUARTER_END, "q1_daily", upload=False)
+    flows.load_flow_days(inputs["token_transfers"], inputs["address_labels"], warehouse, request)
+    return flows.read_flow_export(warehouse).select("chunk_date", *EXPORT_COLUMNS)
+
+
+FLOW_CHUNK_EXPORT_SQL = f"SELECT * EXCLUDE (date_utc, label) FROM ({FLOW_DAILY_LOAD_SQL})"
+
+
 def flow_request_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each typed flow request exported and uploaded when all were run as one job."""
     inputs = Inputs(spark, data_dir)
-    return run_flow_requests(
+    return flows.run_flow_requests(
         inputs["flow_requests"], inputs["token_transfers"], inputs["address_labels"], Warehouse.fresh(spark)
     )
 
@@ -81,7 +93,8 @@ parsed AS (
     FROM requests),
 served AS (
     SELECT request_id, count(*) AS found,
-           count(DISTINCT least(floor(epoch(date - start_ts) / 86400), ceil(epoch(end_ts - start_ts) / 86400) - 1)) AS chunks
+           count(DISTINCT least(floor(epoch(date - start_ts) / 86400),
+                                ceil(epoch(end_ts - start_ts) / 86400) - 1)) AS chunks
     FROM parsed JOIN ({LABELLED_FLOWS_SQL}) ON date BETWEEN start_ts AND end_ts
     WHERE NOT daily OR start_ts < end_ts GROUP BY ALL)
 SELECT request_id, valid, label, target_table, coalesce(found, 0) AS row_count,
@@ -100,7 +113,8 @@ SELECT date_sub('hour', TIMESTAMP '{QUARTER_START}', start) AS chunk_no, start A
        least(start + INTERVAL 1 HOUR, TIMESTAMP '{QUARTER_END}') AS chunk_end,
        count(*) AS row_count, coalesce(sum(amount), 0) AS usdt_amount
 FROM token_transfers
-ASOF JOIN range(TIMESTAMP '{QUARTER_START}', TIMESTAMP '{QUARTER_END}', INTERVAL 1 HOUR) c(start) ON start <= block_timestamp
+ASOF JOIN range(TIMESTAMP '{QUARTER_START}', TIMESTAMP '{QUARTER_END}', INTERVAL 1 HOUR) c(start)
+ON start <= block_timestamp
 WHERE symbol = 'USDT' AND block_timestamp {_IN_QUARTER} GROUP BY start"""
 
 

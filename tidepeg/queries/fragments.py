@@ -19,7 +19,8 @@ def number_sql(text: str) -> str:
 
 
 def date_sql(text: str) -> str:
-    return f"CASE WHEN length({text}) = 10 AND try_cast({text} AS DATE)::VARCHAR = {text} THEN try_cast({text} AS DATE) END"
+    parsed = f"try_cast({text} AS DATE)"
+    return f"CASE WHEN length({text}) = 10 AND {parsed}::VARCHAR = {text} THEN {parsed} END"
 
 
 def _payments(condition: str, amount: str = "amount") -> str:

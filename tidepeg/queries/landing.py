@@ -30,7 +30,8 @@ records AS (
 def _time_sql(text: str, separators: str, fraction: str) -> str:
     shape = rf"\d{{4}}-\d\d-\d\d[{separators}]([01]\d|2[0-3]):\d\d:\d\d{fraction}(Z|[+-]\d\d(:?\d\d)?)?"
     zoned = rf"{text} || if(regexp_matches({text}[20:], '[Z+-]'), '', 'Z')"
-    return f"CASE WHEN regexp_full_match({text}, '{shape}') THEN make_timestamp(epoch_us(try_cast({zoned} AS TIMESTAMPTZ))) END"
+    in_utc = f"make_timestamp(epoch_us(try_cast({zoned} AS TIMESTAMPTZ)))"
+    return f"CASE WHEN regexp_full_match({text}, '{shape}') THEN {in_utc} END"
 
 
 _SNAPSHOTS = f"""{_files_sql("markets")},
@@ -42,7 +43,7 @@ snapshots AS (
 
 def landed_observations_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed observations of all usable rate-service responses."""
-    return landing.ingest_observations(Inputs(spark, data_dir)["landed_files"], Warehouse.fresh(spark), FIRST_DAY, AS_OF)
+    return landing.ingest_observations(Inputs(spark, data_dir)["landed_files"], Warehouse.fresh(spark), end=AS_OF)
 
 
 LANDED_OBSERVATIONS_INGEST_SQL = f"""
@@ -106,7 +107,8 @@ LANDED_CANDLES_INGEST_SQL = f"""
 WITH {_records_sql("ohlcv", "ohlcv")}
 SELECT exchange, symbol, epoch_ms(c[1]::BIGINT) AS date, c[2] AS open, c[3] AS high, c[4] AS low, c[5] AS close,
        c[6] AS volume, file_id
-FROM (SELECT *, record::DOUBLE[] AS c FROM records) WHERE exchange IS NOT NULL AND symbol IS NOT NULL AND date IS NOT NULL
+FROM (SELECT *, record::DOUBLE[] AS c FROM records)
+WHERE exchange IS NOT NULL AND symbol IS NOT NULL AND date IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY exchange, symbol, date ORDER BY (landed_at, file_id, position) DESC) = 1"""
 
 

@@ -4,9 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidepeg import Inputs
 from tidepeg.analytics import macro
+from tidepeg.models.regimes import detect_regimes
 from tidepeg.operators.series import rate_values
 from tidepeg.queries.entities import INFLOW_CALENDAR
-from tidepeg.queries.fragments import LATEST_CANDLES, NAMED_PAYMENTS, RATE_VALUES, REGISTERED, TRADED_CANDLES, USDT_PAYMENTS
+from tidepeg.queries.fragments import (
+    COIN_PAYMENTS,
+    LATEST_CANDLES,
+    NAMED_PAYMENTS,
+    RATE_VALUES,
+    REGISTERED,
+    TRADED_CANDLES,
+    USDT_PAYMENTS,
+)
+from tidepeg.queries.markets import DEPEG_EPISODES_SQL
 
 
 def daily_rates_flows_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +35,8 @@ on_chain AS (
     GROUP BY day),
 panel AS (
     SELECT *,
-           (SELECT sum(volume) FROM candles WHERE date::DATE = day AND symbol LIKE 'USDT/%' AND volume > 0) AS traded_volume,
+           (SELECT sum(volume) FROM candles
+            WHERE date::DATE = day AND symbol LIKE 'USDT/%' AND volume > 0) AS traded_volume,
            (SELECT arg_max(value, date) FROM rates WHERE series_id = 'DGS10' AND date <= day) AS dgs10,
            (SELECT arg_max(value, date) FROM rates WHERE series_id = 'DGS2' AND date <= day) AS dgs2,
            (SELECT arg_max(value, date) FROM rates WHERE series_id = 'FEDFUNDS' AND date <= day) AS fedfunds
@@ -59,7 +70,34 @@ def transfer_fiat_value(spark: SparkSession, data_dir: str) -> DataFrame:
 TRANSFER_FIAT_VALUE_SQL = f"""
 WITH {TRADED_CANDLES},
 prices AS (
-    SELECT date AS price_hour, sum(close * volume) / sum(volume) AS price FROM traded WHERE symbol = 'USDT/USD' GROUP BY 1)
+    SELECT date AS price_hour, sum(close * volume) / sum(volume) AS price
+    FROM traded WHERE symbol = 'USDT/USD' GROUP BY 1)
 SELECT tx_hash, event_index, amount, price_hour, price, amount * price AS usd_value
 FROM (SELECT DISTINCT * FROM token_transfers WHERE symbol = 'USDT')
 ASOF LEFT JOIN prices ON price_hour <= block_timestamp - INTERVAL 1 HOUR"""
+
+
+def depeg_exchange_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether holders rushed a stablecoin to the exchanges, or away from them, while it was off its peg."""
+    inputs = Inputs(spark, data_dir)
+    return macro.flows_during_depegs(inputs["token_transfers"], inputs["address_labels"], inputs["market_candles"])
+
+
+DEPEG_EXCHANGE_FLOWS_SQL = f"""
+WITH {COIN_PAYMENTS},
+owned AS (SELECT DISTINCT lower(address) AS address FROM address_labels WHERE label_type = 'cex'),
+crossing AS (
+    SELECT symbol || '/USD' AS market, date_trunc('hour', block_timestamp) AS hour, amount, s.address IS NULL AS inward
+    FROM paid LEFT JOIN owned s ON s.address = from_address LEFT JOIN owned r ON r.address = to_address
+    WHERE (s.address IS NULL) <> (r.address IS NULL))
+SELECT exchange, symbol, first_hour, hours, min_close, max_close,
+       sum(if(inward, amount, 0)) AS inflow, sum(if(NOT inward, amount, 0)) AS outflow
+FROM ({DEPEG_EPISODES_SQL}) LEFT JOIN crossing ON market = symbol AND hour BETWEEN first_hour AND last_hour
+GROUP BY ALL"""
+
+
+def regime_exchange_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily net USDT inflow to exchanges while each rate series was easing, steady or tightening."""
+    inputs = Inputs(spark, data_dir)
+    regimes = detect_regimes(rate_values(inputs["rate_observations"]))
+    return macro.flows_by_regime(inputs["token_transfers"], inputs["address_labels"], regimes)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tidepeg import Inputs, Warehouse
 from tidepeg.functions.times import HOUR
-from tidepeg.operators.bars import request_summaries, trade_bars
+from tidepeg.operators.bars import OHLCV, request_summaries, trade_bars
 from tidepeg.operators.pairs import resolve_requests, search_pairs
 from tidepeg.plans import markets
 from tidepeg.plans.revisions import candle_table, upsert_candles
@@ -24,7 +24,8 @@ resolved AS (
            CASE WHEN (exchange, direct) IN (SELECT (exchange, symbol) FROM exchange_markets) THEN direct
                 WHEN (exchange, reversed) IN (SELECT (exchange, symbol) FROM exchange_markets) THEN reversed
            END AS symbol,
-           coalesce(nullif(tag, ''), concat_ws('_', exchange, base, quote, strftime(start_ts, '%Y-%m-%d_%H:%M'))) AS label
+           coalesce(nullif(tag, ''),
+                    concat_ws('_', exchange, base, quote, strftime(start_ts, '%Y-%m-%d_%H:%M'))) AS label
     FROM typed)"""
 
 _BAR = """first(price ORDER BY timestamp, id) AS open, max(price) AS high, min(price) AS low,
@@ -98,9 +99,8 @@ FROM summary JOIN resolved USING (request_id)"""
 def market_history_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The market table after the hourly bars of all requests were exported and stored with their totals."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.fresh(spark)
-    markets.load_market_history(
-        inputs["pair_requests"], inputs["exchange_markets"], inputs["market_trades"], inputs["market_candles"], warehouse
-    )
+    requests, listings = inputs["pair_requests"], inputs["exchange_markets"]
+    markets.load_market_history(requests, listings, inputs["market_trades"], inputs["market_candles"], warehouse)
     return markets.market_table(warehouse).read().drop("exchange_folder")
 
 
@@ -114,7 +114,8 @@ FROM bars JOIN summary USING (request_id) JOIN resolved USING (request_id)"""
 def market_candle_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The candles of all requests, as read back from their CSV export."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.fresh(spark)
-    markets.export_market_candles(inputs["pair_requests"], inputs["exchange_markets"], inputs["market_candles"], warehouse)
+    requests, listings = inputs["pair_requests"], inputs["exchange_markets"]
+    markets.export_market_candles(requests, listings, inputs["market_candles"], warehouse)
     return markets.read_market_export(warehouse)
 
 
@@ -156,7 +157,7 @@ def candle_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The candles that failed their checks and were quarantined, with the reason."""
     warehouse = Warehouse.fresh(spark)
     markets.validate_candles(Inputs(spark, data_dir)["market_candles"], warehouse)
-    return markets.defective_candles_table(warehouse).read().select("exchange", "symbol", "date", "fetched_at", "reason")
+    return markets.defective_candles_table(warehouse).read().drop(*OHLCV)
 
 
 CANDLE_VALIDATION_SQL = f"""

@@ -20,6 +20,21 @@ SELECT date::DATE AS day, fiat, stablecoin, sum(volume * if(coin_first, 1, close
 FROM traded JOIN spellings USING (symbol) GROUP BY 1, 2, 3"""
 
 
+def exchange_share_and_premium(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which exchanges carry each fiat and stablecoin pair day by day, and how dear the coin is on each."""
+    return markets.exchange_standing(Inputs(spark, data_dir)["market_candles"])
+
+
+EXCHANGE_SHARE_AND_PREMIUM_SQL = f"""
+WITH {TRADED_CANDLES}, {FIAT_STABLE_SYMBOLS}
+SELECT day, fiat, stablecoin, exchange, coins AS stable_volume, coins / sum(coins) OVER pair AS share,
+       money / coins AS rate, 10000 * (rate / (sum(money) OVER pair / sum(coins) OVER pair) - 1) AS premium_bps
+FROM (SELECT date::DATE AS day, fiat, stablecoin, exchange, sum(volume * if(coin_first, 1, close)) AS coins,
+             sum(volume * if(coin_first, close, 1)) AS money
+      FROM traded JOIN spellings USING (symbol) GROUP BY ALL)
+WINDOW pair AS (PARTITION BY day, fiat, stablecoin)"""
+
+
 def fiat_net_buying(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether traders moved from each fiat currency into stablecoins or back, day by day."""
     return markets.net_buying(Inputs(spark, data_dir)["market_trades"])
@@ -59,7 +74,8 @@ def depeg_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 DEPEG_EPISODES_SQL = f"""
 WITH {TRADED_CANDLES}, {FIAT_STABLE_SYMBOLS},
 off_peg AS (
-    SELECT *, lag(timestamp) OVER (PARTITION BY exchange, symbol ORDER BY date) IS DISTINCT FROM timestamp - 3600000 AS opens
+    SELECT *, lag(timestamp) OVER (PARTITION BY exchange, symbol ORDER BY date)
+              IS DISTINCT FROM timestamp - 3600000 AS opens
     FROM traded JOIN spellings USING (symbol) WHERE coin_first AND fiat = 'USD' AND (close < 0.995 OR close > 1.005)),
 episodes AS (SELECT *, count_if(opens) OVER (PARTITION BY exchange, symbol ORDER BY date) AS episode FROM off_peg)
 SELECT exchange, symbol, min(date) AS first_hour, max(date) AS last_hour, count(*) AS hours,

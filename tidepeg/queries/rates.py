@@ -62,7 +62,8 @@ pairs AS (
 SELECT pair_id, long_id || '_' || short_id || '_spread' AS spread_name, date, long_value, short_value,
        long_value - short_value AS spread
 FROM (SELECT pair_id, date, value AS long_value FROM pairs JOIN filled ON series_id = long_id)
-FULL JOIN (SELECT pair_id, date, value AS short_value FROM pairs JOIN filled ON series_id = short_id) USING (pair_id, date)
+FULL JOIN (SELECT pair_id, date, value AS short_value FROM pairs JOIN filled ON series_id = short_id)
+USING (pair_id, date)
 JOIN pairs USING (pair_id)"""
 
 

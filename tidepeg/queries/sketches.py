@@ -1,4 +1,4 @@
-"""Estimates that trade a known small error for not shuffling the transfers."""
+"""Estimates that trade a known small error for much less shuffling and sorting."""
 
 from pyspark.sql import DataFrame, SparkSession
 

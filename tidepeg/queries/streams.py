@@ -60,7 +60,8 @@ pauses AS (
     SELECT *, block_timestamp - lag(block_timestamp) OVER (PARTITION BY from_address ORDER BY block_timestamp) AS pause
     FROM paid WHERE from_address IS NOT NULL),
 numbered AS (
-    SELECT *, count(*) FILTER (pause > INTERVAL 30 MINUTE) OVER (PARTITION BY from_address ORDER BY block_timestamp) AS burst
+    SELECT *, count(*) FILTER (pause > INTERVAL 30 MINUTE)
+              OVER (PARTITION BY from_address ORDER BY block_timestamp) AS burst
     FROM pauses)
 SELECT from_address AS address, min(block_timestamp) AS first_at, max(block_timestamp) AS last_at,
        count(*) AS transfers, sum(amount) AS volume
@@ -77,7 +78,8 @@ def stream_pass_through_match(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_PASS_THROUGH_MATCH_SQL = f"""
 WITH {USDT_PAYMENTS}
 SELECT a.to_address AS address, a.tx_hash AS in_tx_hash, a.event_index AS in_event_index, b.tx_hash AS out_tx_hash,
-       b.event_index AS out_event_index, a.amount, date_sub('second', a.block_timestamp, b.block_timestamp) AS delay_seconds
+       b.event_index AS out_event_index, a.amount,
+       date_sub('second', a.block_timestamp, b.block_timestamp) AS delay_seconds
 FROM paid a JOIN paid b ON b.from_address = a.to_address AND b.amount = a.amount
 WHERE delay_seconds BETWEEN 1 AND 3600"""
 
@@ -123,5 +125,6 @@ def stream_latest_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_LATEST_RATES_SQL = f"""
 WITH {DATED_OBSERVATIONS}
 SELECT *, lag(date) OVER w AS previous_date, lag(value) OVER w AS previous_value, value - previous_value AS change
-FROM (SELECT series_id, date, arg_max(value, (fetched_at, value)) AS value FROM dated WHERE value IS NOT NULL GROUP BY 1, 2)
+FROM (SELECT series_id, date, arg_max(value, (fetched_at, value)) AS value
+      FROM dated WHERE value IS NOT NULL GROUP BY 1, 2)
 WINDOW w AS (PARTITION BY series_id ORDER BY date) QUALIFY lead(date) OVER w IS NULL"""

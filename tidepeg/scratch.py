@@ -8,6 +8,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -43,8 +44,29 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-class Staged:
-    """A DataFrame computed once into a folder of its own, which goes on ``discard`` or when the application ends.
+class ScratchFolder:
+    """A new folder under the shared one. It goes on ``discard``, after a ``with`` block or with the application."""
+
+    def __init__(self, spark: SparkSession):
+        self.path = new_folder(spark, "scratch")
+        self._file_system, self._location = _locate(spark, self.path)
+        self._file_system.mkdirs(self._location)
+        self._file_system.deleteOnExit(self._location)
+
+    def discard(self) -> None:
+        """Remove the folder that this object made."""
+        self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.discard()
+
+
+class Staged(ScratchFolder):
+    """A DataFrame computed once into a scratch folder, and readable as ``frame`` until that is discarded.
 
     ``rows`` and the named aggregates in ``metrics`` are measured during the write, so they cost no second pass.
     The result is read back through ``spark``, by default the frame's own session.
@@ -52,26 +74,13 @@ class Staged:
 
     def __init__(self, frame: DataFrame, spark: SparkSession | None = None, **metrics: Column):
         spark = spark or frame.sparkSession
-        folder = new_folder(spark, "staged")
-        self._file_system, self._folder = _locate(spark, folder)
+        super().__init__(spark)
         observation = Observation()
         measures = [measure.alias(name) for name, measure in {"rows": F.count("*"), **metrics}.items()]
-        frame.observe(observation, *measures).write.parquet(folder)
-        self._file_system.deleteOnExit(self._folder)
+        frame.observe(observation, *measures).write.parquet(self.path, mode="append")
         self.metrics = observation.get
         self.rows: int = self.metrics["rows"]
-        self.frame: DataFrame = spark.read.schema(frame.schema).parquet(folder)
-
-    def discard(self) -> None:
-        """Remove the folder that this object wrote. ``frame`` cannot be read afterwards."""
-        self._file_system.delete(self._folder, True)
-        self._file_system.cancelDeleteOnExit(self._folder)
-
-    def __enter__(self) -> "Staged":
-        return self
-
-    def __exit__(self, *error: object) -> None:
-        self.discard()
+        self.frame: DataFrame = spark.read.schema(frame.schema).parquet(self.path)
 
 
 def stage(frame: DataFrame) -> DataFrame:

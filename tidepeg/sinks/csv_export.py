@@ -16,6 +16,9 @@ _DIALECT = {
     "timestampFormat": SECOND_FORMAT,
 }
 
+# Spark reads quoted empty text as null unless it is first given another spelling.
+_EMPTY_TEXT = "\0empty\0"
+
 
 def export_csv(
     rows: DataFrame, path: str, folders: Sequence[str], order: Sequence[str], mode: str, *, header: bool = True
@@ -38,7 +41,7 @@ def export_headers(folders: DataFrame, path: str, columns: Sequence[str]) -> Non
 
 
 def read_export(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read an export back. A file whose header differs from the schema is an error."""
-    return spark.read.load(
-        path, "csv", schema, header=True, enforceSchema=False, multiLine=True, mode="FAILFAST", **_DIALECT
-    )
+    """Read all files of an export as one table. A file whose header differs from the schema is an error."""
+    checks = {"header": True, "enforceSchema": False, "mode": "FAILFAST"}
+    rows = spark.read.load(path, "csv", schema, multiLine=True, emptyValue=_EMPTY_TEXT, **checks, **_DIALECT)
+    return rows.replace(_EMPTY_TEXT, "")

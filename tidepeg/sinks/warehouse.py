@@ -1,6 +1,7 @@
 """The folder under which jobs keep their tables, exports, reports and stream checkpoints."""
 
 import logging
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,9 @@ from tidepeg.sinks.table import Table
 
 log = logging.getLogger(__name__)
 
+_TABLE_NAME = re.compile(r"\w[\w.-]*(/\w[\w.-]*)*", re.ASCII)
+_LOGGED_FINDINGS = 10
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -31,6 +35,9 @@ class Warehouse:
         return cls(spark, new_folder(spark, "warehouse"))
 
     def table(self, name: str, schema: str, partition_by: tuple[str, ...] = ()) -> Table:
+        """A table of this warehouse. Its name must be a plain relative path, so that no write can leave the root."""
+        if not _TABLE_NAME.fullmatch(name):
+            raise ValueError(f"{name!r} is not a valid table name.")
         return Table(self.spark, f"{self.root}/{name}", schema, partition_by, self.format)
 
     def export_folder(self, name: str) -> str:
@@ -40,13 +47,17 @@ class Warehouse:
         return f"{self.root}/checkpoints/{name}"
 
     def report(self, name: str, findings: DataFrame) -> DataFrame:
-        """Store a job's findings in place of its last report, log their number and return them as stored.
+        """Store a job's findings in place of its last report and return them as stored.
 
-        Findings can be as many as the input rows, so they go to a table and never into the log.
+        Findings can be as many as the input rows, so the log gets only their number and the first few.
         """
-        table = self.table(f"reports/{name}", findings.schema.toDDL().replace(" NOT NULL", ""))
-        log.info("%s: %d rows in %s", name, table.write(findings, "replace"), table.path)
-        return table.read()
+        schema = ", ".join(f"`{column}` {kind}" for column, kind in findings.dtypes)
+        table = self.table(f"reports/{name}", schema)
+        count, stored = table.write(findings, "replace"), table.read()
+        if log.isEnabledFor(logging.INFO):
+            first_few = "".join(f"\n  {row.asDict()}" for row in stored.take(_LOGGED_FINDINGS))
+            log.info("%s: %d rows in %s%s", name, count, table.path, first_few)
+        return stored
 
     def read_report(self, name: str) -> DataFrame:
         return self.spark.read.load(f"{self.root}/reports/{name}", self.format)

@@ -42,6 +42,11 @@ SCHEMAS = {
 }
 
 
+def column_names(schema: str) -> tuple[str, ...]:
+    """The names in a schema of plain types."""
+    return tuple(column.split()[0] for column in schema.split(","))
+
+
 def conform(frame: DataFrame, schema: str) -> DataFrame:
     """Exactly the schema's columns, in its order and with its types. A missing column is an error."""
     return frame.select(*[F.col(f"`{field.name}`").cast(field.dataType) for field in StructType.fromDDL(schema)])

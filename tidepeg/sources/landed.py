@@ -2,12 +2,12 @@
 
 Reading has two steps, so that a body is parsed once however many outputs it feeds. A ``parse_*`` function gives
 one row per file, with a ``problem`` that is null if the file is usable. The matching ``*_records`` function
-unpacks the usable files into one row per record, again with a ``problem`` and with its ``position`` in the file.
+unpacks ``accepted`` files into one row per record, again with a ``problem`` and with its ``position`` in the file.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepeg.functions.parsing import decimal_number, iso_date, iso_time, second_time, whole_number
@@ -23,6 +23,16 @@ TIME_COLUMNS = ("date", "timestamp", "datetime")
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
 
 
+def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw files under ``<folder>/<kind>/`` in the shape of the ``landed_files`` table, identified by their path."""
+    return spark.read.load(f"{folder}/*", "binaryFile").select(
+        F.xxhash64("path").alias("file_id"),
+        F.element_at(F.split("path", "/"), -2).alias("kind"),
+        F.col("modificationTime").alias("landed_at"),
+        F.col("content").cast("string").alias("body"),
+    )
+
+
 def _parse_json(files: DataFrame, kind: str, schema: str, required: Sequence[str]) -> DataFrame:
     # from_json ignores whatever follows the first value. Inside an envelope, the closing field is reached only if
     # the body is exactly one complete value.
@@ -46,11 +56,8 @@ def _is_empty(text: str) -> Column:
 
 
 def _unpack(parsed: DataFrame, items: str) -> DataFrame:
-    return (
-        accepted(parsed)
-        .select("*", F.posexplode(items).alias("position", "record"))
-        .withColumn("position", F.col("position") + 1)
-    )
+    records = parsed.select("*", F.posexplode(items).alias("position", "record"))
+    return records.withColumn("position", F.col("position") + 1)
 
 
 def accepted(rows: DataFrame) -> DataFrame:
@@ -180,8 +187,8 @@ def candle_csv_records(parsed: DataFrame) -> DataFrame:
     def cell(name: Column | str) -> Column:
         return F.get("cells", (F.array_position("header", name) - 1).cast("int"))
 
-    time = cell(F.col("time_column"))
-    date = F.when(F.col("time_column") == "timestamp", from_epoch_millis(whole_number(time))).otherwise(second_time(time))
+    time, in_millis = cell(F.col("time_column")), F.col("time_column") == "timestamp"
+    date = F.when(in_millis, from_epoch_millis(whole_number(time))).otherwise(second_time(time))
     return (
         _unpack(parsed, "lines")
         .where((F.col("position") > 1) & (F.col("record") != ""))
@@ -195,3 +202,13 @@ def candle_csv_records(parsed: DataFrame) -> DataFrame:
             F.when(F.size("cells") != F.size("header"), "wrong_width").alias("problem"),
         )
     )
+
+
+PARSERS = {
+    "observations": parse_observations,
+    "markets": parse_markets,
+    "trades": parse_trades,
+    "ohlcv": parse_candles,
+    "flows": parse_flows,
+    "candle_csv": parse_candle_csv,
+}

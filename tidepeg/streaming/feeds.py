@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tidepeg.scratch import new_folder
+from tidepeg.scratch import ScratchFolder
 
 
 @dataclass(frozen=True)
@@ -25,7 +25,8 @@ class Feed:
 
     def stream(self, max_batch_bytes: int = 256 * 2**30) -> DataFrame:
         """The feed as a stream. A backlog is worked off in batches of about ``max_batch_bytes``."""
-        return self.spark.readStream.schema(self.schema).option("maxBytesPerTrigger", max_batch_bytes).parquet(self.folder)
+        reader = self.spark.readStream.schema(self.schema).option("maxBytesPerTrigger", max_batch_bytes)
+        return reader.parquet(self.folder)
 
 
 def replay(rows: DataFrame, arrival: Column, job: Callable[[DataFrame], StreamingQuery], deliveries: int = 3) -> None:
@@ -34,10 +35,11 @@ def replay(rows: DataFrame, arrival: Column, job: Callable[[DataFrame], Streamin
     ``arrival`` is a whole number that is never null. The job is started after each delivery and stops when it has
     caught up, so every later delivery finds it resuming from its checkpoint.
     """
-    feed = Feed(rows.sparkSession, new_folder(rows.sparkSession, "feed"), rows.schema)
     fractions = [number / deliveries for number in range(deliveries)]
     starts = sorted(set(rows.agg(F.percentile_approx(arrival, fractions)).first()[0] or ()))
-    for since, until in pairwise([None, *starts[1:], None]):
-        delivery = rows if since is None else rows.where(arrival >= since)
-        feed.deliver(delivery if until is None else delivery.where(arrival < until))
-        job(feed.stream()).awaitTermination()
+    with ScratchFolder(rows.sparkSession) as folder:
+        feed = Feed(rows.sparkSession, folder.path, rows.schema)
+        for since, until in pairwise([None, *starts[1:], None]):
+            delivery = rows if since is None else rows.where(arrival >= since)
+            feed.deliver(delivery if until is None else delivery.where(arrival < until))
+            job(feed.stream()).awaitTermination()

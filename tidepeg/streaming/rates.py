@@ -16,12 +16,14 @@ _SHARDS = 8
 
 def latest_rates_table(warehouse: Warehouse) -> Table:
     """One row per series, with its ``latest`` and ``previous`` reading."""
-    return warehouse.table("latest_rates", f"series_id string, latest {_READING}, previous {_READING}, shard int", ("shard",))
+    schema = f"series_id string, latest {_READING}, previous {_READING}, shard int"
+    return warehouse.table("latest_rates", schema, ("shard",))
 
 
 def latest_rates(warehouse: Warehouse) -> DataFrame:
     """Each series' newest value, the one before it and the change between them."""
-    return latest_rates_table(warehouse).read().select(
+    stored = latest_rates_table(warehouse).read()
+    return stored.select(
         "series_id",
         "latest.date",
         "latest.value",
@@ -52,7 +54,8 @@ def track_latest_rates(
     A date that has dropped out of the newest two can never return, so those two are all the state a series needs.
     """
     table = latest_rates_table(warehouse)
-    readings = typed_observations(observations).dropna(subset="value").select(
+    usable = typed_observations(observations).dropna(subset="value")
+    readings = usable.select(
         "series_id",
         F.struct("date", "fetched_at", "value").alias("latest"),
         F.lit(None).cast(_READING).alias("previous"),

@@ -13,7 +13,8 @@ from tidepeg.streaming.runtime import UNTIL_CAUGHT_UP, StreamOptions, store_batc
 def sliding_vwap_table(warehouse: Warehouse) -> Table:
     return warehouse.table(
         "sliding_vwap",
-        "exchange string, symbol string, window_start timestamp, trade_count bigint, volume double, vwap double, day date",
+        "exchange string, symbol string, window_start timestamp, trade_count bigint, volume double, vwap double,"
+        " day date",
         ("day",),
     )
 

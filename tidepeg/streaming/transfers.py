@@ -53,7 +53,8 @@ def label_arrivals(
 def hourly_inflow_table(warehouse: Warehouse) -> Table:
     return warehouse.table(
         "hourly_entity_inflow",
-        "entity string, hour_start timestamp, transfers bigint, inflow double, largest double, batch_id bigint, day date",
+        "entity string, hour_start timestamp, transfers bigint, inflow double, largest double, batch_id bigint,"
+        " day date",
         ("day",),
     )
 

@@ -37,8 +37,9 @@ def discover_wallets(
     table = sightings_table(warehouse)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        earlier = table.read().where(F.col("batch_id") < batch_id).groupBy("address").agg(F.min("first_seen").alias("known"))
-        seen = named_wallets(labels, search).join(receipts(batch, search), "address").join(earlier, "address", "left")
+        earlier = table.read().where(F.col("batch_id") < batch_id)
+        known = earlier.groupBy("address").agg(F.min("first_seen").alias("known"))
+        seen = named_wallets(labels, search).join(receipts(batch, search), "address").join(known, "address", "left")
         new = unregistered(seen.where(F.col("known").isNull()), registry.read())
         sightings = new.unionByName(seen.where(F.col("first_seen") < F.col("known")))
         if table.write(sightings.withColumn("batch_id", F.lit(batch_id)), "replace_partitions", clustered=True):
