@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql.classic.dataframe import DataFrame
 
 from tests.awkward_tables import awkward_rows
-from tests.support import physical_plan, write_tables
+from tests.support import AS_IF_LARGE, physical_plan, write_tables
 from tidepeg import Warehouse, build_session
 
 # Joins without keys, row-at-a-time Python, and windows that gather a whole table in one task.
@@ -19,12 +19,13 @@ UNSCALABLE = re.compile(
 def pytest_addoption(parser):
     parser.addoption("--tables", default="sf0.01", help="the folder under TEST_DATA_DIR that the queries run on")
     parser.addoption("--awkward-seed", type=int, default=1, help="the seed of the generated awkward tables")
+    parser.addoption("--as-if-large", action="store_true", help="plan every query as if its tables were large")
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(request):
     config = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g", "spark.ui.showConsoleProgress": "false"}
-    session = build_session("local[*]", config)
+    session = build_session("local[*]", config | (AS_IF_LARGE if request.config.getoption("--as-if-large") else {}))
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -21,6 +21,15 @@ from tidepeg.sources.inputs import SCHEMAS
 
 at = datetime.fromisoformat
 
+# Thresholds so low that small tables are shuffled, split and spread like large ones.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+    "spark.sql.shuffle.partitions": "32",
+}
+
 
 def arrow_table(schema: str, rows) -> pa.Table:
     """Rows given as tuples or dicts under a schema, or under that of the input table with this name."""

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import physical_plan, rows
+from tests.support import AS_IF_LARGE, physical_plan, rows
 from tidepeg.operators import graph
 from tidepeg.operators.labels import describe_side, entities
 from tidepeg.operators.ordering import number_rows, top_rows
@@ -14,19 +14,10 @@ from tidepeg.queries.quality import landing_health
 from tidepeg.session import settings
 from tidepeg.sources.landed import PARSERS
 
-AS_IF_LARGE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
-    "spark.sql.maxMetadataStringLength": "2000",
-    "spark.sql.shuffle.partitions": "32",
-}
-
 
 @pytest.fixture(autouse=True)
 def as_if_large(spark):
-    with settings(spark, AS_IF_LARGE):
+    with settings(spark, AS_IF_LARGE | {"spark.sql.maxMetadataStringLength": "2000"}):
         yield
 
 

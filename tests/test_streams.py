@@ -87,6 +87,23 @@ def test_wallet_discovery(inputs, warehouse, rough_ride, last_written):
     assert_matches(registry.read(), inputs, WALLET_REGISTRY_LOAD_SQL)
 
 
+def test_a_repeated_batch_keeps_the_wallets_it_had_already_registered(spark, warehouse, tmp_path):
+    feed, registry = Feed(spark, str(tmp_path / "feed"), SCHEMAS["chain_transactions"]), registry_table(warehouse)
+    labels = frame(spark, "address_labels", [("0xa", None, "binance 1"), ("0xb", None, "binance 2")])
+    early, late = at("2023-01-01"), at("2023-06-01")
+
+    def receive(*receipts):
+        feed.deliver(frame(spark, "chain_transactions", [("t", time, "0xc", wallet) for wallet, time in receipts]))
+        wallets.discover_wallets(feed.stream(), labels, warehouse, registry).awaitTermination()
+
+    receive(("0xa", late))
+    with stopped_after_writing(registry.name):
+        receive(("0xa", early), ("0xb", late))
+    receive()
+    assert rows(wallets.discovered_wallets(warehouse), "address", "first_seen") == [("0xa", early), ("0xb", late)]
+    assert registry.read().count() == 2
+
+
 @pytest.fixture
 def feed(spark, tmp_path):
     return Feed(spark, str(tmp_path / "feed"), SCHEMAS["token_transfers"])

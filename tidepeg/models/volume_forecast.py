@@ -40,8 +40,9 @@ def _examples(candles: DataFrame) -> DataFrame:
     )
 
 
-def _learn_step(training: DataFrame) -> Column:
-    regression = LinearRegression(labelCol="step", solver="normal", regParam=1e-3)
+def _learn_step(training: DataFrame, size: int) -> Column:
+    """The step that a ridge regression expects. The fewer the examples, the closer it stays to no change."""
+    regression = LinearRegression(labelCol="step", solver="normal", regParam=_MIN_EXAMPLES / size)
     model = regression.fit(training.withColumn("features", array_to_vector("signals")))
     weights = model.coefficients.toArray().round(PARAMETER_PLACES).tolist()
     step = round(model.intercept, PARAMETER_PLACES) + sum(F.col("signals")[i] * w for i, w in enumerate(weights))
@@ -55,8 +56,10 @@ def forecast_volume(candles: DataFrame, test_from: datetime) -> DataFrame:
     """
     is_training = F.col("date") < instant(test_from)
     step = F.when(is_training, F.col("step"))
-    examples = Staged(_examples(candles), learnable=(F.count(step) >= _MIN_EXAMPLES) & (F.stddev_pop(step) > 1e-6))
-    expected_step = _learn_step(examples.frame.where(is_training)) if examples.metrics["learnable"] else F.lit(0.0)
+    examples = Staged(_examples(candles), size=F.count(step), deviation=F.stddev_pop(step))
+    size = examples.metrics["size"]
+    learnable = size >= _MIN_EXAMPLES and examples.metrics["deviation"] > 1e-6
+    expected_step = _learn_step(examples.frame.where(is_training), size) if learnable else F.lit(0.0)
     forecast = (F.col("previous_volume") * F.exp(expected_step)).alias("forecast")
     return examples.frame.where(~is_training).select(*MARKET, "date", "volume", "previous_volume", forecast)
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tidepeg.functions.numbers import total
 from tidepeg.operators.joins import lookup
-from tidepeg.scratch import Staged, cached
+from tidepeg.scratch import Staged, cached, stage
 from tidepeg.session import fixed_partitions
 
 # A hub's outgoing edges are spread over tasks in shards of about this many.
@@ -39,6 +39,13 @@ def _superseded(old: Staged, new: Staged) -> Staged:
     return new
 
 
+def _renamed_ends(edges: DataFrame, names: DataFrame) -> DataFrame:
+    """The edges with both ends replaced according to ``names``, whose two columns are the old and the new name."""
+    for end in ("src", "dst"):
+        edges = lookup(edges, names.toDF(end, "renamed"), [end]).drop(end).withColumnRenamed("renamed", end)
+    return edges
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Every ``node`` on an edge between two different nodes, with a ``component`` id that is one of its members.
 
@@ -65,11 +72,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .agg(F.min("best")["node"].alias("component"))
         ).frame
         levels.append(groups)
-        contracted = graph.frame
-        for end in ("src", "dst"):
-            joined = lookup(contracted, groups.withColumnRenamed("node", end), [end], "inner")
-            contracted = joined.drop(end).withColumnRenamed("component", end)
-        graph = _superseded(graph, undirected(contracted))
+        graph = _superseded(graph, undirected(_renamed_ends(graph.frame, groups)))
 
     def compose(coarser: DataFrame, finer: DataFrame) -> DataFrame:
         joined = lookup(finer, coarser.toDF("component", "merged_into"), ["component"])
@@ -191,7 +194,8 @@ def origin_shares(supplies: DataFrame, tolerance: float) -> DataFrame:
     untraced and are followed back one edge per iteration until no node has more than ``tolerance`` of them left,
     which is thus the most by which a node's shares together fall short.
     """
-    graph = Staged(supplies)
+    ids = stage(supplies.select("dst").distinct().withColumn("id", F.monotonically_increasing_id()))
+    graph = Staged(_renamed_ends(supplies, ids))
     for _ in range(_BYPASS_STEPS):
         graph = _superseded(graph, Staged(_bypass(_as_shares(graph.frame))))
     with _superseded(graph, Staged(_as_shares(graph.frame))) as graph:
@@ -208,7 +212,8 @@ def origin_shares(supplies: DataFrame, tolerance: float) -> DataFrame:
             passed = send(graph.frame.drop("origin"), state.frame)
             inherited = passed.select("node", "origin", F.col("share") * F.col("weight"))
             state = _superseded(state, summed(direct.union(inherited)))
-    return state.frame.where(~untraced)
+    shares = state.frame.where(~untraced).withColumnRenamed("node", "id")
+    return ids.toDF("node", "id").join(shares, "id").drop("id")
 
 
 def _as_shares(supplies: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ Each touches only the partitions that its batch falls in, and can be run again w
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tidepeg.functions.numbers import total
@@ -14,7 +14,6 @@ from tidepeg.functions.times import instant
 from tidepeg.operators.bars import MARKET, dated_candles, latest_fetch
 from tidepeg.operators.series import badly_dated, typed_observations
 from tidepeg.operators.transfers import TRANSFER_KEY, each_once, of_token, transfer_day
-from tidepeg.scratch import Staged
 from tidepeg.sinks.audit import AuditEntry, audited
 from tidepeg.sinks.table import Table
 from tidepeg.sinks.warehouse import Warehouse
@@ -118,13 +117,15 @@ def load_arrivals(transfers: DataFrame, warehouse: Warehouse, until: datetime |
         mark = F.timestamp_micros(F.lit(reached))
         at_mark = table.read().where((F.col("run_no") < run_no) & (arrived == mark))
         new = new.where(arrived >= mark).join(at_mark, list(TRANSFER_KEY), "left_anti")
-    with Staged(new.withColumn("run_no", F.lit(run_no)), days=F.collect_set("day")) as batch:
-        if batch.rows:
-            table.write(batch.frame, "replace_partitions")
-            reopened_days = table.read().where(F.col("day").isin(batch.metrics["days"]))
-            arrival_days_table(warehouse).write(_day_totals(reopened_days, run_no), "replace_partitions")
-            marks.write(batch.frame.groupBy("run_no").agg(F.max(arrived).alias("reached")))
-        return batch.rows
+    batch = Observation()
+    new = new.observe(batch, F.collect_set("day").alias("days"), F.unix_micros(F.max(arrived)).alias("reached"))
+    added = table.write(new.withColumn("run_no", F.lit(run_no)), "replace_partitions")
+    if added:
+        touched_days = table.read().where(F.col("day").isin(batch.get["days"]))
+        arrival_days_table(warehouse).write(_day_totals(touched_days, run_no), "replace_partitions", clustered=True)
+        progress = {"run_no": F.lit(run_no), "reached": F.timestamp_micros(F.lit(batch.get["reached"]))}
+        marks.write(warehouse.spark.range(1).withColumns(progress))
+    return added
 
 
 def _day_totals(stored: DataFrame, run_no: int) -> DataFrame:

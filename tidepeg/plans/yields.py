@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidepeg.functions.parsing import iso_date
-from tidepeg.operators.series import CORE_SERIES, FIRST_DAY, align_series, clean_observations, forward_fill
+from tidepeg.operators.series import CORE_SERIES, FIRST_DAY, align_series, badly_dated, clean_observations, forward_fill
 from tidepeg.operators.spreads import CORE_SPREADS, add_spreads, spread_column
 from tidepeg.sinks.audit import AuditEntry, audited
 from tidepeg.sinks.table import Table
@@ -88,7 +88,10 @@ def load_yields(
         if start > today:
             entry.status = "skipped"
             return YieldLoad(entry)
-        missing, bad_dates = _check_source(observations, layout.series, start, today)
+        configured = observations.where(F.col("series_id").isin(*layout.series))
+        missing, bad_dates = _check_source(configured, layout.series, start, today)
+        if bad_dates:
+            warehouse.report(f"bad_dates/{target.name}", badly_dated(configured))
         panel = yield_panel(observations, start, today, layout).orderBy("date").withColumn("load_start", F.lit(start))
         entry.row_count = target.write(panel, "replace_partitions", clustered=True)
         return YieldLoad(entry, missing, bad_dates)
@@ -100,11 +103,8 @@ def _check_source(
     """Report the series without a value in the range, and count the rows whose date cannot be placed in any."""
     day = iso_date(F.col("date"))
     has_value = day.between(start, end) & F.col("value").isNotNull()
-    present, bad_dates = (
-        observations.where(F.col("series_id").isin(*series))
-        .agg(F.collect_set(F.when(has_value, F.col("series_id"))), F.count_if(day.isNull()))
-        .first()
-    )
+    with_values = F.collect_set(F.when(has_value, F.col("series_id")))
+    present, bad_dates = observations.agg(with_values, F.count_if(day.isNull())).first()
     missing = tuple(name for name in series if name not in present)
     if missing:
         log.warning("No data from %s to %s for %s", start, end, ", ".join(missing))

@@ -27,6 +27,15 @@ TUNING = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Settings that can only be made before a session starts.
+_STARTUP = {
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every column expression slows down building plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Loads and iterations run more distinct stages than the default cache of compiled code holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Switch the session to UTC, in which all days and hours are cut, and fill in the tuning defaults."""
@@ -39,12 +48,7 @@ def configure(spark: SparkSession) -> SparkSession:
 
 def build_session(master: str | None = None, config: Mapping[str, str] | None = None) -> SparkSession:
     """Start a configured session, or return the running one. Without ``master``, spark-submit decides."""
-    builder = (
-        SparkSession.builder.appName("tidepeg")
-        .config("spark.ui.enabled", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config(map=dict(config or {}))
-    )
+    builder = SparkSession.builder.appName("tidepeg").config(map={**_STARTUP, **(config or {})})
     return configure((builder.master(master) if master else builder).getOrCreate())
 
 

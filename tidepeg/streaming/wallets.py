@@ -36,13 +36,18 @@ def discover_wallets(
     """
     table = sightings_table(warehouse)
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        earlier = table.read().where(F.col("batch_id") < batch_id)
+    def sightings(batch: DataFrame, earlier: DataFrame) -> DataFrame:
         known = earlier.groupBy("address").agg(F.min("first_seen").alias("known"))
         seen = named_wallets(labels, search).join(receipts(batch, search), "address").join(known, "address", "left")
         new = unregistered(seen.where(F.col("known").isNull()), registry.read())
-        sightings = new.unionByName(seen.where(F.col("first_seen") < F.col("known")))
-        if table.write(sightings.withColumn("batch_id", F.lit(batch_id)), "replace_partitions", clustered=True):
-            registry.write(unregistered(table.read().where(F.col("batch_id") == batch_id), registry.read()))
+        return new.unionByName(seen.where(F.col("first_seen") < F.col("known")))
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        this_batch = F.col("batch_id") == batch_id
+        # A batch that comes again keeps its first sightings, since its wallets may be in the registry by now.
+        if table.read().where(this_batch).isEmpty():
+            found = sightings(batch, table.read()).withColumn("batch_id", F.lit(batch_id))
+            table.write(found, "replace_partitions", clustered=True)
+        registry.write(unregistered(table.read().where(this_batch), registry.read()))
 
     return store_batches(transactions.select("to_address", "block_timestamp"), warehouse, table, options, store)
