@@ -5,7 +5,7 @@ from datetime import date
 
 import pytest
 
-from tests.support import at, csv_lines, data_files, frame, rows, stopped_before_writing
+from tests.support import at, csv_lines, data_files, frame, rows, stopped_after_writing, stopped_before_writing
 from tidepeg.plans import flows
 from tidepeg.plans.flows import FlowRequest
 from tidepeg.plans.revisions import arrival_days_table, daily_transfers_table, load_arrivals
@@ -57,9 +57,8 @@ def test_an_empty_period_exports_a_header(chain, warehouse):
 
 
 def test_daily_load_resumes_without_repeating_a_chunk(chain, warehouse):
-    transfers, labels = chain
-    first_chunk_only = transfers.where("tx_hash IN ('t1', 't2')")
-    assert flows.load_flow_days(first_chunk_only, labels, warehouse, REQUEST) == {FIRST_DAY: 2}
+    with stopped_after_writing("usdt_flows"):
+        flows.load_flow_days(*chain, warehouse, REQUEST, chunks_per_job=1)
     with stopped_before_writing("usdt_flows"):
         flows.load_flow_days(*chain, warehouse, REQUEST)
     assert flows.load_flow_days(*chain, warehouse, REQUEST) == {SECOND_DAY: 3}
@@ -67,6 +66,12 @@ def test_daily_load_resumes_without_repeating_a_chunk(chain, warehouse):
     assert flows.read_flows(warehouse).count() == len(exported(warehouse)) == 5
 
 
+def test_a_whole_and_a_daily_load_of_one_period_keep_apart(chain, warehouse):
+    flows.load_flow_period(*chain, warehouse, REQUEST)
+    assert flows.load_flow_days(*chain, warehouse, REQUEST, chunks_per_job=1) == {FIRST_DAY: 2, SECOND_DAY: 3}
+    assert flows.read_flows(warehouse).count() == len(exported(warehouse)) == 10
+
+
 def test_redoing_a_chunk_replaces_only_that_chunk(chain, warehouse):
     flows.load_flow_days(*chain, warehouse, REQUEST)
     before = data_files(warehouse.root)

@@ -97,9 +97,8 @@ def top_counterparties(transfers: DataFrame, labels: DataFrame, count: int = 10)
         .groupBy("to_entity", "from_address")
         .agg(F.sum("amount").alias("volume"), F.count("*").alias("transfers"))
     )
-    outside = _from_outside(by_sender, owners).select(
-        F.col("to_entity").alias("entity"), F.col("from_address").alias("address"), "volume", "transfers"
-    )
+    names = {"to_entity": "entity", "from_address": "address"}
+    outside = stage(_from_outside(by_sender, owners).drop("from_entity").withColumnsRenamed(names))
     inflow = outside.groupBy("entity").agg(F.sum("volume").cast("double").alias("inflow"))
     largest = top_rows(outside, ["entity"], [F.desc("volume"), "address"], count)
     share = F.try_divide(F.col("volume").cast("double"), "inflow").alias("share")

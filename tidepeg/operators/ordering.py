@@ -12,18 +12,18 @@ from tidepeg.scratch import stage
 _INDEX_BITS = 33
 
 
+def sort_evenly(frame: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Sort all rows. Ties are spread by the partition they came from, so a very frequent value fills many tasks."""
+    return frame.withColumn("_origin", F.spark_partition_id()).orderBy(*order, "_origin").drop("_origin")
+
+
 def number_rows(frame: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Number all rows from 1 in ascending ``order``, without moving them to one partition.
 
     The rows are sorted into ranges and staged, which pins the range bounds and each row's index in its range. A
-    row's number is that index plus the size of the earlier ranges; only one count per range is collected. Ties
-    are spread by the partition they came from, so even one very frequent value is shared among tasks.
+    row's number is that index plus the size of the earlier ranges; only one count per range is collected.
     """
-    indexed = stage(
-        frame.withColumn("_origin", F.spark_partition_id())
-        .orderBy(*order, "_origin")
-        .select(*frame.columns, F.monotonically_increasing_id().alias("_id"))
-    )
+    indexed = stage(sort_evenly(frame, order).withColumn("_id", F.monotonically_increasing_id()))
     part = F.shiftright("_id", _INDEX_BITS).cast("int")
     sizes = dict(indexed.groupBy(part).count().collect())
     firsts = accumulate((sizes.get(earlier, 0) for earlier in range(max(sizes, default=0))), initial=1)

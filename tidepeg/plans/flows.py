@@ -1,6 +1,7 @@
 """Exporting and storing labelled USDT transfers, for one period or for a table of requests."""
 
 import logging
+import math
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date, datetime
@@ -9,10 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidepeg.functions.text import folder_name, tag_label
-from tidepeg.functions.times import DAY, SECOND_FORMAT, chunk_number, chunk_start, instant
+from tidepeg.functions.times import DAY, SECOND_FORMAT, as_utc, chunk_number, chunk_start, instant
 from tidepeg.operators.flow_requests import DEFAULT_FLOW_TABLE, parse_flow_requests
 from tidepeg.operators.joins import period_join
 from tidepeg.operators.labels import label_transfers
+from tidepeg.operators.ordering import sort_evenly
 from tidepeg.operators.transfers import in_period, of_token
 from tidepeg.scratch import cached, stage
 from tidepeg.sinks.csv_export import export_csv, export_headers, read_export
@@ -82,23 +84,31 @@ def load_flow_period(transfers: DataFrame, labels: DataFrame, warehouse: Warehou
 
 
 def load_flow_days(
-    transfers: DataFrame, labels: DataFrame, warehouse: Warehouse, request: FlowRequest, redo: Collection[date] = ()
+    transfers: DataFrame,
+    labels: DataFrame,
+    warehouse: Warehouse,
+    request: FlowRequest,
+    redo: Collection[date] = (),
+    chunks_per_job: int = 31,
 ) -> dict[date, int]:
-    """Export and store a period's flows in 24-hour chunks, all in one job; return the rows of each chunk written.
+    """Export and store a period's flows in 24-hour chunks, and return the rows of each chunk written.
 
-    A chunk is done once the table has its partition, which appears whole and after its export. Done chunks are
-    skipped, so a stopped load resumes by being run again. Those named in ``redo`` are replaced.
+    Up to ``chunks_per_job`` chunks are worked on together, which is also the most that a stop can set back. A chunk
+    is done once the table has its partition, which appears whole and after its export. Done chunks are skipped, so
+    a stopped load resumes by being run again; those named in ``redo`` are replaced.
     """
-    route = _request_route(request, daily=True)
-    stored = flow_tables(warehouse).read()
-    for folder in ("table", "tag", "period"):
-        stored = stored.where(F.col(folder) == route[folder])
-    done = {chunk.chunk_date for chunk in stored.select("chunk_date").distinct().collect()}.difference(redo)
-    rows = _chunked(in_period(of_token(transfers), request.start, request.end).withColumns(route))
-    written = _deliver(rows.where(~F.col("chunk_date").isin(*done)), labels, warehouse, "replace_partitions")
-    counts = dict(sorted(written.select("chunk_date", "row_count").collect()))
-    for chunk_date, count in counts.items():
-        log.info("Flows tagged %r, chunk %s: %d rows", request.tag, chunk_date, count)
+    route, start, end = _request_route(request, daily=True), as_utc(request.start), as_utc(request.end)
+    done = _stored_chunks(warehouse, route).difference(redo)
+    starts = (start + number * DAY for number in range(math.ceil((end - start) / DAY)))
+    pending = [chunk for chunk in starts if chunk.date() not in done]
+    counts: dict[date, int] = {}
+    for first in range(0, len(pending), chunks_per_job):
+        chunks = pending[first : first + chunks_per_job]
+        rows = _chunked(in_period(of_token(transfers), chunks[0], min(chunks[-1] + DAY, end)).withColumns(route))
+        wanted = rows.where(F.col("chunk_date").isin([chunk.date() for chunk in chunks]))
+        for _, chunk_date, count in sorted(_deliver(wanted, labels, warehouse, "replace_partitions").collect()):
+            log.info("Flows tagged %r, chunk %s: %d rows", request.tag, chunk_date, count)
+            counts[chunk_date] = count
     return counts
 
 
@@ -149,10 +159,17 @@ def _request_route(request: FlowRequest, daily: bool) -> dict[str, Column]:
         "label": label,
         "table": folder_name(F.lit(request.table)),
         "tag": folder_name(label),
-        "period": _period_name(start, end),
+        "period": F.concat(_period_name(start, end), F.lit("_daily" if daily else "")),
     }
 
 
+def _stored_chunks(warehouse: Warehouse, route: dict[str, Column]) -> set[date]:
+    stored = flow_tables(warehouse).read()
+    for folder in ("table", "tag", "period"):
+        stored = stored.where(F.col(folder) == route[folder])
+    return {chunk.chunk_date for chunk in stored.select("chunk_date").distinct().collect()}
+
+
 def _chunked(routed: DataFrame) -> DataFrame:
     """Add ``chunk_date``. A whole period is one chunk; a daily one that has no length has no chunks and no rows."""
     start, end, daily = F.col("start_ts"), F.col("end_ts"), F.col("daily")
@@ -166,7 +183,7 @@ def _deliver(routed: DataFrame, labels: DataFrame, warehouse: Warehouse, table_m
     One sort by folder and time serves both outputs, and shares a large chunk among many tasks.
     """
     flows = label_transfers(routed, labels).select(*EXPORT_COLUMNS, *EXPORT_FOLDERS, "table", "label", "upload")
-    with cached(flows.orderBy(*EXPORT_FOLDERS, "date", "tx_hash")) as rows:
+    with cached(sort_evenly(flows, [*EXPORT_FOLDERS, "date"])) as rows:
         exported = rows.select(*EXPORT_COLUMNS, *EXPORT_FOLDERS)
         export_csv(exported, warehouse.export_folder(FLOW_EXPORT), EXPORT_FOLDERS, ["date"], "replace_partitions")
         flow_tables(warehouse).write(with_date_text(rows.where("upload")), table_mode, clustered=True)

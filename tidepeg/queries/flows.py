@@ -8,6 +8,7 @@ from tidepeg import Inputs, Warehouse
 from tidepeg.functions.times import HOUR
 from tidepeg.operators.flow_requests import DEFAULT_FLOW_TABLE
 from tidepeg.operators.labels import label_transfers
+from tidepeg.operators.ordering import sort_evenly
 from tidepeg.operators.transfers import chunk_totals, in_time_order, of_token
 from tidepeg.plans import flows
 from tidepeg.plans.flows import EXPORT_COLUMNS, FlowRequest
@@ -24,7 +25,7 @@ def labelled_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """All USDT transfers with the named entities on both sides, in time order."""
     inputs = Inputs(spark, data_dir)
     labelled = label_transfers(of_token(inputs["token_transfers"]), inputs["address_labels"])
-    return labelled.select(*EXPORT_COLUMNS).orderBy("date", "tx_hash")
+    return sort_evenly(labelled.select(*EXPORT_COLUMNS), ["date"])
 
 
 LABELLED_FLOWS_SQL = """
