@@ -75,6 +75,7 @@ def test_a_whole_and_a_daily_load_of_one_period_keep_apart(chain, warehouse):
 def test_redoing_a_chunk_replaces_only_that_chunk(chain, warehouse):
     flows.load_flow_days(*chain, warehouse, REQUEST)
     before = data_files(warehouse.root)
+    assert len(before) == len({file.parent for file in before}) == 4
     assert flows.load_flow_days(*chain, warehouse, REQUEST, redo=[SECOND_DAY]) == {SECOND_DAY: 3}
     assert before & data_files(warehouse.root) == {file for file in before if file.parent.name.endswith("01-01")}
     assert flows.read_flows(warehouse).count() == len(exported(warehouse)) == 5

@@ -11,7 +11,7 @@ from tidepeg.operators.ordering import number_rows, top_rows
 from tidepeg.queries.flows import flow_hourly_chunks
 from tidepeg.queries.markets import depeg_episodes
 from tidepeg.queries.quality import landing_health
-from tidepeg.session import settings
+from tidepeg.session import configure, settings
 from tidepeg.sources.landed import PARSERS
 
 
@@ -35,13 +35,20 @@ def test_the_plan_check_catches_what_it_should(spark):
             rows(bad)
 
 
-def test_a_hot_address_is_split_in_the_label_join(skewed):
+@pytest.mark.parametrize("partitions", [32, 2100])
+def test_a_hot_address_is_split_in_the_label_join(spark, skewed, partitions):
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
     labels = skewed.select(F.col("to_address").alias("address"), F.lit("entity").alias("label"))
     totals = describe_side(skewed, entities(labels), "to").groupBy("to_entity").agg(F.count("*"), F.sum("amount"))
     assert rows(totals)[0][:2] == ("entity", 90_000)
     assert "skew=true" in physical_plan(totals)
 
 
+def test_a_session_that_cannot_split_hot_keys_is_warned_about(spark):
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}), pytest.warns(match="adaptive.enabled=true"):
+        configure(spark)
+
+
 def test_numbering_spreads_a_hot_value(skewed):
     numbered = number_rows(skewed, ["to_address"], "number")
     assert rows(numbered, "number") == [(number,) for number in range(1, 90_001)]

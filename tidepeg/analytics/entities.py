@@ -1,7 +1,6 @@
 """Stablecoin flows between named entities.
 
-Where the result allows it, transfers are summed by address before the labels are joined, so a hot wallet reaches
-the join as a few rows.
+An address counts for one entity, however many labels it has, so no transfer is counted twice.
 """
 
 from collections.abc import Sequence

@@ -161,6 +161,7 @@ def run_query(args: Namespace, inputs: Inputs, warehouse: Warehouse) -> None:
 
 
 def build_parser() -> ArgumentParser:
+    """The parser of all subcommands; each sets ``run`` to the function that carries it out."""
     parser = ArgumentParser(prog="tidepeg", description="Interest-rate and stablecoin data jobs. All times are UTC.")
     parser.add_argument("--inputs", required=True, help="folder or catalog database of the input tables")
     parser.add_argument("--input-format", default="parquet", help="a Spark file format, or 'catalog'")
@@ -238,6 +239,7 @@ def build_parser() -> ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one subcommand."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("tidepeg").setLevel(logging.INFO)

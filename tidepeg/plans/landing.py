@@ -32,11 +32,13 @@ _ARRIVAL = ("landed_at", "file_id", "position")
 
 
 def quarantined_files_table(warehouse: Warehouse) -> Table:
+    """The landed files that could not be used, and why."""
     schema = "file_id bigint, reason string, kind string, load_name string"
     return warehouse.table("quarantine/landed_files", schema, ("kind", "load_name"))
 
 
 def quarantined_records_table(warehouse: Warehouse) -> Table:
+    """The rejected records of otherwise usable files, as JSON, and why."""
     schema = "file_id bigint, position int, reason string, record string, kind string, load_name string"
     return warehouse.table("quarantine/landed_records", schema, ("kind", "load_name"))
 

@@ -21,6 +21,7 @@ MARKET_EXPORT = "market_bars"
 
 _EXPORT_SCHEMA = f"request_id bigint, label string, {BAR_SCHEMA}"
 _EXPORT_ORDER = ("request_id", "date")
+_REQUESTS_PER_TASK = 100
 _CHECKED_SCHEMA = f"exchange string, symbol string, {BAR_SCHEMA}, fetched_at timestamp"
 
 
@@ -70,7 +71,7 @@ def load_market_history(
     """
     with Staged(resolve_requests(requests, markets)) as resolved:
         bars = request_bars(resolved.frame, trades, candles)
-        with cached(_by_folder(bars) if export else bars) as bars:
+        with cached(_by_folder(bars, resolved.rows) if export else bars) as bars:
             if export:
                 _export(bars, warehouse)
             if upload:
@@ -87,7 +88,7 @@ def _unserved(requests: DataFrame, bars: DataFrame) -> DataFrame:
 def export_market_candles(requests: DataFrame, markets: DataFrame, candles: DataFrame, warehouse: Warehouse) -> None:
     """Export the exchange's own candles for all requests, whether or not trades were captured."""
     with Staged(resolve_requests(requests, markets)) as resolved:
-        _export(_by_folder(request_candles(resolved.frame, candles)), warehouse)
+        _export(_by_folder(request_candles(resolved.frame, candles), resolved.rows), warehouse)
 
 
 def read_market_export(warehouse: Warehouse) -> DataFrame:
@@ -95,14 +96,15 @@ def read_market_export(warehouse: Warehouse) -> DataFrame:
     return read_export(warehouse.spark, warehouse.export_folder(MARKET_EXPORT), _EXPORT_SCHEMA).drop("tag")
 
 
-def _by_folder(bars: DataFrame) -> DataFrame:
+def _by_folder(bars: DataFrame, requests: int) -> DataFrame:
     """Sort bars into ranges of folders, which keeps files few and still shares a popular label among tasks.
 
-    The number of ranges is fixed because the cost lies in opening many small files, which row sizes do not show.
+    The number of ranges follows the requests, as the cost lies in opening many files, which row sizes do not show.
     """
     order = ("tag", *_EXPORT_ORDER)
     tagged = bars.withColumn("tag", folder_name(F.col("label")))
-    return tagged.repartitionByRange(fixed_partitions(bars.sparkSession), *order).sortWithinPartitions(*order)
+    ranges = min(requests // _REQUESTS_PER_TASK + 1, fixed_partitions(bars.sparkSession))
+    return tagged.repartitionByRange(ranges, *order).sortWithinPartitions(*order)
 
 
 def _export(bars: DataFrame, warehouse: Warehouse) -> None:

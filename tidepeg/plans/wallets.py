@@ -29,6 +29,7 @@ class WalletLoad:
 
 
 def registry_table(warehouse: Warehouse, name: str = REGISTRY) -> Table:
+    """The known exchange wallets, each with its name as ``entity``."""
     return warehouse.table(name, SCHEMAS["wallet_registry"])
 
 

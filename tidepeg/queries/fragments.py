@@ -4,14 +4,17 @@ from tidepeg.functions.assets import FIAT_CURRENCIES, STABLECOINS
 
 
 def trimmed_sql(text: str) -> str:
+    """The text without outer white space."""
     return rf"regexp_replace({text}, '^[\s\pZ]+|[\s\pZ]+$', '', 'g')"
 
 
 def tag_label_sql(tag: str) -> str:
+    """The tag trimmed, with spaces as underscores."""
     return f"replace({trimmed_sql(tag)}, ' ', '_')"
 
 
 def number_sql(text: str) -> str:
+    """The text as a finite decimal number, else null."""
     return (
         f"CASE WHEN regexp_full_match({text}, ' *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *')"
         f" AND isfinite(try_cast({text} AS DOUBLE)) THEN try_cast({text} AS DOUBLE) END"
@@ -19,6 +22,7 @@ def number_sql(text: str) -> str:
 
 
 def date_sql(text: str) -> str:
+    """The text as a date if it is exactly how that date prints, else null."""
     parsed = f"try_cast({text} AS DATE)"
     return f"CASE WHEN length({text}) = 10 AND {parsed}::VARCHAR = {text} THEN {parsed} END"
 

@@ -1,5 +1,6 @@
 """Session settings that the library relies on."""
 
+import warnings
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -7,6 +8,12 @@ from pyspark.sql import SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
+_SKEW_SWITCHES = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
+# Beyond this many partitions Spark reports only a mean size for shuffle blocks, which hides hot keys, unless this
+# setting tells it to single out blocks that are so many times the median.
+_EXACTLY_SIZED_PARTITIONS = 2000
+_BLOCK_SKEW = "spark.shuffle.accurateBlockSkewedFactor"
+
 # Applied only where the session has no value of its own.
 TUNING = {
     # Split a hot join key over many tasks even when that costs the next step a shuffle.
@@ -14,6 +21,8 @@ TUNING = {
     # Skew is judged by compressed size, and the rows of one key compress far better than the rest.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    # Let cached results merge their small partitions too, or a small export would be one file per partition.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Sketches have a fixed size, so many of them fit a hash table before sorting pays off.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
     # The default INT96 encoding has no statistics, so time filters could not skip row groups.
@@ -30,6 +39,7 @@ TUNING = {
 # Settings that can only be made before a session starts.
 _STARTUP = {
     "spark.ui.enabled": "false",
+    _BLOCK_SKEW: "5",
     # Recording the Python call site of every column expression slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Loads and iterations run more distinct stages than the default cache of compiled code holds.
@@ -43,9 +53,19 @@ def configure(spark: SparkSession) -> SparkSession:
     for key, value in TUNING.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
+    _warn_if_blind_to_skew(spark)
     return spark
 
 
+def _warn_if_blind_to_skew(spark: SparkSession) -> None:
+    """Joins rely on adaptive execution to split hot keys, which the session's owner may have ruled out."""
+    needed = [f"{key}=true" for key in _SKEW_SWITCHES if spark.conf.get(key).lower() != "true"]
+    if fixed_partitions(spark) > _EXACTLY_SIZED_PARTITIONS and not spark.conf.get(_BLOCK_SKEW, None):
+        needed.append(f"{_BLOCK_SKEW}={_STARTUP[_BLOCK_SKEW]}")
+    if needed:
+        warnings.warn(f"Hot join keys may stay in one task. Start the session with {', '.join(needed)}.", stacklevel=3)
+
+
 def build_session(master: str | None = None, config: Mapping[str, str] | None = None) -> SparkSession:
     """Start a configured session, or return the running one. Without ``master``, spark-submit decides."""
     builder = SparkSession.builder.appName("tidepeg").config(map={**_STARTUP, **(config or {})})

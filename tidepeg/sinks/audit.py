@@ -24,6 +24,7 @@ class AuditEntry:
 
 
 def audit_table(warehouse: Warehouse) -> Table:
+    """The audit of all the warehouse's loads, created on first use."""
     return warehouse.table(
         "load_audit_log",
         "run_no int, project_id string, dataset_id string, table_name string, start_date string, end_date string,"

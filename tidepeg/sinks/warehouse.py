@@ -41,9 +41,11 @@ class Warehouse:
         return Table(self.spark, f"{self.root}/{name}", schema, partition_by, self.format)
 
     def export_folder(self, name: str) -> str:
+        """Where the CSV export of this name goes."""
         return f"{self.root}/exports/{name}"
 
     def checkpoint_folder(self, name: str) -> str:
+        """Where the stream that maintains the table of this name keeps its progress and state."""
         return f"{self.root}/checkpoints/{name}"
 
     def report(self, name: str, findings: DataFrame) -> DataFrame:
@@ -60,4 +62,5 @@ class Warehouse:
         return stored
 
     def read_report(self, name: str) -> DataFrame:
+        """The findings last stored under this name."""
         return self.spark.read.load(f"{self.root}/reports/{name}", self.format)

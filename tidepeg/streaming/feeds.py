@@ -21,6 +21,7 @@ class Feed:
     schema: StructType | str
 
     def deliver(self, rows: DataFrame) -> None:
+        """Let the rows arrive as new files."""
         rows.write.parquet(self.folder, mode="append")
 
     def stream(self, max_batch_bytes: int = 256 * 2**30) -> DataFrame:

@@ -11,6 +11,7 @@ from tidepeg.streaming.runtime import UNTIL_CAUGHT_UP, StreamOptions, store_batc
 
 
 def sliding_vwap_table(warehouse: Warehouse) -> Table:
+    """Every market's windows, by the day they start on."""
     return warehouse.table(
         "sliding_vwap",
         "exchange string, symbol string, window_start timestamp, trade_count bigint, volume double, vwap double,"

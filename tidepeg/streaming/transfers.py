@@ -28,6 +28,7 @@ def _first_deliveries(transfers: DataFrame, options: StreamOptions, *columns: st
 
 
 def live_flows_table(warehouse: Warehouse) -> Table:
+    """Labelled transfers, in one partition per batch."""
     return warehouse.table(
         "live_flows",
         "date timestamp, tx_hash string, event_index bigint, from_address string, from_entity string,"
@@ -51,6 +52,7 @@ def label_arrivals(
 
 
 def hourly_inflow_table(warehouse: Warehouse) -> Table:
+    """Inflow per entity and hour, each row with the last batch that went into it."""
     return warehouse.table(
         "hourly_entity_inflow",
         "entity string, hour_start timestamp, transfers bigint, inflow double, largest double, batch_id bigint,"
@@ -101,14 +103,15 @@ def track_sessions(
     days is therefore set down in a journal first, from which a repeated batch copies it again.
     """
     table = sessions_table(warehouse)
-    journal = warehouse.table(f"{table.name}_journal", f"{table.schema}, batch_id bigint, slot int", ("slot",))
+    # The journal is a single partition, because a partition is swapped whole where a table is emptied and refilled.
+    journal = warehouse.table(f"{table.name}_journal", f"{table.schema}, batch_id bigint, part int", ("part",))
 
     def store(batch: DataFrame, batch_id: int) -> None:
         first_day = batch.agg(F.to_date(F.min("block_timestamp") - F.lit(gap))).first()[0]
         reopened = table.read().where(F.col("end_day") >= first_day)
         if journal.read().where(F.col("batch_id") == batch_id).isEmpty():
             merged = merge_sessions(reopened.drop("end_day").unionByName(as_sessions(batch)), gap)
-            entry = {"end_day": F.to_date("last_at"), "batch_id": F.lit(batch_id), "slot": F.lit(0)}
+            entry = {"end_day": F.to_date("last_at"), "batch_id": F.lit(batch_id), "part": F.lit(0)}
             journal.write(merged.withColumns(entry), "replace_partitions", clustered=True)
         sessions = journal.read()
         vacated = reopened.select("end_day").distinct().exceptAll(sessions.select("end_day")).collect()
@@ -121,6 +124,7 @@ def track_sessions(
 
 
 def pass_through_table(warehouse: Warehouse) -> Table:
+    """One alert per pair of an incoming and an outgoing transfer."""
     return warehouse.table(
         "pass_through_alerts",
         "address string, in_tx_hash string, in_event_index bigint, out_tx_hash string, out_event_index bigint,"
