@@ -7,12 +7,12 @@ throughout: what flows into one is aggregated before the shuffle, and joins on o
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidepeg.functions.numbers import total
 from tidepeg.operators.joins import lookup
-from tidepeg.scratch import Staged, cached, stage
+from tidepeg.scratch import Staged, cached, read_together, stage
 from tidepeg.session import fixed_partitions
 
 # A hub's outgoing edges are spread over tasks in shards of about this many.
@@ -66,11 +66,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
             F.struct(src_hash.alias("hash"), F.col("src").alias("node")),
             F.struct(dst_hash.alias("hash"), F.col("dst").alias("node")),
         )
-        groups = Staged(
+        groups = stage(
             graph.frame.select(best_end.alias("best"), F.explode(F.array("src", "dst")).alias("node"))
             .groupBy("node")
             .agg(F.min("best")["node"].alias("component"))
-        ).frame
+        )
         levels.append(groups)
         graph = _superseded(graph, undirected(_renamed_ends(graph.frame, groups)))
 
@@ -82,56 +82,57 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
-    """Breadth-first search from all distinct source nodes at once.
+    """Breadth-first search from all source nodes at once.
 
     Gives every reachable ``node`` its ``hops`` and the smallest ``source`` at that distance; sources have 0 hops.
     """
-    frontier = Staged(sources.select("node", F.lit(0).alias("hops"), F.col("node").alias("source")))
-    open_edges = Staged(edges.select("src", "dst").distinct())
-    levels, pruned_levels = [frontier.frame], 0
-    while frontier.rows:
-        # Edges into older levels are gone, so only these nodes can be reached for a second time.
-        recent = reduce(DataFrame.union, levels[pruned_levels:]).select("node")
-        reached = (
-            send(open_edges.frame, frontier.frame)
-            .groupBy("node")
-            .agg((F.min("hops") + 1).alias("hops"), F.min("source").alias("source"))
-        )
-        frontier = Staged(reached.join(recent, "node", "left_anti"))
-        if frontier.rows and len(levels) % _PRUNE_EVERY == 0:
-            useful = lookup(open_edges.frame, recent.toDF("dst"), ["dst"], "left_anti")
-            open_edges, pruned_levels = _superseded(open_edges, Staged(useful)), len(levels)
-        levels.append(frontier.frame)
-    open_edges.discard()
-    return reduce(DataFrame.union, levels)
+    start = sources.select("node", F.struct(F.lit(0).alias("hops"), F.col("node").alias("source")).alias("cost"))
+    one_hop_on = F.col("cost").withField("hops", F.col("cost.hops") + 1)
+    reached = _least_costs(edges.select("src", "dst").distinct(), start, one_hop_on, could_lower=F.lit(False))
+    return reached.select("node", "cost.*")
 
 
 def earliest_arrivals(edges: DataFrame, origin: str) -> DataFrame:
-    """The earliest ``reached_at`` of every other ``node`` along paths from the origin whose ``time`` never falls.
+    """The earliest ``reached_at`` of every other ``node`` along paths from the origin whose ``time`` never falls."""
+    time, arrival = F.col("time"), F.col("cost")
+    edges = edges.select("src", "dst", time).where(F.col("dst") != origin)
+    start = edges.where(F.col("src") == origin).groupBy(F.col("dst").alias("node")).agg(F.min(time).alias("cost"))
+    reached = _least_costs(edges, start, F.when(time >= arrival, time), could_lower=time < arrival)
+    return reached.withColumnRenamed("cost", "reached_at")
 
-    Only nodes whose arrival just improved are followed further.
+
+def _least_costs(edges: DataFrame, start: DataFrame, offer: Column, could_lower: Column) -> DataFrame:
+    """The least ``cost`` of every ``node`` that can be reached from ``start``.
+
+    ``offer`` is the cost at the end of an edge given the ``cost`` at its beginning, or null if it cannot be taken.
+    ``could_lower`` tells whether an edge might yet beat the ``cost`` already known at its end.
+
+    Only nodes whose cost just fell are followed, and only they are written. Edges that cannot lower a cost are
+    dropped every few iterations, after which offers need comparing with newer costs only. The long tail of a search
+    thus works on the little that is left of the graph.
     """
-    open_edges = Staged(edges.select("src", "dst", "time").where(F.col("dst") != origin))
-    first_hop = open_edges.frame.where(F.col("src") == origin).groupBy(F.col("dst").alias("node"))
-    progress = {"improved": F.count_if("improved")}
-    state = Staged(first_hop.agg(F.min("time").alias("reached_at"), F.lit(True).alias("improved")), **progress)
-    iteration = 0
-    while state.metrics["improved"]:
-        iteration += 1
-        if iteration % _PRUNE_EVERY == 0:
-            known = lookup(open_edges.frame, state.frame.withColumnRenamed("node", "dst"), ["dst"])
-            useful = known.where(F.col("reached_at").isNull() | (F.col("time") < F.col("reached_at")))
-            open_edges = _superseded(open_edges, Staged(useful.select("src", "dst", "time")))
-        offers = send(open_edges.frame, state.frame.where("improved")).where(F.col("time") >= F.col("reached_at"))
-        before, best = F.min("reached_at"), F.least(F.min("reached_at"), F.min("time"))
-        updated = (
-            state.frame.unionByName(offers.select("node", "time"), allowMissingColumns=True)
+
+    def least(parts: list[Staged]) -> DataFrame:
+        return read_together(parts).groupBy("node").agg(F.min("cost").alias("cost"))
+
+    open_edges, older, recent = Staged(edges), [], [Staged(start)]
+    while recent[-1].rows:
+        if len(recent) > _PRUNE_EVERY:
+            known = lookup(open_edges.frame, least(recent).withColumnRenamed("node", "dst"), ["dst"])
+            open_edges = _superseded(open_edges, Staged(known.where(F.col("cost").isNull() | could_lower).drop("cost")))
+            older, recent = older + recent[:-1], recent[-1:]
+        lowered = (
+            send(open_edges.frame, recent[-1].frame)
+            .select("node", offer.alias("offer"))
+            .dropna(subset="offer")
+            .unionByName(read_together(recent), allowMissingColumns=True)
             .groupBy("node")
-            .agg(best.alias("reached_at"), (~best.eqNullSafe(before)).alias("improved"))
+            .agg(F.min("cost").alias("before"), F.least(F.min("cost"), F.min("offer")).alias("cost"))
+            .where(~F.col("cost").eqNullSafe(F.col("before")))
         )
-        state = _superseded(state, Staged(updated, **progress))
+        recent.append(Staged(lowered.drop("before")))
     open_edges.discard()
-    return state.frame.drop("improved")
+    return least(older + recent)
 
 
 def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:

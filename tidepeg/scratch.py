@@ -6,7 +6,7 @@ column pruning and gives the planner true sizes, so it broadcasts a result only
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import Self
 
@@ -88,6 +88,12 @@ def stage(frame: DataFrame) -> DataFrame:
     return Staged(frame).frame
 
 
+def read_together(parts: Sequence[Staged]) -> DataFrame:
+    """Staged results of one schema as a single scan, which keeps the plan small however many they are."""
+    first = parts[0].frame
+    return first.sparkSession.read.schema(first.schema).parquet(*[part.path for part in parts])
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Cache a frame for a block of actions. Unlike staging, this keeps its partitioning, order and lineage."""

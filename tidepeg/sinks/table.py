@@ -82,7 +82,8 @@ class Table:
         """Upsert a batch, rewriting only the partitions it falls in, and return how many rows those now hold.
 
         ``combine`` gets the stored and the new rows together and returns the rows to keep. If it is idempotent,
-        so is the merge. The old files stay in place until the job commits, so lost tasks can be recomputed.
+        so is the merge. The old files stay in place until the job commits, so lost tasks can be recomputed. The
+        batch is read twice, so stage one that is costly to compute.
         """
         if not self.partition_by:
             raise ValueError(f"Table {self.name} needs partitions to be merged into.")

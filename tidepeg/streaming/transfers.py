@@ -10,6 +10,7 @@ from tidepeg.functions.times import HOUR, MICROSECOND, seconds_between
 from tidepeg.operators.labels import describe_side, entities, label_transfers
 from tidepeg.operators.sessions import as_sessions, merge_sessions
 from tidepeg.operators.transfers import TRANSFER_KEY, of_token, payments
+from tidepeg.scratch import Staged
 from tidepeg.sinks.table import Table
 from tidepeg.sinks.warehouse import Warehouse
 from tidepeg.sources.inputs import conform
@@ -81,7 +82,8 @@ def track_hourly_inflow(
             .groupBy(F.col("to_entity").alias("entity"), F.date_trunc("hour", "block_timestamp").alias("hour_start"))
             .agg(F.count("*").alias("transfers"), F.sum("amount").alias("inflow"), F.max("amount").alias("largest"))
         )
-        table.merge(hours.withColumns({"batch_id": F.lit(batch_id), "day": F.to_date("hour_start")}), add_up)
+        with Staged(hours.withColumns({"batch_id": F.lit(batch_id), "day": F.to_date("hour_start")})) as increments:
+            table.merge(increments.frame, add_up)
 
     rows = _first_deliveries(payments(transfers), options, "to_address", "amount")
     return store_batches(rows, warehouse, table, options, store)
