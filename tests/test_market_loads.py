@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import at, csv_lines, frame, rows
 from tidepeg.plans import markets
@@ -80,6 +81,13 @@ def test_history_switches(history_inputs, warehouse, export):
     assert markets.market_table(warehouse).exists() != export
 
 
+def test_a_period_that_splits_a_minute_is_refused(history_inputs, warehouse):
+    requests, *market_data = history_inputs
+    off_minute = requests.withColumn("end_ts", F.expr("end_ts + INTERVAL 1 SECOND"))
+    with pytest.raises(Exception, match="whole minutes"):
+        markets.load_market_history(off_minute, *market_data, warehouse)
+
+
 def test_an_older_fetch_never_replaces_a_newer_one(spark, warehouse):
     final, provisional = [candle(0, None, 10), candle(1, 92, 30)], [candle(0, 88, 4, "2024-01-01 00:20")]
     for batch in (final, provisional, final):

@@ -82,11 +82,11 @@ def test_revisions_merge_in_any_order(spark, warehouse, order):
     ]
     batches[1].append(("A", "?", "", late))
     for number in order:
-        upsert_rates(frame(spark, "rate_observations", batches[number]), warehouse, f"batch_{number}")
+        upsert_rates(frame(spark, "rate_observations", batches[number]), warehouse)
     assert rows(revised_rates_table(warehouse).read().drop("series_id", "year")) == [
         (date(2023, 12, 31), 1.0, early, early),
         (day("01-02"), 2.0, early, late),
         (day("01-03"), None, early, late),
     ]
     assert rows(audit_table(warehouse).read(), "row_count") == [(3,)] * len(order)
-    assert rows(warehouse.read_report("bad_dates/batch_1"), "date") == [("?",)]
+    assert rows(warehouse.read_report("bad_dates/revised_rates"), "date") == [("?",)]

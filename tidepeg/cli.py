@@ -136,7 +136,7 @@ def run_upsert(args: Namespace, inputs: Inputs, warehouse: Warehouse) -> None:
     """Merge the rates or candles fetched in a period into their stored table."""
     fetched = F.col("fetched_at").between(args.start, args.end)
     if args.what == "rates":
-        revisions.upsert_rates(inputs["rate_observations"].where(fetched), warehouse, f"{args.start:%Y%m%d_%H%M}")
+        revisions.upsert_rates(inputs["rate_observations"].where(fetched), warehouse)
     else:
         revisions.upsert_candles(inputs["market_candles"].where(fetched), warehouse)
     print(f"{args.what} merged")

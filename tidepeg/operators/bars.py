@@ -117,7 +117,9 @@ def _bars_of_both_sources(requests: DataFrame, trades: DataFrame, candles: DataF
     whole hours as they are and cuts its first and last hour from their minutes.
     """
     date, start, end = F.col("date"), F.col("start_ts"), F.col("end_ts")
-    listed = requests.dropna(subset="symbol")
+    on_minutes = (F.date_trunc("minute", start) == start) & (F.date_trunc("minute", end) == end)
+    checked = F.when(on_minutes, True).otherwise(F.raise_error("A request must start and end on whole minutes."))
+    listed = requests.dropna(subset="symbol").where(checked)
     needed = _asked_for(listed)
     market_hours = _market_hours(trades.where(needed), candles.where(needed))
     hours = period_join(market_hours, listed, date, F.date_trunc("hour", start), end, MARKET)

@@ -28,7 +28,7 @@ def revised_rates_table(warehouse: Warehouse) -> Table:
     )
 
 
-def upsert_rates(observations: DataFrame, warehouse: Warehouse, batch_name: str) -> AuditEntry:
+def upsert_rates(observations: DataFrame, warehouse: Warehouse) -> AuditEntry:
     """Merge a batch of raw observations into the revised rates, audit it and report its rows with bad dates.
 
     The latest fetch wins, even with a null, and within one fetch the greatest value. Batches may thus come in any
@@ -50,7 +50,7 @@ def upsert_rates(observations: DataFrame, warehouse: Warehouse, batch_name: str)
         {"first_fetched_at": F.col("fetched_at"), "last_fetched_at": F.col("fetched_at"), "year": F.year("date")}
     )
     with audited(warehouse, table.name) as entry:
-        warehouse.report(f"bad_dates/{batch_name}", badly_dated(observations))
+        warehouse.report(f"bad_dates/{table.name}", badly_dated(observations))
         entry.start_date, entry.end_date, rows = batch.agg(F.min("date"), F.max("date"), F.count("*")).first()
         table.merge(batch, keep_latest)
         entry.row_count = rows

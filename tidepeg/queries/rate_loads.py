@@ -81,13 +81,8 @@ def rate_revision_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest fetched value of every series and date, merged into a table in three batches by fetch time."""
     observations, warehouse = Inputs(spark, data_dir)["rate_observations"], Warehouse.fresh(spark)
     fetched, february, march = F.col("fetched_at"), instant(datetime(2024, 2, 1)), instant(datetime(2024, 3, 1))
-    batches = {
-        "before_february": fetched < february,
-        "february": (fetched >= february) & (fetched < march),
-        "after_february": fetched >= march,
-    }
-    for name, in_batch in batches.items():
-        upsert_rates(observations.where(in_batch), warehouse, name)
+    for in_batch in (fetched < february, (fetched >= february) & (fetched < march), fetched >= march):
+        upsert_rates(observations.where(in_batch), warehouse)
     return revised_rates_table(warehouse).read().drop("year")
 
 

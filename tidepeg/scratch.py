@@ -39,6 +39,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def folder_entries(spark: SparkSession, path: str) -> list[str]:
+    """The names of what lies directly in a folder."""
+    file_system, location = _locate(spark, path)
+    return [entry.getPath().getName() for entry in file_system.listStatus(location)]
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+TASK_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 
 _SKEW_SWITCHES = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
 # Beyond this many partitions Spark reports only a mean size for shuffle blocks, which hides hot keys, unless this
@@ -20,7 +21,8 @@ TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Skew is judged by compressed size, and the rows of one key compress far better than the rest.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16m",
+    TASK_BYTES: "16m",
     # Let cached results merge their small partitions too, or a small export would be one file per partition.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Sketches have a fixed size, so many of them fit a hash table before sorting pays off.

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidepeg.scratch import path_exists
+from tidepeg.session import TASK_BYTES, settings
 from tidepeg.sources.inputs import conform
 
 # Each write mode as Spark's save mode and partition overwrite mode.
@@ -18,6 +19,8 @@ WRITE_MODES = {
     "replace_partitions": ("overwrite", "dynamic"),
 }
 
+_BYTES_PER_FILE = "128m"
+
 
 class WriteRefused(RuntimeError):
     """A write was turned down before anything changed."""
@@ -62,14 +65,14 @@ class Table:
         self._check_writable()
         if mode == "fail" and self.exists():
             raise WriteRefused(f"Table {self.name} already exists.")
-        rows = conform(frame, self.schema)
+        rows, file_sizing = conform(frame, self.schema), {}
         if self.partition_by and not clustered:
-            rows = rows.hint("rebalance", *self.partition_by)
+            rows, file_sizing = rows.hint("rebalance", *self.partition_by), {TASK_BYTES: _BYTES_PER_FILE}
         written = Observation()
         save_mode, overwrite_mode = WRITE_MODES[mode]
-        rows.observe(written, F.count("*").alias("rows")).write.save(
-            self.path, self.format, save_mode, list(self.partition_by), partitionOverwriteMode=overwrite_mode
-        )
+        writer = rows.observe(written, F.count("*").alias("rows")).write.partitionBy(list(self.partition_by))
+        with settings(self.spark, file_sizing):
+            writer.save(self.path, self.format, save_mode, partitionOverwriteMode=overwrite_mode)
         return written.get["rows"]
 
     def partitions_of(self, batch: DataFrame) -> DataFrame:

@@ -3,10 +3,11 @@
 import logging
 import re
 from dataclasses import dataclass
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidepeg.scratch import new_folder
+from tidepeg.scratch import folder_entries, new_folder
 from tidepeg.session import configure
 from tidepeg.sinks.table import Table
 
@@ -49,13 +50,13 @@ class Warehouse:
         return f"{self.root}/checkpoints/{name}"
 
     def report(self, name: str, findings: DataFrame) -> DataFrame:
-        """Store a job's findings in place of its last report and return them as stored.
+        """Store a job's findings under the time of this run, beside those of earlier runs, and return them.
 
         Findings can be as many as the input rows, so the log gets only their number and the first few.
         """
         schema = ", ".join(f"`{column}` {kind}" for column, kind in findings.dtypes)
-        table = self.table(f"reports/{name}", schema)
-        count, stored = table.write(findings, "replace"), table.read()
+        table = self.table(f"reports/{name}/{datetime.now(UTC):%Y%m%dT%H%M%S.%f}", schema)
+        count, stored = table.write(findings), table.read()
         if log.isEnabledFor(logging.INFO):
             first_few = "".join(f"\n  {row.asDict()}" for row in stored.take(_LOGGED_FINDINGS))
             log.info("%s: %d rows in %s%s", name, count, table.path, first_few)
@@ -63,4 +64,5 @@ class Warehouse:
 
     def read_report(self, name: str) -> DataFrame:
         """The findings last stored under this name."""
-        return self.spark.read.load(f"{self.root}/reports/{name}", self.format)
+        runs = f"{self.root}/reports/{name}"
+        return self.spark.read.load(f"{runs}/{max(folder_entries(self.spark, runs))}", self.format)
