@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import at, frame, rows, sql_rows
 from tidepeg.operators.asof import asof_join
-from tidepeg.operators.joins import period_join
+from tidepeg.operators.joins import lookup, period_join
 from tidepeg.operators.series import forward_fill
 from tidepeg.queries.flows import transfers_in_time_order
 from tidepeg.queries.rates import CLEAN_FILL_ALL_SERIES_SQL, chained_spreads, clean_fill_all_series
@@ -50,6 +50,11 @@ def test_period_join(spark, facts, periods):
     assert Counter(rows(joined)) == Counter(expected)
 
 
+def test_lookup_refuses_keys_whose_digests_could_not_match(spark):
+    with pytest.raises(TypeError, match="same type"):
+        lookup(frame(spark, "key int", [(1,)]), frame(spark, "key bigint", [(1,)]), ["key"])
+
+
 def test_transfers_are_numbered_in_time_order(spark, tables):
     numbered = transfers_in_time_order(spark, tables)
     log = sql_rows(

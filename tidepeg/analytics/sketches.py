@@ -9,6 +9,7 @@ from tidepeg.functions.assets import STABLECOINS
 from tidepeg.operators.labels import describe_side, entities, exchange_labels, or_unlabelled
 from tidepeg.operators.ordering import number_rows
 from tidepeg.operators.transfers import each_once, legs, payments, transfer_day, transfer_month
+from tidepeg.session import fixed_partitions
 
 # Base-2 logarithm of a sketch's size. It gives distinct counts a standard error of about 0.8%.
 _PRECISION = 14
@@ -87,7 +88,8 @@ def exchange_user_overlap(transfers: DataFrame, labels: DataFrame) -> DataFrame:
     combined = F.theta_sketch_estimate(F.theta_union("users_a", "users_b", _PRECISION))
     shared = F.least(F.theta_sketch_estimate(F.theta_intersection("users_a", "users_b")), combined)
     return (
-        second.withColumn("number_a", F.explode(F.sequence(F.lit(1), F.col("number_b") - 1)))
+        second.repartition(fixed_partitions(transfers.sparkSession), "number_b")
+        .withColumn("number_a", F.explode(F.sequence(F.lit(1), F.col("number_b") - 1)))
         .join(first, "number_a")
         .select("exchange_a", "exchange_b", shared.alias("shared_users"), combined.alias("combined_users"))
     )

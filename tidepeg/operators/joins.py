@@ -18,6 +18,9 @@ def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str
     Joining on a digest of the key as well gives each side its own shuffle. Nothing is hinted: Spark broadcasts
     a side only if its size is under the session's threshold.
     """
+    for key in keys:
+        if facts.schema[key].dataType != dimension.schema[key].dataType:
+            raise TypeError(f"Join key {key} must have the same type on both sides.")
     digest = F.xxhash64(*keys)
     return (
         facts.withColumn("_digest", digest)

@@ -72,10 +72,16 @@ def label_transfers(transfers: DataFrame, labels: DataFrame) -> DataFrame:
 
     Every label is shown, so sums over flows count a transfer once per label; ``entities`` avoids that. Addresses
     keep their spelling, the time is renamed to ``date`` and the amount to ``usdt_amount``.
+
+    Repeated label rows are joined as one and multiplied out afterwards, because Spark cannot split a hot key on
+    the optional side of an outer join.
     """
-    names = by_address(labels)
+    names = by_address(labels).groupBy("address", "label").count()
     for side in ("from", "to"):
         keyed = transfers.withColumn("address", F.lower(f"{side}_address"))
-        side_names = names.select("address", F.col("label").alias(f"{side}_entity"))
-        transfers = lookup(keyed, side_names, ["address"]).drop("address")
+        transfers = (
+            lookup(keyed, names.toDF("address", f"{side}_entity", "copies"), ["address"])
+            .withColumn("copies", F.explode_outer(F.sequence(F.lit(1), "copies")))
+            .drop("address", "copies")
+        )
     return transfers.withColumnsRenamed({"block_timestamp": "date", "amount": "usdt_amount"})
