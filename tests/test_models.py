@@ -16,6 +16,7 @@ from tidepeg.models.address_types import HELD_OUT_ENDINGS, classify_addresses, h
 from tidepeg.models.anomalies import score_transfers
 from tidepeg.models.rate_fits import TENORS, mean_reversion
 from tidepeg.models.regimes import detect_regimes
+from tidepeg.models.training import nearest_centre, settle_centres
 from tidepeg.models.volume_forecast import forecast_errors, forecast_volume
 from tidepeg.queries import models
 from tidepeg.queries.fragments import COIN_PAYMENTS, LATEST_CANDLES, RATE_VALUES, USDT_PAYMENTS
@@ -82,6 +83,12 @@ def test_segments_are_tight_and_repeatable(spark, tables):
         assert ((points - means[segment]) ** 2).sum() <= 0.25 * ((points - points.mean(axis=0)) ** 2).sum()
 
 
+def test_rough_centres_settle_on_the_means_of_their_groups(spark):
+    points = frame(spark, "x double", [(x,) for x in (0.0, 1.0, 2.0, 9.0, 10.0, 11.0)])
+    centres = settle_centres(points, [F.col("x")], [(-50.0,), (0.0,), (1.0,)])
+    assert rows(points.select(nearest_centre([F.col("x")], centres))) == [(0,)] * 3 + [(1,)] * 3
+
+
 def test_curve_factors_equal_a_singular_value_decomposition(spark, tables):
     curves = defaultdict(lambda: defaultdict(dict))
     for name, day, value in sql_rows(tables, f"WITH {RATE_VALUES} FROM rates"):

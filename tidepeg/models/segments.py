@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidepeg.functions.numbers import total
-from tidepeg.models.training import learn_centres, nearest_centre
+from tidepeg.models.training import learn_centres, nearest_centre, settle_centres
 from tidepeg.operators.transfers import ENDS, each_once, legs, payments
 from tidepeg.scratch import stage
 
@@ -32,4 +32,5 @@ def segment_addresses(transfers: DataFrame, segments: int = 6) -> DataFrame:
     """Each address's activity and its k-means ``segment``. Logarithms keep the whales from taking every segment."""
     activity = stage(address_activity(transfers))
     point = [F.log1p(name) for name in ACTIVITY]
-    return activity.withColumn("segment", nearest_centre(point, learn_centres(activity, point, segments, _CELL_SIZE)))
+    centres = settle_centres(activity, point, learn_centres(activity, point, segments, _CELL_SIZE))
+    return activity.withColumn("segment", nearest_centre(point, centres))

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from tidepeg.scratch import cached
 from tidepeg.session import fixed_partitions
 
+Centres = list[tuple[float, ...]]
+
 SEED = 7
 
 # Fitted numbers are rounded to this many places, which hides the order in which tasks added them up.
@@ -21,7 +23,7 @@ def in_fixed_layout(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartition(fixed_partitions(rows.sparkSession), key).sortWithinPartitions(key)
 
 
-def learn_centres(rows: DataFrame, point: Sequence[Column], count: int, cell_size: float) -> list[tuple[float, ...]]:
+def learn_centres(rows: DataFrame, point: Sequence[Column], count: int, cell_size: float) -> Centres:
     """At most ``count`` k-means centres of all rows, in ascending order.
 
     The rows are first counted into a grid, and the iterations run over its cells with those counts as weights.
@@ -36,7 +38,23 @@ def learn_centres(rows: DataFrame, point: Sequence[Column], count: int, cell_siz
     return sorted(tuple(centre.round(PARAMETER_PLACES).tolist()) for centre in model.clusterCenters())
 
 
-def nearest_centre(point: Sequence[Column], centres: Sequence[Sequence[float]]) -> Column:
+def settle_centres(rows: DataFrame, point: Sequence[Column], centres: Centres, tolerance: float = 0.005) -> Centres:
+    """Correct centres learned on a grid by k-means steps over the rows themselves.
+
+    Under the returned centres, at most ``tolerance`` of the rows lie closer to another group's mean than to their own.
+    """
+    previous: Centres = []
+    while True:
+        group = nearest_centre(point, centres)
+        mean = F.array(*[F.round(F.avg(coordinate), PARAMETER_PLACES) for coordinate in point]).alias("mean")
+        moved = F.count_if(~group.eqNullSafe(nearest_centre(point, previous))).alias("moved")
+        groups = sorted(rows.groupBy(group).agg(mean, moved, F.count("*").alias("size")).collect())
+        if sum(row.moved for row in groups) <= tolerance * sum(row.size for row in groups):
+            return previous
+        previous, centres = centres, [tuple(row.mean) for row in groups]
+
+
+def nearest_centre(point: Sequence[Column], centres: Centres) -> Column:
     """The index of the centre that is closest to the point."""
     distances = F.array(*[sum((x - c) ** 2 for x, c in zip(point, centre, strict=True)) for centre in centres])
     return (F.array_position(distances, F.array_min(distances.cast("array<double>"))) - 1).cast("int")
