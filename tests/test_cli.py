@@ -25,6 +25,8 @@ PERIOD = "--start '2024-01-02 00:00' --end '2024-01-05 00:00'"
         ("pairs --hint eur", "EUR", "reports/fiat_stable_pairs"),
         ("wallets --seed", "inserted", "wallet_registry"),
         ("wallets --paged-as may --page-size 2 --pages 1", "2 wallets found, 2 inserted", "reports/wallet_pages"),
+        ("rebuild-registry may --seed", "kept", "wallet_registry_rebuilds"),
+        ("validate-candles", "quarantined", "sound_candles"),
         ("ingest observations", "rows stored", "landed_observations"),
         ("ingest ohlcv", "rows stored", "landed_candles"),
         ("arrivals --until '2024-01-05 00:00'", "transfers added", "daily_transfers"),

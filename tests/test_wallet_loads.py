@@ -71,3 +71,11 @@ def test_rebuild_survives_a_stop_and_is_stable(chain, warehouse, registry):
     assert set(rows(again, "action")) == {("unchanged",), ("kept",)}
     assert rows(registry.read()) == rebuilt
     assert rows(wallets.addressless_table(warehouse, registry).read()) == [(None, "lost", "CEX", "may")]
+
+
+def test_repeating_an_old_rebuild_loses_no_newer_wallet(spark, chain, warehouse, registry):
+    wallets.rebuild_registry(*chain, warehouse, registry, "may")
+    registry.write(frame(spark, "wallet_registry", [("0x99", "added by hand", "CEX")]))
+    before = rows(registry.read())
+    wallets.rebuild_registry(*chain, warehouse, registry, "may")
+    assert rows(registry.read()) == before

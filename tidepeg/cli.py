@@ -16,6 +16,7 @@ from tidepeg.operators.pairs import resolve_requests
 from tidepeg.operators.wallets import DEFAULT_SEARCH, WalletSearch
 from tidepeg.plans import flows, landing, markets, revisions, wallets, yields
 from tidepeg.queries import catalogue
+from tidepeg.sinks.table import Table
 from tidepeg.sources.inputs import SCHEMAS
 from tidepeg.sources.landed import read_landing_folder
 from tidepeg.streaming.feeds import Feed
@@ -102,21 +103,37 @@ def run_pairs(args: Namespace, inputs: Inputs, warehouse: Warehouse) -> None:
     warehouse.report("fiat_stable_pairs", found).orderBy("exchange", "symbol").show(args.show)
 
 
-def run_wallets(args: Namespace, inputs: Inputs, warehouse: Warehouse) -> None:
-    """Add an exchange's active wallets to the registry."""
-    labels, transactions = inputs["address_labels"], inputs["chain_transactions"]
-    search = WalletSearch(args.prefix, args.active_from, args.active_until)
+def _open_registry(args: Namespace, inputs: Inputs, warehouse: Warehouse) -> tuple[Table, WalletSearch]:
     if args.seed:
         wallets.seed_registry(inputs["wallet_registry"], warehouse, args.table)
-    registry = wallets.registry_table(warehouse, args.table)
+    return wallets.registry_table(warehouse, args.table), WalletSearch(args.prefix, args.active_from, args.active_until)
+
+
+def run_wallets(args: Namespace, inputs: Inputs, warehouse: Warehouse) -> None:
+    """Add an exchange's active wallets to the registry."""
+    chain = (inputs["address_labels"], inputs["chain_transactions"])
+    registry, search = _open_registry(args, inputs, warehouse)
     if args.paged_as:
         paging = {"page_size": args.page_size, "offset": args.offset, "pages": args.pages}
-        load = wallets.load_wallet_pages(labels, transactions, warehouse, registry, args.paged_as, search, **paging)
+        load = wallets.load_wallet_pages(*chain, warehouse, registry, args.paged_as, search, **paging)
     else:
-        load = wallets.load_wallets(labels, transactions, registry, search)
+        load = wallets.load_wallets(*chain, registry, search)
     print(f"{registry.name}: {load.found} wallets found, {load.inserted} inserted")
 
 
+def run_rebuild(args: Namespace, inputs: Inputs, warehouse: Warehouse) -> None:
+    """Rewrite the registry with one row per address and current names."""
+    chain = (inputs["address_labels"], inputs["chain_transactions"])
+    registry, search = _open_registry(args, inputs, warehouse)
+    wallets.rebuild_registry(*chain, warehouse, registry, args.load_name, search).groupBy("action").count().show()
+
+
+def run_validation(_: Namespace, inputs: Inputs, warehouse: Warehouse) -> None:
+    """Store the sound candles and quarantine the others."""
+    sound, defective = markets.validate_candles(inputs["market_candles"], warehouse)
+    print(f"{sound} candles sound, {defective} quarantined")
+
+
 def run_ingest(args: Namespace, inputs: Inputs, warehouse: Warehouse) -> None:
     """Turn the landed files of one kind into a table, quarantining what is broken."""
     files = read_landing_folder(inputs.spark, args.folder) if args.folder else inputs["landed_files"]
@@ -175,12 +192,17 @@ def build_parser() -> ArgumentParser:
         subparser.set_defaults(run=run)
         return subparser
 
-    period, upload, export, show = (ArgumentParser(add_help=False) for _ in range(4))
+    period, upload, export, show, registry = (ArgumentParser(add_help=False) for _ in range(5))
     period.add_argument("--start", required=True, type=utc_minute, help="yyyy-MM-dd HH:mm")
     period.add_argument("--end", required=True, type=utc_minute, help="yyyy-MM-dd HH:mm")
     upload.add_argument("--upload", action=BooleanOptionalAction, default=True, help="store the rows in their table")
     export.add_argument("--export", action=BooleanOptionalAction, default=True, help="write the rows as CSV")
     show.add_argument("--show", type=int, default=50, help="how many of the stored rows to print")
+    registry.add_argument("--prefix", default=DEFAULT_SEARCH.name_prefix, help="the exchange's name in wallet names")
+    registry.add_argument("--active-from", type=utc_minute, default=DEFAULT_SEARCH.active_from)
+    registry.add_argument("--active-until", type=utc_minute, default=DEFAULT_SEARCH.active_until)
+    registry.add_argument("--table", default=wallets.REGISTRY)
+    registry.add_argument("--seed", action="store_true", help="start an empty registry from the wallet_registry input")
 
     options = command("yields", run_yields)
     options.add_argument("--today", type=date.fromisoformat)
@@ -207,17 +229,15 @@ def build_parser() -> ArgumentParser:
     options.add_argument("--exchange", nargs="+", default=())
     options.add_argument("--hint", nargs="+", default=(), help="currencies that must be one side of the pair")
 
-    options = command("wallets", run_wallets)
-    options.add_argument("--prefix", default=DEFAULT_SEARCH.name_prefix, help="the exchange's name in wallet names")
-    options.add_argument("--active-from", type=utc_minute, default=DEFAULT_SEARCH.active_from)
-    options.add_argument("--active-until", type=utc_minute, default=DEFAULT_SEARCH.active_until)
-    options.add_argument("--table", default=wallets.REGISTRY)
-    options.add_argument("--seed", action="store_true", help="start an empty registry from the wallet_registry input")
+    options = command("wallets", run_wallets, registry)
     options.add_argument("--paged-as", metavar="LOAD_NAME", help="number the wallets and load them in pages")
     options.add_argument("--page-size", type=int, default=wallets.PAGE_SIZE)
     options.add_argument("--offset", type=int, default=0)
     options.add_argument("--pages", type=int)
 
+    command("rebuild-registry", run_rebuild, registry).add_argument("load_name", help="repeat it to finish a run")
+    command("validate-candles", run_validation)
+
     options = command("ingest", run_ingest)
     options.add_argument("kind", choices=[*ADDING_INGESTS, *REBUILDING_INGESTS])
     options.add_argument("--folder", help="read raw files from FOLDER/KIND instead of the landed_files table")

@@ -122,15 +122,16 @@ def rebuild_registry(
     """Rewrite the registry with one current row per address, and return each address with the action taken.
 
     Rows without an address go to quarantine. The new content is stored under ``load_name`` before the registry is
-    replaced, so a run that stops halfway loses nothing and is finished by repeating it under the same name.
+    replaced, so a run that stops halfway loses nothing and is finished by repeating it under the same name. A
+    repeat keeps what was decided before and takes in the addresses that have come since.
     """
     rebuilds, quarantine = rebuilds_table(warehouse, registry), addressless_table(warehouse, registry)
     this_load = F.col("load_name") == load_name
-    if rebuilds.read().where(this_load).isEmpty():
-        stored = registry.read()
-        reconciled = reconcile_registry(stored, active_wallets(labels, transactions, search))
-        for table, rows in ((quarantine, stored.where(F.col("address").isNull())), (rebuilds, reconciled)):
-            table.write(rows.withColumn("load_name", F.lit(load_name)), "replace_partitions", clustered=True)
+    stored, decided = registry.read(), rebuilds.read().where(this_load).drop("load_name")
+    reconciled = reconcile_registry(stored, active_wallets(labels, transactions, search))
+    content = decided.unionByName(reconciled.join(decided, "address", "left_anti"))
+    for table, rows in ((quarantine, stored.where(F.col("address").isNull())), (rebuilds, content)):
+        table.write(rows.withColumn("load_name", F.lit(load_name)), "replace_partitions", clustered=True)
     rebuilt = rebuilds.read().where(this_load)
     registry.write(rebuilt, "replace")
     return rebuilt.select("address", "entity", "old_entity", "action")
