@@ -1,5 +1,6 @@
 """The graph queries against plain single-machine versions."""
 
+import random
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 
@@ -9,7 +10,7 @@ import pytest
 from tests.support import at, frame, rows, sql_rows
 from tidepeg.analytics.network import exchange_exposure
 from tidepeg.functions.assets import ZERO_ADDRESS
-from tidepeg.operators import graph
+from tidepeg.operators import graph, paths
 from tidepeg.queries import network
 from tidepeg.queries.fragments import ENTITIES, REGISTERED, USDT_PAYMENTS
 
@@ -46,37 +47,58 @@ def test_long_chains_and_hubs_stay_whole(spark):
     assert Counter((node[0], component[0]) for node, component in found) == {("c", "c"): 2001, ("s", "s"): 2001}
 
 
-def test_hops_equal_a_breadth_first_search(spark, tables):
-    payments = links(tables)
-    frontier = {address: address for (address,) in sql_rows(tables, f"WITH {REGISTERED} FROM registered")}
-    seen, expected, hops = set(frontier), [], 0
+def breadth_first(edges, sources):
+    frontier = {node: node for node in sources}
+    found, hops = {}, 0
     while frontier:
-        offers = [(frontier[to], sender) for _, sender, to, _ in payments if to in frontier and sender not in seen]
-        frontier, hops = {sender: wallet for wallet, sender in sorted(offers, reverse=True)}, hops + 1
-        seen |= set(frontier)
-        expected += [(address, hops, wallet) for address, wallet in frontier.items()]
-    assert rows(network.hops_to_registry(spark, tables)) == sorted(expected)
+        found |= {node: (node, hops, source) for node, source in frontier.items()}
+        offers = [(frontier[src], dst) for src, dst in edges if src in frontier and dst not in found]
+        frontier, hops = {dst: source for source, dst in sorted(offers, reverse=True)}, hops + 1
+    return sorted(found.values())
 
 
-def test_minted_funds_equal_sweeps_in_time_order(spark, tables):
-    payments, reached, before = links(tables), {ZERO_ADDRESS: datetime.min}, None
+def sweeps_in_time_order(edges, origin):
+    reached, before = {origin: datetime.min}, None
     while reached != before:
         before = dict(reached)
-        for time, sender, receiver, _ in payments:
-            if reached.get(sender, datetime.max) <= time < reached.get(receiver, datetime.max):
-                reached[receiver] = time
-    del reached[ZERO_ADDRESS]
+        for time, src, dst, *_ in sorted(edges):
+            if reached.get(src, datetime.max) <= time < reached.get(dst, datetime.max):
+                reached[dst] = time
+    return sorted((node, time) for node, time in reached.items() if node != origin)
+
+
+def test_hops_equal_a_breadth_first_search(spark, tables):
+    wallets = [address for (address,) in sql_rows(tables, f"WITH {REGISTERED} FROM registered")]
+    found = breadth_first([(receiver, sender) for _, sender, receiver, _ in links(tables)], wallets)
+    assert rows(network.hops_to_registry(spark, tables)) == [row for row in found if row[1] > 0]
+
+
+def test_minted_funds_equal_sweeps_in_time_order(spark, tables):
     entities = dict(sql_rows(tables, f"WITH {ENTITIES} FROM entities"))
-    expected = sorted((address, time, entities.get(address)) for address, time in reached.items())
+    expected = [(*row, entities.get(row[0])) for row in sweeps_in_time_order(links(tables), ZERO_ADDRESS)]
     assert rows(network.trace_minted_funds(spark, tables)) == expected
 
 
+@pytest.mark.parametrize("seed", range(2))
+def test_shortening_tangled_chains_changes_no_path(spark, monkeypatch, seed):
+    monkeypatch.setattr(paths, "PRUNE_EVERY", 1 + seed % 2)
+    monkeypatch.setattr(paths, "SHORTEN_AFTER", 0)
+    rng, start = random.Random(seed), at("2024-01-01")
+    steps = [(n // 2, n, n + 1) for n in range(400)]
+    steps += [(src // 2 + rng.randrange(-5, 30), src, rng.randrange(400)) for src in rng.choices(range(400), k=8)]
+    edges = [(start + timedelta(seconds=time), f"n{src}", f"n{dst}") for time, src, dst in steps]
+    tangle, sources = frame(spark, "time timestamp, src string, dst string", edges), ["n0", "n77"]
+    nearest = paths.nearest_sources(tangle, frame(spark, "node string", zip(sources)))
+    assert rows(nearest) == breadth_first([edge[1:] for edge in edges], sources)
+    assert rows(paths.earliest_arrivals(tangle, "n0")) == sweeps_in_time_order(edges, "n0")
+
+
 def test_a_longer_but_earlier_trail_opens_further_transfers(spark):
     noon, evening = at("2024-01-01 12:00"), at("2024-01-01 18:00")
     detour = [(f"n{n}", f"n{n + 1}", noon) for n in range(9)]
     edges = [("mint", "n0", noon), *detour, ("mint", "n9", evening)]
     edges += [("n9", "end", noon), ("n9", "past", at("2024-01-01"))]
-    found = dict(rows(graph.earliest_arrivals(frame(spark, "src string, dst string, time timestamp", edges), "mint")))
+    found = dict(rows(paths.earliest_arrivals(frame(spark, "src string, dst string, time timestamp", edges), "mint")))
     assert found["n9"] == found["end"] == noon
     assert "past" not in found
 

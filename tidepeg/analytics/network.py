@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tidepeg.functions.assets import ZERO_ADDRESS
 from tidepeg.functions.numbers import total
-from tidepeg.operators import graph
+from tidepeg.operators import graph, paths
 from tidepeg.operators.joins import lookup
 from tidepeg.operators.labels import addresses, describe_side, entities, exchange_labels, excluding
 from tidepeg.operators.transfers import ENDS, TRANSFER_KEY, between_parties, each_once, legs, payments, transfer_day
@@ -31,14 +31,14 @@ def clusters(transfers: DataFrame, labels: DataFrame) -> DataFrame:
 def registry_distances(transfers: DataFrame, registry: DataFrame) -> DataFrame:
     """The fewest payments that lead from each address to a registered wallet, found by searching back from those."""
     reversed_links = _links(transfers).select(F.col("to_address").alias("src"), F.col("from_address").alias("dst"))
-    distances = graph.nearest_sources(reversed_links, addresses(registry).toDF("node"))
+    distances = paths.nearest_sources(reversed_links, addresses(registry).toDF("node"))
     return distances.where(F.col("hops") > 0).toDF("address", "hops", "nearest_wallet")
 
 
 def minted_funds_reach(transfers: DataFrame, labels: DataFrame) -> DataFrame:
     """The earliest moment at which newly minted USDT can have reached each address, and the address's entity."""
     edges = _links(transfers).withColumnsRenamed({**_AS_EDGE, "block_timestamp": "time"})
-    reached = graph.earliest_arrivals(edges, ZERO_ADDRESS).withColumnRenamed("node", "address")
+    reached = paths.earliest_arrivals(edges, ZERO_ADDRESS).withColumnRenamed("node", "address")
     return reached.join(entities(labels), "address", "left")
 
 

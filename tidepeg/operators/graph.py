@@ -7,20 +7,17 @@ throughout: what flows into one is aggregated before the shuffle, and joins on o
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidepeg.functions.numbers import total
 from tidepeg.operators.joins import lookup
-from tidepeg.scratch import Staged, cached, read_together, stage
+from tidepeg.scratch import Staged, cached, stage
 from tidepeg.session import fixed_partitions
 
 # A hub's outgoing edges are spread over tasks in shards of about this many.
 _EDGES_PER_SHARD = 10_000
 
-# A search rewrites its edges this often without those that can no longer matter.
-_PRUNE_EVERY = 4
-
 # A sender is bypassed if it supplies this share of a node and has at most this many suppliers of its own, which
 # bounds the edges that a node can gain. These settings change how fast shares converge, not what they converge to.
 _BYPASS_SHARE = 0.25
@@ -34,11 +31,6 @@ def send(edges: DataFrame, values: DataFrame) -> DataFrame:
     return arrived.drop("src").withColumnRenamed("dst", "node")
 
 
-def _superseded(old: Staged, new: Staged) -> Staged:
-    old.discard()
-    return new
-
-
 def _renamed_ends(edges: DataFrame, names: DataFrame) -> DataFrame:
     """The edges with both ends replaced according to ``names``, whose two columns are the old and the new name."""
     for end in ("src", "dst"):
@@ -54,11 +46,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     factor each time, so even a long chain takes a logarithmic number of iterations.
     """
 
-    def undirected(links: DataFrame) -> Staged:
+    def undirected(links: DataFrame) -> DataFrame:
         ends = links.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
-        return Staged(ends.where(F.col("src") != F.col("dst")).distinct())
+        return ends.where(F.col("src") != F.col("dst")).distinct()
 
-    graph = undirected(edges)
+    graph = Staged(undirected(edges))
     levels: list[DataFrame] = []
     while graph.rows or not levels:
         src_hash, dst_hash = (F.xxhash64(F.lit(len(levels)), end) for end in ("src", "dst"))
@@ -72,7 +64,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .agg(F.min("best")["node"].alias("component"))
         )
         levels.append(groups)
-        graph = _superseded(graph, undirected(_renamed_ends(graph.frame, groups)))
+        graph = graph.replaced_by(undirected(_renamed_ends(graph.frame, groups)))
 
     def compose(coarser: DataFrame, finer: DataFrame) -> DataFrame:
         joined = lookup(finer, coarser.toDF("component", "merged_into"), ["component"])
@@ -81,60 +73,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return reduce(compose, reversed(levels))
 
 
-def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
-    """Breadth-first search from all source nodes at once.
-
-    Gives every reachable ``node`` its ``hops`` and the smallest ``source`` at that distance; sources have 0 hops.
-    """
-    start = sources.select("node", F.struct(F.lit(0).alias("hops"), F.col("node").alias("source")).alias("cost"))
-    one_hop_on = F.col("cost").withField("hops", F.col("cost.hops") + 1)
-    reached = _least_costs(edges.select("src", "dst").distinct(), start, one_hop_on, could_lower=F.lit(False))
-    return reached.select("node", "cost.*")
-
-
-def earliest_arrivals(edges: DataFrame, origin: str) -> DataFrame:
-    """The earliest ``reached_at`` of every other ``node`` along paths from the origin whose ``time`` never falls."""
-    time, arrival = F.col("time"), F.col("cost")
-    edges = edges.select("src", "dst", time).where(F.col("dst") != origin)
-    start = edges.where(F.col("src") == origin).groupBy(F.col("dst").alias("node")).agg(F.min(time).alias("cost"))
-    reached = _least_costs(edges, start, F.when(time >= arrival, time), could_lower=time < arrival)
-    return reached.withColumnRenamed("cost", "reached_at")
-
-
-def _least_costs(edges: DataFrame, start: DataFrame, offer: Column, could_lower: Column) -> DataFrame:
-    """The least ``cost`` of every ``node`` that can be reached from ``start``.
-
-    ``offer`` is the cost at the end of an edge given the ``cost`` at its beginning, or null if it cannot be taken.
-    ``could_lower`` tells whether an edge might yet beat the ``cost`` already known at its end.
-
-    Only nodes whose cost just fell are followed, and only they are written. Edges that cannot lower a cost are
-    dropped every few iterations, after which offers need comparing with newer costs only. The long tail of a search
-    thus works on the little that is left of the graph.
-    """
-
-    def least(parts: list[Staged]) -> DataFrame:
-        return read_together(parts).groupBy("node").agg(F.min("cost").alias("cost"))
-
-    open_edges, older, recent = Staged(edges), [], [Staged(start)]
-    while recent[-1].rows:
-        if len(recent) > _PRUNE_EVERY:
-            known = lookup(open_edges.frame, least(recent).withColumnRenamed("node", "dst"), ["dst"])
-            open_edges = _superseded(open_edges, Staged(known.where(F.col("cost").isNull() | could_lower).drop("cost")))
-            older, recent = older + recent[:-1], recent[-1:]
-        lowered = (
-            send(open_edges.frame, recent[-1].frame)
-            .select("node", offer.alias("offer"))
-            .dropna(subset="offer")
-            .unionByName(read_together(recent), allowMissingColumns=True)
-            .groupBy("node")
-            .agg(F.min("cost").alias("before"), F.least(F.min("cost"), F.min("offer")).alias("cost"))
-            .where(~F.col("cost").eqNullSafe(F.col("before")))
-        )
-        recent.append(Staged(lowered.drop("before")))
-    open_edges.discard()
-    return least(older + recent)
-
-
 def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
     """The PageRank ``score`` of every ``node``, for distinct edges with a positive ``weight``.
 
@@ -160,7 +98,7 @@ def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataF
                 .groupBy(F.col("dst_id").alias("id"), F.col("dst_shards").alias("shards"))
                 .agg((damping * F.sum((received + base) * F.col("fraction"))).alias("received"))
             )
-            state = _superseded(state, Staged(updated, received=total("received")))
+            state = state.replaced_by(updated, received=total("received"))
             base = (1 - state.metrics["received"]) / size
     return nodes.frame.join(state.frame, "id", "left").select("node", (received + base).alias("score"))
 
@@ -198,23 +136,28 @@ def origin_shares(supplies: DataFrame, tolerance: float) -> DataFrame:
     ids = stage(supplies.select("dst").distinct().withColumn("id", F.monotonically_increasing_id()))
     graph = Staged(_renamed_ends(supplies, ids))
     for _ in range(_BYPASS_STEPS):
-        graph = _superseded(graph, Staged(_bypass(_as_shares(graph.frame))))
-    with _superseded(graph, Staged(_as_shares(graph.frame))) as graph:
-        from_node, untraced = F.col("src").isNotNull(), F.col("origin").isNull()
-        as_state = [F.col("dst").alias("node"), "origin", F.col("weight").alias("share")]
-
-        def summed(shares: DataFrame) -> Staged:
-            totals = shares.groupBy("node", "origin").agg(F.sum("share").alias("share"))
-            return Staged(totals, unsettled=F.count_if(untraced & (F.col("share") > tolerance)))
-
-        direct = graph.frame.where(~untraced).select(*as_state)
-        state = summed(graph.frame.where(from_node).select(*as_state).union(direct))
-        while state.metrics["unsettled"]:
-            passed = send(graph.frame.drop("origin"), state.frame)
-            inherited = passed.select("node", "origin", F.col("share") * F.col("weight"))
-            state = _superseded(state, summed(direct.union(inherited)))
-    shares = state.frame.where(~untraced).withColumnRenamed("node", "id")
-    return ids.toDF("node", "id").join(shares, "id").drop("id")
+        graph = graph.replaced_by(_bypass(_as_shares(graph.frame)))
+    with graph.replaced_by(_as_shares(graph.frame)) as shortened:
+        shares = _trace(shortened.frame, tolerance)
+    return ids.toDF("node", "id").join(shares.withColumnRenamed("node", "id"), "id").drop("id")
+
+
+def _trace(shares: DataFrame, tolerance: float) -> DataFrame:
+    """Mix shares along the edges until they settle. While tracing, a null origin stands for untraced funds."""
+
+    def summed(parts: DataFrame) -> DataFrame:
+        return parts.union(direct).groupBy("node", "origin").agg(F.sum("share").alias("share"))
+
+    untraced = F.col("origin").isNull()
+    unsettled = F.count_if(untraced & (F.col("share") > tolerance))
+    as_state = [F.col("dst").alias("node"), "origin", F.col("weight").alias("share")]
+    direct = shares.dropna(subset="origin").select(*as_state)
+    state = Staged(summed(shares.dropna(subset="src").select(*as_state)), unsettled=unsettled)
+    while state.metrics["unsettled"]:
+        passed = send(shares.drop("origin"), state.frame)
+        inherited = passed.select("node", "origin", (F.col("share") * F.col("weight")).alias("share"))
+        state = state.replaced_by(summed(inherited), unsettled=unsettled)
+    return state.frame.where(~untraced)
 
 
 def _as_shares(supplies: DataFrame) -> DataFrame:

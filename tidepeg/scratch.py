@@ -88,6 +88,12 @@ class Staged(ScratchFolder):
         self.rows: int = self.metrics["rows"]
         self.frame: DataFrame = spark.read.schema(frame.schema).parquet(self.path)
 
+    def replaced_by(self, frame: DataFrame, **metrics: Column) -> "Staged":
+        """Stage the next version of this result, which may be computed from it, and discard this one."""
+        successor = Staged(frame, **metrics)
+        self.discard()
+        return successor
+
 
 def stage(frame: DataFrame) -> DataFrame:
     """Compute a frame now and return it with its lineage cut. It stays readable while the application runs."""
