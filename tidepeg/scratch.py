@@ -7,7 +7,7 @@ column pruning and gives the planner true sizes, so it broadcasts a result only
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -59,6 +59,13 @@ class ScratchFolder:
         self._file_system.mkdirs(self._location)
         self._file_system.deleteOnExit(self._location)
 
+    def put(self, name: str, content: bytes) -> str:
+        """Write a small file into the folder and return its path."""
+        location = self._file_system.makeQualified(self._location.suffix(f"/{name}"))
+        with closing(self._file_system.create(location)) as stream:
+            stream.write(content)
+        return location.toString()
+
     def discard(self) -> None:
         """Remove the folder that this object made."""
         self._file_system.delete(self._location, True)
