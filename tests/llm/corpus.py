@@ -59,3 +59,12 @@ def corpus_sql(folder: str, sql: str) -> pa.Table:
         for table in SCHEMAS:
             connection.execute(f"CREATE VIEW {table} AS FROM read_parquet('{folder}/{table}.parquet')")
         return connection.sql(sql).to_arrow_table()
+
+
+def smallest_reachable(ids, links) -> dict:
+    """For each id, the smallest one that a chain of links leads to."""
+    smallest = {one: one for one in ids}
+    while uneven := [(a, b) for a, b in links if smallest[a] != smallest[b]]:
+        for a, b in uneven:
+            smallest[a] = smallest[b] = min(smallest[a], smallest[b])
+    return smallest

@@ -10,7 +10,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidepeg.llm.arrays import run_offsets
@@ -50,12 +50,7 @@ def drop_exact_duplicates(
     docs: DataFrame, normalise: Callable[[Column], Column] = single_spaced, columns: Columns = DEFAULT_COLUMNS
 ) -> DataFrame:
     """The rows that ``mark_exact_duplicates`` keeps, unchanged. Of rows that repeat id and text, one stays."""
-    groups = _groups_of_copies(columns.keyed(docs), normalise)
-    rows = lookup(docs.select(*columns.key(), F.struct("*").alias("row")), groups.where(~F.col("kept")), KEY, "anti")
-    repeated = groups.where("kept").select(*KEY)
-    place = F.row_number().over(Window.partitionBy(*KEY).orderBy(F.col("row").cast("string")))
-    firsts = lookup(rows, repeated, KEY, "semi").withColumn("place", place).where("place = 1")
-    return lookup(rows, repeated, KEY, "anti").select("row.*").union(firsts.select("row.*"))
+    return columns.thinned(docs, _groups_of_copies(columns.keyed(docs), normalise))
 
 
 def repeated_fingerprints(fingerprints: DataFrame) -> DataFrame:

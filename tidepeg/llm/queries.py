@@ -3,15 +3,20 @@
 Where plain SQL can state a result, it stands beside the query in DuckDB's dialect, and the tests compare the two.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepeg.llm.exact_dedup import mark_exact_duplicates
 from tidepeg.llm.inputs import read_table, tokenizer_file
+from tidepeg.llm.merge_dropout import PieceModel, decode_ids, encode_documents
+from tidepeg.llm.minhash import MinHash, mark_near_duplicates
 from tidepeg.llm.packing import pack_documents
 from tidepeg.llm.relative_lz import remove_duplicate_spans
 from tidepeg.llm.sharding import shard_rows
+from tidepeg.llm.sorted_projections import SortedProjections, mark_near_vectors
 from tidepeg.llm.sparse_suffixes import remove_later_repeats
+from tidepeg.llm.style_tree import extract_main_text
+from tidepeg.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from tidepeg.llm.words import single_spaced
 
 _WORDS_SQL = r"SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words FROM documents"
@@ -62,6 +67,31 @@ FROM documents LEFT JOIN covered USING (doc_id) GROUP BY doc_id
 """
 
 
+def dropout_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's piece ids with a tenth of the merges dropped, and whether they decode to its text."""
+    model = PieceModel(tokenizer_file("piece_bpe_32k.model"))
+    encoded = encode_documents(read_table(spark, data_dir, "documents"), model, dropout=0.1)
+    lossless = decode_ids("ids", model).eqNullSafe(F.col("text"))
+    return encoded.select("doc_id", "ids", F.array_size("ids").alias("n_tokens"), lossless.alias("lossless"))
+
+
+def held_out() -> Column:
+    """Whether a document is in the fifth whose labels are kept for judging a model."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The toxicity model learned from the labelled documents that are not held out."""
+    return fit_toxicity(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels").where(~held_out()))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance that each document is toxic."""
+    scored = score_toxicity(read_table(spark, data_dir, "documents"), toxicity_model(spark, data_dir))
+    predicted = (F.col("score") >= 0.5).cast("int")
+    return scored.select("doc_id", held_out().alias("held_out"), "score", predicted.alias("predicted"))
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of at most 4096 tokens, with a checksum of its ids."""
     pieces = pack_documents(read_table(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json"), end_id=2)
@@ -69,6 +99,12 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "tier", "step")
 
 
+def near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's links to others of its label at a cosine of 0.93 or more, and the group they put it in."""
+    marked = mark_near_vectors(read_table(spark, data_dir, "embeddings"), SortedProjections(threshold=0.93))
+    return marked.select("vec_id", "n_links", "component_id", "kept")
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, which one stays of those whose text is the same but for white space."""
     digest = F.sha2(single_spaced(F.coalesce("text", F.lit(""))), 256)
@@ -82,3 +118,15 @@ SELECT doc_id, min(doc_id) OVER same AS keep_id, count(*) OVER same AS group_siz
 FROM (SELECT doc_id, regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]+', ' ', 'g') AS spaced FROM documents)
 WINDOW same AS (PARTITION BY spaced)
 """
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page as plain text."""
+    pages = extract_main_text(read_table(spark, data_dir, "pages"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of each document, where those that share 80% of their word pairs are linked."""
+    marked = mark_near_duplicates(read_table(spark, data_dir, "documents"), MinHash(shingle_words=2, threshold=0.8))
+    return marked.select("doc_id", "n_shingles", "component_id", "kept")
