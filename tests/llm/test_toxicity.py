@@ -1,5 +1,6 @@
 import zlib
 from itertools import combinations, pairwise
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,7 @@ def test_kernel_equals_the_enumeration_of_subsequences():
 
     words, marks = ["banana", "", "a", "bandanna", "éclair", "baxnana"], ["banana", "clair"]
     expected = [[(kernel(word, mark) / kernel(mark, mark)) ** 3 for mark in marks] for word in words]
-    assert np.allclose(next(Landmarks(SubsequenceKernel(), marks).similarities(words)), expected)
+    assert np.allclose(next(Landmarks(SubsequenceKernel(4, 3, 0.9, 3), marks).similarities(words)), expected)
 
 
 def test_sentences_end_at_marks_and_lines_and_join_spelled_words():
@@ -40,13 +41,14 @@ def test_sentences_end_at_marks_and_lines_and_join_spelled_words():
     assert found.firsts.tolist() == [0, 3, 3, 4, 5]
 
 
-def test_held_out_documents_are_told_apart(spark, sample_tables, model, monkeypatch):
-    monkeypatch.setattr(queries, "toxicity_model", lambda *_: model)
-    labels = dict(rows(read_table(spark, sample_tables, "labels"), "doc_id", "toxic"))
-    scored = rows(queries.toxicity_scores(spark, sample_tables))
+def test_held_out_documents_are_told_apart(spark, sample_tables):
+    # The smaller samples hold out too few toxic documents to measure on.
+    largest = str(Path(sample_tables).with_name("sf0.1"))
+    labels = dict(rows(read_table(spark, largest, "labels"), "doc_id", "toxic"))
+    scored = rows(queries.toxicity_scores(spark, largest))
     assert all(held_out == (zlib.crc32(str(doc_id).encode()) % 5 == 0) for doc_id, held_out, _, _ in scored)
     outcomes = [(labels.get(doc_id), predicted) for doc_id, held_out, _, predicted in scored if held_out]
-    assert outcomes.count((1, 1)) >= 3 * max(1, outcomes.count((1, 0)), outcomes.count((0, 1)))
+    assert outcomes.count((1, 1)) >= 8 * max(1, outcomes.count((1, 0)), outcomes.count((0, 1)))
 
 
 def test_disguised_insults_are_caught(spark, model):

@@ -22,10 +22,10 @@ class SubsequenceKernel:
     ``max_gap``. The kernel is raised to ``degree``, which brings chance resemblances close to zero.
     """
 
-    length: int = 4
-    max_gap: int = 3
+    length: int = 3
+    max_gap: int = 5
     decay: float = 0.9
-    degree: int = 3
+    degree: int = 5
 
     def features(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The word, subsequence and weight of each entry of the sparse vectors of up to 65,536 words."""
@@ -77,6 +77,10 @@ class Landmarks:
             products = np.bincount(cells, weights[shared] * self._weights[entries], math.prod(shape)).reshape(shape)
             yield math.prod([products] * self.kernel.degree, start=1.0)
 
+    def weighted_similarities(self, weights: np.ndarray, words: Sequence[str]) -> list[float]:
+        """The weighted sum of each word's similarities."""
+        return [value for part in self.similarities(words) for value in (part @ weights).tolist()]
+
     def whitening(self) -> np.ndarray:
         """The inverse square root of the landmarks' normalised Gram matrix, which turns similarities to features."""
         scaled = np.concatenate(list(self.similarities(self.words)))

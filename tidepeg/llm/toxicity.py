@@ -84,15 +84,13 @@ class ToxicityModel:
 
     @cached_property
     def _word_values(self) -> WordCache:
-        def values(spellings: list[str]) -> list[float]:
+        of_bare = WordCache(partial(self.landmarks.weighted_similarities, self.weights))
+
+        def of_spellings(spellings: list[str]) -> list[float]:
             words = pa.array([bare(spelling) for spelling in spellings], pa.string()).dictionary_encode()
             return np.array(of_bare(words.dictionary))[words.indices.to_numpy()].tolist()
 
-        def bare_values(words: list[str]) -> list[float]:
-            return [value for part in self.landmarks.similarities(words) for value in (part @ self.weights).tolist()]
-
-        of_bare = WordCache(bare_values)
-        return WordCache(values, capacity=100_000)
+        return WordCache(of_spellings, capacity=200_000)
 
 
 def fit_toxicity(
