@@ -16,7 +16,7 @@ FINGERPRINTS = st.lists(st.integers(0, 2**64 - 1) | st.integers(2**64 - 5, 2**64
 
 @given(st.lists(FINGERPRINTS, min_size=1, max_size=4))
 def test_filters_of_any_size_merge_without_loss(parts):
-    filters = [CountingQuotientFilter.of(np.array(part, np.uint64), np.full(len(part), 100, np.uint8)) for part in parts]
+    filters = [CountingQuotientFilter.of(np.uint64(part), np.full(len(part), 100, np.uint8)) for part in parts]
     merged = CountingQuotientFilter.merged(CountingQuotientFilter.from_bytes(one.to_bytes()) for one in filters)
     expected = Counter(value for part in parts for value in part)
     assert list(zip(*merged.entries(), strict=True)) == [(value, 100 * n) for value, n in sorted(expected.items())]

@@ -55,8 +55,8 @@ def test_long_segments_follow_the_same_agenda_as_short_ones(model, processor, mo
 
 def test_dropout_varies_with_the_key_and_lengthens_as_sampling_does(model, processor):
     text = SENTENCE * 1000
-    first, again, other = (encode(model, texts, 0.1, key)[-1] for texts, key in [([text], 1), (["a", text], 1), ([text], 9**9)])
-    assert first == again != other
+    (first,), (other,) = (encode(model, [text], 0.1, key) for key in (1, 9**9))
+    assert encode(model, ["a", text], 0.1, 1)[1] == first != other
     assert len(first) == pytest.approx(len(processor.encode(text, enable_sampling=True, alpha=0.1)), rel=0.05)
 
 
@@ -68,7 +68,8 @@ def test_sample_round_trip(spark, sample_tables, processor):
 
 def test_odd_rows_and_an_empty_table(spark, model):
     docs = with_clashing_columns(documents(spark, odd_rows()))
-    found = rows(encode_documents(docs, model).withColumn("back", decode_ids("ids", model)), "doc_id", "text", "back", "ids")
+    decoded = encode_documents(docs, model).withColumn("back", decode_ids("ids", model))
+    found = rows(decoded, "doc_id", "text", "back", "ids")
     assert len(found) == len(odd_rows()) and all(text == back for _, text, back, _ in found)
     assert [ids for doc_id, _, _, ids in found if doc_id in (1, 2)] == [None, []]
     assert found[-1] == found[-2]

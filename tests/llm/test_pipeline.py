@@ -8,14 +8,14 @@ from tidepeg.scratch import stage
 
 
 def test_each_stage_removes_what_it_is_for(spark, sample_tables):
-    original, passage = prose(100, 200), prose(101, 40)
+    original, passage, rest = prose(100, 200), prose(101, 40), prose(102, 20)
     planted = [
         # A made-up insult.
         (20, "You stupid idiot. What a pathetic loser."),
         (21, original),
         (22, original.replace(" ", "\n")),
         (23, original + " and so on"),
-        (24, f"Before\n{passage} {prose(102, 20)}"),
+        (24, f"Before\n{passage} {rest}"),
         (25, passage),
     ]
     docs = with_clashing_columns(frame(spark, SCHEMAS["documents"], odd_rows() + planted))
@@ -33,7 +33,7 @@ def test_each_stage_removes_what_it_is_for(spark, sample_tables):
             ids.remove(doc_id)
         assert kept.dtypes == docs.dtypes and [doc_id for (doc_id,) in rows(kept, "doc_id")] == ids, name
         docs = kept
-    assert rows(docs.where("doc_id = 24"), "text", "n_chars") == [(f"Before\n{prose(102, 20)}", 7 + len(prose(102, 20)))]
+    assert rows(docs.where("doc_id = 24"), "text", "n_chars") == [(f"Before\n{rest}", 7 + len(rest))]
     assert [doc_id for (doc_id,) in rows(pack(spark, docs, sample_tables).where("start = 0"), "doc_id")] == ids
 
 

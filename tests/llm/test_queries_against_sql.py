@@ -5,7 +5,7 @@ from tests.support import rows
 from tidepeg.llm import queries
 
 
-@pytest.mark.parametrize("name", [name[:-4].lower() for name in vars(queries) if name[0] != "_" and name[-4:] == "_SQL"])
+@pytest.mark.parametrize("name", [name[:-4].lower() for name in vars(queries) if name.endswith("_SQL")])
 def test_query_equals_its_sql(spark, sample_tables, name):
     result = getattr(queries, name)(spark, sample_tables)
     expected = spark.createDataFrame(corpus_sql(sample_tables, getattr(queries, f"{name.upper()}_SQL")))

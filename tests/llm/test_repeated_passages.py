@@ -72,8 +72,8 @@ def test_empty_table(spark, remove, keep_first):
 
 
 def test_later_copy_names_its_source_and_keeps_its_layout(spark):
-    passage = prose(1, 50)
-    docs = documents(spark, [(8, f"Title\n\n{passage}\nThe  end"), (3, f"{passage} more"), (5, passage.split(" ", 1)[1])])
+    passage, too_short = prose(1, 50), prose(1, 49)
+    docs = documents(spark, [(8, f"Title\n\n{passage}\nThe  end"), (3, f"{passage} more"), (5, too_short)])
     found = {row.doc_id: row for row in remove_later_repeats(docs).collect()}
     assert (found[8].text, found[8].removed_spans, found[8].source_ids) == ("Title\n\nThe  end", [(1, 51)], [3])
     assert (found[3].repeated_spans, found[3].removed_spans) == ([(0, 50)], [])

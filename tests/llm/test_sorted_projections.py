@@ -27,7 +27,7 @@ def test_equals_brute_force_with_clusters_larger_than_window_and_tile(spark, mon
     units = vectors / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
     linked = (units @ units.T >= 0.93) & (labels[:, None] == labels) & (ids[:, None] != ids)
     first = smallest_reachable(ids.tolist(), ids[np.argwhere(linked)].tolist())
-    expected = sorted((one, links, first[one], first[one] == one) for one, links in zip(ids, linked.sum(1), strict=True))
+    expected = sorted((one, n, first[one], first[one] == one) for one, n in zip(ids, linked.sum(1), strict=True))
 
     table = frame(spark, SCHEMAS["embeddings"], zip(ids, vectors, labels, strict=True)).repartition(3)
     assert rows(mark_near_vectors(table, SortedProjections(window=8)), *RESULT) == expected

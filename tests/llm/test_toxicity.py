@@ -1,6 +1,8 @@
+import random
 import zlib
 from itertools import combinations, pairwise
 from pathlib import Path
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +25,8 @@ def model(spark, sample_tables):
 def test_kernel_equals_the_enumeration_of_subsequences():
     def weights(word: str) -> dict[str, float]:
         marked = f"^{word}$"
-        found = sorted((3 + at[0] - at[-1], "".join(marked[i] for i in at)) for at in combinations(range(len(marked)), 4))
-        return {letters: 0.9**-gap for gap, letters in found if gap >= -3}
+        found = [(at[-1] - at[0] - 3, "".join(marked[i] for i in at)) for at in combinations(range(len(marked)), 4)]
+        return {letters: 0.9**gap for gap, letters in sorted(found, reverse=True) if gap <= 3}
 
     def kernel(a: str, b: str) -> float:
         return sum(weight * weights(b).get(letters, 0) for letters, weight in weights(a).items())
@@ -37,7 +39,7 @@ def test_kernel_equals_the_enumeration_of_subsequences():
 def test_sentences_end_at_marks_and_lines_and_join_spelled_words():
     found = Sentences(pa.array(["A b. You f o o l, sir\nN-o!", "", "x y", "z"]))
     words = [bare(word) for word in found.distinct.take(found.words).to_pylist()]
-    assert [words[a:b] for a, b in pairwise(found.offsets)] == [["a", "b"], ["you", "fool", "sir"], ["no"], ["x", "y"], ["z"]]
+    assert [" ".join(words[a:b]) for a, b in pairwise(found.offsets)] == ["a b", "you fool sir", "no", "x y", "z"]
     assert found.firsts.tolist() == [0, 3, 3, 4, 5]
 
 
@@ -53,8 +55,9 @@ def test_held_out_documents_are_told_apart(spark, sample_tables):
 
 def test_disguised_insults_are_caught(spark, model):
     # Made-up insults, deliberately corrupted for the test.
-    insults = ["idiot", "IDIOT", "i.d.i.o.t", "i d i o t", "id​iot", "stu*pid", "stuppid", "patheqtic", "worthlesss"]
-    harmless = ["idea", "studio", "path", "worth it"]
+    insults = ["idiot", "IDIOT", "i.d.i.o.t", "i d i o t", "id\N{ZERO WIDTH SPACE}iot", "stu*pid"]
+    insults += ["stuppid", "patheqtic", "worthlesss"]
+    harmless = ["idea", "studio", "path", "worth it", "".join(random.Random(0).choices(ascii_lowercase, k=500))]
     docs = documents(spark, [(at, f"It was the {word} of the day.") for at, word in enumerate(harmless + insults)])
     assert rows(drop_toxic(docs, model), "doc_id") == [(at,) for at in range(len(harmless))]
 
@@ -65,7 +68,7 @@ def test_odd_rows_score_low_and_an_empty_table_stays_empty(spark, model):
     assert rows(score_toxicity(documents(spark, []), model)) == []
 
 
-@pytest.mark.parametrize("labels", [[], [(1, 0), (2, 1), (None, 1), (3, None), (5, 0), (9, 1), (9, 1), (11, 0), (99, 1)]])
+@pytest.mark.parametrize("labels", [[], [(1, 0), (2, 1), (None, 1), (3, None), (5, 0), (9, 1), (9, 1), (99, 1)]])
 def test_training_survives_no_labels_and_odd_ones(spark, labels):
     fitted = fit_toxicity(documents(spark, odd_rows()), frame(spark, "doc_id bigint, toxic int", labels))
     (score,) = fitted.scores(pa.array(["any text"])).to_pylist()

@@ -7,7 +7,7 @@ import pyarrow as pa
 
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
-_MIXERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
+_MIXERS = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -17,6 +17,14 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def mix_one(value: int) -> int:
+    """``mix`` for a single integer, taken modulo 2**64."""
+    value %= 2**64
+    value = (value ^ (value >> 30)) * _MIXERS[0] % 2**64
+    value = (value ^ (value >> 27)) * _MIXERS[1] % 2**64
+    return value ^ (value >> 31)
+
+
 def offsets_of(counts: np.ndarray) -> np.ndarray:
     """Where each of consecutive runs of these lengths starts, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])

@@ -50,7 +50,8 @@ def beside_texts(texts: DataFrame, results: DataFrame, how: str = "inner") -> Da
 def with_fields(frame: DataFrame, struct: Column) -> DataFrame:
     """Add the fields of a struct as columns, evaluating it once. They replace columns of the same names."""
     spare = "_" + max(frame.columns, key=len)
-    both = frame.withColumn(spare, struct)
+    # Behind a generator, later filters cannot be rewritten into further evaluations.
+    both = frame.withColumn(spare, F.explode_outer(F.array(struct)))
     return both.withColumns({name: named(spare)[name] for name in both.schema[spare].dataType.names}).drop(spare)
 
 

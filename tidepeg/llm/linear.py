@@ -3,6 +3,8 @@
 import numpy as np
 
 _NEWTON_STEPS = 50
+# Features may come in single precision, and only so many rows are widened at a time.
+_ROWS_AT_ONCE = 2048
 
 
 def sigmoid(values: np.ndarray) -> np.ndarray:
@@ -12,17 +14,24 @@ def sigmoid(values: np.ndarray) -> np.ndarray:
 
 def fit_svm(features: np.ndarray, labels: np.ndarray, cost: float) -> np.ndarray:
     """A support vector machine with squared hinge loss, by the finite Newton method (Keerthi and DeCoste, 2005)."""
-    signed = np.column_stack([features, np.ones(len(labels))])
+    signed = np.column_stack([features, np.ones(len(labels), features.dtype)])
     signed *= 2 * labels[:, None] - 1
 
+    def margins(weights: np.ndarray) -> np.ndarray:
+        return (signed @ weights.astype(signed.dtype)).astype(float)
+
     def objective(weights: np.ndarray) -> float:
-        return weights @ weights / 2 + cost * np.sum(np.maximum(1 - signed @ weights, 0) ** 2)
+        return weights @ weights / 2 + cost * np.sum(np.maximum(1 - margins(weights), 0) ** 2)
 
     weights = np.zeros(signed.shape[1])
     for _ in range(_NEWTON_STEPS):
-        support = signed[signed @ weights < 1]
-        step = np.linalg.solve(support.T @ support + np.eye(len(weights)) / (2 * cost), support.sum(axis=0)) - weights
-        if np.abs(step).max() < 1e-9:
+        curvature, pull = np.eye(len(weights)) / (2 * cost), np.zeros(len(weights))
+        for rows in np.array_split(np.flatnonzero(margins(weights) < 1), 1 + len(signed) // _ROWS_AT_ONCE):
+            support = signed[rows].astype(float)
+            curvature += support.T @ support
+            pull += support.sum(axis=0)
+        step = np.linalg.solve(curvature, pull) - weights
+        if np.abs(step).max() < 1e-5:
             break
         weights = min((weights + step / 2**halvings for halvings in range(8)), key=objective)
     return weights

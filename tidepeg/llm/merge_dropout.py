@@ -10,7 +10,7 @@ their own. A task works through those side by side, as columns of a matrix.
 """
 
 import heapq
-from functools import partial
+from functools import cache, partial
 from itertools import pairwise
 
 import numpy as np
@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from tidepeg.llm.arrays import IntTable, byte_buffer, code_points, mix, offsets_of
+from tidepeg.llm.arrays import IntTable, byte_buffer, code_points, mix, mix_one, offsets_of
 from tidepeg.llm.documents import DEFAULT_COLUMNS, Columns, named
 from tidepeg.llm.tasks import sliced_udf
 
@@ -36,7 +36,7 @@ _NO_MERGE, _APART = 1 << 61, 1 << 62
 _BYTES, _END, _MERGED = _PIECE, _PIECE - 1, _PIECE - 2
 
 # Segments are batched by these lengths. Longer ones, which are rare, get a heap each.
-_SEGMENT_LENGTHS = (1, 4, 8, 16, 32, 64)
+_SEGMENT_LENGTHS = (1, 4, 8, 16, 32)
 _SLICE_BYTES = 1 << 18
 
 
@@ -117,8 +117,7 @@ class _Merger:
             starts, places = ends[batch] - lengths[batch], np.arange(longest)[:, None]
             self._side_by_side(starts, initial[np.minimum(starts + places, ends[batch] - 1)] | places << _PLACE_SHIFT)
         for segment in np.flatnonzero(lengths > _SEGMENT_LENGTHS[-1]):
-            start = int(ends[segment] - lengths[segment])
-            self._from_heap(start, initial[start : ends[segment]])
+            self._from_heap(ends[segment] - lengths[segment], ends[segment])
 
     def _side_by_side(self, starts: np.ndarray, agendas: np.ndarray) -> None:
         while (segments := np.flatnonzero((best := agendas.min(axis=0)) < _NO_MERGE)).size:
@@ -135,20 +134,31 @@ class _Merger:
             places = before - firsts[inner]
             agendas[places, segments[inner]] = self._candidates_at(before) | places << _PLACE_SHIFT
 
-    def _from_heap(self, start: int, initial: np.ndarray) -> None:
-        current = dict(enumerate(initial.tolist(), start))
-        agenda = sorted((merge >> _RANK_SHIFT, left, merge) for left, merge in current.items() if merge < _NO_MERGE)
+    def _from_heap(self, start: int, stop: int) -> None:
+        @cache
+        def candidate(left: int, right: int) -> int:
+            return self._model.candidates(np.array([left]), np.array([right])).item()
+
+        def offer(left: int) -> None:
+            current[left] = candidate(symbols[left], symbols[following[left]])
+            if current[left] < _NO_MERGE:
+                heapq.heappush(agenda, (current[left] >> _RANK_SHIFT, left, current[left]))
+
+        symbols, salts = [*self._symbols[start:stop].tolist(), _END], self._salts[start:stop].tolist()
+        following, preceding = list(range(1, len(symbols) + 1)), list(range(-1, len(symbols) - 1))
+        current, agenda = [_NO_MERGE] * len(symbols), []
+        for left in range(stop - start):
+            offer(left)
         while agenda:
             _, left, merge = heapq.heappop(agenda)
-            lefts, pieces = np.array([left]), np.array([merge & _PIECE])
-            if current.get(left) != merge or not self._taken(lefts, pieces)[0]:
-                continue
-            del current[self._merge(lefts, pieces)[0]]
-            changed = np.array([left, self._previous[left]] if left > start else [left])
-            for place, candidate in zip(changed.tolist(), self._candidates_at(changed).tolist(), strict=True):
-                current[place] = candidate
-                if candidate < _NO_MERGE:
-                    heapq.heappush(agenda, (candidate >> _RANK_SHIFT, place, candidate))
+            if current[left] == merge and mix_one(salts[left] + (merge & _PIECE)) >> 11 >= self._skipped_below:
+                right = following[left]
+                symbols[left], symbols[right], current[right] = merge & _PIECE, _MERGED, _NO_MERGE
+                following[left], preceding[following[right]] = following[right], left
+                offer(left)
+                if left:
+                    offer(preceding[left])
+        self._symbols[start:stop] = symbols[:-1]
 
     def _taken(self, lefts: np.ndarray, pieces: np.ndarray) -> np.ndarray:
         return mix((self._salts[lefts] + pieces).view(np.uint64)) >> 11 >= self._skipped_below

@@ -118,7 +118,9 @@ class MinHash:
         return (banded.take(a, axis=1) == banded.take(b, axis=1)).all(axis=0).argmax(axis=1)
 
 
-def mark_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), columns: Columns = DEFAULT_COLUMNS) -> DataFrame:
+def mark_near_duplicates(
+    docs: DataFrame, minhash: MinHash = MinHash(), columns: Columns = DEFAULT_COLUMNS
+) -> DataFrame:
     """Add ``n_shingles``, the smallest id reachable by links as ``component_id``, ``group_size`` and ``kept``.
 
     Texts are read whole. One that is null or has no words is linked with nothing. A null id loses against any
@@ -128,7 +130,9 @@ def mark_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), columns:
     return columns.annotated(docs, _classes(columns.keyed(docs), minhash))
 
 
-def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), columns: Columns = DEFAULT_COLUMNS) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, minhash: MinHash = MinHash(), columns: Columns = DEFAULT_COLUMNS
+) -> DataFrame:
     """One row, unchanged, of each group that ``mark_near_duplicates`` finds, and all rows that are in none."""
     return columns.thinned(docs, _classes(columns.keyed(docs), minhash).where("group_size > 1"))
 

@@ -19,8 +19,6 @@ from tidepeg.llm.style_tree import extract_main_text
 from tidepeg.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from tidepeg.llm.words import single_spaced
 
-_WORDS_SQL = r"SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words FROM documents"
-
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents shuffled into 40 shards whose row counts are at most one apart."""
@@ -52,8 +50,8 @@ def duplicate_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
 
 
-DUPLICATE_SUBSTRINGS_SQL = f"""
-WITH docs AS ({_WORDS_SQL}),
+DUPLICATE_SUBSTRINGS_SQL = r"""
+WITH docs AS (SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words FROM documents),
 words AS (SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place, len(words) AS n FROM docs),
 windows AS (
     SELECT *, string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 34 FOLLOWING)
@@ -82,7 +80,8 @@ def held_out() -> Column:
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     """The toxicity model learned from the labelled documents that are not held out."""
-    return fit_toxicity(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels").where(~held_out()))
+    labels = read_table(spark, data_dir, "labels").where(~held_out())
+    return fit_toxicity(read_table(spark, data_dir, "documents"), labels)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
@@ -11,7 +12,8 @@ from tidepeg.llm.arrays import GOLDEN, IntTable, chunks, code_points, mix, offse
 
 # An occurrence is one sortable integer: its word, a hash of its letters and the letters it skips.
 _GAP_BITS, _CODE_BITS = 4, 44
-_LETTERS_AT_ONCE = 1 << 13
+_LETTERS_AT_ONCE = 1 << 12
+_LONGEST_WORD = 96
 
 
 @dataclass(frozen=True)
@@ -64,18 +66,26 @@ class Landmarks:
         """The kernel between each word and each landmark, for some of the words at a time.
 
         It is scaled by the landmark's kernel with itself but not by the word's, so a word that holds a landmark
-        comes close to 1 however it is padded.
+        comes close to 1 however it is padded. An overlong word counts as the best of its overlapping parts.
         """
-        for part in chunks(np.array([len(word) + 2 for word in words]), _LETTERS_AT_ONCE):
-            rows, codes, weights = self.kernel.features(words[part])
-            runs = self._run_of[codes]
-            hits = self._runs[runs + 1] - self._runs[runs]
-            shared = np.flatnonzero(hits)
-            entries, shared = ranges(self._runs[runs[shared]], hits[shared]), np.repeat(shared, hits[shared])
-            shape = (part.stop - part.start, len(self.words))
-            cells = rows[shared] * shape[1] + self._columns[entries]
-            products = np.bincount(cells, weights[shared] * self._weights[entries], math.prod(shape)).reshape(shape)
-            yield math.prod([products] * self.kernel.degree, start=1.0)
+        sizes = np.array([len(word) + 2 for word in words])
+        for part in chunks(np.where(sizes > _LONGEST_WORD, _LETTERS_AT_ONCE, sizes), _LETTERS_AT_ONCE):
+            if sizes[part.start] > _LONGEST_WORD:
+                word, step = words[part.start], _LONGEST_WORD // 4
+                pieces = [word[at : at + 2 * step] for at in range(0, len(word) - step, step)]
+                yield reduce(np.maximum, (some.max(axis=0, keepdims=True) for some in self.similarities(pieces)))
+            else:
+                yield math.prod([self._products(words[part])] * self.kernel.degree, start=1.0)
+
+    def _products(self, words: Sequence[str]) -> np.ndarray:
+        rows, codes, weights = self.kernel.features(words)
+        runs = self._run_of[codes]
+        hits = self._runs[runs + 1] - self._runs[runs]
+        shared = np.flatnonzero(hits)
+        entries, shared = ranges(self._runs[runs[shared]], hits[shared]), np.repeat(shared, hits[shared])
+        shape = (len(words), len(self.words))
+        cells = rows[shared] * shape[1] + self._columns[entries]
+        return np.bincount(cells, weights[shared] * self._weights[entries], math.prod(shape)).reshape(shape)
 
     def weighted_similarities(self, weights: np.ndarray, words: Sequence[str]) -> list[float]:
         """The weighted sum of each word's similarities."""

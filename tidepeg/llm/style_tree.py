@@ -43,7 +43,9 @@ class Pruning:
     trust_markup: bool = True
 
 
-def extract_main_text(pages: DataFrame, pruning: Pruning = Pruning(), url: str = "url", html: str = "html") -> DataFrame:
+def extract_main_text(
+    pages: DataFrame, pruning: Pruning = Pruning(), url: str = "url", html: str = "html"
+) -> DataFrame:
     """Add the main ``text`` of each whole page, replacing a column of that name.
 
     Character references are decoded, white space in a block becomes one space, and blocks are joined by an empty
@@ -51,12 +53,14 @@ def extract_main_text(pages: DataFrame, pruning: Pruning = Pruning(), url: str =
     count as pages. An empty table stays empty.
     """
     low = F.col("importance") < pruning.threshold * F.col("site_importance")
-    template = site_style_tree(pages, url, html).where(low & (F.col("pages") >= pruning.min_share * F.col("site_pages")))
+    common = F.col("pages") >= pruning.min_share * F.col("site_pages")
+    template = site_style_tree(pages, url, html).where(low & common)
     removed = pinned(template.groupBy("site").agg(F.collect_list("node").alias("removed"))).frame
 
     def extract(htmls: pa.Array, sites: pa.Array, nodes: pa.Array) -> pa.Array:
         rows = zip(htmls.to_pylist(), sites.to_pylist(), nodes.to_pylist(), strict=True)
-        return pa.array([_SitePage(page, site).text({*(gone or ())}, pruning.trust_markup) for page, site, gone in rows])
+        texts = [_SitePage(page, site).text(set(gone or ()), pruning.trust_markup) for page, site, gone in rows]
+        return pa.array(texts)
 
     rows = lookup(pages.select(_site(url, html), F.struct("*").alias("row")), removed, ["site"])
     text = sliced_udf(extract, "string")(_markup(F.col("row")[html]), "site", "removed")

@@ -11,8 +11,9 @@ the hardest clean examples. A logistic fit turns the evidence of all its sentenc
 import random
 import string
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass, replace
-from functools import cached_property, partial, reduce
+from functools import cached_property, partial
 from itertools import pairwise
 
 import numpy as np
@@ -108,9 +109,9 @@ def fit_toxicity(
         landmarks = Landmarks(training.kernel, _telling_words(examples.frame, training.landmarks))
         model = ToxicityModel(landmarks, np.ones(len(landmarks.words)), -1.0)
         for _ in range(training.passes if landmarks.words else 0):
-            similarities, toxic = _collect(examples.frame, partial(_suspect_sentences, model))
             whitening = landmarks.whitening()
-            *weights, bias = fit_svm(similarities @ whitening, toxic, training.cost)
+            suspects = partial(_suspect_sentences, model, whitening)
+            *weights, bias = fit_svm(*_collect(examples.frame, suspects), training.cost)
             model = ToxicityModel(landmarks, whitening @ weights, bias)
         evidence, toxic = _collect(examples.frame, partial(_text_evidence, model))
     return replace(model, calibration=fit_logistic(evidence.reshape(-1, 3), toxic))
@@ -137,8 +138,8 @@ def drop_toxic(
 def _examples(docs: DataFrame, labels: DataFrame, per_class: int, columns: Columns, label: str) -> DataFrame:
     doc_id = named(columns.id).cast("long").alias("id")
     known = lookup(labels.select(doc_id, named(label).cast("int").alias("label")), docs.select(doc_id), ["id"], "semi")
-    classes = (known.where(F.col("label") == value).orderBy(F.xxhash64("id")).limit(per_class) for value in (0, 1))
-    chosen = docs.select(doc_id, columns.content().alias("text")).join(F.broadcast(reduce(DataFrame.union, classes)), "id")
+    clean, toxic = (known.where(F.col("label") == value).orderBy(F.xxhash64("id")).limit(per_class) for value in (0, 1))
+    chosen = docs.select(doc_id, columns.content().alias("text")).join(F.broadcast(clean.union(toxic)), "id")
     texts = chosen.groupBy("id", "label").agg(F.make_valid_utf8(F.min("text")).alias("text"))
     return texts.select("label", "text", F.xxhash64("label", "text").alias("lot")).distinct()
 
@@ -155,9 +156,10 @@ def _telling_words(examples: DataFrame, count: int) -> list[str]:
         stems = F.explode(F.array(*[F.left("term", F.lit(letters)) for letters in _STEM_LETTERS]))
         words = telling.frame.where("not stem").select(F.col("term").alias("word"), "contrast", stems.alias("term"))
         backing = telling.frame.where("stem").select("term", F.col("contrast").alias("backing"))
-        backed = lookup(words, backing, ["term"], "inner").groupBy("word", "contrast").agg(F.max("backing").alias("best"))
-        best = backed.orderBy(-F.col("contrast") * F.col("best"), "word").limit(count).collect()
-    return [row.word for rank, row in enumerate(best) if rank < _SURE_LANDMARKS or row.best >= _STEM_CONTRAST]
+        by_word = lookup(words, backing, ["term"], "inner").groupBy("word", "contrast")
+        ranked = by_word.agg(F.max("backing").alias("best")).orderBy(-F.col("contrast") * F.col("best"), "word")
+        top = ranked.limit(count).collect()
+    return [row.word for rank, row in enumerate(top) if rank < _SURE_LANDMARKS or row.best >= _STEM_CONTRAST]
 
 
 def _contrast(toxic: Column, texts: Column, toxic_share: float) -> Column:
@@ -180,7 +182,7 @@ def _term_counts(batch: pa.RecordBatch) -> list[list]:
     return [*([key[field] for key in counts] for field in range(3)), list(counts.values())]
 
 
-def _suspect_sentences(model: ToxicityModel, batch: pa.RecordBatch) -> tuple:
+def _suspect_sentences(model: ToxicityModel, whitening: np.ndarray, batch: pa.RecordBatch) -> tuple:
     """Each text's sentences with the highest margins. A toxic text adds its first with a letter put in each word."""
     sentences, lots, labels, similarities = Sentences(batch["text"]), [], [], []
     margins, spellings = model.margins(sentences), sentences.distinct.to_numpy(zero_copy_only=False)
@@ -196,7 +198,7 @@ def _suspect_sentences(model: ToxicityModel, batch: pa.RecordBatch) -> tuple:
         similarities += [sum(part.sum(axis=0) for part in model.landmarks.similarities(words)) for words in chosen]
         lots += [lot] * len(chosen)
         labels += [toxic] * len(chosen)
-    return lots, labels, [row.astype(np.float32) for row in similarities]
+    return lots, labels, [(row @ whitening).astype(np.float32) for row in similarities]
 
 
 def _disguised(words: list[str], draw: random.Random) -> list[str]:
@@ -208,7 +210,7 @@ def _text_evidence(model: ToxicityModel, batch: pa.RecordBatch) -> tuple:
     return batch["lot"], batch["label"], list(model.evidence(batch["text"]).astype(np.float32))
 
 
-def _collect(examples: DataFrame, features) -> tuple[np.ndarray, np.ndarray]:
+def _collect(examples: DataFrame, features: Callable[[pa.RecordBatch], tuple]) -> tuple[np.ndarray, np.ndarray]:
     """The feature rows of the examples and their labels, in an order that no partitioning affects."""
     table = map_slices(examples, features, "lot long, label int, features array<float>").toArrow().sort_by("lot")
     values = table["features"].combine_chunks().flatten().to_numpy()
