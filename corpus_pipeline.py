@@ -5,9 +5,12 @@ last return documents with the columns they were given. What a stage does with n
 stated by the operator that it calls.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidepeg import build_session
 from tidepeg.llm.documents import pinned
 from tidepeg.llm.exact_dedup import drop_exact_duplicates
 from tidepeg.llm.inputs import read_table, tokenizer_file
@@ -66,3 +69,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         if earlier:
             earlier.discard()
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = ArgumentParser(description="Filter, deduplicate and pack a corpus.")
+    parser.add_argument("inputs", help="the folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    args = parser.parse_args()
+    run(build_session(), args.inputs).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
