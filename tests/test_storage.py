@@ -7,10 +7,12 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
-from tests.support import data_files, frame, rows
+from tests.support import data_files, frame, rows, stopped_before_writing
 from tidepeg import Inputs
 from tidepeg.scratch import Staged, shared_folder
+from tidepeg.session import SIZES
 from tidepeg.sinks.table import WriteRefused
 
 SCHEMA = "name string, part int, amount bigint"
@@ -83,6 +85,33 @@ def test_a_failed_merge_keeps_the_stored_rows(spark, warehouse):
     assert rows(table.read()) == [("a", 1, 1)]
 
 
+def test_a_merge_stopped_in_the_middle_of_a_swap_loses_no_row(spark, warehouse):
+    table = warehouse.table("t", SCHEMA, ("part",))
+    table.write(frame(spark, SCHEMA, [("a", 1, 1), ("b", 2, 2)]))
+    with stopped_before_writing("t"):
+        table.merge(frame(spark, SCHEMA, [("c", 2, 3)]), DataFrame.distinct)
+    # The stop came when the old partition was gone and the new one not yet in place.
+    table.empty_partition({"part": 2})
+    for name in "de":
+        table.merge(frame(spark, SCHEMA, [(name, 2, 4)]), DataFrame.distinct)
+    assert rows(table.read(), "name") == [(name,) for name in "abcde"]
+
+
+def test_replacing_rows_can_move_them_and_leave_a_partition_empty(spark, warehouse):
+    table, moved = warehouse.table("t", SCHEMA, ("part",)), frame(spark, SCHEMA, [("a", 3, 9)])
+    table.write(frame(spark, SCHEMA, [("a", 1, 1), ("b", 2, 2), ("c", 3, 3)]))
+    untouched = data_files(f"{table.path}/part=2")
+    table.replace_rows(moved.select("name"), moved)
+    assert rows(table.read()) == [("a", 3, 9), ("b", 2, 2), ("c", 3, 3)]
+    assert data_files(f"{table.path}/part=2") == untouched
+
+
+def test_reading_inputs_leaves_the_task_sizes_of_a_session_alone(spark):
+    session = spark.newSession()
+    Inputs(session, "anywhere")
+    assert [session.conf.get(key, None) for key in SIZES] == [None] * len(SIZES)
+
+
 def test_staging_measures_and_removes_only_its_own_folder(spark):
     kept = Staged(spark.range(3))
     with Staged(spark.range(10), largest=F.max("id")) as staged:

@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tidepeg.functions.times import HOUR, MICROSECOND
 
 _BUCKETS_PER_PERIOD = 4
+_ROWS_PER_SLICE = 500
 
 
 def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -29,18 +30,45 @@ def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str
     )
 
 
+def pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join for keys that may be frequent on both sides, where few bytes can make a great many pairs.
+
+    The right rows of a key are dealt into slices by their number, and its left rows go to every slice.
+    """
+    slices = right.groupBy(*keys).agg(F.ceil(F.count("*") / _ROWS_PER_SLICE).alias("_slices")).where("_slices > 1")
+    count = F.coalesce("_slices", F.lit(1))
+    dealt = lookup(right, slices, keys).withColumn("_slice", F.pmod(F.xxhash64(*right.columns), count))
+    copied = lookup(left, slices, keys).withColumn("_slice", F.explode(F.sequence(F.lit(0), count - 1)))
+    return lookup(copied.drop("_slices"), dealt.drop("_slices"), [*keys, "_slice"], "inner").drop("_slice")
+
+
+def span_of(start: Column, end: Column) -> Column:
+    """An aggregate over periods: their ``earliest`` start, ``latest`` end and ``mean_length``, in microseconds."""
+    first, last = (F.when(start <= end, F.unix_micros(time)) for time in (start, end))
+    return F.struct(
+        F.min(first).alias("earliest"), F.max(last).alias("latest"), F.avg(last - first).alias("mean_length")
+    )
+
+
 def period_join(
-    facts: DataFrame, periods: DataFrame, time: Column, start: Column, end: Column, keys: Sequence[str] = ()
+    facts: DataFrame,
+    periods: DataFrame,
+    time: Column,
+    start: Column,
+    end: Column,
+    keys: Sequence[str] = (),
+    span: Row | None = None,
 ) -> DataFrame:
     """Pair each fact with every period of the same keys that holds its time, both bounds included.
 
     Time is cut into buckets and each period is listed under those it overlaps, which turns the range test into an
     equi-join. The bucket width follows the mean period, so the listing has at most six rows per period on average
-    however long some are. Facts outside the span of all periods are filtered at the scan.
+    however long some are. Facts outside the ``span_of`` all periods are filtered at the scan; it is measured here
+    unless the caller knows it.
     """
     periods = periods.where(start <= end)
     first, last = F.unix_micros(start), F.unix_micros(end)
-    earliest, latest, mean_length = periods.agg(F.min(first), F.max(last), F.avg(last - first)).first()
+    earliest, latest, mean_length = span or periods.agg(span_of(start, end)).first()[0]
     width = max(HOUR // MICROSECOND, (mean_length or 0) / _BUCKETS_PER_PERIOD)
     in_span = facts.where(time.between(F.timestamp_micros(F.lit(earliest)), F.timestamp_micros(F.lit(latest))))
     return (

@@ -28,24 +28,20 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path under the shared folder."""
-    return f"{shared_folder(spark)}/tidepeg-{purpose}-{uuid.uuid4().hex}"
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any file system that the cluster can read."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def folder_entries(spark: SparkSession, path: str) -> list[str]:
     """The names of what lies directly in a folder."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return [entry.getPath().getName() for entry in file_system.listStatus(location)]
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system of a path, and the path as that file system takes it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
@@ -54,8 +50,8 @@ class ScratchFolder:
     """A new folder under the shared one. It goes on ``discard``, after a ``with`` block or with the application."""
 
     def __init__(self, spark: SparkSession):
-        self.path = new_folder(spark, "scratch")
-        self._file_system, self._location = _locate(spark, self.path)
+        self.path = f"{shared_folder(spark)}/tidepeg-{uuid.uuid4().hex}"
+        self._file_system, self._location = locate(spark, self.path)
         self._file_system.mkdirs(self._location)
         self._file_system.deleteOnExit(self._location)
 

@@ -19,10 +19,6 @@ _BLOCK_SKEW = "spark.shuffle.accurateBlockSkewedFactor"
 TUNING = {
     # Split a hot join key over many tasks even when that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Skew is judged by compressed size, and the rows of one key compress far better than the rest.
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16m",
-    TASK_BYTES: "16m",
     # Let cached results merge their small partitions too, or a small export would be one file per partition.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Sketches have a fixed size, so many of them fit a hash table before sorting pays off.
@@ -38,6 +34,17 @@ TUNING = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# How large tasks are is for the owner of a session to say, so these go only into sessions that the library builds.
+SIZES = {
+    # Skew is judged by compressed size, and the rows of one key compress far better than the rest.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16m",
+    TASK_BYTES: "16m",
+}
+
+# For writes into many folders, whose cost lies in opening files and does not show in the size of the rows.
+EVERY_CORE = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+
 # Settings that can only be made before a session starts.
 _STARTUP = {
     "spark.ui.enabled": "false",
@@ -52,13 +59,17 @@ _STARTUP = {
 def configure(spark: SparkSession) -> SparkSession:
     """Switch the session to UTC, in which all days and hours are cut, and fill in the tuning defaults."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    for key, value in TUNING.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+    _fill_in(spark, TUNING)
     _warn_if_blind_to_skew(spark)
     return spark
 
 
+def _fill_in(spark: SparkSession, defaults: Mapping[str, str]) -> None:
+    for key, value in defaults.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+
+
 def _warn_if_blind_to_skew(spark: SparkSession) -> None:
     """Joins rely on adaptive execution to split hot keys, which the session's owner may have ruled out."""
     needed = [f"{key}=true" for key in _SKEW_SWITCHES if spark.conf.get(key).lower() != "true"]
@@ -71,7 +82,9 @@ def _warn_if_blind_to_skew(spark: SparkSession) -> None:
 def build_session(master: str | None = None, config: Mapping[str, str] | None = None) -> SparkSession:
     """Start a configured session, or return the running one. Without ``master``, spark-submit decides."""
     builder = SparkSession.builder.appName("tidepeg").config(map={**_STARTUP, **(config or {})})
-    return configure((builder.master(master) if master else builder).getOrCreate())
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    _fill_in(spark, SIZES)
+    return configure(spark)
 
 
 @contextmanager

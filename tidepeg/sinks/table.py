@@ -2,13 +2,17 @@
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidepeg.scratch import path_exists
-from tidepeg.session import TASK_BYTES, settings
+from tidepeg.operators.joins import lookup
+from tidepeg.scratch import Staged, path_exists
+from tidepeg.session import EVERY_CORE, TASK_BYTES, settings
+from tidepeg.sinks.journal import Journal
 from tidepeg.sources.inputs import conform
 
 # Each write mode as Spark's save mode and partition overwrite mode.
@@ -67,7 +71,7 @@ class Table:
             raise WriteRefused(f"Table {self.name} already exists.")
         rows, file_sizing = conform(frame, self.schema), {}
         if self.partition_by and not clustered:
-            rows, file_sizing = rows.hint("rebalance", *self.partition_by), {TASK_BYTES: _BYTES_PER_FILE}
+            rows, file_sizing = rows.hint("rebalance", *self.partition_by), {TASK_BYTES: _BYTES_PER_FILE, **EVERY_CORE}
         written = Observation()
         save_mode, overwrite_mode = WRITE_MODES[mode]
         writer = rows.observe(written, F.count("*").alias("rows")).write.partitionBy(list(self.partition_by))
@@ -76,27 +80,74 @@ class Table:
         return written.get["rows"]
 
     def partitions_of(self, batch: DataFrame) -> DataFrame:
-        """The stored rows of the partitions that the batch falls in. Files of other partitions are not opened."""
-        partition = F.concat_ws("/", *self.partition_by)
-        touched = [row[0] for row in batch.select(partition).distinct().collect()]
-        return self.read().where(partition.isin(touched))
+        """The stored rows of the partitions that the batch falls in.
+
+        Only the bounds of each partition column are collected. Within them, Spark prunes by the join itself.
+        """
+        touched = batch.select(*self.partition_by).distinct()
+        bounds = batch.agg(*[F.struct(F.min(name), F.max(name)).alias(name) for name in self.partition_by]).first()
+        in_bounds = reduce(and_, [F.col(name).between(*bounds[name]) for name in self.partition_by])
+        return self.read().where(in_bounds).join(touched.where(in_bounds), list(self.partition_by), "left_semi")
 
     def merge(self, batch: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> int:
         """Upsert a batch, rewriting only the partitions it falls in, and return how many rows those now hold.
 
         ``combine`` gets the stored and the new rows together and returns the rows to keep. If it is idempotent,
-        so is the merge. The old files stay in place until the job commits, so lost tasks can be recomputed. The
-        batch is read twice, so stage one that is costly to compute.
+        so is the merge. The batch is read more than once, so stage one that is costly to compute.
         """
-        if not self.partition_by:
-            raise ValueError(f"Table {self.name} needs partitions to be merged into.")
+        self.recover()
         rows = conform(batch, self.schema)
-        if self.exists():
-            rows = self.partitions_of(rows).unionByName(rows)
-        return self.write(combine(rows), "replace_partitions")
+        if not self.exists():
+            return self.write(combine(rows), "replace_partitions")
+        return self._swap(combine(self.partitions_of(rows).unionByName(rows)))
+
+    def replace_rows(self, keys: DataFrame, rows: DataFrame) -> None:
+        """Put ``rows`` in the place of the stored rows that match a row of ``keys`` in its columns.
+
+        Only partitions that lose or gain a row are rewritten. Both frames are read more than once.
+        """
+        self.recover()
+        rows = conform(rows, self.schema)
+        if not self.exists():
+            self.write(rows, "replace_partitions")
+            return
+        candidates = self.partitions_of(keys) if set(self.partition_by) <= set(keys.columns) else self.read()
+        stale = lookup(candidates, keys, keys.columns, "left_semi")
+        with Staged(stale.unionByName(rows).select(*self.partition_by).distinct()) as touched:
+            if touched.rows:
+                kept = lookup(self.partitions_of(touched.frame), keys, keys.columns, "left_anti")
+                self._swap(kept.unionByName(rows), touched.frame)
+
+    def _swap(self, rows: DataFrame, cleared: DataFrame | None = None) -> int:
+        """Replace the partitions of the rows, and the ``cleared`` ones even if no row falls in them.
+
+        Spark deletes a partition before it moves the new one in. The rows are therefore journalled first.
+        """
+        entries = conform(rows, self.schema).withColumn("_clears", F.lit(False))
+        if cleared is not None:
+            entries = entries.unionByName(cleared.withColumn("_clears", F.lit(True)), allowMissingColumns=True)
+        with self._journal.holding(entries) as journalled:
+            return self._apply(journalled) if cleared is not None else self.write(journalled, "replace_partitions")
+
+    def _apply(self, entries: DataFrame) -> int:
+        partitions = entries.groupBy(*self.partition_by).agg(F.bool_and("_clears").alias("vacated"))
+        for partition in partitions.where("vacated").collect():
+            self.empty_partition(partition.asDict())
+        return self.write(entries.where(~F.col("_clears")), "replace_partitions")
+
+    def recover(self) -> None:
+        """Finish a change that a stopped run left half done. Every change in place starts with this."""
+        if not self.partition_by:
+            raise ValueError(f"Table {self.name} needs partitions to be changed in place.")
+        self._check_writable()
+        self._journal.replay(self._apply)
+
+    @property
+    def _journal(self) -> Journal:
+        return Journal(self.spark, f"{self.path}/_journal", f"{self.schema}, _clears boolean")
 
     def empty_partition(self, partition: Mapping[str, object]) -> None:
-        """Replace one partition, named by dates or numbers, with no rows."""
+        """Replace one partition, named by dates, numbers or plain words, with no rows."""
         self._check_writable()
         folder = "/".join(f"{column}={partition[column]}" for column in self.partition_by)
         self.read().drop(*self.partition_by).limit(0).write.save(f"{self.path}/{folder}", self.format, "overwrite")

@@ -7,7 +7,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidepeg.scratch import folder_entries, new_folder
+from tidepeg.scratch import ScratchFolder, folder_entries
 from tidepeg.session import configure
 from tidepeg.sinks.table import Table
 
@@ -32,8 +32,8 @@ class Warehouse:
 
     @classmethod
     def fresh(cls, spark: SparkSession) -> "Warehouse":
-        """An empty warehouse under the cluster's shared folder."""
-        return cls(spark, new_folder(spark, "warehouse"))
+        """An empty warehouse under the cluster's shared folder, which lasts as long as the application."""
+        return cls(spark, ScratchFolder(spark).path)
 
     def table(self, name: str, schema: str, partition_by: tuple[str, ...] = ()) -> Table:
         """A table of this warehouse. Its name must be a plain relative path, so that no write can leave the root."""
