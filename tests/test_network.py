@@ -3,6 +3,8 @@
 import random
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
+from itertools import accumulate, pairwise
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -10,7 +12,7 @@ import pytest
 from tests.support import at, frame, rows, sql_rows
 from tidepeg.analytics.network import exchange_exposure
 from tidepeg.functions.assets import ZERO_ADDRESS
-from tidepeg.operators import graph, paths
+from tidepeg.operators import graph, mixing, paths
 from tidepeg.queries import network
 from tidepeg.queries.fragments import ENTITIES, REGISTERED, USDT_PAYMENTS
 
@@ -156,3 +158,16 @@ def test_exposure_follows_a_long_chain_and_ignores_churn(spark):
     labels = frame(spark, "address_labels", [("HOT", "alpha", None, "cex")])
     exposure = rows(exchange_exposure(frame(spark, "token_transfers", transfers), labels))
     assert exposure == [(name, "alpha", 0.75, 75.0) for name in sorted(f"n{n}" for n in range(101))]
+
+
+@pytest.mark.parametrize("strides", [[1], range(1, 11)], ids=["ring", "all_to_all"])
+def test_exposure_settles_quickly_when_a_withdrawal_keeps_circling(spark, monkeypatch, strides):
+    stops = list(accumulate([stride for stride in strides for _ in range(1100 // len(strides))], initial=0))
+    moves = [("hot", "before"), ("before", "n0"), *[(f"n{a % 11}", f"n{b % 11}") for a, b in pairwise(stops)]]
+    start = at("2024-01-01")
+    transfers = [(str(n), 0, start + timedelta(minutes=n), *ends, "USDT", 50.0) for n, ends in enumerate(moves)]
+    labels = frame(spark, "address_labels", [("hot", "alpha", None, "cex")])
+    monkeypatch.setattr(mixing, "send", steps := Mock(wraps=mixing.send))
+    shares = rows(exchange_exposure(frame(spark, "token_transfers", transfers), labels), "share")
+    assert len(shares) == 12 and all(0.999 <= share <= 1 + 1e-9 for (share,) in shares)
+    assert steps.call_count <= 32

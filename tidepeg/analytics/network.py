@@ -8,6 +8,7 @@ from tidepeg.functions.numbers import total
 from tidepeg.operators import graph, paths
 from tidepeg.operators.joins import lookup
 from tidepeg.operators.labels import addresses, describe_side, entities, exchange_labels, excluding
+from tidepeg.operators.mixing import origin_shares
 from tidepeg.operators.transfers import ENDS, TRANSFER_KEY, between_parties, each_once, legs, payments, transfer_day
 from tidepeg.scratch import Staged, stage
 
@@ -60,7 +61,7 @@ def exchange_exposure(transfers: DataFrame, labels: DataFrame, tolerance: float
     with Staged(each_once(moves, *ENDS, "amount", "block_timestamp").drop(*TRANSFER_KEY)) as paid:
         supplies = stage(_supplies(paid.frame, entities(exchange_labels(labels))))
     funds = supplies.groupBy(F.col("dst").alias("address")).agg(F.sum("weight").alias("funds"))
-    shares = graph.origin_shares(supplies, tolerance).toDF("address", "exchange", "share")
+    shares = origin_shares(supplies, tolerance).toDF("address", "exchange", "share")
     return shares.join(funds, "address").withColumn("amount", F.col("share") * F.col("funds")).drop("funds")
 
 

@@ -18,12 +18,6 @@ from tidepeg.session import fixed_partitions
 # A hub's outgoing edges are spread over tasks in shards of about this many.
 _EDGES_PER_SHARD = 10_000
 
-# A sender is bypassed if it supplies this share of a node and has at most this many suppliers of its own, which
-# bounds the edges that a node can gain. These settings change how fast shares converge, not what they converge to.
-_BYPASS_SHARE = 0.25
-_BYPASS_FAN_IN = 8
-_BYPASS_STEPS = 4
-
 
 def send(edges: DataFrame, values: DataFrame) -> DataFrame:
     """Pass the rows that ``values`` holds for a ``node`` along its edges; ``node`` is then the receiving end."""
@@ -31,7 +25,7 @@ def send(edges: DataFrame, values: DataFrame) -> DataFrame:
     return arrived.drop("src").withColumnRenamed("dst", "node")
 
 
-def _renamed_ends(edges: DataFrame, names: DataFrame) -> DataFrame:
+def renamed_ends(edges: DataFrame, names: DataFrame) -> DataFrame:
     """The edges with both ends replaced according to ``names``, whose two columns are the old and the new name."""
     for end in ("src", "dst"):
         edges = lookup(edges, names.toDF(end, "renamed"), [end]).drop(end).withColumnRenamed("renamed", end)
@@ -66,7 +60,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .agg(F.min("best")["node"].alias("component"))
         )
         levels.append(groups)
-        graph = graph.replaced_by(undirected(_renamed_ends(graph.frame, groups)))
+        graph = graph.replaced_by(undirected(renamed_ends(graph.frame, groups)))
 
     def compose(coarser: DataFrame, finer: DataFrame) -> DataFrame:
         joined = lookup(finer, coarser.toDF("component", "merged_into"), ["component"])
@@ -125,63 +119,3 @@ def _numbered_edges(edges: DataFrame, nodes: DataFrame) -> DataFrame:
         "dst_shards",
         (F.col("weight") / F.col("sent")).alias("fraction"),
     )
-
-
-def origin_shares(supplies: DataFrame, tolerance: float) -> DataFrame:
-    """The ``share`` of each ``node``'s funds that stems from each ``origin``, if every node mixes what it has.
-
-    A row of ``supplies`` gives ``dst`` an amount, ``weight``: from the node ``src``, or where that is null from an
-    ``origin``, itself null if of no interest. Every loop must have some supply from outside. All funds start as
-    untraced and are followed back one edge per iteration until no node has more than ``tolerance`` of them left,
-    which is thus the most by which a node's shares together fall short.
-    """
-    ids = stage(supplies.select("dst").distinct().withColumn("id", F.monotonically_increasing_id()))
-    graph = Staged(_renamed_ends(supplies, ids))
-    for _ in range(_BYPASS_STEPS):
-        graph = graph.replaced_by(_bypass(_as_shares(graph.frame)))
-    with graph.replaced_by(_as_shares(graph.frame)) as shortened:
-        shares = _trace(shortened.frame, tolerance)
-    return ids.toDF("node", "id").join(shares.withColumnRenamed("node", "id"), "id").drop("id")
-
-
-def _trace(shares: DataFrame, tolerance: float) -> DataFrame:
-    """Mix shares along the edges until they settle. While tracing, a null origin stands for untraced funds."""
-
-    def summed(parts: DataFrame) -> DataFrame:
-        return parts.union(direct).groupBy("node", "origin").agg(F.sum("share").alias("share"))
-
-    untraced = F.col("origin").isNull()
-    unsettled = F.count_if(untraced & (F.col("share") > tolerance))
-    as_state = [F.col("dst").alias("node"), "origin", F.col("weight").alias("share")]
-    direct = shares.dropna(subset="origin").select(*as_state)
-    state = Staged(summed(shares.dropna(subset="src").select(*as_state)), unsettled=unsettled)
-    while state.metrics["unsettled"]:
-        passed = send(shares.drop("origin"), state.frame)
-        inherited = passed.select("node", "origin", (F.col("share") * F.col("weight")).alias("share"))
-        state = state.replaced_by(summed(inherited), unsettled=unsettled)
-    return state.frame.where(~untraced)
-
-
-def _as_shares(supplies: DataFrame) -> DataFrame:
-    totals = supplies.groupBy("dst").agg(F.sum("weight").alias("total"), F.count("*").alias("fan_in"))
-    shares = lookup(supplies, totals, ["dst"], "inner")
-    return shares.withColumn("weight", F.col("weight") / F.col("total")).drop("total")
-
-
-def _bypass(shares: DataFrame) -> DataFrame:
-    """Replace a node's main senders by their own suppliers, which halves chains and dissolves short loops.
-
-    What then flows from a node to itself is mixed like the rest of its funds, so it can be left out.
-    """
-    upstream = shares.where(F.col("fan_in") <= _BYPASS_FAN_IN).select(
-        F.col("dst").alias("bypassed"), F.struct("src", "origin", "weight").alias("supply")
-    )
-    unchanged = F.struct("src", "origin", F.lit(1.0).alias("weight"))
-    main_sender = F.when(F.col("weight") >= _BYPASS_SHARE, F.col("src"))
-    return (
-        lookup(shares.withColumn("bypassed", main_sender), upstream, ["bypassed"])
-        .withColumn("supply", F.coalesce("supply", unchanged))
-        .groupBy("dst", "supply.src", "supply.origin")
-        .agg(F.sum(F.col("weight") * F.col("supply.weight")).alias("weight"))
-        .where(~F.col("src").eqNullSafe(F.col("dst")) & (F.col("weight") > 0))
-    )
