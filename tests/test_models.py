@@ -9,19 +9,22 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_table, at, frame, rows, run_sql, sql_rows
+from tests.support import AS_IF_LARGE, assert_same_table, at, frame, rows, run_sql, sql_rows
 from tidepeg import Inputs
 from tidepeg.functions.times import instant
-from tidepeg.models.address_types import HELD_OUT_ENDINGS, classify_addresses, held_out_recall
+from tidepeg.models.address_types import HELD_OUT_ENDINGS, classify_addresses
 from tidepeg.models.anomalies import score_transfers
 from tidepeg.models.rate_fits import TENORS, mean_reversion
 from tidepeg.models.regimes import detect_regimes
 from tidepeg.models.training import nearest_centre, settle_centres
 from tidepeg.models.volume_forecast import forecast_errors, forecast_volume
+from tidepeg.plans.models import backtest_volume_forecast, suggest_address_types
 from tidepeg.queries import models
 from tidepeg.queries.fragments import COIN_PAYMENTS, LATEST_CANDLES, RATE_VALUES, USDT_PAYMENTS
 from tidepeg.queries.macro import regime_exchange_flows
+from tidepeg.session import SHUFFLE_PARTITIONS, settings
 
+OTHER_SIZES = AS_IF_LARGE | {SHUFFLE_PARTITIONS: "7"}
 SIDES = "sides AS (SELECT *, unnest([from_address, to_address]) AS address, unnest([true, false]) AS sent FROM paid)"
 
 
@@ -45,15 +48,17 @@ def test_classifier_covers_every_active_address(spark, tables):
     assert set(rows(classified, "predicted_type")) <= trained_types
 
 
-def test_classifier_recalls_held_out_types_without_seeing_them(spark, sample_tables):
+def test_classifier_recalls_held_out_types_without_seeing_them_in_any_session(spark, sample_tables, warehouse):
     inputs = Inputs(spark, sample_tables)
     transfers, labels = inputs["token_transfers"], inputs["address_labels"]
-    classified = classify_addresses(transfers, labels)
-    assert np.mean([recall for _, count, recall in rows(held_out_recall(classified)) if count >= 5]) >= 0.7
+    classified = suggest_address_types(transfers, labels, warehouse)
+    recalls = [recall for _, count, recall in rows(warehouse.read_report("held_out_recall")) if count >= 5]
+    assert np.mean(recalls) >= 0.7
 
     held_out = F.substring("address", -1, 1).isin(*HELD_OUT_ENDINGS)
     masked = labels.withColumn("label_type", F.when(held_out, "secret").otherwise(F.col("label_type")))
-    again = classify_addresses(transfers.repartition(5), masked)
+    with settings(spark, OTHER_SIZES):
+        again = classify_addresses(transfers.repartition(5), masked)
     assert rows(again, "address", "predicted_type") == rows(classified, "address", "predicted_type")
 
 
@@ -71,7 +76,8 @@ def test_segments_are_tight_and_repeatable(spark, tables):
                sum(if(sent, amount, 0)) AS sent_amount, sum(if(sent, 0, amount)) AS received_amount
         FROM sides WHERE address IS NOT NULL GROUP BY 1"""
     assert_same_table(segmented.drop("segment"), run_sql(tables, totals))
-    again = models.address_behaviour_segments(spark, tables)
+    with settings(spark, OTHER_SIZES):
+        again = models.address_behaviour_segments(spark, tables)
     assert rows(again, "address", "segment") == rows(segmented, "address", "segment")
     if found := rows(segmented):
         points = np.log1p([row[1:5] for row in found])
@@ -124,10 +130,10 @@ def test_forecast_covers_every_hour_that_follows_another(spark, tables):
     assert all(0 < forecast < np.inf for (forecast,) in rows(forecasts, "forecast"))
 
 
-def test_forecast_beats_the_previous_hour_without_looking_ahead(spark, sample_tables):
+def test_forecast_beats_the_previous_hour_without_looking_ahead(spark, sample_tables, warehouse):
     candles = Inputs(spark, sample_tables)["market_candles"]
-    forecasts = forecast_volume(candles, models.FORECAST_FROM)
-    [(_, error, naive_error)] = rows(forecast_errors(forecasts))
+    forecasts = backtest_volume_forecast(candles, warehouse, models.FORECAST_FROM)
+    [(_, error, naive_error)] = rows(warehouse.read_report("forecast_errors"))
     assert error <= 0.9 * naive_error
 
     hours = rows(forecasts, "date")
@@ -138,6 +144,16 @@ def test_forecast_beats_the_previous_hour_without_looking_ahead(spark, sample_ta
     assert rows(again.where(unaffected).drop("volume")) == rows(forecasts.where(unaffected).drop("volume"))
 
 
+@pytest.mark.parametrize("training_hours", [0, 11])
+def test_forecast_beats_the_previous_hour_with_hardly_any_training(spark, sample_tables, training_hours):
+    candles = Inputs(spark, sample_tables)["market_candles"]
+    early = F.timestamp_millis("timestamp") < instant(models.FORECAST_FROM)
+    few = candles.where(early).orderBy(*candles.columns).limit(training_hours)
+    forecasts = forecast_volume(candles.where(~early).union(few), models.FORECAST_FROM)
+    [(hours, error, naive_error)] = rows(forecast_errors(forecasts))
+    assert hours >= 500 and error <= 0.95 * naive_error
+
+
 def test_regimes_cover_each_history_once(spark, tables):
     spans = f"WITH {RATE_VALUES} SELECT series_id, min(date), max(date), count(*) FROM rates GROUP BY 1"
     columns = ("series_id", "period_no", "regime", "start_date", "end_date", "observations")
@@ -176,8 +192,9 @@ def test_flows_by_regime_equal_a_day_by_day_lookup(spark, tables):
         for day, net in net_inflows:
             if periods[0][1] <= day <= periods[-1][2]:
                 days[name, max(period for period in periods if period[1] <= day)[3]].append(net)
-    expected = [(*key, len(nets), pytest.approx(np.mean(nets), abs=1e-6)) for key, nets in sorted(days.items())]
-    assert rows(regime_exchange_flows(spark, tables).drop("net_inflow_deviation")) == expected
+    figures = {key: (np.mean(nets), np.std(nets, ddof=1) if nets[1:] else None) for key, nets in days.items()}
+    expected = [pytest.approx((*key, len(days[key]), *figures[key]), abs=1e-6) for key in sorted(days)]
+    assert rows(regime_exchange_flows(spark, tables)) == expected
 
 
 def test_every_payment_gets_a_finite_anomaly_score(spark, tables):

@@ -85,7 +85,8 @@ def _predict_types(training: DataFrame, active: DataFrame) -> DataFrame:
     # Rare types weigh as much in total as common ones. Whole weights add up exactly, whatever the order.
     weights = F.lit([round(10 * max(sizes.values()) / size) for size in sizes.values()])
     label = (F.array_position(types, F.col("known_type")) - 1).cast("int")
-    examples = in_fixed_layout(training, "address").withColumns({"label": label, "weight": F.get(weights, label)})
+    weighted = training.withColumns({"label": label, "weight": F.get(weights, label)})
+    examples = in_fixed_layout(weighted, "address", sum(sizes.values()))
     forest = RandomForestClassifier(weightCol="weight", numTrees=30, maxDepth=7, seed=SEED).fit(examples)
     return forest.transform(active).withColumn("predicted_type", F.get(types, F.col("prediction").cast("int")))
 

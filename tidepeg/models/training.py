@@ -7,8 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidepeg.scratch import cached
-from tidepeg.session import fixed_partitions
+from tidepeg.scratch import Staged, cached
 
 Centres = list[tuple[float, ...]]
 
@@ -17,10 +16,15 @@ SEED = 7
 # Fitted numbers are rounded to this many places, which hides the order in which tasks added them up.
 PARAMETER_PLACES = 6
 
+_ROWS_PER_PARTITION = 100_000
 
-def in_fixed_layout(rows: DataFrame, key: str) -> DataFrame:
-    """Partition and order rows by a unique key. A seed repeats its draws only over the same layout."""
-    return rows.repartition(fixed_partitions(rows.sparkSession), key).sortWithinPartitions(key)
+
+def in_fixed_layout(rows: DataFrame, key: str, count: int) -> DataFrame:
+    """Partition and order so many rows by a unique key.
+
+    A seed repeats its draws only over the same layout, so that depends on the rows and on nothing in the session.
+    """
+    return rows.repartition(count // _ROWS_PER_PARTITION + 1, key).sortWithinPartitions(key)
 
 
 def learn_centres(rows: DataFrame, point: Sequence[Column], count: int, cell_size: float) -> Centres:
@@ -30,11 +34,12 @@ def learn_centres(rows: DataFrame, point: Sequence[Column], count: int, cell_siz
     Every row takes part, but the data is read once and the iterations do not slow down as it grows.
     """
     cell = F.array(*[F.rint(coordinate / cell_size) * cell_size for coordinate in point]).alias("cell")
-    cells = in_fixed_layout(rows.groupBy(cell).count(), "cell").withColumn("features", array_to_vector("cell"))
-    with cached(cells):
-        if cells.isEmpty():
+    with Staged(rows.groupBy(cell).count()) as grid:
+        if not grid.rows:
             return []
-        model = KMeans(k=count, weightCol="count", seed=SEED, maxIter=100, tol=cell_size / 10).fit(cells)
+        cells = in_fixed_layout(grid.frame, "cell", grid.rows).withColumn("features", array_to_vector("cell"))
+        with cached(cells):
+            model = KMeans(k=count, weightCol="count", seed=SEED, maxIter=100, tol=cell_size / 10).fit(cells)
     return sorted(tuple(centre.round(PARAMETER_PLACES).tolist()) for centre in model.clusterCenters())
 
 

@@ -3,21 +3,23 @@
 import math
 from datetime import datetime
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidepeg.functions.numbers import total
 from tidepeg.functions.times import instant
 from tidepeg.models.training import PARAMETER_PLACES
 from tidepeg.operators.bars import MARKET, latest_candles
-from tidepeg.scratch import Staged
+from tidepeg.scratch import stage
 
 _LOOKBACK_HOURS = (3, 6, 24, 168)
 _DAILY_HARMONICS = (1, 2)
-_MIN_EXAMPLES = 30
-# No forecast is further than this from the previous hour, in natural logarithms.
-_MAX_STEP = 10.0
+_SIGNALS = len(_LOOKBACK_HOURS) + 2 * len(_DAILY_HARMONICS) + 1
+# The correction is held back as if so many further examples had called for none.
+_RIDGE = 30
+# The logarithms within which a double is positive and finite.
+_LOG_RANGE = (-744.0, 709.0)
 
 
 def _examples(candles: DataFrame) -> DataFrame:
@@ -30,38 +32,40 @@ def _examples(candles: DataFrame) -> DataFrame:
     pulls = [F.avg("level").over(history.rangeBetween(-hours, -1)) - F.log(previous) for hours in _LOOKBACK_HOURS]
     time_of_day = F.hour("date") * (2 * math.pi / 24)
     cycle = [wave(harmonic * time_of_day) for harmonic in _DAILY_HARMONICS for wave in (F.sin, F.cos)]
+    signals = F.array(*pulls, *cycle, F.lit(1.0))
     return (
         latest_candles(candles)
         .where(F.col("volume") > 0)
         .withColumns({"hour": F.floor(F.unix_seconds("date") / 3600), "level": F.log("volume")})
-        .select(*MARKET, "date", "volume", previous.alias("previous_volume"), F.array(*pulls, *cycle).alias("signals"))
+        .select(*MARKET, "date", "volume", previous.alias("previous_volume"), signals.alias("signals"))
         .dropna(subset="previous_volume")
         .withColumn("step", F.log("volume") - F.log("previous_volume"))
     )
 
 
-def _learn_step(training: DataFrame, size: int) -> Column:
-    """The step that a ridge regression expects. The fewer the examples, the closer it stays to no change."""
-    regression = LinearRegression(labelCol="step", solver="normal", regParam=_MIN_EXAMPLES / size)
-    model = regression.fit(training.withColumn("features", array_to_vector("signals")))
-    weights = model.coefficients.toArray().round(PARAMETER_PLACES).tolist()
-    step = round(model.intercept, PARAMETER_PLACES) + sum(F.col("signals")[i] * w for i, w in enumerate(weights))
-    return F.greatest(F.least(step, F.lit(_MAX_STEP)), F.lit(-_MAX_STEP))
+def _learn_weights(moments: list[float]) -> list[float]:
+    """The weight of each signal, from the sums of products of all signals with all signals and the step.
 
+    Without any examples the forecast is the mean of the recent levels. A ridge regression corrects that the more,
+    the more examples there are.
+    """
+    products = np.reshape(moments, (_SIGNALS, _SIGNALS + 1))
+    gram, with_step = products[:, :-1], products[:, -1]
+    smoothing = (np.arange(_SIGNALS) < len(_LOOKBACK_HOURS)) / len(_LOOKBACK_HOURS)
+    correction = np.linalg.solve(gram + _RIDGE * np.eye(_SIGNALS), with_step - gram @ smoothing)
+    return (smoothing + correction).round(PARAMETER_PLACES).tolist()
 
-def forecast_volume(candles: DataFrame, test_from: datetime) -> DataFrame:
-    """Learn from the hours before ``test_from`` and forecast each later hour from the candles before it.
 
-    With too little history to learn from, the forecast repeats the previous hour.
-    """
+def forecast_volume(candles: DataFrame, test_from: datetime) -> DataFrame:
+    """Learn from the hours before ``test_from``, however few, and forecast each later one from those before it."""
     is_training = F.col("date") < instant(test_from)
-    step = F.when(is_training, F.col("step"))
-    examples = Staged(_examples(candles), size=F.count(step), deviation=F.stddev_pop(step))
-    size = examples.metrics["size"]
-    learnable = size >= _MIN_EXAMPLES and examples.metrics["deviation"] > 1e-6
-    expected_step = _learn_step(examples.frame.where(is_training), size) if learnable else F.lit(0.0)
-    forecast = (F.col("previous_volume") * F.exp(expected_step)).alias("forecast")
-    return examples.frame.where(~is_training).select(*MARKET, "date", "volume", "previous_volume", forecast)
+    signals = [F.col("signals")[number] for number in range(_SIGNALS)]
+    examples = stage(_examples(candles))
+    moments = F.array(*[total(a * b) for a in signals for b in [*signals, F.col("step")]])
+    weights = _learn_weights(examples.where(is_training).agg(moments).first()[0])
+    level = F.log("previous_volume") + sum(signal * weight for signal, weight in zip(signals, weights, strict=True))
+    forecast = F.exp(F.least(F.greatest(level, F.lit(_LOG_RANGE[0])), F.lit(_LOG_RANGE[1]))).alias("forecast")
+    return examples.where(~is_training).select(*MARKET, "date", "volume", "previous_volume", forecast)
 
 
 def forecast_errors(forecasts: DataFrame) -> DataFrame:

@@ -5,13 +5,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tidepeg import Inputs, Warehouse
-from tidepeg.models.address_types import classify_addresses, held_out_recall
 from tidepeg.models.anomalies import score_transfers
 from tidepeg.models.rate_fits import curve_factors, mean_reversion
 from tidepeg.models.regimes import detect_regimes
 from tidepeg.models.segments import segment_addresses
-from tidepeg.models.volume_forecast import forecast_errors, forecast_volume
 from tidepeg.operators.series import rate_values
+from tidepeg.plans.models import backtest_volume_forecast, suggest_address_types
 from tidepeg.queries.fragments import RATE_VALUES
 
 FORECAST_FROM = datetime(2024, 3, 1)
@@ -20,9 +19,7 @@ FORECAST_FROM = datetime(2024, 3, 1)
 def address_type_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """A suggested service type for every active address. The recall on held-out addresses is reported."""
     inputs = Inputs(spark, data_dir)
-    classified = classify_addresses(inputs["token_transfers"], inputs["address_labels"])
-    Warehouse.fresh(spark).report("held_out_recall", held_out_recall(classified))
-    return classified
+    return suggest_address_types(inputs["token_transfers"], inputs["address_labels"], Warehouse.fresh(spark))
 
 
 def address_behaviour_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,9 +35,7 @@ def transfer_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-hour-ahead volume forecasts from March 2024 on. Their error is reported beside the naive one."""
-    forecasts = forecast_volume(Inputs(spark, data_dir)["market_candles"], FORECAST_FROM)
-    Warehouse.fresh(spark).report("forecast_errors", forecast_errors(forecasts))
-    return forecasts
+    return backtest_volume_forecast(Inputs(spark, data_dir)["market_candles"], Warehouse.fresh(spark), FORECAST_FROM)
 
 
 def yield_curve_factors(spark: SparkSession, data_dir: str) -> DataFrame:
