@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_table, at, frame, rows, run_sql, stopped_after_writing
+from tests.support import assert_same_table, at, data_files, frame, rows, run_sql, stopped_after_writing
 from tidepeg import Inputs
 from tidepeg.plans.wallets import registry_table, seed_registry
 from tidepeg.queries import streams
@@ -121,6 +121,31 @@ def test_a_late_transfer_unites_sessions_across_midnight(feed, warehouse):
     assert rows(stored) == [("0xa", at("2024-01-01 23:40"), at("2024-01-02 00:40"), 3, 3.0)]
 
 
+def test_a_late_transfer_rewrites_only_its_own_day(feed, warehouse):
+    table = transfers.sessions_table(warehouse)
+    pay(feed, *[(f"2024-01-{day} 12:00", "0xa", "0xb") for day in range(10, 15)])
+    transfers.track_sessions(feed.stream(), warehouse).awaitTermination()
+    before = data_files(table.path)
+    pay(feed, ("2024-01-11 08:00", "0xnew", "0xb"), ("2024-01-11 12:10", "0xa", "0xb"))
+    transfers.track_sessions(feed.stream(), warehouse).awaitTermination()
+    assert {file.parent.name for file in before ^ data_files(table.path)} == {"end_day=2024-01-11"}
+    assert table.read().count() == 6
+
+
+def test_labels_are_read_once_however_many_batches_follow(feed, warehouse):
+    labels = warehouse.table("labels", SCHEMAS["address_labels"])
+    labels.write(frame(feed.spark, "address_labels", [("0xB", "shop")]))
+    pay(feed, ("2024-01-01 10:00", "0xa", "0xb"))
+    query = transfers.label_arrivals(feed.stream(), labels.read(), warehouse, StreamOptions(every="100 milliseconds"))
+    try:
+        labels.write(frame(feed.spark, "address_labels", []), "replace")
+        pay(feed, ("2024-01-01 11:00", "0xa", "0xb"))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows(transfers.live_flows_table(warehouse).read(), "to_entity") == [("shop",)] * 2
+
+
 def test_a_lateness_bound_releases_state_and_keeps_rows_within_it(feed, warehouse):
     pay(feed, ("2024-01-01 10:00", "0xold", "0xolder"), ("2024-01-09 10:30", "0xb", "0xc"))
     options = StreamOptions(every="100 milliseconds", max_lateness="2 days", state_partitions=2)
@@ -134,4 +159,4 @@ def test_a_lateness_bound_releases_state_and_keeps_rows_within_it(feed, warehous
     assert rows(transfers.pass_through_table(warehouse).read(), "address", "delay_seconds") == [("0xb", 1800)]
     operators = [operator for progress in query.recentProgress for operator in progress.stateOperators]
     released = {operator.operatorName for operator in operators if operator.numRowsRemoved}
-    assert released == {"dedupe", "symmetricHashJoin"}
+    assert released == {operator.operatorName for operator in operators} == {"dedupe"}

@@ -67,16 +67,35 @@ def excluding(transfers: DataFrame, members: DataFrame, side: Side) -> DataFrame
     return describe_side(transfers, members, side, "left_anti")
 
 
+def label_counts(labels: DataFrame) -> DataFrame:
+    """Each lower-case ``address`` and ``label`` once, with the ``count`` of its rows."""
+    return by_address(labels).groupBy("address", "label").count()
+
+
+def involved(details: DataFrame, transfers: DataFrame, *ends: str) -> DataFrame:
+    """The rows of a table by lower-case ``address`` that some transfers have at one of these ends.
+
+    For a small batch of transfers this only scans the table, where an outer join would shuffle all of it.
+    """
+    parties = transfers.select(F.explode(F.array(*map(F.lower, ends))).alias("address")).distinct()
+    return lookup(details, parties, ["address"], "left_semi")
+
+
 def label_transfers(transfers: DataFrame, labels: DataFrame) -> DataFrame:
     """Turn transfers into flows: one row per transfer, label row of its sender and label row of its receiver.
 
     Every label is shown, so sums over flows count a transfer once per label; ``entities`` avoids that. Addresses
     keep their spelling, the time is renamed to ``date`` and the amount to ``usdt_amount``.
+    """
+    return label_with_counts(transfers, label_counts(labels))
+
+
+def label_with_counts(transfers: DataFrame, names: DataFrame) -> DataFrame:
+    """``label_transfers`` with labels that ``label_counts`` has prepared.
 
     Repeated label rows are joined as one and multiplied out afterwards, because Spark cannot split a hot key on
     the optional side of an outer join.
     """
-    names = by_address(labels).groupBy("address", "label").count()
     for side in ("from", "to"):
         keyed = transfers.withColumn("address", F.lower(f"{side}_address"))
         transfers = (

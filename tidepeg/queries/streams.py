@@ -72,7 +72,7 @@ def stream_pass_through_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts for addresses that passed on exactly the USDT they had received within the hour."""
     warehouse = Warehouse.fresh(spark)
     _replay_transfers(Inputs(spark, data_dir), lambda stream: transfers.alert_pass_through(stream, warehouse))
-    return transfers.pass_through_table(warehouse).read()
+    return transfers.pass_through_table(warehouse).read().drop("batch_id")
 
 
 STREAM_PASS_THROUGH_MATCH_SQL = f"""

@@ -7,20 +7,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidepeg.functions.times import HOUR, MICROSECOND, seconds_between
-from tidepeg.operators.labels import describe_side, entities, label_transfers
+from tidepeg.operators.joins import lookup, pair_join
+from tidepeg.operators.labels import describe_side, entities, involved, label_counts, label_with_counts
 from tidepeg.operators.sessions import as_sessions, merge_sessions
-from tidepeg.operators.transfers import TRANSFER_KEY, of_token, payments
-from tidepeg.scratch import Staged
+from tidepeg.operators.transfers import ENDS, TRANSFER_KEY, legs, of_token, payments
+from tidepeg.scratch import Staged, stage
 from tidepeg.sinks.table import Table
 from tidepeg.sinks.warehouse import Warehouse
-from tidepeg.sources.inputs import conform
-from tidepeg.streaming.runtime import UNTIL_CAUGHT_UP, StreamOptions, start, store_batches, watermarked
+from tidepeg.streaming.runtime import UNTIL_CAUGHT_UP, StreamOptions, store_batches, watermarked
 
 SESSION_GAP = timedelta(minutes=30)
 
-# How many times wider than the matching time limit a pass-through slot is.
-_SLOT_WIDTHS = 4
-
 
 def _first_deliveries(transfers: DataFrame, options: StreamOptions, *columns: str) -> DataFrame:
     """Each transfer once. State holds only its key and its time, by which a watermark can release it."""
@@ -41,11 +38,11 @@ def live_flows_table(warehouse: Warehouse) -> Table:
 def label_arrivals(
     transfers: DataFrame, labels: DataFrame, warehouse: Warehouse, options: StreamOptions = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
-    """Append arriving USDT transfers, labelled, to the live flow table. A batch that comes again replaces itself."""
-    table = live_flows_table(warehouse)
+    """Append arriving USDT transfers, with the labels as of this start. A batch that comes again replaces itself."""
+    table, names = live_flows_table(warehouse), stage(label_counts(labels))
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        flows = label_transfers(batch, labels).withColumn("batch_id", F.lit(batch_id))
+        flows = label_with_counts(batch, involved(names, batch, *ENDS)).withColumn("batch_id", F.lit(batch_id))
         table.write(flows, "replace_partitions", clustered=True)
 
     rows = _first_deliveries(of_token(transfers), options, "from_address", "to_address", "amount")
@@ -66,7 +63,7 @@ def track_hourly_inflow(
     transfers: DataFrame, labels: DataFrame, warehouse: Warehouse, options: StreamOptions = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
     """Keep the hourly USDT inflow of every entity current. A late transfer corrects the hour it belongs to."""
-    table = hourly_inflow_table(warehouse)
+    table, owners = hourly_inflow_table(warehouse), stage(entities(labels))
 
     def add_up(rows: DataFrame) -> DataFrame:
         # A stored hour that already bears this batch's id includes the batch, and is the larger of the two rows.
@@ -78,7 +75,7 @@ def track_hourly_inflow(
 
     def store(batch: DataFrame, batch_id: int) -> None:
         hours = (
-            describe_side(batch, entities(labels), "to", "inner")
+            describe_side(batch, owners, "to", "inner")
             .groupBy(F.col("to_entity").alias("entity"), F.date_trunc("hour", "block_timestamp").alias("hour_start"))
             .agg(F.count("*").alias("transfers"), F.sum("amount").alias("inflow"), F.max("amount").alias("largest"))
         )
@@ -90,7 +87,7 @@ def track_hourly_inflow(
 
 
 def sessions_table(warehouse: Warehouse) -> Table:
-    """Sessions by the day they end on, so that a batch leaves alone all that ended before its earliest transfer."""
+    """Sessions by the day they end on, so that a batch rewrites only the days of the sessions that it changes."""
     schema = "address string, first_at timestamp, last_at timestamp, transfers bigint, volume double, end_day date"
     return warehouse.table("sender_sessions", schema, ("end_day",))
 
@@ -109,28 +106,48 @@ def track_sessions(
     journal = warehouse.table(f"{table.name}_journal", f"{table.schema}, batch_id bigint, part int", ("part",))
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        first_day = batch.agg(F.to_date(F.min("block_timestamp") - F.lit(gap))).first()[0]
-        reopened = table.read().where(F.col("end_day") >= first_day)
         if journal.read().where(F.col("batch_id") == batch_id).isEmpty():
-            merged = merge_sessions(reopened.drop("end_day").unionByName(as_sessions(batch)), gap)
-            entry = {"end_day": F.to_date("last_at"), "batch_id": F.lit(batch_id), "part": F.lit(0)}
-            journal.write(merged.withColumns(entry), "replace_partitions", clustered=True)
-        sessions = journal.read()
-        vacated = reopened.select("end_day").distinct().exceptAll(sessions.select("end_day")).collect()
-        table.write(sessions, "replace_partitions")
-        for partition in vacated:
-            table.empty_partition(partition.asDict())
+            with Staged(_session_changes(table.read(), batch, gap)) as changes:
+                entry = {"batch_id": F.lit(batch_id), "part": F.lit(0)}
+                entries = _changed_days(table, changes.frame).withColumns(entry)
+                journal.write(entries, "replace_partitions", clustered=True)
+        table.write(journal.read().dropna(subset="address"), "replace_partitions")
+        days = journal.read().groupBy("end_day").agg(F.count("address").alias("sessions"))
+        for vacated in days.where("sessions = 0").collect():
+            table.empty_partition(vacated.asDict())
 
     rows = _first_deliveries(payments(transfers).dropna(subset="from_address"), options, "from_address", "amount")
     return store_batches(rows, warehouse, table, options, store)
 
 
+def _session_changes(stored: DataFrame, batch: DataFrame, gap: timedelta) -> DataFrame:
+    """The stored sessions that a batch can reach, marked ``superseded``, and the sessions that take their place."""
+    time = F.col("block_timestamp")
+    reach = batch.groupBy(F.col("from_address").alias("address")).agg(
+        (F.min(time) - F.lit(gap)).alias("since"), (F.max(time) + F.lit(gap)).alias("until")
+    )
+    recent = stored.where(F.col("end_day") >= batch.agg(F.to_date(F.min(time) - F.lit(gap))).first()[0])
+    reached = lookup(recent, reach, ["address"], "inner").where("last_at >= since and first_at <= until")
+    reached = reached.drop("since", "until", "end_day")
+    merged = merge_sessions(reached.unionByName(as_sessions(batch)), gap)
+    changes = merged.withColumn("superseded", F.lit(False)).unionByName(reached.withColumn("superseded", F.lit(True)))
+    return changes.withColumn("end_day", F.to_date("last_at"))
+
+
+def _changed_days(table: Table, changes: DataFrame) -> DataFrame:
+    """The new content of the days that change, and for each of them a row without an address in case it has none."""
+    kept = lookup(table.partitions_of(changes), changes.where("superseded"), ["address", "first_at"], "left_anti")
+    sessions = kept.unionByName(changes.where("not superseded").drop("superseded"))
+    return sessions.unionByName(changes.select("end_day").distinct(), allowMissingColumns=True)
+
+
 def pass_through_table(warehouse: Warehouse) -> Table:
-    """One alert per pair of an incoming and an outgoing transfer."""
+    """One alert per pair of an incoming and an outgoing transfer, under the batch that brought the later of the two."""
     return warehouse.table(
         "pass_through_alerts",
         "address string, in_tx_hash string, in_event_index bigint, out_tx_hash string, out_event_index bigint,"
-        " amount double, delay_seconds bigint",
+        " amount double, delay_seconds bigint, batch_id bigint",
+        ("batch_id",),
     )
 
 
@@ -139,30 +156,46 @@ def alert_pass_through(
 ) -> StreamingQuery:
     """Append an alert whenever an address sends exactly an amount of USDT that it received shortly before.
 
-    This is a stream-to-stream join, so either transfer may arrive first. Its key holds the amount and a time slot
-    as well as the address, which spreads a hot wallet over all tasks and compares only near matches.
+    Either transfer may arrive first. Earlier payments wait in a table instead of in the state of a join, so a batch
+    reads only those near its own times, and a hot wallet that moves one round amount is shared among many tasks.
     """
     table = pass_through_table(warehouse)
+    seen = warehouse.table(
+        "pass_through_payments",
+        "tx_hash string, event_index bigint, block_timestamp timestamp, from_address string, to_address string,"
+        " amount double, batch_id bigint",
+        ("batch_id",),
+    )
 
-    def side(prefix: str, address: str, reach: timedelta) -> DataFrame:
-        """Each transfer under the slots from its time to ``reach`` later. Slots are wide, so most need only one."""
-        times = (F.col("block_timestamp"), F.col("block_timestamp") + F.lit(reach))
-        slots = [F.floor(F.unix_micros(time) / (_SLOT_WIDTHS * within // MICROSECOND)) for time in times]
-        return _first_deliveries(payments(transfers).dropna(subset=address), options, address, "amount").select(
-            F.col(address).alias("address"),
-            "amount",
-            F.explode(F.sequence(*slots)).alias("slot"),
-            *[F.col(name).alias(f"{prefix}_{name}") for name in (*TRANSFER_KEY, "block_timestamp")],
-        )
-
-    received, sent = side("in", "to_address", within), side("out", "from_address", timedelta())
-    came, went = F.col("in_block_timestamp"), F.col("out_block_timestamp")
-    same = [F.col(f"received.{name}") == F.col(f"sent.{name}") for name in ("address", "amount", "slot")]
-    alerts = (
-        received.alias("received")
-        .join(sent.alias("sent"), [*same, went > came, went <= came + F.lit(within)])
-        .select("received.*", *[f"out_{name}" for name in (*TRANSFER_KEY, "block_timestamp")])
-        .withColumn("delay_seconds", seconds_between("in_block_timestamp", "out_block_timestamp"))
+    def store(batch: DataFrame, batch_id: int) -> None:
+        time = F.col("block_timestamp")
+        bounds = batch.agg(F.unix_micros(F.min(time) - F.lit(within)), F.unix_micros(F.max(time) + F.lit(within)))
+        near = time.between(*[F.timestamp_micros(F.lit(bound)) for bound in bounds.first()])
+        earlier = seen.read().where((F.col("batch_id") < batch_id) & near).drop("batch_id")
+        for target, rows in ((table, _pass_throughs(batch, earlier, within)), (seen, batch.sortWithinPartitions(time))):
+            target.write(rows.withColumn("batch_id", F.lit(batch_id)), "replace_partitions", clustered=True)
+
+    paid = _first_deliveries(payments(transfers), options, *ENDS, "amount")
+    return store_batches(paid, warehouse, table, options, store)
+
+
+def _pass_throughs(batch: DataFrame, earlier: DataFrame, within: timedelta) -> DataFrame:
+    """The pairs with at least one payment in the batch. A pair wholly in it is found from its incoming end."""
+    leg, outgoing = F.struct(*TRANSFER_KEY, "block_timestamp"), F.col("outgoing")
+    slot = F.floor(F.unix_micros("block_timestamp") / (within // MICROSECOND))
+    partner_slots = F.explode(F.array(slot, slot + F.when(outgoing, -1).otherwise(1)))
+    new = legs(batch).select("party", "amount", outgoing, partner_slots.alias("slot"), leg.alias("own"))
+    same_amount = lookup(earlier, batch.select("amount").distinct(), ["amount"], "left_semi")
+    partners = legs(batch).where(outgoing).unionByName(legs(same_amount))
+    offered = partners.select("party", "amount", (~outgoing).alias("outgoing"), slot.alias("slot"), leg.alias("other"))
+
+    came, went = (F.when(side, F.col("other")).otherwise(F.col("own")) for side in (outgoing, ~outgoing))
+    came_at, went_at = came["block_timestamp"], went["block_timestamp"]
+    pairs = pair_join(new, offered, ["party", "amount", "outgoing", "slot"])
+    return pairs.where((went_at > came_at) & (went_at <= came_at + F.lit(within))).select(
+        F.col("party").alias("address"),
+        *[came[name].alias(f"in_{name}") for name in TRANSFER_KEY],
+        *[went[name].alias(f"out_{name}") for name in TRANSFER_KEY],
+        "amount",
+        seconds_between(came_at, went_at).alias("delay_seconds"),
     )
-    writer = conform(alerts, table.schema).writeStream.format(table.format).option("path", table.path)
-    return start(writer, warehouse, table, options)

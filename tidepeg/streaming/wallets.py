@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tidepeg.operators.labels import by_address, involved
 from tidepeg.operators.wallets import DEFAULT_SEARCH, WalletSearch, named_wallets, receipts, unregistered
+from tidepeg.scratch import stage
 from tidepeg.sinks.table import Table
 from tidepeg.sinks.warehouse import Warehouse
 from tidepeg.streaming.runtime import UNTIL_CAUGHT_UP, StreamOptions, store_batches
@@ -32,14 +34,18 @@ def discover_wallets(
 ) -> StreamingQuery:
     """Add each of the exchange's wallets to the registry, once, as soon as a transaction shows it to be active.
 
-    The two tables are all the state there is, and neither is ever rewritten, so a transaction may be any age.
+    The two tables are all the state there is, and neither is ever rewritten, so a transaction may be any age. The
+    labels are read once per start.
     """
-    table = sightings_table(warehouse)
+    table, candidates = sightings_table(warehouse), stage(named_wallets(labels, search))
+
+    def not_yet_registered(wallets: DataFrame, batch: DataFrame) -> DataFrame:
+        return unregistered(wallets, involved(by_address(registry.read()), batch, "to_address"))
 
     def sightings(batch: DataFrame, earlier: DataFrame) -> DataFrame:
-        known = earlier.groupBy("address").agg(F.min("first_seen").alias("known"))
-        seen = named_wallets(labels, search).join(receipts(batch, search), "address").join(known, "address", "left")
-        new = unregistered(seen.where(F.col("known").isNull()), registry.read())
+        known = involved(earlier, batch, "to_address").groupBy("address").agg(F.min("first_seen").alias("known"))
+        seen = candidates.join(receipts(batch, search), "address").join(known, "address", "left")
+        new = not_yet_registered(seen.where(F.col("known").isNull()), batch)
         return new.unionByName(seen.where(F.col("first_seen") < F.col("known")))
 
     def store(batch: DataFrame, batch_id: int) -> None:
@@ -48,6 +54,6 @@ def discover_wallets(
         if table.read().where(this_batch).isEmpty():
             found = sightings(batch, table.read()).withColumn("batch_id", F.lit(batch_id))
             table.write(found, "replace_partitions", clustered=True)
-        registry.write(unregistered(table.read().where(this_batch), registry.read()))
+        registry.write(not_yet_registered(table.read().where(this_batch), batch))
 
     return store_batches(transactions.select("to_address", "block_timestamp"), warehouse, table, options, store)
