@@ -5,10 +5,20 @@ from datetime import date
 
 import pytest
 
-from tests.support import at, csv_lines, data_files, frame, rows, stopped_after_writing, stopped_before_writing
+from tests.support import (
+    at,
+    csv_lines,
+    data_files,
+    frame,
+    rows,
+    stopped_after_writing,
+    stopped_before_writing,
+    write_tables,
+)
 from tidepeg.plans import flows
 from tidepeg.plans.flows import FlowRequest
 from tidepeg.plans.revisions import arrival_days_table, daily_transfers_table, load_arrivals
+from tidepeg.queries.flows import flow_late_backfill
 
 REQUEST = FlowRequest(at("2024-01-01 00:30"), at("2024-01-02 01:30"), " new year ")
 HEADER = "date,tx_hash,from_address,from_entity,to_address,to_entity,usdt_amount"
@@ -122,3 +132,9 @@ def test_late_rows_reopen_their_day_exactly_once(spark, warehouse):
         (1, SECOND_DAY, 1, 1, 2.0, False),
         (2, FIRST_DAY, 2, 3, 6.0, True),
     ]
+
+
+@pytest.mark.parametrize(("months", "runs"), [((2, 3), [(2,), (3,)]), ((1, 3), [(1,), (3,)])])
+def test_a_run_without_arrivals_keeps_its_number(spark, tmp_path, months, runs):
+    arrivals = [("t", month, at("2024-01-01"), "0xa", "0xb", "USDT", 2.0, at(f"2024-0{month}-05")) for month in months]
+    assert rows(flow_late_backfill(spark, write_tables(tmp_path, {"token_transfers": arrivals})), "run_no") == runs

@@ -5,9 +5,11 @@ from datetime import date
 
 import pytest
 
-from tests.support import at, frame, rows
-from tidepeg.plans.revisions import revised_rates_table, upsert_rates
+from tests.support import at, data_files, frame, rows, write_tables
+from tidepeg.plans.revisions import RATE_PARTITIONS, revised_rates_table, upsert_rates
+from tidepeg.plans.spreads import direct_spreads, nested_spreads
 from tidepeg.plans.yields import PanelLayout, load_yields, yields_table
+from tidepeg.queries.rate_loads import yield_load_audit
 from tidepeg.sinks.audit import audit_table
 from tidepeg.sinks.table import WriteRefused
 
@@ -83,10 +85,41 @@ def test_revisions_merge_in_any_order(spark, warehouse, order):
     batches[1].append(("A", "?", "", late))
     for number in order:
         upsert_rates(frame(spark, "rate_observations", batches[number]), warehouse)
-    assert rows(revised_rates_table(warehouse).read().drop("series_id", "year")) == [
+    assert rows(revised_rates_table(warehouse).read().drop("series_id", *RATE_PARTITIONS)) == [
         (date(2023, 12, 31), 1.0, early, early),
         (day("01-02"), 2.0, early, late),
         (day("01-03"), None, early, late),
     ]
     assert rows(audit_table(warehouse).read(), "row_count") == [(3,)] * len(order)
     assert rows(warehouse.read_report("bad_dates/revised_rates"), "date") == [("?",)]
+
+
+def test_one_revision_rewrites_one_month_of_a_few_series(spark, warehouse):
+    fetched = [(f"S{n}", f"2024-0{month}-01", "1", at("2024-05-01")) for n in range(20) for month in (1, 2, 3)]
+    table = revised_rates_table(warehouse)
+    upsert_rates(frame(spark, "rate_observations", fetched), warehouse)
+    before = data_files(table.path)
+    upsert_rates(frame(spark, "rate_observations", [("S1", "2024-02-01", "2", at("2024-06-01"))]), warehouse)
+    (rewritten,) = data_files(table.path) - before
+    assert spark.read.parquet(str(rewritten)).count() <= 5 and table.read().count() == 60
+
+
+def test_the_audit_of_five_loads_with_a_skip_an_empty_success_and_a_failure(spark, tmp_path):
+    fetched = [("DGS10", when, "4") for when in ("2024-01-11", "2024-01-12", "2024-01-16")]
+    audit = yield_load_audit(spark, write_tables(tmp_path, {"rate_observations": fetched}))
+    assert rows(audit, "run_no", "start_date", "end_date", "row_count", "status") == [
+        (1, "1968-01-01", "2024-01-12", 2, "success"),
+        (2, "2024-01-13", "2024-01-12", 0, "skipped"),
+        (3, "2024-01-13", "2024-01-14", 0, "success"),
+        (4, "2024-01-13", "2025-04-08", 0, "failed"),
+        (5, "2024-01-13", "2025-04-08", 1, "success"),
+    ]
+    assert rows(audit.dropna(subset="error_message"), "run_no", "table_name") == [(4, "daily_treasury_yields")]
+
+
+@pytest.mark.parametrize(("compute", "skipped"), [(direct_spreads, [2, 3, 4]), (nested_spreads, [3, 4])])
+def test_skipped_pairs_are_reported(spark, observations, warehouse, compute, skipped):
+    pairs = [(1, "DGS10", "DGS2"), (2, "DGS10_DGS2_spread", "DGS2"), (3, "DGS10", "SILENT"), (4, None, "DGS2")]
+    computed = compute(observations, frame(spark, "spread_pairs", pairs), warehouse)
+    assert rows(warehouse.read_report("skipped_pairs")) == [pair for pair in pairs if pair[0] in skipped]
+    assert {pair_id for (pair_id,) in rows(computed, "pair_id")} == {1, 2} - set(skipped)

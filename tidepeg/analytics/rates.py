@@ -1,13 +1,26 @@
-"""Statistics of rate series. Each takes ``values``: one row per series and date, as ``rate_values`` gives them."""
+"""Statistics of rate series. ``values`` has one row per series and date, as ``rate_values`` gives them."""
+
+from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidepeg.functions.numbers import correlation, varies
+from tidepeg.functions.times import instant
 from tidepeg.operators.joins import lookup
 from tidepeg.operators.ordering import with_runs
-from tidepeg.operators.series import TEN_YEAR_YIELD, by_date, change, move
-from tidepeg.operators.spreads import pair_spreads
+from tidepeg.operators.series import (
+    CORE_SERIES,
+    FIRST_DAY,
+    TEN_YEAR_YIELD,
+    by_date,
+    change,
+    move,
+    series_columns,
+    typed_observations,
+)
+from tidepeg.operators.spreads import CORE_SPREADS, add_spreads, pair_spreads
 from tidepeg.scratch import stage
 
 
@@ -74,3 +87,26 @@ def inversions(values: DataFrame, pairs: DataFrame) -> DataFrame:
         )
         .drop("run")
     )
+
+
+def vintages(
+    observations: DataFrame,
+    moments: Sequence[datetime],
+    series_ids: Sequence[str] = CORE_SERIES,
+    spreads: Sequence[tuple[str, str]] = CORE_SPREADS,
+) -> DataFrame:
+    """The panel of filled rates and their spreads as it was known at each moment, ``as_of``, from raw observations.
+
+    The latest fetch up to then wins, even with a null, and within one fetch the greatest value.
+    """
+    as_of, fetched = F.col("as_of"), F.col("fetched_at")
+    so_far = Window.partitionBy("as_of", "series_id").orderBy("date")
+    filled = (
+        typed_observations(observations.where(F.col("series_id").isin(*series_ids)))
+        .withColumn("as_of", F.explode(F.array_distinct(F.array(*map(instant, moments)))))
+        .where((fetched <= as_of) & F.col("date").between(FIRST_DAY, F.to_date(as_of)))
+        .groupBy("as_of", "series_id", "date")
+        .agg(F.max(F.struct(fetched, "value"))["value"].alias("value"))
+        .withColumn("value", F.last("value", ignorenulls=True).over(so_far))
+    )
+    return add_spreads(filled.groupBy("as_of", "date").agg(*series_columns(series_ids)), spreads)

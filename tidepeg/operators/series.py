@@ -7,7 +7,7 @@ has, a window over it therefore sees no more than the calendar has days.
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tidepeg.functions.parsing import decimal_number, iso_date
@@ -33,6 +33,11 @@ def move(column: str = "value") -> Column:
     return F.round(change(column), 6)
 
 
+def series_list(spark: SparkSession, series_ids: Sequence[str]) -> DataFrame:
+    """Some ids as a table of ``series_id``."""
+    return spark.range(1).select(F.explode(F.lit(list(series_ids)).cast("array<string>")).alias("series_id"))
+
+
 def raw_series(observations: DataFrame, series_id: str, start: date, end: date) -> DataFrame:
     """One series exactly as fetched, between two dates compared as text."""
     wanted = (F.col("series_id") == series_id) & F.col("date").between(start.isoformat(), end.isoformat())

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tidepeg.operators.asof import carry_forward
 from tidepeg.operators.joins import lookup
+from tidepeg.operators.series import series_list
 from tidepeg.scratch import Staged, stage
 
 log = logging.getLogger(__name__)
@@ -45,11 +46,20 @@ def _operands(pairs: DataFrame) -> DataFrame:
     return pairs.dropna(subset=["long_id", "short_id"]).select("pair_id", _spread_name(), sides)
 
 
+def named_series(pairs: DataFrame, always: Sequence[str] = ()) -> DataFrame:
+    """Every ``series_id`` on either side of a pair, even the name of a spread, plus those that are always wanted."""
+    named = pairs.select(F.explode(F.array("long_id", "short_id")).alias("series_id")).dropna()
+    return named.union(series_list(pairs.sparkSession, always)) if always else named
+
+
 def requested_series(pairs: DataFrame, always: Sequence[str]) -> DataFrame:
     """The series that the pairs name directly, plus those that are always wanted."""
-    named = pairs.select(F.explode(F.array("long_id", "short_id")).alias("series_id"))
-    fixed = pairs.sparkSession.range(1).select(F.explode(F.lit(list(always))).alias("series_id"))
-    return named.where(~F.col("series_id").endswith(SPREAD_SUFFIX)).unionByName(fixed)
+    return named_series(pairs, always).where(~F.col("series_id").endswith(SPREAD_SUFFIX))
+
+
+def of_named_series(rows: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The rows of the series that some pair names, so that no other series need be cleaned."""
+    return lookup(rows, named_series(pairs).distinct(), ["series_id"], "left_semi")
 
 
 def check_pairs(pairs: DataFrame, series: DataFrame) -> DataFrame:

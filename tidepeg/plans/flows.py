@@ -2,11 +2,12 @@
 
 import logging
 import math
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tidepeg.functions.text import folder_name, tag_label
@@ -49,6 +50,14 @@ class FlowRequest:
     upload: bool = True
 
 
+@dataclass(frozen=True)
+class _Delivery:
+    """How many rows were exported, and the ``row_count`` of each chunk for those who need it."""
+
+    rows: int
+    chunks: DataFrame
+
+
 def flow_tables(warehouse: Warehouse) -> Table:
     """All flow tables, one folder each, so that a single write can feed any number of them."""
     schema = f"{FLOW_SCHEMA}, table string, {_FOLDER_SCHEMA}"
@@ -76,7 +85,8 @@ def load_flow_period(transfers: DataFrame, labels: DataFrame, warehouse: Warehou
     """Export a period's flows as a whole, append them to the request's table and return their number."""
     route = _request_route(request, daily=False)
     rows = in_period(of_token(transfers), request.start, request.end).withColumns(route)
-    count = sum(chunk.row_count for chunk in _deliver(_chunked(rows), labels, warehouse, "append").collect())
+    with _delivered(_chunked(rows), labels, warehouse, "append") as delivery:
+        count = delivery.rows
     if not count:
         _export_empty(warehouse.spark.range(1).withColumns(route), warehouse)
     log.info("Flows tagged %r: %d rows", request.tag, count)
@@ -106,9 +116,10 @@ def load_flow_days(
         chunks = pending[first : first + chunks_per_job]
         rows = _chunked(in_period(of_token(transfers), chunks[0], min(chunks[-1] + DAY, end)).withColumns(route))
         wanted = rows.where(F.col("chunk_date").isin([chunk.date() for chunk in chunks]))
-        for _, chunk_date, count in sorted(_deliver(wanted, labels, warehouse, "replace_partitions").collect()):
-            log.info("Flows tagged %r, chunk %s: %d rows", request.tag, chunk_date, count)
-            counts[chunk_date] = count
+        with _delivered(wanted, labels, warehouse, "replace_partitions") as delivery:
+            for _, chunk_date, count in sorted(delivery.chunks.collect()):
+                log.info("Flows tagged %r, chunk %s: %d rows", request.tag, chunk_date, count)
+                counts[chunk_date] = count
     return counts
 
 
@@ -123,11 +134,9 @@ def run_flow_requests(typed: DataFrame, transfers: DataFrame, labels: DataFrame,
         {"table": folder_name(F.col("target_table")), "tag": folder_name(F.col("label")), "period": period}
     )
     rows = period_join(of_token(transfers), routes, F.col("block_timestamp"), F.col("start_ts"), F.col("end_ts"))
-    written = (
-        _deliver(_chunked(rows), labels, warehouse, "append")
-        .groupBy("period")
-        .agg(F.sum("row_count").alias("row_count"), F.count("*").alias("chunks"))
-    )
+    with _delivered(_chunked(rows), labels, warehouse, "append") as delivery:
+        totals = F.sum("row_count").alias("row_count"), F.count("*").alias("chunks")
+        written = stage(delivery.chunks.groupBy("period").agg(*totals))
     _export_empty(routes.where(~F.col("daily")).join(written, "period", "left_anti"), warehouse)
     outcome = requests.withColumn("period", period).join(written, "period", "left").fillna(0, ["row_count", "chunks"])
     return warehouse.report(
@@ -177,17 +186,19 @@ def _chunked(routed: DataFrame) -> DataFrame:
     return routed.where(~daily | (start < end)).withColumn("chunk_date", F.to_date(chunk_start(number, start, DAY)))
 
 
-def _deliver(routed: DataFrame, labels: DataFrame, warehouse: Warehouse, table_mode: str) -> DataFrame:
-    """Label routed transfers, export them, store those to upload, and return the row count of each chunk.
+@contextmanager
+def _delivered(routed: DataFrame, labels: DataFrame, warehouse: Warehouse, table_mode: str) -> Iterator[_Delivery]:
+    """Label routed transfers, export them and store those to upload.
 
     One sort by folder and time serves both outputs, and shares a large chunk among many tasks.
     """
     flows = label_transfers(routed, labels).select(*EXPORT_COLUMNS, *EXPORT_FOLDERS, "table", "label", "upload")
     with cached(sort_evenly(flows, [*EXPORT_FOLDERS, "date"])) as rows:
-        exported = rows.select(*EXPORT_COLUMNS, *EXPORT_FOLDERS)
+        written = Observation()
+        exported = rows.select(*EXPORT_COLUMNS, *EXPORT_FOLDERS).observe(written, F.count("*").alias("rows"))
         export_csv(exported, warehouse.export_folder(FLOW_EXPORT), EXPORT_FOLDERS, ["date"], "replace_partitions")
         flow_tables(warehouse).write(with_date_text(rows.where("upload")), table_mode, clustered=True)
-        return stage(rows.groupBy("period", "chunk_date").agg(F.count("*").alias("row_count")))
+        yield _Delivery(written.get["rows"], rows.groupBy("period", "chunk_date").agg(F.count("*").alias("row_count")))
 
 
 def _export_empty(routes: DataFrame, warehouse: Warehouse) -> None:

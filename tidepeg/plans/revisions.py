@@ -18,13 +18,27 @@ from tidepeg.sinks.audit import AuditEntry, audited
 from tidepeg.sinks.table import Table
 from tidepeg.sinks.warehouse import Warehouse
 
+# Rates are stored by month, so a day's batch rewrites little, and by a hash of the series, so a lone revision
+# rewrites less still. The seldom revised history before this year is stored by year, which keeps folders few.
+RATE_PARTITIONS = ("year", "month", "shard")
+_MONTHLY_FROM = 2020
+_SERIES_SHARDS = 8
+
+
+def with_rate_partitions(rates: DataFrame) -> DataFrame:
+    """Add the partition columns under which a ``series_id`` and ``date`` are stored."""
+    month = F.when(F.year("date") >= _MONTHLY_FROM, F.month("date")).otherwise(0)
+    shard = F.pmod(F.hash("series_id"), F.lit(_SERIES_SHARDS))
+    return rates.withColumns({"year": F.year("date"), "month": month, "shard": shard})
+
 
 def revised_rates_table(warehouse: Warehouse) -> Table:
-    """The latest fetched value of every series and date, by year: revisions rarely reach far back."""
+    """The latest fetched value of every series and date."""
     return warehouse.table(
         "revised_rates",
-        "series_id string, date date, value double, first_fetched_at timestamp, last_fetched_at timestamp, year int",
-        ("year",),
+        "series_id string, date date, value double, first_fetched_at timestamp, last_fetched_at timestamp, year int,"
+        " month int, shard int",
+        RATE_PARTITIONS,
     )
 
 
@@ -37,17 +51,17 @@ def upsert_rates(observations: DataFrame, warehouse: Warehouse) -> AuditEntry:
 
     def keep_latest(rows: DataFrame) -> DataFrame:
         return (
-            rows.groupBy("year", "series_id", "date")
+            rows.groupBy(*RATE_PARTITIONS, "series_id", "date")
             .agg(
                 F.min("first_fetched_at").alias("first_fetched_at"),
                 F.max(F.struct("last_fetched_at", "value")).alias("last"),
             )
-            .select("year", "series_id", "date", "first_fetched_at", "last.*")
+            .select(*RATE_PARTITIONS, "series_id", "date", "first_fetched_at", "last.*")
         )
 
     table = revised_rates_table(warehouse)
-    batch = typed_observations(observations).withColumns(
-        {"first_fetched_at": F.col("fetched_at"), "last_fetched_at": F.col("fetched_at"), "year": F.year("date")}
+    batch = with_rate_partitions(typed_observations(observations)).withColumns(
+        {"first_fetched_at": F.col("fetched_at"), "last_fetched_at": F.col("fetched_at")}
     )
     with audited(warehouse, table.name) as entry:
         warehouse.report(f"bad_dates/{table.name}", badly_dated(observations))
@@ -58,12 +72,12 @@ def upsert_rates(observations: DataFrame, warehouse: Warehouse) -> AuditEntry:
 
 
 def candle_table(warehouse: Warehouse) -> Table:
-    """The latest fetch of every candle. By exchange and year, so a refetch does not rewrite a whole history."""
+    """The latest fetch of every candle. By exchange and day, so a refetch rewrites little besides itself."""
     return warehouse.table(
         "candles",
         "exchange string, symbol string, date timestamp, open double, high double, low double, close double,"
-        " volume double, fetched_at timestamp, replaced boolean, exchange_folder string, year int",
-        ("exchange_folder", "year"),
+        " volume double, fetched_at timestamp, replaced boolean, exchange_folder string, day date",
+        ("exchange_folder", "day"),
     )
 
 
@@ -76,7 +90,7 @@ def upsert_candles(candles: DataFrame, warehouse: Warehouse) -> None:
         return rows.groupBy(*table.partition_by, *MARKET, "date").agg(*latest_fetch(), replaced.alias("replaced"))
 
     batch = dated_candles(candles).withColumns(
-        {"replaced": F.lit(False), "exchange_folder": folder_name(F.col("exchange")), "year": F.year("date")}
+        {"replaced": F.lit(False), "exchange_folder": folder_name(F.col("exchange")), "day": F.to_date("date")}
     )
     table.merge(batch, keep_latest)
 
@@ -92,7 +106,7 @@ def daily_transfers_table(warehouse: Warehouse) -> Table:
 
 
 def arrival_marks_table(warehouse: Warehouse) -> Table:
-    """One row per finished run of ``load_arrivals``, with the latest arrival time that it took in."""
+    """One row per finished run of ``load_arrivals``, even an empty one, with the latest arrival time so far."""
     return warehouse.table("daily_transfers_marks", "run_no int, reached timestamp")
 
 
@@ -123,8 +137,9 @@ def load_arrivals(transfers: DataFrame, warehouse: Warehouse, until: datetime |
     if added:
         touched_days = table.read().where(F.col("day").isin(batch.get["days"]))
         arrival_days_table(warehouse).write(_day_totals(touched_days, run_no), "replace_partitions", clustered=True)
-        progress = {"run_no": F.lit(run_no), "reached": F.timestamp_micros(F.lit(batch.get["reached"]))}
-        marks.write(warehouse.spark.range(1).withColumns(progress))
+        reached = batch.get["reached"]
+    progress = {"run_no": F.lit(run_no), "reached": F.timestamp_micros(F.lit(reached))}
+    marks.write(warehouse.spark.range(1).withColumns(progress))
     return added
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tidepeg import Inputs, Warehouse
 from tidepeg.functions.times import instant
 from tidepeg.operators.series import CORE_SERIES, FIRST_DAY, rate_values
-from tidepeg.plans.revisions import revised_rates_table, upsert_rates
+from tidepeg.plans.revisions import RATE_PARTITIONS, revised_rates_table, upsert_rates
 from tidepeg.plans.yields import load_yields, yields_table
 from tidepeg.queries.fragments import DATED_OBSERVATIONS, RATE_VALUES
 from tidepeg.scratch import Staged
@@ -83,7 +83,7 @@ def rate_revision_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     fetched, february, march = F.col("fetched_at"), instant(datetime(2024, 2, 1)), instant(datetime(2024, 3, 1))
     for in_batch in (fetched < february, (fetched >= february) & (fetched < march), fetched >= march):
         upsert_rates(observations.where(in_batch), warehouse)
-    return revised_rates_table(warehouse).read().drop("year")
+    return revised_rates_table(warehouse).read().drop(*RATE_PARTITIONS)
 
 
 RATE_REVISION_UPSERT_SQL = f"""

@@ -1,6 +1,6 @@
 """Cleaned rate series, their spreads and statistics."""
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,14 +8,17 @@ from pyspark.sql import functions as F
 from tidepeg import Inputs, Warehouse
 from tidepeg.analytics import rates
 from tidepeg.operators import series, spreads
+from tidepeg.plans.spreads import direct_spreads, nested_spreads
 from tidepeg.queries.fragments import DATED_OBSERVATIONS, RATE_VALUES
 from tidepeg.queries.rate_loads import AS_OF
-from tidepeg.scratch import stage
 
 # The overnight reverse-repo series, and the day from which it is of interest.
 REVERSE_REPO = "RRPONTSYD"
 REVERSE_REPO_START = date(2013, 10, 14)
 
+# 06:00 on the first of every month from June 2023 to May 2025.
+VINTAGES = [datetime(2023 + month // 12, month % 12 + 1, 1, 6) for month in range(5, 29)]
+
 _FILLED = f"""{DATED_OBSERVATIONS},
 filled AS (
     SELECT series_id, date, max(d.value) AS own,
@@ -48,10 +51,8 @@ WITH {_FILLED} SELECT series_id, date, value, own IS NULL AND value IS NOT NULL
 
 def configured_spreads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every configured spread between two series. Pairs that name anything else are reported as skipped."""
-    filled = stage(clean_fill_all_series(spark, data_dir))
-    pairs = stage(spreads.check_pairs(Inputs(spark, data_dir)["spread_pairs"], filled))
-    Warehouse.fresh(spark).report("skipped_pairs", pairs.where("skipped"))
-    return spreads.pair_spreads(pairs.where(~F.col("skipped")), filled)
+    inputs = Inputs(spark, data_dir)
+    return direct_spreads(inputs["rate_observations"], inputs["spread_pairs"], Warehouse.fresh(spark))
 
 
 CONFIGURED_SPREADS_SQL = f"""
@@ -69,10 +70,29 @@ JOIN pairs USING (pair_id)"""
 
 def chained_spreads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every configured spread, including those built on earlier spreads. Pairs that cannot be built are reported."""
-    filled, pairs = stage(clean_fill_all_series(spark, data_dir)), Inputs(spark, data_dir)["spread_pairs"]
-    expanded = spreads.expand_pairs(pairs, filled)
-    Warehouse.fresh(spark).report("skipped_pairs", pairs.join(expanded, "pair_id", "left_anti"))
-    return spreads.evaluate_formulas(expanded, filled)
+    inputs = Inputs(spark, data_dir)
+    return nested_spreads(inputs["rate_observations"], inputs["spread_pairs"], Warehouse.fresh(spark))
+
+
+def rate_vintage_asof(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The panel of core rates and spreads as it was known on the first morning of each of 24 months."""
+    return rates.vintages(Inputs(spark, data_dir)["rate_observations"], VINTAGES)
+
+
+RATE_VINTAGE_ASOF_SQL = f"""
+WITH {DATED_OBSERVATIONS},
+known AS (
+    SELECT as_of, series_id, date, first(value ORDER BY fetched_at DESC, value DESC NULLS LAST) AS value
+    FROM dated JOIN generate_series(TIMESTAMP '{VINTAGES[0]}', TIMESTAMP '{VINTAGES[-1]}', INTERVAL 1 MONTH) v(as_of)
+        ON fetched_at <= as_of AND date BETWEEN '{series.FIRST_DAY}' AND as_of::DATE
+    WHERE series_id IN {series.CORE_SERIES} GROUP BY ALL),
+filled AS (
+    SELECT * REPLACE (last_value(value IGNORE NULLS) OVER (PARTITION BY as_of, series_id ORDER BY date) AS value)
+    FROM known)
+SELECT *, dgs10 - dgs2 AS dgs10_dgs2_spread, dgs10 - fedfunds AS dgs10_fedfunds_spread
+FROM (SELECT as_of, date, value AS dgs10 FROM filled WHERE series_id = 'DGS10')
+FULL JOIN (SELECT as_of, date, value AS dgs2 FROM filled WHERE series_id = 'DGS2') USING (as_of, date)
+FULL JOIN (SELECT as_of, date, value AS fedfunds FROM filled WHERE series_id = 'FEDFUNDS') USING (as_of, date)"""
 
 
 def missing_series_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +114,9 @@ WHERE NOT ends_with(r.series_id, '_spread') GROUP BY ALL"""
 
 def yield_curve_inversions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which each configured long rate lay below its short rate."""
-    return rates.inversions(_values(spark, data_dir), Inputs(spark, data_dir)["spread_pairs"])
+    inputs = Inputs(spark, data_dir)
+    named = spreads.of_named_series(inputs["rate_observations"], inputs["spread_pairs"])
+    return rates.inversions(series.rate_values(named), inputs["spread_pairs"])
 
 
 YIELD_CURVE_INVERSIONS_SQL = f"""
