@@ -5,9 +5,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import at, csv_lines, frame, rows
+from tests.support import AS_IF_LARGE, at, csv_lines, data_files, frame, rows
 from tidepeg.plans import markets
 from tidepeg.plans.revisions import candle_table, upsert_candles
+from tidepeg.session import settings
 
 MIDNIGHT, HOUR = 1_704_067_200_000, 3_600_000
 SYMBOLS = ["USDT/TRY", "EUR/USDT", "USDT/EUR", "USDC/USD", "BTC/USDT", "USDC/USDT", "EUR/USD", "USDT/BRL"]
@@ -57,7 +58,12 @@ def history_inputs(spark, listings):
 def test_pair_listing(listings, warehouse, options, expected):
     found = markets.list_fiat_stable_markets(listings, warehouse, **options)
     assert rows(found, "symbol") == [(symbol,) for symbol in expected]
-    assert rows(warehouse.read_report("exchanges_without_pairs")) == [("y",)]
+    assert rows(warehouse.read_report("exchanges_without_pairs")) == [("y", "no_pairs")]
+
+
+def test_a_mistyped_exchange_is_reported_and_does_not_stop_the_others(listings, warehouse):
+    assert markets.list_fiat_stable_markets(listings, warehouse, ["X", "x"]).count() == 4
+    assert rows(warehouse.read_report("exchanges_without_pairs")) == [("X", "unknown_exchange")]
 
 
 def test_history_prefers_trades_and_reports_unserved_requests(history_inputs, warehouse):
@@ -76,9 +82,19 @@ def test_history_prefers_trades_and_reports_unserved_requests(history_inputs, wa
 
 @pytest.mark.parametrize("export", [True, False])
 def test_history_switches(history_inputs, warehouse, export):
-    markets.load_market_history(*history_inputs, warehouse, export=export, upload=not export)
-    assert Path(warehouse.export_folder(markets.MARKET_EXPORT)).exists() == export
-    assert markets.market_table(warehouse).exists() != export
+    targets = {"table": "t", "export_name": "e"}
+    markets.load_market_history(*history_inputs, warehouse, export=export, upload=not export, **targets)
+    assert Path(warehouse.export_folder("e")).exists() == export
+    assert markets.market_table(warehouse, "t").exists() != export
+
+
+def test_a_few_long_requests_are_exported_by_several_tasks(spark, listings, warehouse):
+    requests = [(number, "x", "usdt", "try", at("2024-01-01"), at("2025-01-01"), "year") for number in range(4)]
+    candles = frame(spark, "market_candles", [candle(hour, hour, hour) for hour in range(3000)])
+    with settings(spark, AS_IF_LARGE):
+        markets.export_market_candles(frame(spark, "pair_requests", requests), listings, candles, warehouse)
+    assert len(data_files(warehouse.export_folder(markets.MARKET_EXPORT))) > 2
+    assert markets.read_market_export(warehouse).count() == 12_000
 
 
 def test_a_period_that_splits_a_minute_is_refused(history_inputs, warehouse):
@@ -104,3 +120,23 @@ def test_each_candle_is_either_sound_or_quarantined(spark, warehouse):
         ("missing_value", 0),
         ("negative_volume", 90),
     ]
+    markets.validate_candles(frame(spark, "market_candles", [candle(0, 0, 5), candle(1, 91, 5)]), warehouse)
+    assert rows(markets.sound_candles_table(warehouse).read(), "close") == [(91,)]
+    assert [time.hour for (time,) in rows(markets.defective_candles_table(warehouse).read(), "date")] == [0, 2, 3]
+
+
+def test_a_refetched_hour_rewrites_only_its_day(spark, warehouse):
+    upsert_candles(frame(spark, "market_candles", [candle(hour, 90, 1) for hour in range(72)]), warehouse)
+    before = data_files(candle_table(warehouse).path)
+    upsert_candles(frame(spark, "market_candles", [candle(30, 91, 2, "2024-03-01")]), warehouse)
+    assert {file.parent.name for file in before ^ data_files(candle_table(warehouse).path)} == {"day=2024-01-02"}
+
+
+def test_a_repeated_repair_stores_each_hour_once_with_its_best_source(spark, history_inputs, warehouse):
+    _, _, trades, candles = history_inputs
+    later = frame(spark, "market_candles", [candle(7, 98, 1)])
+    markets.repair_market_history(candles.union(later), trades.limit(0), warehouse, "mine")
+    stored = rows(markets.repair_market_history(candles, trades, warehouse, "mine"), "date", "source", "close")
+    assert [row[1] for row in stored] == ["candle"] * 3 + ["trades", "candle", "carried", "carried", "candle"]
+    assert [row[2] for row in stored[4:]] == [99, 99, 99, 98]
+    assert Path(warehouse.root, "mine", "exchange_folder=x").is_dir()

@@ -1,18 +1,16 @@
 """Hourly price bars from trades and candles, and their summaries per request."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tidepeg.functions.numbers import round_half_even
 from tidepeg.functions.times import HOUR
-from tidepeg.operators.joins import period_join
+from tidepeg.operators.joins import lookup, period_join, span_of
 
 MARKET = ("exchange", "symbol")
 PRICES = ("open", "high", "low", "close")
 OHLCV = (*PRICES, "volume")
 
-_FEW_MARKETS = 100
-
 
 def dated_candles(candles: DataFrame) -> DataFrame:
     """The candles with their epoch-millisecond start as the instant ``date``."""
@@ -55,21 +53,41 @@ def priced_trades(trades: DataFrame, *columns: str) -> DataFrame:
     )
 
 
-def trade_bars(trades: DataFrame, unit: str = "hour") -> DataFrame:
-    """Roll trades into a bar per market and clock hour or minute. Trades at one instant are ordered by id."""
+def _bar_of_trades() -> list[Column]:
+    """Aggregates that roll trades into a bar. Trades at one instant are ordered by id."""
     order = F.struct("traded_at", "id")
-    return (
-        priced_trades(trades)
-        .groupBy(*MARKET, F.date_trunc(unit, "traded_at").alias("date"))
-        .agg(
-            F.min_by("price", order).alias("open"),
-            F.max("price").alias("high"),
-            F.min("price").alias("low"),
-            F.max_by("price", order).alias("close"),
-            F.sum("amount").alias("volume"),
-            F.count("*").alias("trade_count"),
-        )
+    return [
+        F.min_by("price", order).alias("open"),
+        F.max("price").alias("high"),
+        F.min("price").alias("low"),
+        F.max_by("price", order).alias("close"),
+        F.sum("amount").alias("volume"),
+    ]
+
+
+def trade_bars(trades: DataFrame) -> DataFrame:
+    """Roll trades into a bar per market and clock hour."""
+    hours = priced_trades(trades).groupBy(*MARKET, F.date_trunc("hour", "traded_at").alias("date"))
+    return hours.agg(*_bar_of_trades(), F.count("*").alias("trade_count"))
+
+
+def gapless_bars(candles: DataFrame, trades: DataFrame) -> DataFrame:
+    """A bar for every hour from each market's first to its last, with its ``source``.
+
+    That is a sound ``candle`` if the hour has one, else its ``trades``, else the last close ``carried`` forward
+    without volume.
+    """
+    sound = latest_candles(candles).where(candle_defect().isNull()).withColumn("source", F.lit("candle"))
+    traded = trade_bars(trades.where("price > 0 and amount > 0")).withColumn("source", F.lit("trades"))
+    bars = sound.unionByName(traded, allowMissingColumns=True)
+    best = bars.groupBy(*MARKET, "date").agg(F.min(F.struct("source", *OHLCV)).alias("bar"))
+    last_hour = F.coalesce(F.lead("date").over(Window.partitionBy(*MARKET).orderBy("date")) - F.lit(HOUR), "date")
+    hours = best.withColumn("last_hour", last_hour).select(
+        *MARKET, "bar", F.posexplode(F.sequence("date", "last_hour", F.lit(HOUR))).alias("age", "date")
     )
+    carried = {**dict.fromkeys(PRICES, F.col("bar.close")), "volume": F.lit(0.0), "source": F.lit("carried")}
+    values = [F.when(F.col("age") > 0, old).otherwise(F.col("bar")[name]).alias(name) for name, old in carried.items()]
+    return hours.select(*MARKET, "date", *values)
 
 
 def _roll_up(minutes: Column) -> Column:
@@ -84,53 +102,54 @@ def _roll_up(minutes: Column) -> Column:
     return F.when(F.size(minutes) > 0, bar)
 
 
-def _asked_for(requests: DataFrame) -> Column:
-    """A scan filter that skips the trades and candles no request needs, as long as few markets are requested."""
-    spans = requests.groupBy(*MARKET).agg(F.unix_millis(F.min("start_ts")), F.unix_millis(F.max("end_ts")))
-    markets = spans.take(_FEW_MARKETS + 1)
-    if not 0 < len(markets) <= _FEW_MARKETS:
-        return F.lit(True)
-    exchanges, symbols, starts, ends = zip(*markets, strict=True)
-    in_span = F.col("timestamp").between(min(starts), max(ends))
-    return F.col("exchange").isin(*set(exchanges)) & F.col("symbol").isin(*set(symbols)) & in_span
+def requested_span() -> Column:
+    """The aggregate over resolved requests that the functions here take as ``span``, to save measuring it again."""
+    return span_of(F.when(F.col("symbol").isNotNull(), F.date_trunc("hour", "start_ts")), F.col("end_ts"))
+
 
+def _asked_for(rows: DataFrame, requests: DataFrame, span: Row) -> DataFrame:
+    """The raw trades or candles of requested markets within the span of all requests, which reaches the scan."""
+    first, last = ((micros or 0) // 1000 for micros in (span.earliest, span.latest))
+    return lookup(rows.where(F.col("timestamp").between(first, last)), requests.select(*MARKET), MARKET, "left_semi")
 
-def _market_hours(trades: DataFrame, candles: DataFrame) -> DataFrame:
-    """A ``bar`` per market, hour and ``source``. One made of trades also keeps its at most sixty ``minutes``."""
-    from_trades = (
-        trade_bars(trades, "minute")
-        .select(*MARKET, F.date_trunc("hour", "date").alias("date"), F.struct("date", *OHLCV).alias("minute"))
+
+def _trade_hours(trades: DataFrame) -> DataFrame:
+    """The at most sixty bars, ``minutes``, of each market and hour. One shuffle serves all three groupings."""
+    hour = F.date_trunc("hour", F.timestamp_millis("timestamp"))
+    return (
+        priced_trades(trades.withColumn("date", hour).repartition(*MARKET, "date"), "date")
+        .groupBy(*MARKET, "date", F.date_trunc("minute", "traded_at").alias("minute"))
+        .agg(*_bar_of_trades())
         .groupBy(*MARKET, "date")
-        .agg(F.sort_array(F.collect_list("minute")).alias("minutes"))
-        .withColumns({"bar": _roll_up(F.col("minutes")), "source": F.lit("trades")})
+        .agg(F.sort_array(F.collect_list(F.struct("minute", *OHLCV))).alias("minutes"))
     )
-    from_candles = latest_candles(candles).select(
-        *MARKET, "date", F.struct(*OHLCV).alias("bar"), F.lit("candles").alias("source")
-    )
-    return from_trades.unionByName(from_candles, allowMissingColumns=True)
 
 
-def _bars_of_both_sources(requests: DataFrame, trades: DataFrame, candles: DataFrame) -> DataFrame:
+def _bars_of_both_sources(requests: DataFrame, trades: DataFrame, candles: DataFrame, span: Row | None) -> DataFrame:
     """Each request's bars from its trades in [start, end) and its candles starting in [start, end].
 
-    Requests never meet single trades. Trades are rolled up once, however many requests overlap; a request takes
-    whole hours as they are and cuts its first and last hour from their minutes.
+    Requests never meet single trades. Trades are rolled up once, however many requests overlap. A request takes
+    whole hours as plain bars, and gets minutes only for a first or last hour that it covers in part.
     """
     date, start, end = F.col("date"), F.col("start_ts"), F.col("end_ts")
     on_minutes = (F.date_trunc("minute", start) == start) & (F.date_trunc("minute", end) == end)
     checked = F.when(on_minutes, True).otherwise(F.raise_error("A request must start and end on whole minutes."))
     listed = requests.dropna(subset="symbol").where(checked)
-    needed = _asked_for(listed)
-    market_hours = _market_hours(trades.where(needed), candles.where(needed))
-    hours = period_join(market_hours, listed, date, F.date_trunc("hour", start), end, MARKET)
-    whole = (date >= start) & ((F.col("source") == "candles") | (date + F.lit(HOUR) <= end))
-    cut = F.filter("minutes", lambda minute: (minute["date"] >= start) & (minute["date"] < end))
-    return (
-        hours.withColumn("minutes", F.when(~whole, cut))
-        .where(whole | (F.size("minutes") > 0))
-        .withColumn("bar", F.when(whole, F.col("bar")).otherwise(_roll_up(F.col("minutes"))))
-        .select(*requests.columns, "source", "date", "bar.*")
+    span = span or listed.agg(requested_span()).first()[0]
+    traded = _trade_hours(_asked_for(trades, listed, span)).withColumn("source", F.lit("trades"))
+
+    hourly = traded.select(*MARKET, date, "source", _roll_up(F.col("minutes")).alias("bar")).union(
+        latest_candles(_asked_for(candles, listed, span)).select(*MARKET, date, F.lit("candles"), F.struct(*OHLCV))
     )
+    is_whole = (F.col("source") == "candles") | (date + F.lit(HOUR) <= end)
+    whole = period_join(hourly, listed, date, start, end, MARKET, span).where(is_whole)
+
+    cut_hours = F.array(*[F.nullif(F.date_trunc("hour", bound), bound) for bound in (start, end)])
+    edges = listed.withColumn("date", F.explode(F.array_distinct(cut_hours)))
+    minutes = F.filter("minutes", lambda bar: (bar["minute"] >= start) & (bar["minute"] < end))
+    cut = lookup(edges, traded, [*MARKET, "date"], "inner").withColumn("minutes", minutes).where("size(minutes) > 0")
+    bars = whole.unionByName(cut.withColumn("bar", _roll_up(F.col("minutes"))).drop("minutes"))
+    return bars.select(*requests.columns, "source", "date", "bar.*")
 
 
 def _prefer_trades(rows: DataFrame) -> DataFrame:
@@ -149,28 +168,29 @@ def _summary(base_volume: Column, quote_volume: Column) -> list[Column]:
     ]
 
 
-def request_candles(requests: DataFrame, candles: DataFrame) -> DataFrame:
+def request_candles(requests: DataFrame, candles: DataFrame, span: Row | None = None) -> DataFrame:
     """The latest candles that start within each resolved request's period, both bounds included."""
     listed = requests.dropna(subset="symbol")
-    needed = latest_candles(candles.where(_asked_for(listed)))
-    return period_join(needed, listed, F.col("date"), F.col("start_ts"), F.col("end_ts"), MARKET)
+    span = span or listed.agg(requested_span()).first()[0]
+    needed = latest_candles(_asked_for(candles, listed, span))
+    return period_join(needed, listed, F.col("date"), F.col("start_ts"), F.col("end_ts"), MARKET, span)
 
 
-def request_bars(requests: DataFrame, trades: DataFrame, candles: DataFrame) -> DataFrame:
+def request_bars(requests: DataFrame, trades: DataFrame, candles: DataFrame, span: Row | None = None) -> DataFrame:
     """Each resolved request's hourly bars, from trades if its period has any and else from candles.
 
     Every bar carries its request's totals and VWAP, which must not be summed again. Periods are whole minutes.
     """
     period = Window.partitionBy("request_id")
-    return _prefer_trades(_bars_of_both_sources(requests, trades, candles)).select(
+    return _prefer_trades(_bars_of_both_sources(requests, trades, candles, span)).select(
         "*", *_summary(F.sum("volume").over(period), F.sum(F.col("volume") * F.col("close")).over(period))
     )
 
 
-def request_summaries(requests: DataFrame, trades: DataFrame, candles: DataFrame) -> DataFrame:
+def request_summaries(requests: DataFrame, trades: DataFrame, candles: DataFrame, span: Row | None = None) -> DataFrame:
     """The totals of ``request_bars`` as one row per request, summed before the shuffle. ``trades`` counts bars."""
     return _prefer_trades(
-        _bars_of_both_sources(requests, trades, candles)
+        _bars_of_both_sources(requests, trades, candles, span)
         .groupBy("request_id", *MARKET, "source", "start_ts", "end_ts")
         .agg(*_summary(F.sum("volume"), F.sum(F.col("volume") * F.col("close"))), F.count("*").alias("trades"))
     ).select("request_id", *MARKET, "source", "usdt_volume", "fiat_volume", "vwap", "trades", "start_ts", "end_ts")

@@ -44,6 +44,30 @@ def search_pairs(markets: DataFrame, searches: Sequence[Sequence[str | None]]) -
     )
 
 
+def search_outcomes(
+    asked: DataFrame,
+    markets: DataFrame,
+    hints: Sequence[str | None] = (),
+    fiats: Sequence[str] = FIAT_CURRENCIES,
+    stablecoins: Sequence[str] = STABLECOINS,
+) -> DataFrame:
+    """For every ``exchange`` that was asked for or is catalogued, what a pair search finds there and if not, why."""
+    is_pair = is_fiat_stable(F.col("symbol"), fiats, stablecoins)
+    requests = asked.select(trimmed(F.col("exchange")).alias("exchange"), F.lit(True).alias("asked"))
+    status = F.when(F.col("markets") == 0, "unknown_exchange").when(F.col("matches") == 0, "no_pairs")
+    return (
+        requests.unionByName(markets.distinct(), allowMissingColumns=True)
+        .groupBy("exchange")
+        .agg(
+            F.count("asked").alias("requests"),
+            F.count("symbol").alias("markets"),
+            F.count_if(is_pair).alias("pairs"),
+            F.count_if(is_pair & matches_hints(*hints)).alias("matches"),
+        )
+        .withColumn("status", status.otherwise("found"))
+    )
+
+
 def resolve_requests(requests: DataFrame, markets: DataFrame) -> DataFrame:
     """Give each request the ``symbol`` under which its exchange lists the pair, and the ``label`` of its output.
 

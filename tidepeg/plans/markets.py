@@ -7,10 +7,18 @@ from pyspark.sql import functions as F
 
 from tidepeg.functions.assets import FIAT_CURRENCIES, STABLECOINS
 from tidepeg.functions.text import folder_name
-from tidepeg.operators.bars import candle_defect, latest_candles, request_bars, request_candles
-from tidepeg.operators.pairs import matches_hints, on_fiat_stable_markets, resolve_requests
+from tidepeg.operators.bars import (
+    MARKET,
+    candle_defect,
+    gapless_bars,
+    latest_candles,
+    request_bars,
+    request_candles,
+    requested_span,
+)
+from tidepeg.operators.pairs import matches_hints, on_fiat_stable_markets, resolve_requests, search_outcomes
 from tidepeg.scratch import Staged, cached
-from tidepeg.session import fixed_partitions
+from tidepeg.session import EVERY_CORE, settings
 from tidepeg.sinks.csv_export import export_csv, read_export
 from tidepeg.sinks.table import Table
 from tidepeg.sinks.warehouse import Warehouse
@@ -18,10 +26,11 @@ from tidepeg.sources.inputs import conform
 
 BAR_SCHEMA = "date timestamp, open double, high double, low double, close double, volume double"
 MARKET_EXPORT = "market_bars"
+MARKET_TABLE = "market_history"
+REPAIRED_TABLE = "repaired_market_history"
 
 _EXPORT_SCHEMA = f"request_id bigint, label string, {BAR_SCHEMA}"
 _EXPORT_ORDER = ("request_id", "date")
-_REQUESTS_PER_TASK = 100
 _CHECKED_SCHEMA = f"exchange string, symbol string, {BAR_SCHEMA}, fetched_at timestamp"
 
 
@@ -35,26 +44,32 @@ def list_fiat_stable_markets(
 ) -> DataFrame:
     """The markets that trade a fiat currency against a stablecoin, on the given exchanges or on all of them.
 
-    Exchanges on which nothing was found are reported.
+    Exchanges on which nothing was found are reported, also those that the catalogue does not know.
     """
     if exchanges:
         markets = markets.where(F.col("exchange").isin(*exchanges))
+    names = F.explode(F.lit(list(exchanges)).cast("array<string>")).alias("exchange")
+    outcomes = search_outcomes(warehouse.spark.range(1).select(names), markets, hints, fiats, stablecoins)
+    warehouse.report("exchanges_without_pairs", outcomes.where("matches = 0").select("exchange", "status"))
     pairs = on_fiat_stable_markets(markets.distinct(), fiats, stablecoins).where(matches_hints(*hints))
-    searched, found = markets.select("exchange").distinct(), pairs.select("exchange").distinct()
-    warehouse.report("exchanges_without_pairs", searched.join(found, "exchange", "left_anti"))
     return pairs.drop("coin_first")
 
 
-def market_table(warehouse: Warehouse) -> Table:
+def market_table(warehouse: Warehouse, name: str = MARKET_TABLE) -> Table:
     """Requested bars with their period's totals, in one folder per exchange."""
     return warehouse.table(
-        "market_history",
+        name,
         f"request_id bigint, {BAR_SCHEMA}, vwap double, exchange string, symbol string, adjusted_pair string,"
         " label string, usdt_volume double, fiat_volume double, exchange_folder string",
         ("exchange_folder",),
     )
 
 
+def resolved_requests(requests: DataFrame, markets: DataFrame) -> Staged:
+    """The requests resolved and staged, with the ``span`` of their periods among the metrics."""
+    return Staged(resolve_requests(requests, markets), span=requested_span())
+
+
 def load_market_history(
     requests: DataFrame,
     markets: DataFrame,
@@ -64,18 +79,20 @@ def load_market_history(
     *,
     export: bool = True,
     upload: bool = True,
+    table: str = MARKET_TABLE,
+    export_name: str = MARKET_EXPORT,
 ) -> DataFrame:
     """Export the hourly bars of all requests and append them to the market table.
 
     Returns the report of the requests that got no bars, because their pair is unlisted or their period is empty.
     """
-    with Staged(resolve_requests(requests, markets)) as resolved:
-        bars = request_bars(resolved.frame, trades, candles)
-        with cached(_by_folder(bars, resolved.rows) if export else bars) as bars:
+    with resolved_requests(requests, markets) as resolved:
+        bars = request_bars(resolved.frame, trades, candles, resolved.metrics["span"])
+        with settings(warehouse.spark, EVERY_CORE), cached(_by_folder(bars) if export else bars) as bars:
             if export:
-                _export(bars, warehouse)
+                _export(bars, warehouse.export_folder(export_name))
             if upload:
-                market_table(warehouse).write(bars.withColumn("exchange_folder", folder_name(F.col("exchange"))))
+                market_table(warehouse, table).write(bars.withColumn("exchange_folder", folder_name(F.col("exchange"))))
             return warehouse.report("unserved_market_requests", _unserved(resolved.frame, bars))
 
 
@@ -87,44 +104,61 @@ def _unserved(requests: DataFrame, bars: DataFrame) -> DataFrame:
 
 def export_market_candles(requests: DataFrame, markets: DataFrame, candles: DataFrame, warehouse: Warehouse) -> None:
     """Export the exchange's own candles for all requests, whether or not trades were captured."""
-    with Staged(resolve_requests(requests, markets)) as resolved:
-        _export(_by_folder(request_candles(resolved.frame, candles), resolved.rows), warehouse)
+    with resolved_requests(requests, markets) as resolved, settings(warehouse.spark, EVERY_CORE):
+        requested = request_candles(resolved.frame, candles, resolved.metrics["span"])
+        _export(_by_folder(requested), warehouse.export_folder(MARKET_EXPORT))
 
 
-def read_market_export(warehouse: Warehouse) -> DataFrame:
+def read_market_export(warehouse: Warehouse, name: str = MARKET_EXPORT) -> DataFrame:
     """All exported bars. Each row names its request and label, since a folder's name may be a simplified label."""
-    return read_export(warehouse.spark, warehouse.export_folder(MARKET_EXPORT), _EXPORT_SCHEMA).drop("tag")
-
+    return read_export(warehouse.spark, warehouse.export_folder(name), _EXPORT_SCHEMA).drop("tag")
 
-def _by_folder(bars: DataFrame, requests: int) -> DataFrame:
-    """Sort bars into ranges of folders, which keeps files few and still shares a popular label among tasks.
 
-    The number of ranges follows the requests, as the cost lies in opening many files, which row sizes do not show.
-    """
-    order = ("tag", *_EXPORT_ORDER)
-    tagged = bars.withColumn("tag", folder_name(F.col("label")))
-    ranges = min(requests // _REQUESTS_PER_TASK + 1, fixed_partitions(bars.sparkSession))
-    return tagged.repartitionByRange(ranges, *order).sortWithinPartitions(*order)
+def _by_folder(bars: DataFrame) -> DataFrame:
+    """Group bars by folder, which keeps files few. Spark shares a large folder among tasks by its size."""
+    return bars.withColumn("tag", folder_name(F.col("label"))).hint("rebalance", "tag")
 
 
-def _export(bars: DataFrame, warehouse: Warehouse) -> None:
+def _export(bars: DataFrame, folder: str) -> None:
     rows = conform(bars, f"{_EXPORT_SCHEMA}, tag string")
-    export_csv(rows, warehouse.export_folder(MARKET_EXPORT), ["tag"], _EXPORT_ORDER, "append")
+    export_csv(rows, folder, ["tag"], _EXPORT_ORDER, "append")
+
+
+def repaired_history_table(warehouse: Warehouse, name: str = REPAIRED_TABLE) -> Table:
+    """Gapless hourly bars, by exchange and month."""
+    schema = f"exchange string, symbol string, {BAR_SCHEMA}, source string, exchange_folder string, month date"
+    return warehouse.table(name, schema, ("exchange_folder", "month"))
+
+
+def repair_market_history(
+    candles: DataFrame, trades: DataFrame, warehouse: Warehouse, table: str = REPAIRED_TABLE
+) -> DataFrame:
+    """Store a bar for every hour of every market, in the place of any stored for that hour, and return the table."""
+    target = repaired_history_table(warehouse, table)
+    folders = {"exchange_folder": folder_name(F.col("exchange")), "month": F.trunc("date", "month")}
+    with Staged(gapless_bars(candles, trades).withColumns(folders)) as bars:
+        target.replace_rows(bars.frame.select(*MARKET, "date"), bars.frame)
+    return target.read().drop(*folders)
 
 
 def sound_candles_table(warehouse: Warehouse) -> Table:
     """The candles that passed validation."""
-    return warehouse.table("sound_candles", _CHECKED_SCHEMA)
+    return warehouse.table("sound_candles", f"{_CHECKED_SCHEMA}, month date", ("month",))
 
 
 def defective_candles_table(warehouse: Warehouse) -> Table:
     """The candles that failed validation, with their values and the reason."""
-    return warehouse.table("quarantine/candles", f"{_CHECKED_SCHEMA}, reason string")
+    return warehouse.table("quarantine/candles", f"{_CHECKED_SCHEMA}, reason string, month date", ("month",))
 
 
 def validate_candles(candles: DataFrame, warehouse: Warehouse) -> tuple[int, int]:
-    """Append the latest fetch of each candle to the sound or to the defective table; return both counts."""
-    with cached(latest_candles(candles).withColumn("reason", candle_defect())) as checked:
-        sound = sound_candles_table(warehouse).write(checked.where(F.col("reason").isNull()))
-        defective = defective_candles_table(warehouse).write(checked.where(F.col("reason").isNotNull()))
-    return sound, defective
+    """Put the latest fetch of each candle into the sound or the defective table, and return both counts.
+
+    An earlier verdict on the same hour is withdrawn, so every candle is in exactly one of the two.
+    """
+    verdicts = latest_candles(candles).withColumns({"reason": candle_defect(), "month": F.trunc("date", "month")})
+    with Staged(verdicts, defective=F.count("reason")) as checked:
+        hours, sound = checked.frame.select("month", *MARKET, "date"), F.col("reason").isNull()
+        sound_candles_table(warehouse).replace_rows(hours, checked.frame.where(sound))
+        defective_candles_table(warehouse).replace_rows(hours, checked.frame.where(~sound))
+    return checked.rows - checked.metrics["defective"], checked.metrics["defective"]

@@ -6,11 +6,10 @@ from pyspark.sql import functions as F
 from tidepeg import Inputs, Warehouse
 from tidepeg.functions.times import HOUR
 from tidepeg.operators.bars import OHLCV, request_summaries, trade_bars
-from tidepeg.operators.pairs import resolve_requests, search_pairs
+from tidepeg.operators.pairs import resolve_requests, search_outcomes, search_pairs
 from tidepeg.plans import markets
 from tidepeg.plans.revisions import candle_table, upsert_candles
 from tidepeg.queries.fragments import FIAT_STABLE_SYMBOLS, LATEST_CANDLES, PRICED_TRADES, tag_label_sql, trimmed_sql
-from tidepeg.scratch import stage
 
 # Saved searches, as (fiat hint, stablecoin hint).
 PAIR_SEARCHES = (("eur", None), (None, "usdc"), ("try", "Usdt"), ("usdc", ""), ("brl", None))
@@ -70,6 +69,22 @@ JOIN (VALUES (1, ['EUR']), (2, ['USDC']), (3, ['TRY', 'USDT']), (4, ['USDC']), (
 ON list_has_all([fiat, stablecoin], hints)"""
 
 
+def exchange_pair_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each requested or catalogued exchange trades the euro against USDC, and if not, why not."""
+    inputs = Inputs(spark, data_dir)
+    return search_outcomes(inputs["pair_requests"], inputs["exchange_markets"], ("eur", "usdc"))
+
+
+EXCHANGE_PAIR_REPORT_SQL = f"""
+WITH {FIAT_STABLE_SYMBOLS},
+asked AS (SELECT {trimmed_sql("exchange")} AS exchange, count(*) AS asked FROM pair_requests GROUP BY 1),
+listed AS (SELECT DISTINCT * FROM exchange_markets LEFT JOIN spellings USING (symbol))
+SELECT exchange, coalesce(max(asked), 0) AS requests, count(symbol) AS markets, count(fiat) AS pairs,
+       count(*) FILTER (fiat = 'EUR' AND stablecoin = 'USDC') AS matches,
+       CASE WHEN markets = 0 THEN 'unknown_exchange' WHEN matches = 0 THEN 'no_pairs' ELSE 'found' END AS status
+FROM asked FULL JOIN listed USING (exchange) GROUP BY exchange"""
+
+
 def resolve_pair_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spelling under which each request's exchange lists its pair, if it does."""
     inputs = Inputs(spark, data_dir)
@@ -86,8 +101,8 @@ FROM resolved"""
 def market_request_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The volume and VWAP of each requested market and period."""
     inputs = Inputs(spark, data_dir)
-    resolved = stage(resolve_requests(inputs["pair_requests"], inputs["exchange_markets"]))
-    return request_summaries(resolved, inputs["market_trades"], inputs["market_candles"])
+    asked = markets.resolved_requests(inputs["pair_requests"], inputs["exchange_markets"])
+    return request_summaries(asked.frame, inputs["market_trades"], inputs["market_candles"], asked.metrics["span"])
 
 
 MARKET_REQUEST_SUMMARY_SQL = f"""
@@ -157,7 +172,7 @@ def candle_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The candles that failed their checks and were quarantined, with the reason."""
     warehouse = Warehouse.fresh(spark)
     markets.validate_candles(Inputs(spark, data_dir)["market_candles"], warehouse)
-    return markets.defective_candles_table(warehouse).read().drop(*OHLCV)
+    return markets.defective_candles_table(warehouse).read().drop(*OHLCV, "month")
 
 
 CANDLE_VALIDATION_SQL = f"""
@@ -170,3 +185,28 @@ SELECT exchange, symbol, date, fetched_at,
             WHEN open NOT BETWEEN low AND high OR close NOT BETWEEN low AND high THEN 'outside_range'
        END AS reason
 FROM candles WHERE reason IS NOT NULL"""
+
+
+def market_history_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every market's stored hours without gaps, from sound candles, else from trades, else from the last close."""
+    inputs = Inputs(spark, data_dir)
+    return markets.repair_market_history(inputs["market_candles"], inputs["market_trades"], Warehouse.fresh(spark))
+
+
+MARKET_HISTORY_REPAIR_SQL = f"""
+WITH {LATEST_CANDLES}, {PRICED_TRADES},
+sound AS (
+    SELECT exchange, symbol, date, open, high, low, close, volume, 'candle' AS source FROM candles
+    WHERE low > 0 AND open BETWEEN low AND high AND close BETWEEN low AND high AND volume >= 0),
+rebuilt AS (
+    SELECT exchange, symbol, date_trunc('hour', traded_at) AS date, first(price ORDER BY traded_at, id), max(price),
+           min(price), last(price ORDER BY traded_at, id), sum(amount), 'trades'
+    FROM trades WHERE price > 0 AND amount > 0 GROUP BY 1, 2, 3),
+bars AS (FROM sound UNION ALL FROM rebuilt ANTI JOIN sound USING (exchange, symbol, date)),
+hours AS (
+    SELECT exchange, symbol, unnest(generate_series(min(date), max(date), INTERVAL 1 HOUR)) AS hour
+    FROM bars GROUP BY 1, 2)
+SELECT b.exchange, b.symbol, hour AS date, if(hour = b.date, open, close) AS open,
+       if(hour = b.date, high, close) AS high, if(hour = b.date, low, close) AS low, close,
+       if(hour = b.date, volume, 0) AS volume, if(hour = b.date, source, 'carried') AS source
+FROM hours h ASOF JOIN bars b ON b.exchange = h.exchange AND b.symbol = h.symbol AND hour >= b.date"""
