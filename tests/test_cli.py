@@ -27,6 +27,9 @@ PERIOD = "--start '2024-01-02 00:00' --end '2024-01-05 00:00'"
         ("wallets --paged-as may --page-size 2 --pages 1", "2 wallets found, 2 inserted", "reports/wallet_pages"),
         ("rebuild-registry may --seed", "kept", "wallet_registry_rebuilds"),
         ("validate-candles", "quarantined", "sound_candles"),
+        ("repair-markets --table mine", "carried", "mine"),
+        ("refresh-rates --series DGS10 --first-day 2024-01-01", "action", "reports/series_without_records"),
+        ("vintages '2024-02-01 06:00' --spread DGS2 DGS10", "dgs2_dgs10_spread", "reports/rate_vintages"),
         ("ingest observations", "rows stored", "landed_observations"),
         ("ingest ohlcv", "rows stored", "landed_candles"),
         ("arrivals --until '2024-01-05 00:00'", "transfers added", "daily_transfers"),

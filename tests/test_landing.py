@@ -1,8 +1,16 @@
 """What the ingestion jobs quarantine. The broken responses are made up for the test."""
 
-from tests.support import at, frame, rows
+import json
+from datetime import date
+
+import pytest
+
+from tests.support import at, data_files, frame, rows
+from tidepeg.cli import main
+from tidepeg.operators.series import series_list
 from tidepeg.plans import landing
-from tidepeg.sources.landed import read_landing_folder
+from tidepeg.plans.rate_refresh import refresh_rates, seed_rate_history
+from tidepeg.sinks.audit import audit_table
 
 
 def files(spark, kind, *bodies):
@@ -58,7 +66,7 @@ def test_candles(spark, warehouse):
 
 def test_flows(spark, warehouse):
     body = '{"tag":" a b","records":[{"date":"2024-04-01T02:00:00+02:00","usdt_amount":"1,250.00","__row_index":0}]}'
-    stored = landing.ingest_flows(files(spark, "flows", body, '{"tag":"x"}'), warehouse, "extracts")
+    stored = landing.ingest_flows(files(spark, "flows", body, '{"tag":"x"}'), warehouse, table="extracts")
     assert rows(stored, "date_utc", "tx_hash", "usdt_amount", "label") == [("2024-04-01 00:00:00", None, None, "a_b")]
     assert quarantine(warehouse) == ([(1, "missing_records")], [])
 
@@ -70,11 +78,47 @@ def test_candle_csv(spark, warehouse):
     assert quarantine(warehouse) == ([(1, "no_time_column")], [(0, 4, "wrong_width", '["2","0"]')])
 
 
-def test_raw_files_accumulate_by_load_and_a_rerun_adds_nothing(spark, warehouse, tmp_path):
-    for day, close in (("monday", 1), ("tuesday", 2), ("monday", 1)):
-        folder = tmp_path / day / "candle_csv"
-        folder.mkdir(parents=True, exist_ok=True)
-        (folder / "candles.csv").write_text(f"timestamp,close\n0,{close}\ncut off")
-        stored = landing.ingest_candle_csv(read_landing_folder(spark, str(folder.parent)), warehouse, day)
-    assert rows(stored, "close") == [(1,), (2,)]
-    assert rows(landing.quarantined_records_table(warehouse).read(), "load_name") == [("monday",), ("tuesday",)]
+@pytest.mark.parametrize(
+    ("kind", "body"),
+    [
+        ("observations", '{"series_id":"A","observations":[{"date":"2024-03-01","value":"1"}]}'),
+        ("flows", '{"tag":"same","records":[{"tx_hash":"t"}]}'),
+        ("candle_csv", "timestamp,close\n0,1"),
+    ],
+)
+def test_files_accumulate_and_a_repeat_adds_nothing(spark, tmp_path, capsys, kind, body):
+    for day, stored in (("monday", 1), ("tuesday", 2), ("monday", 2)):
+        (tmp_path / day / kind).mkdir(parents=True, exist_ok=True)
+        (tmp_path / day / kind / "file").write_text(body)
+        main(["--inputs", "", "--warehouse", str(tmp_path / "out"), "ingest", kind, "--folder", str(tmp_path / day)])
+        assert f"{stored} rows stored" in capsys.readouterr().out
+
+
+def test_a_wider_choice_of_observations_adds_only_what_is_missing(spark, warehouse):
+    body = '{"series_id":"%s","observations":[{"date":"2024-01-01","value":"1"},{"date":"2024-02-01","value":"2"}]}'
+    responses = files(spark, "observations", body % "A", body % "B")
+    assert rows(landing.ingest_observations(responses, warehouse, ["B"], date(2024, 2, 1)), "series_id") == [("B",)]
+    assert landing.ingest_observations(responses, warehouse).count() == 4
+
+
+def test_a_repaired_file_leaves_the_quarantine(spark, warehouse):
+    landing.ingest_candle_csv(files(spark, "candle_csv", "", "timestamp,close\n0", ""), warehouse)
+    stored = landing.ingest_candle_csv(files(spark, "candle_csv", *["timestamp,close\n0,1"] * 2), warehouse)
+    assert rows(stored, "file_id") == [(0,), (1,)]
+    assert quarantine(warehouse) == ([(2, "empty_body")], [])
+
+
+def test_rates_refresh_reports_audits_and_changes_nothing_the_second_time(spark, warehouse):
+    fetched = [("A", f"2024-01-0{day}", "1", at("2024-05-01")) for day in (1, 2, 3)]
+    seed_rate_history(frame(spark, "rate_observations", fetched), warehouse, "mine")
+    records = [{"date": f"2024-01-0{day}", "value": value} for day, value in enumerate([".", "1.0", "2", "3", "4"], 1)]
+    bodies = [json.dumps({"series_id": name, "observations": records}) for name in ("A", "unchosen")]
+    job = (files(spark, "observations", *bodies, "{"), warehouse, series_list(spark, ["A", "silent"]))
+    first = rows(refresh_rates(*job, end=date(2024, 1, 4), table="mine"), "action", "value", "old_value")
+    assert first == [("confirmed", 1, 1), ("inserted", 3, None), ("kept", 1, 1), ("revised", 2, 1)]
+    stored = data_files(f"{warehouse.root}/mine")
+    assert rows(refresh_rates(*job, end=date(2024, 1, 4), table="mine"), "action") == [("confirmed",)] * 3 + [("kept",)]
+    assert data_files(f"{warehouse.root}/mine") == stored
+    assert rows(warehouse.read_report("series_without_records/mine")) == [("silent",)]
+    assert rows(audit_table(warehouse).read(), "run_no", "table_name", "row_count") == [(1, "mine", 2), (2, "mine", 0)]
+    assert quarantine(warehouse) == ([(2, "malformed_json")], [])

@@ -4,15 +4,17 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import AS_IF_LARGE, physical_plan, rows
+from tests.support import AS_IF_LARGE, frame, physical_plan, rows
+from tidepeg import Inputs
 from tidepeg.operators import graph
+from tidepeg.operators.bars import request_summaries
+from tidepeg.operators.joins import pair_join
 from tidepeg.operators.labels import describe_side, entities
 from tidepeg.operators.ordering import number_rows, top_rows
 from tidepeg.queries.flows import flow_hourly_chunks
 from tidepeg.queries.markets import depeg_episodes
 from tidepeg.queries.quality import landing_health
 from tidepeg.session import configure, settings
-from tidepeg.sources.landed import PARSERS
 
 
 @pytest.fixture(autouse=True)
@@ -74,6 +76,24 @@ def test_filters_and_columns_reach_the_scan(spark, sample_tables):
     assert "In(symbol, [" in physical_plan(depeg_episodes(spark, sample_tables))
 
 
-def test_each_landed_body_is_parsed_once(spark, sample_tables):
-    json_kinds = len(PARSERS) - 1
-    assert physical_plan(landing_health(spark, sample_tables)).count("from_json(") == json_kinds
+def test_landed_files_are_scanned_once_with_one_parse_per_json_kind(spark, sample_tables):
+    plan = physical_plan(landing_health(spark, sample_tables))
+    assert (plan.count("FileScan"), plan.count("from_json(")) == (1, 5)
+
+
+def test_the_requested_time_reaches_both_scans_however_many_markets_are_asked_for(spark, sample_tables):
+    inputs = Inputs(spark, sample_tables)
+    period = ["timestamp'2024-01-02 00:10' AS start_ts", "timestamp'2024-01-03' AS end_ts"]
+    requests = spark.range(500).selectExpr("id AS request_id", "'x' AS exchange", "string(id) AS symbol", *period)
+    plan = physical_plan(request_summaries(requests, inputs["market_trades"], inputs["market_candles"]))
+    scans = [line for line in plan.splitlines() if "FileScan" in line]
+    pushed = "GreaterThanOrEqual(timestamp,1704153600000), LessThanOrEqual(timestamp,1704240000000)"
+    assert len(scans) >= 2 and all(pushed in scan for scan in scans)
+
+
+def test_a_key_that_is_frequent_on_both_sides_is_paired_by_many_tasks(spark):
+    side = frame(spark, "key string, id int", [("hot", number) for number in range(4000)])
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        pairs = pair_join(side.toDF("key", "a").limit(100), side.toDF("key", "b"), ["key"])
+        per_task = [count for (count,) in rows(pairs.groupBy(F.spark_partition_id()).count(), "count")]
+    assert sum(per_task) == 400_000 and max(per_task) < 170_000

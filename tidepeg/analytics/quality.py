@@ -2,26 +2,28 @@
 
 from collections.abc import Sequence
 from datetime import timedelta
-from functools import reduce
+from string import ascii_uppercase
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidepeg.functions.assets import STABLECOINS
 from tidepeg.functions.times import HOUR, seconds_between
 from tidepeg.operators.series import typed_observations
 from tidepeg.operators.transfers import TRANSFER_KEY, each_once, transfer_day
-from tidepeg.sources.landed import PARSERS
+from tidepeg.sources.landed import file_problem
+
+# Cyrillic and Greek capitals and currency signs, each with the Latin letter that it passes for.
+_CYRILLIC = dict(zip("АВЕЅІЈКМНОРСТУХ", "ABESIJKMHOPCTYX", strict=True))
+_GREEK = dict(zip("ΑΒΕΖΗΙΚΜΝΟΡΤΥΧ", "ABEZHIKMNOPTYX", strict=True))
+_FULL_WIDTH = {chr(ord(letter) + 0xFEE0): letter for letter in ascii_uppercase}
+CONFUSABLES = _CYRILLIC | _GREEK | _FULL_WIDTH | {"₮": "T", "₿": "B"}
 
 
 def landing_outcomes(files: DataFrame) -> DataFrame:
-    """How many landed files of each kind were usable each day, and how many had each problem."""
-    outcome = F.coalesce("problem", F.lit("usable")).alias("outcome")
-    checked = [
-        parse(files).select(F.lit(kind).alias("kind"), F.to_date("landed_at").alias("day"), outcome)
-        for kind, parse in PARSERS.items()
-    ]
-    return reduce(DataFrame.union, checked).groupBy("kind", "day", "outcome").agg(F.count("*").alias("files"))
+    """How many landed files of each kind, known or not, were usable each day, and how many had each problem."""
+    outcome = F.coalesce(file_problem(), F.lit("usable")).alias("outcome")
+    return files.groupBy("kind", F.to_date("landed_at").alias("day"), outcome).agg(F.count("*").alias("files"))
 
 
 def arrival_lag(transfers: DataFrame, late_after: timedelta = HOUR) -> DataFrame:
@@ -66,18 +68,27 @@ def revision_summary(observations: DataFrame) -> DataFrame:
 def lookalikes(transfers: DataFrame, stablecoins: Sequence[str] = STABLECOINS) -> DataFrame:
     """Token symbols that pass for a stablecoin, with how widely they were spread.
 
-    A symbol ``imitates`` the first listed coin that it contains in any case, or else is one edit away from.
+    Symbols are compared as they look: in upper case, with foreign twins of Latin letters folded and invisible
+    characters left out. The ``likeness`` to the coin that one ``imitates`` is the first of: it ``looks_equal``, it
+    ``names_coin`` as a word, or it is ``one_edit`` away. That last is weak evidence, and none for a three-letter coin.
     """
-    folded = F.upper("symbol")
-    contained = [F.when(folded.contains(coin), coin) for coin in stablecoins]
-    near = [F.when(F.levenshtein(folded, F.lit(coin), threshold=1) >= 0, coin) for coin in stablecoins]
-    imitates = F.coalesce(*contained, *near)
-    suspects = transfers.where(~F.col("symbol").isin(*stablecoins) & imitates.isNotNull())
+    visible = F.regexp_replace(F.upper("symbol"), r"[\p{Cf}\p{Mn}]", "")
+    folded = F.trim(F.translate(visible, "".join(CONFUSABLES), "".join(CONFUSABLES.values())))
+
+    def resemblance(symbol: Column) -> Column:
+        tests = [("looks_equal", coin, symbol == coin) for coin in stablecoins]
+        tests += [("names_coin", coin, symbol.rlike(f"(^|[^A-Z]){coin}([^A-Z]|$)")) for coin in stablecoins]
+        tests += [("one_edit", c, F.levenshtein(symbol, F.lit(c), threshold=1) >= 0) for c in stablecoins if len(c) > 3]
+        return F.coalesce(*[F.when(holds, F.lit([coin, likeness])) for likeness, coin, holds in tests])
+
+    match = F.transform(F.array(folded), resemblance)[0]
+    suspects = transfers.where(~F.col("symbol").isin(*stablecoins) & match.isNotNull())
     return (
         each_once(suspects, "symbol", "to_address", "block_timestamp")
         .groupBy("symbol")
         .agg(
-            imitates.alias("imitates"),
+            match[0].alias("imitates"),
+            match[1].alias("likeness"),
             F.count("*").alias("transfers"),
             F.count_distinct(F.lower("to_address")).alias("receivers"),
             F.min("block_timestamp").alias("first_seen"),

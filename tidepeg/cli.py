@@ -9,12 +9,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidepeg import Inputs, Warehouse, build_session
+from tidepeg.analytics.rates import vintages
 from tidepeg.functions.times import as_utc
 from tidepeg.operators.bars import request_summaries
 from tidepeg.operators.flow_requests import DEFAULT_FLOW_TABLE
 from tidepeg.operators.pairs import resolve_requests
+from tidepeg.operators.series import CORE_SERIES, FIRST_DAY, series_list
+from tidepeg.operators.spreads import CORE_SPREADS, named_series
 from tidepeg.operators.wallets import DEFAULT_SEARCH, WalletSearch
-from tidepeg.plans import flows, landing, markets, revisions, wallets, yields
+from tidepeg.plans import flows, landing, markets, rate_refresh, revisions, wallets, yields
 from tidepeg.queries import catalogue
 from tidepeg.sinks.table import Table
 from tidepeg.sources.inputs import SCHEMAS
@@ -26,12 +29,10 @@ from tidepeg.streaming.trades import track_sliding_vwap
 from tidepeg.streaming.transfers import alert_pass_through, label_arrivals, track_hourly_inflow, track_sessions
 from tidepeg.streaming.wallets import discover_wallets
 
-ADDING_INGESTS = {
+INGESTS = {
     "observations": landing.ingest_observations,
     "flows": landing.ingest_flows,
     "candle_csv": landing.ingest_candle_csv,
-}
-REBUILDING_INGESTS = {
     "markets": landing.ingest_markets,
     "trades": landing.ingest_trades,
     "ohlcv": landing.ingest_candles,
@@ -56,7 +57,7 @@ def utc_minute(text: str) -> datetime:
 
 def run_yields(args: Namespace, inputs: Inputs, warehouse: Warehouse) -> None:
     """Append the new dates to the daily rates table."""
-    layout = yields.PanelLayout(tuple(args.series), tuple(map(tuple, args.spread or yields.DEFAULT_LAYOUT.spreads)))
+    layout = yields.PanelLayout(tuple(args.series), tuple(map(tuple, args.spread or CORE_SPREADS)))
     target = yields.yields_table(warehouse, layout, args.table)
     run = yields.load_yields(inputs["rate_observations"], warehouse, args.today, layout, target).audit
     print(f"{run.table_name}: {run.status}, {run.row_count} rows from {run.start_date} to {run.end_date}")
@@ -92,7 +93,8 @@ def run_market_requests(args: Namespace, inputs: Inputs, warehouse: Warehouse) -
 
 def _load_markets(requests: DataFrame, args: Namespace, inputs: Inputs, warehouse: Warehouse) -> None:
     tables = (inputs["exchange_markets"], inputs["market_trades"], inputs["market_candles"])
-    unserved = markets.load_market_history(requests, *tables, warehouse, export=args.export, upload=args.upload)
+    targets = {name: getattr(args, name) for name in ("export", "export_name", "upload", "table")}
+    unserved = markets.load_market_history(requests, *tables, warehouse, **targets)
     for reason, count in unserved.groupBy("reason").count().collect():
         print(f"{count} not served: {reason}")
 
@@ -101,6 +103,7 @@ def run_pairs(args: Namespace, inputs: Inputs, warehouse: Warehouse) -> None:
     """List the markets that trade a fiat currency against a stablecoin."""
     found = markets.list_fiat_stable_markets(inputs["exchange_markets"], warehouse, args.exchange, args.hint)
     warehouse.report("fiat_stable_pairs", found).orderBy("exchange", "symbol").show(args.show)
+    warehouse.read_report("exchanges_without_pairs").orderBy("exchange").show(args.show)
 
 
 def _open_registry(args: Namespace, inputs: Inputs, warehouse: Warehouse) -> tuple[Table, WalletSearch]:
@@ -134,14 +137,38 @@ def run_validation(_: Namespace, inputs: Inputs, warehouse: Warehouse) -> None:
     print(f"{sound} candles sound, {defective} quarantined")
 
 
+def run_repair(args: Namespace, inputs: Inputs, warehouse: Warehouse) -> None:
+    """Store every market's hours without gaps, rebuilding missing or faulty candles from trades."""
+    stored = markets.repair_market_history(inputs["market_candles"], inputs["market_trades"], warehouse, args.table)
+    stored.groupBy("source").count().show()
+
+
+def _landed_files(args: Namespace, inputs: Inputs) -> DataFrame:
+    return read_landing_folder(inputs.spark, args.folder) if args.folder else inputs["landed_files"]
+
+
 def run_ingest(args: Namespace, inputs: Inputs, warehouse: Warehouse) -> None:
     """Turn the landed files of one kind into a table, quarantining what is broken."""
-    files = read_landing_folder(inputs.spark, args.folder) if args.folder else inputs["landed_files"]
-    if args.kind in ADDING_INGESTS:
-        stored = ADDING_INGESTS[args.kind](files, warehouse, args.load_name)
+    choice = (args.series, args.first_day, args.last_day) if args.kind == "observations" else ()
+    print(f"{args.kind}: {INGESTS[args.kind](_landed_files(args, inputs), warehouse, *choice).count()} rows stored")
+
+
+def run_refresh(args: Namespace, inputs: Inputs, warehouse: Warehouse) -> None:
+    """Merge the landed responses of some series, by default all configured ones, into the rate history."""
+    if args.seed:
+        rate_refresh.seed_rate_history(inputs["rate_observations"], warehouse, args.table)
+    if args.series:
+        series = series_list(inputs.spark, args.series)
     else:
-        stored = REBUILDING_INGESTS[args.kind](files, warehouse)
-    print(f"{args.kind}: {stored.count()} rows stored")
+        series = named_series(inputs["spread_pairs"], CORE_SERIES)
+    choice = (series, args.first_day, args.last_day, args.table)
+    rate_refresh.refresh_rates(_landed_files(args, inputs), warehouse, *choice).groupBy("action").count().show()
+
+
+def run_vintages(args: Namespace, inputs: Inputs, warehouse: Warehouse) -> None:
+    """Rebuild the rates and spreads as they were known at past moments."""
+    panels = vintages(inputs["rate_observations"], args.moment, args.series, args.spread or CORE_SPREADS)
+    warehouse.report("rate_vintages", panels).orderBy(F.desc("as_of"), F.desc("date")).show(args.show)
 
 
 def run_arrivals(args: Namespace, inputs: Inputs, warehouse: Warehouse) -> None:
@@ -192,11 +219,19 @@ def build_parser() -> ArgumentParser:
         subparser.set_defaults(run=run)
         return subparser
 
-    period, upload, export, show, registry = (ArgumentParser(add_help=False) for _ in range(5))
+    period, upload, history, show, registry, panel, landed = (ArgumentParser(add_help=False) for _ in range(7))
     period.add_argument("--start", required=True, type=utc_minute, help="yyyy-MM-dd HH:mm")
     period.add_argument("--end", required=True, type=utc_minute, help="yyyy-MM-dd HH:mm")
     upload.add_argument("--upload", action=BooleanOptionalAction, default=True, help="store the rows in their table")
-    export.add_argument("--export", action=BooleanOptionalAction, default=True, help="write the rows as CSV")
+    history.add_argument("--export", action=BooleanOptionalAction, default=True, help="write the rows as CSV")
+    history.add_argument("--export-name", default=markets.MARKET_EXPORT)
+    history.add_argument("--table", default=markets.MARKET_TABLE)
+    panel.add_argument("--series", nargs="+", default=CORE_SERIES)
+    panel.add_argument("--spread", nargs=2, action="append", metavar=("LONG", "SHORT"))
+    landed.add_argument("--folder", help="read raw files from FOLDER/KIND instead of the landed_files table")
+    landed.add_argument("--series", nargs="+", default=(), help="take only the observations of these series")
+    landed.add_argument("--first-day", type=date.fromisoformat, default=FIRST_DAY, help="of the observations to take")
+    landed.add_argument("--last-day", type=date.fromisoformat, default=date.max, help="of the observations to take")
     show.add_argument("--show", type=int, default=50, help="how many of the stored rows to print")
     registry.add_argument("--prefix", default=DEFAULT_SEARCH.name_prefix, help="the exchange's name in wallet names")
     registry.add_argument("--active-from", type=utc_minute, default=DEFAULT_SEARCH.active_from)
@@ -204,12 +239,12 @@ def build_parser() -> ArgumentParser:
     registry.add_argument("--table", default=wallets.REGISTRY)
     registry.add_argument("--seed", action="store_true", help="start an empty registry from the wallet_registry input")
 
-    options = command("yields", run_yields)
+    options = command("yields", run_yields, panel)
     options.add_argument("--today", type=date.fromisoformat)
-    options.add_argument("--series", nargs="+", default=yields.DEFAULT_LAYOUT.series)
-    options.add_argument("--spread", nargs=2, action="append", metavar=("LONG", "SHORT"))
     options.add_argument("--table", default=yields.YIELDS_TABLE)
 
+    command("vintages", run_vintages, panel, show).add_argument("moment", nargs="+", type=utc_minute)
+
     options = command("flows", run_flows, period, upload)
     options.add_argument("--tag", required=True)
     options.add_argument("--table", default=DEFAULT_FLOW_TABLE)
@@ -217,13 +252,13 @@ def build_parser() -> ArgumentParser:
 
     command("flow-requests", run_flow_requests)
 
-    options = command("market", run_market, period, export, upload)
+    options = command("market", run_market, period, history, upload)
     for name in ("exchange", "base", "quote"):
         options.add_argument(name)
     options.add_argument("--tag")
     options.add_argument("--request-id", type=int, default=0)
 
-    command("market-requests", run_market_requests, export, upload)
+    command("market-requests", run_market_requests, history, upload)
 
     options = command("pairs", run_pairs, show)
     options.add_argument("--exchange", nargs="+", default=())
@@ -237,11 +272,12 @@ def build_parser() -> ArgumentParser:
 
     command("rebuild-registry", run_rebuild, registry).add_argument("load_name", help="repeat it to finish a run")
     command("validate-candles", run_validation)
+    command("repair-markets", run_repair).add_argument("--table", default=markets.REPAIRED_TABLE)
+    command("ingest", run_ingest, landed).add_argument("kind", choices=INGESTS)
 
-    options = command("ingest", run_ingest)
-    options.add_argument("kind", choices=[*ADDING_INGESTS, *REBUILDING_INGESTS])
-    options.add_argument("--folder", help="read raw files from FOLDER/KIND instead of the landed_files table")
-    options.add_argument("--load-name", default=landing.ALL_FILES, help="a rerun under this name replaces its rows")
+    options = command("refresh-rates", run_refresh, landed)
+    options.add_argument("--table", default=rate_refresh.RATE_HISTORY)
+    options.add_argument("--seed", action="store_true", help="start an empty history from the rate_observations input")
 
     command("arrivals", run_arrivals).add_argument("--until", type=utc_minute)
     command("upsert", run_upsert, period).add_argument("what", choices=["rates", "candles"])

@@ -1,13 +1,14 @@
 """Ingestion of the landing area. Whatever cannot be used is quarantined with a reason instead of failing the job.
 
-Observations, flows and CSV candles accumulate: each load adds its files' rows under its ``load_name``, and running
-it again replaces just those. Catalogues, trades and candles depend on which file came last, so they are rebuilt
-from all the files given.
+Observations, flows and CSV candles are appended, each record of a file once, so files may be given again in any
+combination. Catalogues, trades and candles depend on which file came last, so they are rebuilt from all the files
+given. The quarantine holds what was wrong with each file when it was last read.
 """
 
 import logging
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -26,65 +27,61 @@ from tidepeg.sources import landed
 
 log = logging.getLogger(__name__)
 
-ALL_FILES = "all"
+ARRIVAL = ("landed_at", "file_id", "position")
 
-_ARRIVAL = ("landed_at", "file_id", "position")
+_RECORD = ("file_id", "position")
 
 
 def quarantined_files_table(warehouse: Warehouse) -> Table:
     """The landed files that could not be used, and why."""
-    schema = "file_id bigint, reason string, kind string, load_name string"
-    return warehouse.table("quarantine/landed_files", schema, ("kind", "load_name"))
+    schema = "file_id bigint, reason string, kind string, landed_month date"
+    return warehouse.table("quarantine/landed_files", schema, ("kind", "landed_month"))
 
 
 def quarantined_records_table(warehouse: Warehouse) -> Table:
     """The rejected records of otherwise usable files, as JSON, and why."""
-    schema = "file_id bigint, position int, reason string, record string, kind string, load_name string"
-    return warehouse.table("quarantine/landed_records", schema, ("kind", "load_name"))
+    schema = "file_id bigint, position int, reason string, record string, kind string, landed_month date"
+    return warehouse.table("quarantine/landed_records", schema, ("kind", "landed_month"))
 
 
 def ingest_observations(
-    files: DataFrame, warehouse: Warehouse, load_name: str = ALL_FILES, start: date = FIRST_DAY, end: date = date.max
+    files: DataFrame, warehouse: Warehouse, series: Sequence[str] = (), start: date = FIRST_DAY, end: date = date.max
 ) -> DataFrame:
-    """Add the rate observations dated from start to end, and return the stored table."""
-    schema = "file_id bigint, position int, series_id string, date date, value double, load_name string"
-    table = warehouse.table("landed_observations", schema, ("load_name",))
-    with _screened(files, warehouse, "observations", landed.observation_records, load_name) as records:
-        in_range = records.where(F.col("date").between(start, end))
-        table.write(in_range.withColumn("load_name", F.lit(load_name)), "replace_partitions", clustered=True)
-    return table.read().drop("load_name")
+    """Add the observations of these series, or of all, dated from start to end, and return the stored table."""
+    schema = "file_id bigint, position int, series_id string, date date, value double"
+    table = warehouse.table("landed_observations", schema)
+    with screened(landed.parse_observations(files), warehouse, "observations", landed.observation_records) as records:
+        chosen = records.where(F.col("series_id").isin(*series)) if series else records
+        table.write(chosen.where(F.col("date").between(start, end)).join(table.read(), list(_RECORD), "left_anti"))
+    return table.read()
 
 
-def ingest_flows(
-    files: DataFrame, warehouse: Warehouse, load_name: str = ALL_FILES, table: str = DEFAULT_FLOW_TABLE
-) -> DataFrame:
+def ingest_flows(files: DataFrame, warehouse: Warehouse, table: str = DEFAULT_FLOW_TABLE) -> DataFrame:
     """Add the flow extracts to a flow table, in chunks by the month they landed in, and return that table."""
-    route = {
-        "table": folder_name(F.lit(table)),
-        "tag": folder_name(F.col("label")),
-        "period": F.lit(f"landed_{load_name}"),
-        "chunk_date": F.trunc("landed_at", "month"),
-    }
-    with _screened(files, warehouse, "flows", load_name=load_name) as extracts:
-        flows = with_date_text(landed.flow_records(extracts)).withColumns(route)
-        flow_tables(warehouse).write(flows, "replace_partitions")
+    route = {"table": folder_name(F.lit(table)), "period": F.lit("landed")}
+    chunk = {"tag": folder_name(F.col("label")), "chunk_date": F.trunc("landed_at", "month")}
+    # Each stored row also notes its file and place there, which readers of the flow table do not see.
+    traced = replace(flow_tables(warehouse), schema=f"file_id bigint, position int, {flow_tables(warehouse).schema}")
+    stored = traced.read().where((F.col("table") == route["table"]) & (F.col("period") == route["period"]))
+    with screened(landed.parse_flows(files), warehouse, "flows") as extracts:
+        new = landed.flow_records(extracts).join(stored, list(_RECORD), "left_anti")
+        traced.write(with_date_text(new).withColumns(route | chunk))
     return read_flows(warehouse, table)
 
 
-def ingest_candle_csv(files: DataFrame, warehouse: Warehouse, load_name: str = ALL_FILES) -> DataFrame:
+def ingest_candle_csv(files: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Add the candles of CSV files of any layout under one schema, and return the stored table."""
-    schema = f"file_id bigint, line_no int, {BAR_SCHEMA}, load_name string"
-    table = warehouse.table("landed_csv_candles", schema, ("load_name",))
-    with _screened(files, warehouse, "candle_csv", landed.candle_csv_records, load_name) as records:
-        lines = records.withColumns({"line_no": F.col("position"), "load_name": F.lit(load_name)})
-        table.write(lines, "replace_partitions", clustered=True)
-    return table.read().drop("load_name")
+    table = warehouse.table("landed_csv_candles", f"file_id bigint, line_no int, {BAR_SCHEMA}")
+    with screened(landed.parse_candle_csv(files), warehouse, "candle_csv", landed.candle_csv_records) as records:
+        lines = records.withColumnRenamed("position", "line_no")
+        table.write(lines.join(table.read(), ["file_id", "line_no"], "left_anti"))
+    return table.read()
 
 
 def ingest_markets(files: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Rebuild the market catalogue from each exchange's latest usable listing, and return it."""
     table = warehouse.table("market_catalogue", "exchange string, symbol string, file_id bigint, landed_at timestamp")
-    with _screened(files, warehouse, "markets") as listings:
+    with screened(landed.parse_markets(files), warehouse, "markets") as listings:
         current = _latest(listings, ["exchange"], ["landed_at", "file_id"], ["symbols"])
         table.write(current.withColumn("symbol", F.explode("symbols")), "replace")
     return table.read()
@@ -97,36 +94,33 @@ def ingest_trades(files: DataFrame, warehouse: Warehouse) -> DataFrame:
         "exchange string, symbol string, id string, traded_at timestamp, price double, amount double, side string,"
         " copies bigint",
     )
-    with _screened(files, warehouse, "trades", landed.trade_records) as records:
-        table.write(_latest(records, [*MARKET, "id"], _ARRIVAL, ["traded_at", "price", "amount", "side"]), "replace")
+    with screened(landed.parse_trades(files), warehouse, "trades", landed.trade_records) as records:
+        table.write(_latest(records, [*MARKET, "id"], ARRIVAL, ["traded_at", "price", "amount", "side"]), "replace")
     return table.read()
 
 
 def ingest_candles(files: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Rebuild the table that holds each market's hours once, as the latest response has them, and return it."""
     table = warehouse.table("landed_candles", f"exchange string, symbol string, {BAR_SCHEMA}, file_id bigint")
-    with _screened(files, warehouse, "ohlcv", landed.candle_records) as records:
-        table.write(_latest(records, [*MARKET, "date"], _ARRIVAL, OHLCV), "replace")
+    with screened(landed.parse_candles(files), warehouse, "ohlcv", landed.candle_records) as records:
+        table.write(_latest(records, [*MARKET, "date"], ARRIVAL, OHLCV), "replace")
     return table.read()
 
 
 @contextmanager
-def _screened(
-    files: DataFrame,
-    warehouse: Warehouse,
-    kind: str,
-    unpack: Callable[[DataFrame], DataFrame] | None = None,
-    load_name: str = ALL_FILES,
+def screened(
+    parsed: DataFrame, warehouse: Warehouse, kind: str, unpack: Callable[[DataFrame], DataFrame] | None = None
 ) -> Iterator[DataFrame]:
-    """Parse the files of a kind once and lend out the usable ones, or with ``unpack`` their usable records."""
+    """Stage the parsed files of a kind and lend out the usable ones, or with ``unpack`` their usable records."""
 
     def quarantine(rows: DataFrame, table: Table) -> None:
-        filing = {"reason": F.col("problem"), "kind": F.lit(kind), "load_name": F.lit(load_name)}
-        count = table.write(rows.dropna(subset="problem").withColumns(filing), "replace_partitions", clustered=True)
-        log.info("%s: %d rows quarantined in %s", kind, count, table.path)
+        filing = {"reason": F.col("problem"), "kind": F.lit(kind), "landed_month": F.trunc("landed_at", "month")}
+        read_now = files.frame.select(F.lit(kind).alias("kind"), "file_id")
+        table.replace_rows(read_now, rows.dropna(subset="problem").withColumns(filing))
 
-    with Staged(landed.PARSERS[kind](files)) as parsed:
-        rows = parsed.frame
+    with Staged(parsed, unusable=F.count("problem")) as files:
+        log.info("%s: %d of %d files quarantined", kind, files.metrics["unusable"], files.rows)
+        rows = files.frame
         quarantine(rows, quarantined_files_table(warehouse))
         if unpack:
             rows = unpack(landed.accepted(rows))

@@ -5,9 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tidepeg import Inputs, Warehouse
 from tidepeg.analytics.markets import listing_history
 from tidepeg.operators.bars import OHLCV
-from tidepeg.operators.series import FIRST_DAY
+from tidepeg.operators.series import CORE_SERIES, FIRST_DAY
+from tidepeg.operators.spreads import named_series
 from tidepeg.plans import landing
-from tidepeg.queries.fragments import date_sql, number_sql, tag_label_sql
+from tidepeg.plans.rate_refresh import refresh_rates, seed_rate_history
+from tidepeg.queries.fragments import DATED_OBSERVATIONS, date_sql, number_sql, tag_label_sql
 from tidepeg.queries.rate_loads import AS_OF
 from tidepeg.sources.landed import accepted, parse_markets
 
@@ -55,6 +57,32 @@ WHERE series_id IS NOT NULL AND date BETWEEN '{FIRST_DAY}' AND '{AS_OF}'
   AND file_id IN (SELECT file_id FROM raw WHERE raw_value IS NOT NULL)"""
 
 
+def landed_rates_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rate history after the landed responses for all configured series went in, and what they did to each row."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.fresh(spark)
+    seed_rate_history(inputs["rate_observations"], warehouse)
+    configured = named_series(inputs["spread_pairs"], CORE_SERIES)
+    return refresh_rates(inputs["landed_files"], warehouse, configured, end=AS_OF)
+
+
+LANDED_RATES_REFRESH_SQL = f"""
+WITH {DATED_OBSERVATIONS}, {_records_sql("observations", "observations")},
+before AS (
+    SELECT series_id, date, first(value ORDER BY fetched_at DESC, value DESC) AS old_value
+    FROM dated WHERE value IS NOT NULL GROUP BY ALL),
+landed AS (
+    SELECT series_id, date, last(number ORDER BY landed_at, file_id, position) AS new_value
+    FROM (SELECT *, {date_sql("(record ->> 'date')")} AS date, {number_sql("(record ->> 'value')")} AS number
+          FROM records)
+    WHERE number IS NOT NULL AND date BETWEEN '{FIRST_DAY}' AND '{AS_OF}'
+      AND (series_id IN {CORE_SERIES} OR series_id IN (SELECT unnest([long_id, short_id]) FROM spread_pairs))
+    GROUP BY ALL)
+SELECT series_id, date, coalesce(new_value, old_value) AS value, old_value,
+       CASE WHEN new_value IS NULL THEN 'kept' WHEN old_value IS NULL THEN 'inserted'
+            WHEN new_value = old_value THEN 'confirmed' ELSE 'revised' END AS action
+FROM before FULL JOIN landed USING (series_id, date)"""
+
+
 def landed_markets_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each exchange's current catalogue, from its latest usable listing."""
     return landing.ingest_markets(Inputs(spark, data_dir)["landed_files"], Warehouse.fresh(spark))

@@ -18,9 +18,10 @@ WITH files AS (
     SELECT *, if(json_valid(body), body, NULL)::JSON AS doc, string_split(split_part(body, chr(10), 1), ',') AS header,
            CASE kind WHEN 'observations' THEN ['series_id', kind] WHEN 'markets' THEN ['exchange', kind]
                      WHEN 'flows' THEN ['records'] ELSE ['exchange', 'symbol', kind] END AS required
-    FROM landed_files WHERE kind IN ('observations', 'markets', 'trades', 'ohlcv', 'flows', 'candle_csv'))
+    FROM landed_files)
 SELECT kind, landed_at::DATE AS day,
-       CASE WHEN coalesce(body, '') = '' THEN 'empty_body'
+       CASE WHEN kind NOT IN ('observations', 'markets', 'trades', 'ohlcv', 'flows', 'candle_csv') THEN 'unknown_kind'
+            WHEN coalesce(body, '') = '' THEN 'empty_body'
             WHEN kind = 'candle_csv' THEN if(header && ['date', 'timestamp', 'datetime'], 'usable', 'no_time_column')
             WHEN doc IS NULL OR json_type(doc) NOT IN ('OBJECT', 'NULL') THEN 'malformed_json'
             WHEN missing IS NOT NULL THEN 'missing_' || missing
@@ -63,12 +64,19 @@ def lookalike_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.lookalikes(Inputs(spark, data_dir)["token_transfers"])
 
 
-LOOKALIKE_TOKENS_SQL = f"""
+LOOKALIKE_TOKENS_SQL = rf"""
 WITH others AS (
-    SELECT DISTINCT *, regexp_replace(upper(symbol), '[^[:ascii:]]', '?', 'g') AS folded, {list(STABLECOINS)} AS coins
-    FROM token_transfers WHERE symbol NOT IN {STABLECOINS})
-SELECT symbol,
-       ([c FOR c IN coins IF contains(folded, c)] || [c FOR c IN coins IF levenshtein(folded, c) <= 1])[1] AS imitates,
-       count(*) AS transfers, count(DISTINCT lower(to_address)) AS receivers,
+    SELECT DISTINCT *, regexp_replace(upper(symbol), '[\p{{Cf}}\p{{Mn}}]', '', 'g') AS visible,
+           trim(translate(visible, '{"".join(quality.CONFUSABLES)}',
+                          '{"".join(quality.CONFUSABLES.values())}')) AS seen
+    FROM token_transfers WHERE symbol NOT IN {STABLECOINS}),
+matches AS (
+    SELECT *, CASE WHEN seen = coin THEN 'looks_equal'
+                   WHEN list_contains(regexp_extract_all(seen, '[A-Z]+'), coin) THEN 'names_coin'
+                   WHEN len(coin) > 3 AND levenshtein(regexp_replace(seen, '[^[:ascii:]]', '?', 'g'), coin) = 1
+                   THEN 'one_edit' END AS likeness
+    FROM others, unnest({list(STABLECOINS)}) WITH ORDINALITY c(coin, place) WHERE likeness IS NOT NULL
+    QUALIFY rank() OVER (PARTITION BY symbol ORDER BY likeness, place) = 1)
+SELECT symbol, coin AS imitates, likeness, count(*) AS transfers, count(DISTINCT lower(to_address)) AS receivers,
        min(block_timestamp) AS first_seen, max(block_timestamp) AS last_seen
-FROM others WHERE imitates IS NOT NULL GROUP BY 1, 2"""
+FROM matches GROUP BY ALL"""

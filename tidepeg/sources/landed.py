@@ -5,7 +5,8 @@ one row per file, with a ``problem`` that is null if the file is usable. The mat
 unpacks ``accepted`` files into one row per record, again with a ``problem`` and with its ``position`` in the file.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,22 +34,69 @@ def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _parse_json(files: DataFrame, kind: str, schema: str, required: Sequence[str]) -> DataFrame:
-    # from_json ignores whatever follows the first value. Inside an envelope, the closing field is reached only if
-    # the body is exactly one complete value.
-    envelope = F.concat(F.lit('{"content":'), "body", F.lit(',"closed":true}'))
-    parsed = F.from_json(envelope, f"content struct<{schema}>, closed boolean, corrupt string", _STRICT_JSON)
-    problem = F.when(F.col("empty"), "empty_body").when(
-        F.col("closed").isNull() | F.col("corrupt").isNotNull(), "malformed_json"
-    )
-    for field in required:
-        problem = problem.when(F.col("content")[field].isNull(), f"missing_{field}")
-    return (
-        files.where(F.col("kind") == kind)
-        # Behind a generator, later filters cannot be rewritten into further parses of the body.
-        .select(*FILE, _is_empty("body").alias("empty"), F.inline_outer(F.array(parsed)))
-        .select(*FILE, "content.*", problem.alias("problem"))
-    )
+@dataclass(frozen=True)
+class _JsonLayout:
+    """The schema of a kind of response, the fields that it must have, and any further check of its content."""
+
+    schema: str
+    required: tuple[str, ...]
+    check: Callable[[Column], Column] = lambda _: F.lit(None)
+
+    def parsed(self) -> Column:
+        """An array of one struct, the body's ``content`` and ``problem``, for which the body is parsed once."""
+        # from_json ignores whatever follows the first value. Inside an envelope, the list has one element and the
+        # closing field is reached only if the body is exactly one complete value.
+        envelope = F.concat(F.lit('{"contents":['), "body", F.lit('],"closed":true}'))
+        schema = f"contents array<struct<{self.schema}>>, closed boolean, corrupt string"
+        return F.transform(F.array(F.from_json(envelope, schema, _STRICT_JSON)), self._checked)
+
+    def _checked(self, envelope: Column) -> Column:
+        content = F.get(envelope["contents"], 0)
+        malformed = envelope["closed"].isNull() | envelope["corrupt"].isNotNull() | (F.size(envelope["contents"]) != 1)
+        problem = F.when(_is_empty("body"), "empty_body").when(malformed, "malformed_json")
+        for field in self.required:
+            problem = problem.when(content[field].isNull(), f"missing_{field}")
+        return F.struct(content.alias("content"), problem.otherwise(self.check(content)).alias("problem"))
+
+
+def _lacks_values(response: Column) -> Column:
+    return F.when(~F.exists(response["observations"], lambda record: record["value"].isNotNull()), "no_values")
+
+
+_JSON_LAYOUTS = {
+    "observations": _JsonLayout(
+        "series_id string, observations array<struct<date string, value string>>",
+        ("series_id", "observations"),
+        _lacks_values,
+    ),
+    "markets": _JsonLayout("exchange string, markets map<string, string>", ("exchange", "markets")),
+    "trades": _JsonLayout(
+        "exchange string, symbol string,"
+        " trades array<struct<id string, timestamp bigint, price double, amount double, side string>>",
+        (*MARKET, "trades"),
+    ),
+    "ohlcv": _JsonLayout("exchange string, symbol string, ohlcv array<array<double>>", (*MARKET, "ohlcv")),
+    # The amount is read as text because it comes as a number or as text.
+    "flows": _JsonLayout(
+        "tag string, records array<struct<date string, tx_hash string, from_address string, from_entity string,"
+        " to_address string, to_entity string, usdt_amount string>>",
+        ("records",),
+    ),
+}
+
+
+def _parse_json(files: DataFrame, kind: str) -> DataFrame:
+    # Behind a generator, later filters cannot be rewritten into further parses of the body.
+    parsed = files.where(F.col("kind") == kind).select(*FILE, F.inline_outer(_JSON_LAYOUTS[kind].parsed()))
+    return parsed.select(*FILE, "content.*", "problem")
+
+
+def file_problem() -> Column:
+    """Why a landed file of any kind cannot be used, or null if it can."""
+    problem = F.when(F.col("kind") == "candle_csv", _candle_csv_problem(_csv_header()))
+    for kind, layout in _JSON_LAYOUTS.items():
+        problem = problem.when(F.col("kind") == kind, layout.parsed()[0]["problem"])
+    return problem.otherwise("unknown_kind")
 
 
 def _is_empty(text: str) -> Column:
@@ -67,14 +115,7 @@ def accepted(rows: DataFrame) -> DataFrame:
 
 def parse_observations(files: DataFrame) -> DataFrame:
     """Rate-service responses. One in which no record has a value counts as having returned nothing."""
-    parsed = _parse_json(
-        files,
-        "observations",
-        "series_id string, observations array<struct<date string, value string>>",
-        required=("series_id", "observations"),
-    )
-    has_values = F.exists("observations", lambda record: record["value"].isNotNull())
-    return parsed.withColumn("problem", F.coalesce("problem", F.when(~has_values, "no_values")))
+    return _parse_json(files, "observations")
 
 
 def observation_records(parsed: DataFrame) -> DataFrame:
@@ -93,19 +134,13 @@ def observation_records(parsed: DataFrame) -> DataFrame:
 
 def parse_markets(files: DataFrame) -> DataFrame:
     """Market listings, with the distinct keys of each as ``symbols``."""
-    parsed = _parse_json(files, "markets", "exchange string, markets map<string, string>", ("exchange", "markets"))
+    parsed = _parse_json(files, "markets")
     return parsed.withColumn("symbols", F.array_distinct(F.map_keys("markets"))).drop("markets")
 
 
 def parse_trades(files: DataFrame) -> DataFrame:
     """Pages of a market's trades."""
-    return _parse_json(
-        files,
-        "trades",
-        "exchange string, symbol string,"
-        " trades array<struct<id string, timestamp bigint, price double, amount double, side string>>",
-        required=(*MARKET, "trades"),
-    )
+    return _parse_json(files, "trades")
 
 
 def trade_records(parsed: DataFrame) -> DataFrame:
@@ -127,8 +162,7 @@ def trade_records(parsed: DataFrame) -> DataFrame:
 
 def parse_candles(files: DataFrame) -> DataFrame:
     """Responses holding a market's candles as positional lists."""
-    schema = "exchange string, symbol string, ohlcv array<array<double>>"
-    return _parse_json(files, "ohlcv", schema, required=(*MARKET, "ohlcv"))
+    return _parse_json(files, "ohlcv")
 
 
 def candle_records(parsed: DataFrame) -> DataFrame:
@@ -146,41 +180,47 @@ def candle_records(parsed: DataFrame) -> DataFrame:
 
 
 def parse_flows(files: DataFrame) -> DataFrame:
-    """Loosely typed flow extracts. The amount is read as text because it comes as a number or as text."""
-    return _parse_json(
-        files,
-        "flows",
-        "tag string, records array<struct<date string, tx_hash string, from_address string, from_entity string,"
-        " to_address string, to_entity string, usdt_amount string>>",
-        required=("records",),
-    )
+    """Loosely typed flow extracts."""
+    return _parse_json(files, "flows")
 
 
 def flow_records(parsed: DataFrame) -> DataFrame:
     """Typed flows under their file's label. A bad time or amount is null; no record is rejected."""
     return (
         _unpack(parsed, "records")
-        .select(*FILE, "record.*", tag_label(F.col("tag")).alias("label"))
+        .select(*FILE, "position", "record.*", tag_label(F.col("tag")).alias("label"))
         .withColumns({"date": iso_time(F.col("date")), "usdt_amount": decimal_number(F.col("usdt_amount"))})
     )
 
 
 def parse_candle_csv(files: DataFrame) -> DataFrame:
     """Candle CSV files, split into lines. Every file has a header of its own, which names its time column."""
-    time_column = F.coalesce(*[F.when(F.array_contains("header", name), name) for name in TIME_COLUMNS])
+    header = F.col("header")
     return (
         files.where(F.col("kind") == "candle_csv")
-        .withColumn("header", F.split(F.substring_index("body", "\n", 1), ","))
+        .withColumn("header", _csv_header())
         .select(
             *FILE,
-            "header",
+            header,
             F.split("body", "\n").alias("lines"),
-            time_column.alias("time_column"),
-            F.when(_is_empty("body"), "empty_body").when(time_column.isNull(), "no_time_column").alias("problem"),
+            _time_column(header).alias("time_column"),
+            _candle_csv_problem(header).alias("problem"),
         )
     )
 
 
+def _csv_header() -> Column:
+    return F.split(F.substring_index("body", "\n", 1), ",")
+
+
+def _time_column(header: Column) -> Column:
+    return F.coalesce(*[F.when(F.array_contains(header, name), name) for name in TIME_COLUMNS])
+
+
+def _candle_csv_problem(header: Column) -> Column:
+    return F.when(_is_empty("body"), "empty_body").when(_time_column(header).isNull(), "no_time_column")
+
+
 def candle_csv_records(parsed: DataFrame) -> DataFrame:
     """Candles with one UTC ``date``, whatever their file's layout. ``position`` is the line number."""
 
@@ -202,13 +242,3 @@ def candle_csv_records(parsed: DataFrame) -> DataFrame:
             F.when(F.size("cells") != F.size("header"), "wrong_width").alias("problem"),
         )
     )
-
-
-PARSERS = {
-    "observations": parse_observations,
-    "markets": parse_markets,
-    "trades": parse_trades,
-    "ohlcv": parse_candles,
-    "flows": parse_flows,
-    "candle_csv": parse_candle_csv,
-}
