@@ -202,6 +202,12 @@ def _landed_files(rng: random.Random) -> list:
     return rows
 
 
+def _opening_balances(rng: random.Random) -> list:
+    holders = rng.choices(ADDRESSES, k=70) + [ZERO_ADDRESS, "0xidle"] * 3
+    symbols, balances = ["USDT"] * 4 + ["USDC", "GUSD", "usdt"], [100.0, 100.0, 5000.1234567, 4e-7, 0.0, None, 1e18]
+    return [(_spelled(rng, address), rng.choice(symbols), rng.choice(balances)) for address in holders]
+
+
 def awkward_rows(seed: int) -> dict[str, list]:
     """The rows of every input table."""
     rng = random.Random(seed)
@@ -223,4 +229,5 @@ def awkward_rows(seed: int) -> dict[str, list]:
         "market_candles": _candles(rng),
         "pair_requests": _pair_requests(rng),
         "landed_files": _landed_files(rng),
+        "opening_balances": _opening_balances(rng),
     }

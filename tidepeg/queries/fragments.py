@@ -41,6 +41,10 @@ COIN_PAYMENTS = _payments(f"symbol IN {STABLECOINS}")
 EXACT_USDT_PAYMENTS = _payments("symbol = 'USDT' AND t.amount < 1e15", _SIX_PLACES)
 EXACT_COIN_PAYMENTS = _payments(f"symbol IN {STABLECOINS} AND t.amount < 1e15", _SIX_PLACES)
 
+OPENING_HOLDINGS = """opening AS (
+    SELECT symbol, lower(address) AS address, max(balance::VARCHAR::DECIMAL(38, 6)) AS amount
+    FROM opening_balances WHERE balance > 0 AND balance < 1e15 GROUP BY ALL)"""
+
 ENTITIES = "entities AS (SELECT lower(address) AS address, min(label) AS entity FROM address_labels GROUP BY 1)"
 
 # Needs one of the payment expressions before it.

@@ -15,6 +15,7 @@ SCHEMAS = {
         "tx_hash string, event_index bigint, block_timestamp timestamp, from_address string, to_address string,"
         " symbol string, amount double, inserted_at timestamp"
     ),
+    "opening_balances": "address string, symbol string, balance double",
     "chain_transactions": (
         "tx_hash string, block_timestamp timestamp, from_address string, to_address string, value double"
     ),
