@@ -45,6 +45,13 @@ def test_tiers_share_the_documents_with_few_cuts_and_steps_are_balanced():
     assert busiest < 1.1 * sum(window.attention_cost() for window in windows)
 
 
+def test_every_letter_and_mark_is_encoded_word_by_word_as_in_a_whole_text():
+    texts = [f"{sign}a{sign} b{sign}{sign}, c.{sign} D{sign}s" for sign in map(chr, range(0x500))]
+    token_ids = TokenIds(Tokenizer.from_file(tokenizer_file(WORD_TOKENIZER)).to_str(), 2)
+    assert token_ids._word_cache
+    assert [ids.tolist() for ids in token_ids(pa.array(texts))] == encoded(WORD_TOKENIZER, texts)
+
+
 @pytest.mark.parametrize("name", [WORD_TOKENIZER, "byte_bpe_50k.json"])
 def test_ids_equal_those_of_the_tokenizer(name):
     texts = ["", " ", "It's  ΟΔΟΣ e ́x y\u0085z\n12<|endoftext|>İ \x1c", "東京 \U0001f600 it's"]

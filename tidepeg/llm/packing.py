@@ -32,6 +32,7 @@ _PAIR_ATTEMPTS = 256
 _POOL_SHIFT = 32
 # What a document weighs in a pool besides its text, so that empty ones fill pools too.
 _DOCUMENT_BYTES = 64
+_SLICE_BYTES = 2 << 20
 
 _PIECES = (
     "id long, start long, length long, doc_tokens long, sequence_id long, offset long, tier int, step long,"
@@ -161,7 +162,7 @@ class _Document(NamedTuple):
 
 
 def _pack_pools(tokenizer: TokenIds, packing: Packing, batches: Iterator[pa.RecordBatch]) -> Iterator[Iterable]:
-    parts = (batch[rows] for batch in batches for rows in row_slices(batch["text"], 4 << 20))
+    parts = (batch[rows] for batch in batches for rows in row_slices(batch["text"], _SLICE_BYTES))
     documents = (
         _Document(*fields)
         for part in parts

@@ -1,7 +1,9 @@
 """Token ids from a ``tokenizers`` definition, for use inside tasks."""
 
+import os
+import re
 from array import array
-from functools import cached_property
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -10,10 +12,13 @@ from tokenizers import Tokenizer
 from tidepeg.llm.arrays import byte_buffer
 from tidepeg.llm.words import WordCache, Words
 
-# A tokenizer that encodes this text as it does the words alone is taken to drop white space.
-_PROBE = " One word,\tand  2 more.\r\n\n's\x0b(last)\x0c"
-# Texts per call of the tokenizer, whose result objects are large.
-_TEXTS_PER_CALL = 4096
+# A plain word: Latin or Cyrillic letters, and then perhaps punctuation that starts no contraction or special token.
+_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x130), *range(0x400, 0x460)])))
+_MARKS = '.,;:!?"()*#$%&-'
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([{re.escape(_MARKS)}]*)")
+
+# Words are encoded one by one only if that gives this text the same ids as encoding it whole.
+_PROBE = f" One word,\tand  2 more.\r\n\n's\x0b(last) {_LETTERS}{_MARKS} !\x0c"
 
 
 class TokenIds:
@@ -28,17 +33,19 @@ class TokenIds:
     def __call__(self, texts: pa.StringArray) -> list[np.ndarray]:
         if self._word_cache:
             words = Words(texts)
-            coded, firsts = words.dictionary(), words.firsts
+            coded, ends = words.dictionary(), words.firsts[1:]
             encoded = pa.array(self._word_cache(coded.dictionary), pa.large_binary()).take(coded.indices)
         else:
-            encoded, firsts = pa.array(self._encode(texts.to_pylist()), pa.large_binary()), np.arange(len(texts) + 1)
+            encoded = pa.array([_encode(self._tokenizer, text) for text in texts.to_pylist()], pa.large_binary())
+            ends = np.arange(1, len(texts) + 1)
         data, offsets = byte_buffer(encoded)
-        ends = offsets[firsts[1:]] // 4
-        closed = np.insert(data.view("<u4"), ends, self._end_id)
-        return np.split(closed, ends[:-1] + np.arange(1, len(ends)))
+        ends = offsets[ends] // 4
+        return np.split(np.insert(data.view("<u4"), ends, self._end_id), ends[:-1] + np.arange(1, len(ends)))
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
+        # Spark gives a task one core; more threads would only wait for each other.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
@@ -46,12 +53,35 @@ class TokenIds:
 
     @cached_property
     def _word_cache(self) -> WordCache | None:
-        whole, *words = self._encode([_PROBE, *_PROBE.split()])
-        return WordCache(self._encode) if whole == b"".join(words) else None
+        if not (self._tokenizer.normalizer and self._tokenizer.pre_tokenizer):
+            return None
+        by_word = _WordEncoder(self._tokenizer)
+        return WordCache(by_word) if b"".join(by_word(_PROBE.split())) == _encode(self._tokenizer, _PROBE) else None
+
+
+class _WordEncoder:
+    """Encodes single words. Plain ones are normalised by table and go straight to the tokenizer's model."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        def spelling(letter: str) -> str:
+            parts = tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(letter))
+            return "".join(part for part, _ in parts)
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
+        def by_model(spelled: str) -> bytes:
+            return array("I", [token.id for token in model.tokenize(spelled)]).tobytes()
+
+        model = tokenizer.model
+        self._spellings = {ord(letter): spelling(letter) for letter in _LETTERS}
+        self._by_model = lru_cache(1 << 18)(by_model)
+        self._in_full = lru_cache(1 << 10)(lambda text: _encode(tokenizer, text))
+
+    def __call__(self, words: list[str]) -> list[bytes]:
+        spellings, by_model, in_full = self._spellings, self._by_model, self._in_full
         return [
-            array("I", encoding.ids).tobytes()
-            for at in range(0, len(texts), _TEXTS_PER_CALL)
-            for encoding in self._tokenizer.encode_batch_fast(texts[at : at + _TEXTS_PER_CALL], add_special_tokens=False)
+            by_model(plain[1].translate(spellings)) + in_full(plain[2]) if plain else in_full(word)
+            for word, plain in zip(words, map(_PLAIN_WORD.fullmatch, words), strict=True)
         ]
+
+
+def _encode(tokenizer: Tokenizer, text: str) -> bytes:
+    return array("I", tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids).tobytes()
