@@ -79,7 +79,7 @@ def _duplicate_spans(min_words: int, block: pa.RecordBatch) -> tuple:
     # The reference holds the block's stretches, each closed by a symbol of its own. Those with copies in the
     # corpus are there twice, so that they can be factored against themselves.
     words = Words(pa.concat_arrays([block["text"], block["text"].filter(block["copies"].to_numpy() > 1)]))
-    coded = words.dictionary()
+    coded = words.strings().dictionary_encode()
     closers = len(coded.dictionary) + np.arange(len(words.counts))
     index = ReferenceIndex(np.insert(coded.indices.to_numpy(), words.firsts[1:], closers), min_words)
     firsts = (words.firsts + np.arange(len(words.firsts)))[: len(block)]

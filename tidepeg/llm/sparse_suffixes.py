@@ -65,7 +65,7 @@ def _matches(min_words: int, block: pa.RecordBatch) -> tuple:
     # Stretches of one text never overtake each other, so this is also the order of the windows in them.
     block = block.take(np.lexsort([field.to_numpy() for field in reversed(block["first"].flatten())]))
     words = Words(block["text"])
-    coded = words.dictionary().indices.to_numpy()
+    coded = words.strings().dictionary_encode().indices.to_numpy()
     before, copies = numbers(block, "pivot", "copies")
     after, pivots = words.counts - before, words.firsts[:-1] + before
     right, left = _SortedContexts(coded, pivots, after, 1), _SortedContexts(coded, pivots - 1, before, -1)

@@ -7,6 +7,7 @@ from functools import reduce
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 
 from tidepeg.llm.arrays import GOLDEN, IntTable, chunks, code_points, mix, offsets_of, owners, ranges, run_offsets
 
@@ -87,9 +88,9 @@ class Landmarks:
         cells = rows[shared] * shape[1] + self._columns[entries]
         return np.bincount(cells, weights[shared] * self._weights[entries], math.prod(shape)).reshape(shape)
 
-    def weighted_similarities(self, weights: np.ndarray, words: Sequence[str]) -> list[float]:
+    def weighted_similarities(self, weights: np.ndarray, words: Sequence[str]) -> pa.Array:
         """The weighted sum of each word's similarities."""
-        return [value for part in self.similarities(words) for value in (part @ weights).tolist()]
+        return pa.chunked_array([part @ weights for part in self.similarities(words)], pa.float64()).combine_chunks()
 
     def whitening(self) -> np.ndarray:
         """The inverse square root of the landmarks' normalised Gram matrix, which turns similarities to features."""

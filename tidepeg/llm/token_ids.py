@@ -3,10 +3,11 @@
 import os
 import re
 from array import array
-from functools import cached_property, lru_cache
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from tidepeg.llm.arrays import byte_buffer
@@ -33,11 +34,9 @@ class TokenIds:
     def __call__(self, texts: pa.StringArray) -> list[np.ndarray]:
         if self._word_cache:
             words = Words(texts)
-            coded, ends = words.dictionary(), words.firsts[1:]
-            encoded = pa.array(self._word_cache(coded.dictionary), pa.large_binary()).take(coded.indices)
+            encoded, ends = self._word_cache(words.strings()), words.firsts[1:]
         else:
-            encoded = pa.array([_encode(self._tokenizer, text) for text in texts.to_pylist()], pa.large_binary())
-            ends = np.arange(1, len(texts) + 1)
+            encoded, ends = _in_full(self._tokenizer, texts.to_pylist()), np.arange(1, len(texts) + 1)
         data, offsets = byte_buffer(encoded)
         ends = offsets[ends] // 4
         return np.split(np.insert(data.view("<u4"), ends, self._end_id), ends[:-1] + np.arange(1, len(ends)))
@@ -56,32 +55,37 @@ class TokenIds:
         if not (self._tokenizer.normalizer and self._tokenizer.pre_tokenizer):
             return None
         by_word = _WordEncoder(self._tokenizer)
-        return WordCache(by_word) if b"".join(by_word(_PROBE.split())) == _encode(self._tokenizer, _PROBE) else None
+        (whole,) = _in_full(self._tokenizer, [_PROBE]).to_pylist()
+        return WordCache(by_word) if b"".join(by_word(_PROBE.split()).to_pylist()) == whole else None
 
 
 class _WordEncoder:
-    """Encodes single words. Plain ones are normalised by table and go straight to the tokenizer's model."""
+    """Encodes single words. The letters of a plain one are normalised by table and go straight to the model."""
 
     def __init__(self, tokenizer: Tokenizer):
         def spelling(letter: str) -> str:
             parts = tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(letter))
             return "".join(part for part, _ in parts)
 
-        def by_model(spelled: str) -> bytes:
-            return array("I", [token.id for token in model.tokenize(spelled)]).tobytes()
-
-        model = tokenizer.model
         self._spellings = {ord(letter): spelling(letter) for letter in _LETTERS}
-        self._by_model = lru_cache(1 << 18)(by_model)
-        self._in_full = lru_cache(1 << 10)(lambda text: _encode(tokenizer, text))
+        self._by_model = WordCache(partial(_by_model, tokenizer))
+        self._in_full = WordCache(partial(_in_full, tokenizer))
+
+    def __call__(self, words: list[str]) -> pa.Array:
+        letters, rests = [], []
+        for word in words:
+            plain = _PLAIN_WORD.fullmatch(word)
+            letters.append(plain[1].translate(self._spellings) if plain else "")
+            rests.append(plain[2] if plain else word)
+        parts = self._by_model(pa.array(letters, pa.string())), self._in_full(pa.array(rests, pa.string()))
+        return pc.binary_join_element_wise(*parts, b"")
+
 
-    def __call__(self, words: list[str]) -> list[bytes]:
-        spellings, by_model, in_full = self._spellings, self._by_model, self._in_full
-        return [
-            by_model(plain[1].translate(spellings)) + in_full(plain[2]) if plain else in_full(word)
-            for word, plain in zip(words, map(_PLAIN_WORD.fullmatch, words), strict=True)
-        ]
+def _by_model(tokenizer: Tokenizer, spelled: list[str]) -> pa.Array:
+    tokenised = map(tokenizer.model.tokenize, spelled)
+    return pa.array([array("I", [token.id for token in tokens]).tobytes() for tokens in tokenised], pa.binary())
 
 
-def _encode(tokenizer: Tokenizer, text: str) -> bytes:
-    return array("I", tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids).tobytes()
+def _in_full(tokenizer: Tokenizer, texts: list[str]) -> pa.Array:
+    encodings = (tokenizer.encode_batch_fast([text], add_special_tokens=False)[0] for text in texts)
+    return pa.array([array("I", encoding.ids).tobytes() for encoding in encodings], pa.binary())

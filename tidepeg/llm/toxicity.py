@@ -68,7 +68,7 @@ class ToxicityModel:
 
     def margins(self, sentences: Sentences) -> np.ndarray:
         """The decision value of each sentence, positive for a toxic one."""
-        of_word = np.array(self._word_values(sentences.distinct))
+        of_word = self._word_values(sentences.distinct).to_numpy()
         return self.bias + np.add.reduceat(of_word[sentences.words], sentences.offsets[:-1])
 
     def evidence(self, texts: pa.StringArray) -> np.ndarray:
@@ -86,12 +86,7 @@ class ToxicityModel:
     @cached_property
     def _word_values(self) -> WordCache:
         of_bare = WordCache(partial(self.landmarks.weighted_similarities, self.weights))
-
-        def of_spellings(spellings: list[str]) -> list[float]:
-            words = pa.array([bare(spelling) for spelling in spellings], pa.string()).dictionary_encode()
-            return np.array(of_bare(words.dictionary))[words.indices.to_numpy()].tolist()
-
-        return WordCache(of_spellings, capacity=200_000)
+        return WordCache(lambda spellings: of_bare(pa.array([bare(spelling) for spelling in spellings], pa.string())))
 
 
 def fit_toxicity(

@@ -1,7 +1,6 @@
 """The words of a batch of texts. A word is a run of bytes other than space and tab to carriage return."""
 
-from collections.abc import Callable, Sequence
-from typing import Any
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -33,9 +32,9 @@ class Words:
         """How many words its text has from each word on."""
         return np.repeat(self.firsts[1:], self.counts) - np.arange(len(self.starts))
 
-    def dictionary(self) -> pa.DictionaryArray:
-        """All words as indexes into the distinct ones."""
-        return substrings(self.data, self.starts, self.ends).dictionary_encode()
+    def strings(self) -> pa.StringArray:
+        """All words in one array."""
+        return substrings(self.data, self.starts, self.ends)
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word, taken eight bytes at a time."""
@@ -68,14 +67,14 @@ def substrings(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Str
 class WordCache:
     """Remembers a costly function of single words during a task. When it is full it starts afresh."""
 
-    def __init__(self, function: Callable[[list[str]], Sequence], capacity: int = 400_000):
+    def __init__(self, function: Callable[[list[str]], pa.Array], capacity: int = 600_000):
         self._function, self._capacity = function, capacity
-        self._known: dict[str, Any] = {}
-
-    def __call__(self, distinct: pa.StringArray) -> list:
-        if len(self._known) > self._capacity:
-            self._known = {}
-        known, words = self._known, distinct.to_numpy(zero_copy_only=False).tolist()
-        new = [word for word in words if word not in known]
-        known.update(zip(new, self._function(new), strict=True))
-        return [known[word] for word in words]
+        self._words, self._values = pa.array([], pa.string()), function([])
+
+    def __call__(self, words: pa.StringArray) -> pa.Array:
+        # Encoded ahead of the others, the known words keep their numbers.
+        known = len(self._words) if len(self._words) < self._capacity else 0
+        coded = pa.concat_arrays([self._words[:known], words]).dictionary_encode()
+        new = self._function(coded.dictionary[known:].to_numpy(zero_copy_only=False).tolist())
+        self._words, self._values = coded.dictionary, pa.concat_arrays([self._values[:known], new])
+        return self._values.take(coded.indices[known:])
