@@ -81,9 +81,9 @@ class Columns:
         rows = docs.select(*self.key(), *[named(name).alias(alias) for alias, name in own.items()])
         return beside_texts(rows, results, "left").select(*[F.col(a).alias(name) for a, name in own.items()], *added)
 
-    def thinned(self, docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-        """The rows that have no verdict, and one row for each key that is ``kept``."""
-        rows = beside_texts(docs.select(*self.key(), F.struct("*").alias("row")), verdicts.select(*KEY, "kept"), "left")
+    def thinned(self, docs: DataFrame, groups: DataFrame) -> DataFrame:
+        """The rows whose key is not in ``groups``, and one row for each key that is ``kept`` there."""
+        rows = beside_texts(docs.select(*self.key(), F.struct("*").alias("row")), groups.select(*KEY, "kept"), "left")
         firsts = top_rows(rows.where("kept"), KEY, [F.col("row").cast("string")], 1)
         return rows.where("kept is null").select("row.*").union(firsts.select("row.*"))
 

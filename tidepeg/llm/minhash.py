@@ -9,7 +9,6 @@ the bucket's pivot, which unites most groups of copies, and then, in tiles, with
 connected to.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
