@@ -15,6 +15,19 @@ UNSCALABLE = re.compile(
     r"|windowspecdefinition\((specifiedwindowframe|[^,]* (ASC|DESC))"
 )
 
+# The tests run thousands of tiny jobs, so few tasks and few files beside the data make them much quicker.
+SESSION = {
+    "spark.sql.shuffle.partitions": "4",
+    "spark.driver.memory": "6g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=768m",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 def pytest_addoption(parser):
     parser.addoption("--tables", default="sf0.01", help="the folder under TEST_DATA_DIR that the queries run on")
@@ -24,8 +37,7 @@ def pytest_addoption(parser):
 
 @pytest.fixture(scope="session")
 def spark(request):
-    config = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g", "spark.ui.showConsoleProgress": "false"}
-    session = build_session("local[*]", config | (AS_IF_LARGE if request.config.getoption("--as-if-large") else {}))
+    session = build_session("local[4]", SESSION | (AS_IF_LARGE if request.config.getoption("--as-if-large") else {}))
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import AS_IF_LARGE, frame, physical_plan, rows
+from tests.support import AS_IF_LARGE, data_files, frame, physical_plan, rows
 from tidepeg import Inputs
 from tidepeg.operators import graph
 from tidepeg.operators.bars import request_summaries
@@ -91,6 +91,14 @@ def test_the_requested_time_reaches_both_scans_however_many_markets_are_asked_fo
     assert len(scans) >= 2 and all(pushed in scan for scan in scans)
 
 
+def test_a_batch_opens_only_its_own_partitions(spark, warehouse):
+    table = warehouse.table("t", "id bigint, part bigint", ("part",))
+    table.write(spark.range(6).withColumn("part", F.col("id")))
+    # A file that cannot be read shows whether the partition between the batch's two is opened.
+    next(iter(data_files(f"{table.path}/part=2"))).write_text("made-up damage")
+    assert rows(table.partitions_of(frame(spark, "part bigint", [(1,), (4,)])), "id") == [(1,), (4,)]
+
+
 def test_a_key_that_is_frequent_on_both_sides_is_paired_by_many_tasks(spark):
     side = frame(spark, "key string, id int", [("hot", number) for number in range(4000)])
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):

@@ -154,10 +154,10 @@ def defective_candles_table(warehouse: Warehouse) -> Table:
 def validate_candles(candles: DataFrame, warehouse: Warehouse) -> tuple[int, int]:
     """Put the latest fetch of each candle into the sound or the defective table, and return both counts.
 
-    An earlier verdict on the same hour is withdrawn, so every candle is in exactly one of the two.
+    An earlier result for the same hour is withdrawn, so every candle is in exactly one of the two.
     """
-    verdicts = latest_candles(candles).withColumns({"reason": candle_defect(), "month": F.trunc("date", "month")})
-    with Staged(verdicts, defective=F.count("reason")) as checked:
+    judged = latest_candles(candles).withColumns({"reason": candle_defect(), "month": F.trunc("date", "month")})
+    with Staged(judged, defective=F.count("reason")) as checked:
         hours, sound = checked.frame.select("month", *MARKET, "date"), F.col("reason").isNull()
         sound_candles_table(warehouse).replace_rows(hours, checked.frame.where(sound))
         defective_candles_table(warehouse).replace_rows(hours, checked.frame.where(~sound))

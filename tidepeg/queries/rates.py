@@ -3,7 +3,6 @@
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidepeg import Inputs, Warehouse
 from tidepeg.analytics import rates

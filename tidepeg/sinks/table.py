@@ -2,8 +2,6 @@
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +22,7 @@ WRITE_MODES = {
 }
 
 _BYTES_PER_FILE = "128m"
+_PARTITION_SLOTS = 8192
 
 
 class WriteRefused(RuntimeError):
@@ -82,12 +81,13 @@ class Table:
     def partitions_of(self, batch: DataFrame) -> DataFrame:
         """The stored rows of the partitions that the batch falls in.
 
-        Only the bounds of each partition column are collected. Within them, Spark prunes by the join itself.
+        Folders are pruned by the slots that their names hash to, of which there is a fixed number however many
+        partitions the batch touches. A join then drops the few other partitions that share a slot.
         """
+        slot = F.pmod(F.xxhash64(F.concat_ws("/", *self.partition_by)), F.lit(_PARTITION_SLOTS))
+        slots = batch.agg(F.collect_set(slot)).first()[0]
         touched = batch.select(*self.partition_by).distinct()
-        bounds = batch.agg(*[F.struct(F.min(name), F.max(name)).alias(name) for name in self.partition_by]).first()
-        in_bounds = reduce(and_, [F.col(name).between(*bounds[name]) for name in self.partition_by])
-        return self.read().where(in_bounds).join(touched.where(in_bounds), list(self.partition_by), "left_semi")
+        return self.read().where(slot.isin(slots)).join(touched, list(self.partition_by), "left_semi")
 
     def merge(self, batch: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> int:
         """Upsert a batch, rewriting only the partitions it falls in, and return how many rows those now hold.
