@@ -30,6 +30,13 @@ def test_tree_alone_removes_a_template_that_no_markup_gives_away(spark):
     assert rows(found, "page_id", "text") == [*expected, (31, "Welcome to our site")]
 
 
+def test_an_article_with_many_copies_is_not_taken_for_the_template(spark):
+    copied = f"<article><h1>Title</h1><section>{prose(0, 30)}</section></article>"
+    htmls = [copied] * 10 + [f"<article>{prose(number, 30)}</article>" for number in range(1, 21)]
+    pages = frame(spark, SCHEMAS["pages"], [(number, "http://a.example/", html) for number, html in enumerate(htmls)])
+    assert rows(extract_main_text(pages).where("page_id < 10"), "text") == [(f"Title\n\n{prose(0, 30)}",)] * 10
+
+
 def test_sample_gives_exactly_the_articles(spark, sample_tables):
     def article(html: str | None) -> str:
         inner = "".join(re.findall("<article>(.*)</article>", html or "", re.DOTALL))

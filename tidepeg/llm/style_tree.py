@@ -156,7 +156,10 @@ class _SitePage(Page):
         judged = [(branch, lineage[-1]) for branch, lineage in self._lineages.items() if branch not in protected]
         gone = self._under({branch for branch, node in judged if node in removed})
         gone.update(branch for branch, node in judged if ~node in removed)
-        return "\n\n".join(block.text for block in blocks if block.branch not in gone)
+        left = [block for block in blocks if block.branch not in gone]
+        # An article that the site has under many addresses looks like a template, so most of one is never removed.
+        copied = protected and 2 * _chars(left) < _chars(blocks)
+        return "\n\n".join(block.text for block in (blocks if copied else left))
 
     def _declared_content(self) -> tuple[list[Block], set[Branch]]:
         """The blocks that the markup does not rule out, and the branches that hold the declared content."""
