@@ -1,4 +1,5 @@
 import random
+import zlib
 from collections import Counter, defaultdict
 from itertools import accumulate
 
@@ -13,6 +14,7 @@ from tests.llm.corpus import documents, odd_rows, with_clashing_columns
 from tests.support import rows
 from tidepeg.llm.inputs import read_table, tokenizer_file
 from tidepeg.llm.packing import Packing, assemble_sequences, fill_windows, pack_documents, step_groups
+from tidepeg.llm.queries import packed_sequences
 from tidepeg.llm.token_ids import TokenIds
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -80,6 +82,16 @@ def test_sample_comes_back_whole_from_gapless_sequences(spark, sample_tables):
     assert rows(pack_documents(docs.repartition(5), tokenizer_file(WORD_TOKENIZER), 2, packing)) == found
 
 
+def test_pieces_of_the_sample_have_the_right_checksums_and_little_padding(spark, sample_tables):
+    doc_ids, texts = zip(*rows(read_table(spark, sample_tables, "documents"), "doc_id", "text"), strict=True)
+    ids, filled = dict(zip(doc_ids, encoded(WORD_TOKENIZER, texts), strict=True)), Counter()
+    for doc_id, start, length, checksum, tokens, sequence, *_ in rows(packed_sequences(spark, sample_tables)):
+        assert (checksum, tokens) == (zlib.crc32(np.uint32(ids[doc_id][start : start + length])), len(ids[doc_id]))
+        filled[sequence] += length
+    padded = sum(length if length.bit_count() == 1 else 4096 for length in filled.values())
+    assert max(filled.values()) == 4096 and padded < 1.01 * filled.total()
+
+
 def test_odd_rows_and_a_pool_swollen_by_one_row(spark):
     given_rows = odd_rows() + [(20, "the same row")] * 300
     docs = with_clashing_columns(documents(spark, given_rows))

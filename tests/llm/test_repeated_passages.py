@@ -7,6 +7,8 @@ import pytest
 from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns, words_of
 from tests.support import rows
 from tidepeg.llm import stretches
+from tidepeg.llm.inputs import read_table
+from tidepeg.llm.queries import repeated_passages
 from tidepeg.llm.relative_lz import ReferenceIndex, greedy_factors, remove_duplicate_spans
 from tidepeg.llm.sparse_suffixes import remove_later_repeats
 
@@ -71,6 +73,11 @@ def test_empty_table(spark, remove, keep_first):
     assert rows(remove(documents(spark, []))) == []
 
 
+def test_sample_loses_exactly_its_later_passages(spark, sample_tables):
+    docs = rows(read_table(spark, sample_tables, "documents"), "doc_id", "text")
+    assert outcome(repeated_passages(spark, sample_tables)) == brute_force(docs, 50, keep_first=True)
+
+
 def test_later_copy_names_its_source_and_keeps_its_layout(spark):
     passage, too_short = prose(1, 50), prose(1, 49)
     docs = documents(spark, [(8, f"Title\n\n{passage}\nThe  end"), (3, f"{passage} more"), (5, too_short)])

@@ -1,5 +1,6 @@
 import math
 import re
+import zlib
 from collections import Counter
 
 import pyarrow.parquet as pq
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, odd_rows, with_clashing_columns
 from tests.support import frame, physical_plan, rows
+from tidepeg.llm.inputs import read_table
+from tidepeg.llm.queries import document_shards
 from tidepeg.llm.sharding import _hypergeometric, communication_matrix, shard_rows, write_shards
 
 
@@ -26,6 +29,13 @@ def test_rows_fill_equal_shards_whatever_the_partitioning(spark):
     assert len(set(rows(shard_rows(docs, 7, seed=1), "shard", "slot", "doc_id")) & set(placed)) < 10
 
 
+def test_sample_arrives_whole_in_forty_shards(spark, sample_tables):
+    found = rows(document_shards(spark, sample_tables), "doc_id", "size", "text_crc32", "shard", "slot")
+    texts = [(row[0], (row[1] or "").encode()) for row in rows(read_table(spark, sample_tables, "documents"))]
+    assert [row[:3] for row in found] == [(doc_id, len(text) + 16, zlib.crc32(text)) for doc_id, text in texts]
+    assert sorted(row[3:] for row in found) == every_slot(len(texts), 40)
+
+
 def test_draws_follow_the_hypergeometric_law(spark):
     good, bad, draws, trials = 7, 13, 9, 20_000
     sizes = (F.lit(size).cast("long") for size in (good, bad, draws))

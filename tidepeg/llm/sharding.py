@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tidepeg.llm.documents import named
 from tidepeg.scratch import stage
 
-# The matrix is broadcast, and has at most this many cells of two longs each.
+# The matrix is broadcast, and has at most this many cells of three numbers each.
 MAX_CELLS = 1 << 21
 
 # A draw considers the outcomes within this many standard deviations. The rest weigh less than a double resolves.
