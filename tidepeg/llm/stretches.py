@@ -51,7 +51,9 @@ def repeats(texts: DataFrame, window: int, examine: Callable, findings: str) ->
     if window < 1:
         raise ValueError("A window has at least one word.")
     with pinned(map_slices(texts, partial(_anchors, window), _ANCHORS)) as anchors:
-        stretches = pinned(_recurring_stretches(texts, anchors.frame, window))
+        wanted = pinned(_recurring(anchors.frame))
+    with wanted:
+        stretches = pinned(map_slices(beside_texts(texts, wanted.frame), partial(_fetch, window), _STRETCHES))
     with stretches:
         distinct = stretches.frame.groupBy("anchor", "fingerprint", "pivot", "text").agg(
             F.count("*").alias("copies"), F.min(F.struct(*KEY, "start")).alias("first")
@@ -89,15 +91,15 @@ _ANCHORS = "id long, digest long, anchor long, start int, windows int, pivot int
 _STRETCHES = "id long, digest long, anchor long, start int, pivot int, fingerprint binary, text binary"
 
 
-def _recurring_stretches(texts: DataFrame, anchors: DataFrame, window: int) -> DataFrame:
+def _recurring(anchors: DataFrame) -> DataFrame:
+    """Per document, the stretches that are ``wanted`` because their anchor recurs."""
     counts = anchors.groupBy("anchor").count().where("count > 1")
     recurring = counts.select("anchor", (F.col("count") > BLOCK_STRETCHES).alias("crowded"))
-    wanted = (
+    return (
         lookup(anchors, recurring, ["anchor"], "inner")
         .groupBy(*KEY)
         .agg(F.sort_array(F.collect_set(F.struct("start", "windows", "pivot", "anchor", "crowded"))).alias("wanted"))
     )
-    return map_slices(beside_texts(texts, wanted), partial(_fetch, window), _STRETCHES)
 
 
 def _anchors(window: int, batch: pa.RecordBatch) -> tuple:
