@@ -5,7 +5,8 @@ share are merged without loss. A text with a million copies is one counter in ea
 fingerprint was counted more than once are compared, so a collision of fingerprints costs time but never a row.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from tidepeg.llm.arrays import run_offsets
 from tidepeg.llm.documents import DEFAULT_COLUMNS, KEY, Columns, given_id, named, pinned
 from tidepeg.llm.quotient_filter import CountingQuotientFilter
-from tidepeg.llm.tasks import map_batches, map_blocks
+from tidepeg.llm.tasks import gathered, map_batches, map_blocks
 from tidepeg.llm.words import single_spaced
 from tidepeg.operators.joins import lookup
 from tidepeg.session import fixed_partitions
@@ -55,9 +56,11 @@ def drop_exact_duplicates(
 
 def repeated_fingerprints(fingerprints: DataFrame) -> DataFrame:
     """The values that occur more than once in the column ``fingerprint``, which holds evenly spread longs."""
-    shares = fixed_partitions(fingerprints.sparkSession)
+    build = partial(_filter_per_share, fixed_partitions(fingerprints.sparkSession))
     filters = map_batches(
-        fingerprints.select("fingerprint"), lambda batches: _filters(batches, shares), "share long, filter binary"
+        fingerprints.select("fingerprint"),
+        lambda batches: map(build, gathered(batches, _FINGERPRINTS_PER_FLUSH)),
+        "share long, filter binary",
     )
     return map_blocks(filters, ["share"], _counted_twice, "fingerprint long")
 
@@ -82,19 +85,8 @@ def _groups_of_copies(texts: DataFrame, normalise: Callable[[Column], Column]) -
         return pinned(members.select(*KEY, F.col("first.id").alias("keep_id"), "group_size", kept.alias("kept"))).frame
 
 
-def _filters(batches: Iterator[pa.RecordBatch], shares: int) -> Iterator[tuple]:
-    held, count = [], 0
-    for batch in batches:
-        held.append(batch["fingerprint"].to_numpy().view(np.uint64))
-        count += len(batch)
-        if count >= _FINGERPRINTS_PER_FLUSH:
-            yield _filter_per_share(np.concatenate(held), shares)
-            held, count = [], 0
-    if count:
-        yield _filter_per_share(np.concatenate(held), shares)
-
-
-def _filter_per_share(fingerprints: np.ndarray, shares: int) -> tuple:
+def _filter_per_share(shares: int, batch: pa.RecordBatch) -> tuple:
+    fingerprints = batch["fingerprint"].to_numpy().view(np.uint64)
     fingerprints = fingerprints[np.argsort(fingerprints % shares)]
     share = (fingerprints % shares).view(np.int64)
     firsts = run_offsets(share)[:-1]

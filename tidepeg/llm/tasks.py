@@ -102,6 +102,19 @@ def _whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Re
         yield pa.concat_batches(unfinished)
 
 
+def gathered(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """The batches joined into larger ones of about so many rows."""
+    held, count = [], 0
+    for batch in batches:
+        held.append(batch)
+        count += len(batch)
+        if count >= rows:
+            yield pa.concat_batches(held)
+            held, count = [], 0
+    if count:
+        yield pa.concat_batches(held)
+
+
 def numbers(batch: pa.RecordBatch, *names: str) -> list[np.ndarray]:
     """Some columns of a batch, which must hold no nulls, as NumPy arrays."""
     return [batch[name].to_numpy(zero_copy_only=False) for name in names]
