@@ -4,9 +4,9 @@ Documents that agree in a band of their signatures are candidates. A candidate p
 by batch, and the pair is dropped as soon as the posterior probability that it reaches the threshold is too small.
 The survivors are verified on their full shingle sets, so no link is false.
 
-No bucket is capped, and its pairs are never written out. Equal sets count once. Each member is first compared with
-the bucket's pivot, which unites most groups of copies, and then, in tiles, with the members that it is not yet
-connected to.
+No bucket is capped, and its pairs are never written out. Equal sets count once. Each document is first compared with
+one likely partner, which unites most groups of copies, and then, in tiles, with all members of its buckets that it
+is not yet connected to.
 """
 
 from collections.abc import Iterator
@@ -24,7 +24,7 @@ from xxhash import xxh3_128_digest
 
 from tidepeg.llm.arrays import byte_buffer, chunks, mix, offsets_of, ranges, run_offsets
 from tidepeg.llm.documents import DEFAULT_COLUMNS, KEY, Columns, beside_texts, given_id, pinned
-from tidepeg.llm.links import BOTH, LEFT, RIGHT, components_of, tiled, unite, with_component
+from tidepeg.llm.links import BOTH, LEFT, RIGHT, components_of, stars, tiled, unite, with_component
 from tidepeg.llm.tasks import map_blocks, map_slices, numbers
 from tidepeg.llm.words import Words
 from tidepeg.operators.joins import lookup
@@ -164,26 +164,25 @@ def _with_components(sets: DataFrame, texts: DataFrame, minhash: MinHash) -> Dat
         wanted = lookup(sets, members.frame.select("node"), ["node"], "semi").select("first.*", "node", "signature")
         with pinned(beside_texts(texts, wanted).drop(*KEY).dropDuplicates(["node"])) as candidates:
             pivoted = components_of(_verified(_pivot_tiles(members.frame), candidates.frame, minhash))
-            others = with_component(members.frame.where("node != pivot and count > 2"), pivoted)
-            weight = F.col("n_shingles") + _DOCUMENT_WEIGHT
-            others = others.select("group", "node", "band", F.col("component").alias("kind"), weight.alias("weight"))
-            joined = components_of(_verified(tiled(others, TILE_WEIGHT), candidates.frame, minhash))
+            kind, weight = F.col("component").alias("kind"), (F.col("n_shingles") + _DOCUMENT_WEIGHT).alias("weight")
+            buckets = with_component(members.frame, pivoted).select("group", "node", "band", kind, weight)
+            joined = components_of(_verified(tiled(buckets, TILE_WEIGHT), candidates.frame, minhash))
     return with_component(with_component(sets, pivoted), joined, "component")
 
 
 def _shared_buckets(sets: DataFrame, minhash: MinHash) -> DataFrame:
-    """The members of each bucket, here a ``group``, that has more than one, with its ``count`` and ``pivot``."""
+    """The members of each bucket, here a ``group``, that has more than one, and its smallest as ``pivot``."""
     width = minhash.band_width
     bands = sets.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(minhash.hashes // width - 1))))
     bucket = F.xxhash64("band", F.substring("signature", F.col("band") * width + 1, width))
     members = bands.select(bucket.alias("group"), "node", "band", "n_shingles")
     shared = members.groupBy("group").agg(F.count("*").alias("count"), F.min("node").alias("pivot")).where("count > 1")
-    return lookup(members, shared, ["group"], "inner")
+    return lookup(members, shared.drop("count"), ["group"], "inner")
 
 
 def _pivot_tiles(members: DataFrame) -> DataFrame:
-    """A tile for each document and each pivot that it shares a bucket with."""
-    pairs = members.where("node != pivot").select("pivot", "node").distinct()
+    """A tile for each document and the pivot that it shares the most buckets with."""
+    pairs = members.where("node != pivot").groupBy("node").agg(F.mode("pivot", deterministic=True).alias("pivot"))
     ends = pairs.select(F.xxhash64("pivot", "node").alias("tile"), F.explode(F.array("pivot", "node")).alias("node"))
     return ends.withColumns({"side": F.lit(BOTH), "kind": F.col("node"), "band": F.lit(_ANY_BAND)})
 
@@ -248,5 +247,4 @@ def _exact_links(minhash: MinHash, block: pa.RecordBatch) -> tuple:
             union = sizes[row] + sizes[others] - shared
             linked = others[shared * threshold.denominator >= union * threshold.numerator]
             unite(labels, np.full(len(linked), kind_of[row]), kind_of[linked])
-    joined = np.flatnonzero(labels != np.arange(len(kinds)))
-    return kinds[joined], kinds[labels[joined]]
+    return stars(kinds, labels)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tidepeg.llm.arrays import run_offsets
 from tidepeg.llm.documents import KEY, Columns, given_id, named, pinned
-from tidepeg.llm.links import BOTH, LEFT, components_of, tiled, unite, with_component
+from tidepeg.llm.links import BOTH, LEFT, components_of, stars, tiled, unite, with_component
 from tidepeg.llm.tasks import map_blocks, numbers, sliced_udf
 from tidepeg.operators.joins import lookup
 from tidepeg.operators.ordering import number_rows
@@ -188,8 +188,7 @@ def _link_neighbours(search: SortedProjections, block: pa.RecordBatch) -> tuple:
             a, b = np.nonzero(units[first : first + window] @ units[first : first + 2 * window].T >= search.threshold)
             near = (a < b) & (b <= a + window)
             unite(labels, node_of[start + first + a[near]], node_of[start + first + b[near]])
-    joined = np.flatnonzero(labels != np.arange(len(nodes)))
-    return nodes[joined], nodes[labels[joined]]
+    return stars(nodes, labels)
 
 
 def _count_links(threshold: float, block: pa.RecordBatch) -> tuple:
