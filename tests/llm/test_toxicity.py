@@ -9,12 +9,13 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import documents, odd_rows, with_clashing_columns
-from tests.support import frame, rows
+from tests.support import AS_IF_LARGE, frame, rows
 from tidepeg.llm import queries
 from tidepeg.llm.inputs import read_table
 from tidepeg.llm.sentences import Sentences, bare
 from tidepeg.llm.string_kernel import Landmarks, SubsequenceKernel
 from tidepeg.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
+from tidepeg.session import SHUFFLE_PARTITIONS, settings
 
 
 @pytest.fixture(scope="module")
@@ -62,6 +63,14 @@ def test_disguised_insults_are_caught(spark, model):
     assert rows(drop_toxic(docs, model), "doc_id") == [(at,) for at in range(len(harmless))]
 
 
+def test_scores_do_not_depend_on_the_partitioning(spark, sample_tables, model):
+    docs, labels = (read_table(spark, sample_tables, table) for table in ("documents", "labels"))
+    with settings(spark, AS_IF_LARGE | {SHUFFLE_PARTITIONS: "3"}):
+        again = fit_toxicity(docs.repartition(3), labels.where(~queries.held_out()))
+    texts = docs.toArrow()["text"].combine_chunks()
+    assert np.allclose(again.scores(texts), model.scores(texts), rtol=0, atol=1e-6)
+
+
 def test_odd_rows_score_low_and_an_empty_table_stays_empty(spark, model):
     scores = rows(score_toxicity(with_clashing_columns(documents(spark, odd_rows())), model), "score")
     assert len(scores) == len(odd_rows()) and all(0 <= score < 0.5 for (score,) in scores)

@@ -1,6 +1,5 @@
 """The gap-weighted subsequence kernel (Lodhi et al., 2002) between words, and its Nyström approximation."""
 
-import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -76,17 +75,32 @@ class Landmarks:
                 pieces = [word[at : at + 2 * step] for at in range(0, len(word) - step, step)]
                 yield reduce(np.maximum, (some.max(axis=0, keepdims=True) for some in self.similarities(pieces)))
             else:
-                yield math.prod([self._products(words[part])] * self.kernel.degree, start=1.0)
+                yield self._kernel_rows(words[part])
 
-    def _products(self, words: Sequence[str]) -> np.ndarray:
+    def _kernel_rows(self, words: Sequence[str]) -> np.ndarray:
         rows, codes, weights = self.kernel.features(words)
         runs = self._run_of[codes]
         hits = self._runs[runs + 1] - self._runs[runs]
-        shared = np.flatnonzero(hits)
-        entries, shared = ranges(self._runs[runs[shared]], hits[shared]), np.repeat(shared, hits[shared])
-        shape = (len(words), len(self.words))
-        cells = rows[shared] * shape[1] + self._columns[entries]
-        return np.bincount(cells, weights[shared] * self._weights[entries], math.prod(shape)).reshape(shape)
+        entries = ranges(self._runs[runs], hits)
+        cells, terms = np.repeat(rows * len(self.words), hits), np.repeat(weights, hits)
+        cells += self._columns[entries]
+        terms *= self._weights[entries]
+        products = np.bincount(cells, terms, len(words) * len(self.words)).reshape(len(words), len(self.words))
+        powers = products.astype(float)
+        for _ in range(1, self.kernel.degree):
+            powers *= products
+        return powers
+
+    def sentence_similarities(self, sentences: Sequence[Sequence[str]]) -> np.ndarray:
+        """The kernel between each sentence and each landmark: the sum over its words."""
+        sentence_at = owners(np.array([len(words) for words in sentences], np.int64))
+        sums, done = np.zeros((len(sentences), len(self.words))), 0
+        for part in self.similarities([word for words in sentences for word in words]):
+            rows = sentence_at[done : done + len(part)]
+            firsts = run_offsets(rows)[:-1]
+            sums[rows[firsts]] += np.add.reduceat(part, firsts)
+            done += len(part)
+        return sums
 
     def weighted_similarities(self, weights: np.ndarray, words: Sequence[str]) -> pa.Array:
         """The weighted sum of each word's similarities."""

@@ -13,7 +13,7 @@ import string
 from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass, replace
-from functools import cached_property, partial
+from functools import lru_cache, partial
 from itertools import pairwise
 
 import numpy as np
@@ -68,7 +68,8 @@ class ToxicityModel:
 
     def margins(self, sentences: Sentences) -> np.ndarray:
         """The decision value of each sentence, positive for a toxic one."""
-        of_word = self._word_values(sentences.distinct).to_numpy()
+        values = _word_values(self.landmarks.kernel, tuple(self.landmarks.words), self.weights.tobytes())
+        of_word = values(sentences.distinct).to_numpy()
         return self.bias + np.add.reduceat(of_word[sentences.words], sentences.offsets[:-1])
 
     def evidence(self, texts: pa.StringArray) -> np.ndarray:
@@ -83,10 +84,12 @@ class ToxicityModel:
         """The chance that each text is toxic."""
         return pa.array(sigmoid(self.evidence(texts) @ self.calibration[:-1] + self.calibration[-1]).round(9))
 
-    @cached_property
-    def _word_values(self) -> WordCache:
-        of_bare = WordCache(partial(self.landmarks.weighted_similarities, self.weights))
-        return WordCache(lambda spellings: of_bare(pa.array([bare(spelling) for spelling in spellings], pa.string())))
+
+@lru_cache(maxsize=1)
+def _word_values(kernel: SubsequenceKernel, landmarks: tuple[str, ...], weights: bytes) -> WordCache:
+    """What each spelling adds to a margin. It outlives a task, since the next one meets mostly the same words."""
+    of_bare = WordCache(partial(Landmarks(kernel, landmarks).weighted_similarities, np.frombuffer(weights)), 1 << 20)
+    return WordCache(lambda spellings: of_bare(pa.array(map(bare, spellings), pa.string())), capacity=1 << 18)
 
 
 def fit_toxicity(
@@ -179,7 +182,7 @@ def _term_counts(batch: pa.RecordBatch) -> list[list]:
 
 def _suspect_sentences(model: ToxicityModel, whitening: np.ndarray, batch: pa.RecordBatch) -> tuple:
     """Each text's sentences with the highest margins. A toxic text adds its first with a letter put in each word."""
-    sentences, lots, labels, similarities = Sentences(batch["text"]), [], [], []
+    sentences, lots, labels, suspects = Sentences(batch["text"]), [], [], []
     margins, spellings = model.margins(sentences), sentences.distinct.to_numpy(zero_copy_only=False)
     texts = zip(batch["lot"].to_pylist(), batch["label"].to_pylist(), pairwise(sentences.firsts), strict=True)
     for lot, toxic, (start, stop) in texts:
@@ -190,10 +193,10 @@ def _suspect_sentences(model: ToxicityModel, whitening: np.ndarray, batch: pa.Re
         ]
         if toxic and chosen:
             chosen.append(_disguised(chosen[0], random.Random(lot)))
-        similarities += [sum(part.sum(axis=0) for part in model.landmarks.similarities(words)) for words in chosen]
+        suspects += chosen
         lots += [lot] * len(chosen)
         labels += [toxic] * len(chosen)
-    return lots, labels, [(row @ whitening).astype(np.float32) for row in similarities]
+    return lots, labels, list((model.landmarks.sentence_similarities(suspects) @ whitening).astype(np.float32))
 
 
 def _disguised(words: list[str], draw: random.Random) -> list[str]:
