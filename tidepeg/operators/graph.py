@@ -37,7 +37,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). Every node joins the neighbour, or itself,
     with the smallest hash, and the graph of those groups takes the place of the old one. It shrinks by a constant
-    factor each time, so even a long chain takes a logarithmic number of iterations. Every other iteration goes by
+    factor each time, so even a long chain takes a logarithmic number of iterations. The first iteration goes by
     the smallest node instead, which finishes a star around its smallest node at once.
     """
 
@@ -49,7 +49,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     levels: list[DataFrame] = []
     while graph.rows or not levels:
         level = len(levels)
-        src_hash, dst_hash = (F.xxhash64(F.lit(level), end) if level % 2 else F.lit(0) for end in ("src", "dst"))
+        src_hash, dst_hash = (F.xxhash64(F.lit(level), end) if level else F.lit(0) for end in ("src", "dst"))
         best_end = F.least(
             F.struct(src_hash.alias("hash"), F.col("src").alias("node")),
             F.struct(dst_hash.alias("hash"), F.col("dst").alias("node")),
