@@ -9,12 +9,13 @@ from unittest.mock import Mock
 import numpy as np
 import pytest
 
-from tests.support import at, frame, rows, sql_rows
+from tests.support import AS_IF_LARGE, at, frame, rows, sql_rows
 from tidepeg.analytics.network import exchange_exposure
 from tidepeg.functions.assets import ZERO_ADDRESS
 from tidepeg.operators import graph, mixing, paths
 from tidepeg.queries import network
 from tidepeg.queries.fragments import ENTITIES, REGISTERED, USDT_PAYMENTS
+from tidepeg.session import settings
 
 
 def links(tables):
@@ -41,10 +42,13 @@ def test_clusters_equal_a_flood_fill(spark, tables):
     assert rows(network.address_clusters(spark, tables)) == sorted(expected)
 
 
-def test_long_chains_and_hubs_stay_whole(spark):
+@pytest.mark.parametrize("edges_per_task", [50, 10_000])
+def test_long_chains_and_hubs_stay_whole(spark, monkeypatch, edges_per_task):
+    monkeypatch.setattr(graph, "_EDGES_PER_TASK", edges_per_task)
     chain = [(f"c{n:04d}", f"c{n + 1:04d}") for n in range(2000)]
     star = [(f"s{n:04d}", "s-hub") for n in range(2000)]
-    found = rows(graph.connected_components(frame(spark, "src string, dst string", chain + star + chain[:9])))
+    with settings(spark, AS_IF_LARGE):
+        found = rows(graph.connected_components(frame(spark, "src string, dst string", chain + star + chain[:9])))
     assert len({component for _, component in found}) == 2
     assert Counter((node[0], component[0]) for node, component in found) == {("c", "c"): 2001, ("s", "s"): 2001}
 

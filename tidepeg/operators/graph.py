@@ -5,8 +5,11 @@ executor costs one iteration at most, and convergence is read from metrics taken
 throughout: what flows into one is aggregated before the shuffle, and joins on one can be split.
 """
 
+from collections.abc import Iterator
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,9 +17,12 @@ from tidepeg.functions.numbers import total
 from tidepeg.operators.joins import lookup
 from tidepeg.scratch import Staged, cached, stage
 from tidepeg.session import fixed_partitions
+from tidepeg.workers import gathered, ship_library
 
 # A hub's outgoing edges are spread over tasks in shards of about this many.
 _EDGES_PER_SHARD = 10_000
+# A task contracts about this many edges at a time, which bounds its memory.
+_EDGES_PER_TASK = 1 << 19
 
 
 def send(edges: DataFrame, values: DataFrame) -> DataFrame:
@@ -35,30 +41,25 @@ def renamed_ends(edges: DataFrame, names: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Every ``node`` on an edge between two different nodes, with a ``component`` id that is one of its members.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020). Every node joins the neighbour, or itself,
-    with the smallest hash, and the graph of those groups takes the place of the old one. It shrinks by a constant
-    factor each time, so even a long chain takes a logarithmic number of iterations. The first iteration goes by
-    the smallest node instead, which finishes a star around its smallest node at once.
+    This is randomised contraction (Bögeholz, Brand and Todor, 2020) with a wider reach. Every node joins the one
+    with the smallest hash that the edges within some task connect it to, and the graph of those groups takes the
+    place of the old one. However the edges are dealt, it shrinks by at least a constant factor each time, so even
+    a long chain takes a logarithmic number of iterations.
     """
 
     def undirected(links: DataFrame) -> DataFrame:
         ends = links.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
         return ends.where(F.col("src") != F.col("dst")).distinct()
 
+    ship_library(edges.sparkSession)
     graph = Staged(undirected(edges))
+    node = graph.frame.schema["src"].dataType.simpleString()
     levels: list[DataFrame] = []
     while graph.rows or not levels:
-        level = len(levels)
-        src_hash, dst_hash = (F.xxhash64(F.lit(level), end) if level else F.lit(0) for end in ("src", "dst"))
-        best_end = F.least(
-            F.struct(src_hash.alias("hash"), F.col("src").alias("node")),
-            F.struct(dst_hash.alias("hash"), F.col("dst").alias("node")),
-        )
-        groups = stage(
-            graph.frame.select(best_end.alias("best"), F.explode(F.array("src", "dst")).alias("node"))
-            .groupBy("node")
-            .agg(F.min("best")["node"].alias("component"))
-        )
+        hashes = {f"{end}_hash": F.xxhash64(F.lit(len(levels)), end) for end in ("src", "dst")}
+        shares = graph.frame.withColumns(hashes).coalesce(graph.rows // _EDGES_PER_TASK + 1)
+        offers = shares.mapInArrow(_leaders, f"node {node}, hash long, leader {node}")
+        groups = stage(offers.groupBy("node").agg(F.min(F.struct("hash", "leader"))["leader"].alias("component")))
         levels.append(groups)
         graph = graph.replaced_by(undirected(renamed_ends(graph.frame, groups)))
 
@@ -69,6 +70,27 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return reduce(compose, reversed(levels))
 
 
+def unite(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+    """Update ``labels``, the smallest row that each row of a task is connected to, with links between rows."""
+    while (apart := labels[a] != labels[b]).any():
+        a, b = labels[a[apart]], labels[b[apart]]
+        np.minimum.at(labels, np.maximum(a, b), np.minimum(a, b))
+        while (labels[labels] != labels).any():
+            labels[:] = labels[labels]
+
+
+def _leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each node on a task's edges, with the smallest hash that those edges connect it to and the node that has it."""
+    for edges in gathered(batches, _EDGES_PER_TASK):
+        coded = pa.concat_arrays([edges["src"], edges["dst"]]).dictionary_encode()
+        ends, hashes = coded.indices.to_numpy().reshape(2, -1), np.empty(len(coded.dictionary), np.int64)
+        hashes[ends] = edges["src_hash"].to_numpy(), edges["dst_hash"].to_numpy()
+        order, labels = np.argsort(hashes), np.arange(len(hashes))
+        unite(labels, *np.argsort(order)[ends])
+        nodes = coded.dictionary.take(order)
+        yield pa.record_batch({"node": nodes, "hash": hashes[order[labels]], "leader": nodes.take(labels)})
+
+
 def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
     """The PageRank ``score`` of every ``node``, for distinct edges with a positive ``weight``.
 
