@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 from tidepeg.llm.arrays import run_offsets
 from tidepeg.llm.documents import DEFAULT_COLUMNS, KEY, Columns, given_id, named, pinned
 from tidepeg.llm.quotient_filter import CountingQuotientFilter
-from tidepeg.llm.tasks import gathered, map_batches, map_blocks
+from tidepeg.llm.tasks import map_batches, map_blocks
 from tidepeg.llm.words import single_spaced
 from tidepeg.operators.joins import lookup
 from tidepeg.session import fixed_partitions
+from tidepeg.workers import gathered
 
 # A task sends its filters on, and starts new ones, once it has read this many fingerprints.
 _FINGERPRINTS_PER_FLUSH = 1 << 21

@@ -1,22 +1,16 @@
 """What the near-duplicate operators share: comparing large groups in bounded tiles, and uniting the links found."""
 
-from collections.abc import Iterator
-
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidepeg.llm.documents import pinned
-from tidepeg.llm.tasks import gathered, map_batches, numbers
 from tidepeg.operators.graph import connected_components
 from tidepeg.operators.joins import lookup
 
 # In a tile, rows on the left are compared with those on the right. Rows on both sides are compared with each other.
 LEFT, BOTH, RIGHT = -1, 0, 1
 
-_LINKS_PER_TASK = 1 << 20
-
 
 def tiled(members: DataFrame, capacity: int) -> DataFrame:
     """Lay out each ``group`` in tiles, so that any two of its members that differ in ``kind`` meet in exactly one.
@@ -46,13 +40,9 @@ def tiled(members: DataFrame, capacity: int) -> DataFrame:
 
 
 def components_of(links: DataFrame) -> DataFrame:
-    """The staged ``component`` of every ``node`` that is the ``src`` or ``dst`` of a link.
-
-    Each task first reduces its own links to stars, which leaves the distributed contraction fewer iterations.
-    """
+    """The staged ``component`` of every ``node`` that is the ``src`` or ``dst`` of a link."""
     with pinned(links) as found:
-        shares = found.frame.coalesce(found.rows // _LINKS_PER_TASK + 1)
-        return pinned(connected_components(map_batches(shares, _as_stars, "src long, dst long"))).frame
+        return pinned(connected_components(found.frame)).frame
 
 
 def with_component(rows: DataFrame, components: DataFrame, node: str = "node") -> DataFrame:
@@ -61,24 +51,7 @@ def with_component(rows: DataFrame, components: DataFrame, node: str = "node") -
     return joined.withColumn("component", F.coalesce("united", node)).drop("united")
 
 
-def unite(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
-    """Update ``labels``, the smallest row that each row of a task is connected to, with links between rows."""
-    while (apart := labels[a] != labels[b]).any():
-        a, b = labels[a[apart]], labels[b[apart]]
-        np.minimum.at(labels, np.maximum(a, b), np.minimum(a, b))
-        while (labels[labels] != labels).any():
-            labels[:] = labels[labels]
-
-
 def stars(nodes: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A link from each of these sorted nodes to the smallest that ``labels`` connects it to."""
     joined = np.flatnonzero(labels != np.arange(len(nodes)))
     return nodes[joined], nodes[labels[joined]]
-
-
-def _as_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    for links in gathered(batches, _LINKS_PER_TASK):
-        nodes, ends = np.unique(numbers(links, "src", "dst"), return_inverse=True)
-        labels = np.arange(len(nodes))
-        unite(labels, *ends)
-        yield stars(nodes, labels)

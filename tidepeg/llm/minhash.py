@@ -24,9 +24,10 @@ from xxhash import xxh3_128_digest
 
 from tidepeg.llm.arrays import byte_buffer, chunks, mix, offsets_of, ranges, run_offsets
 from tidepeg.llm.documents import DEFAULT_COLUMNS, KEY, Columns, beside_texts, given_id, pinned
-from tidepeg.llm.links import BOTH, LEFT, RIGHT, components_of, stars, tiled, unite, with_component
+from tidepeg.llm.links import BOTH, LEFT, RIGHT, components_of, stars, tiled, with_component
 from tidepeg.llm.tasks import map_blocks, map_slices, numbers
 from tidepeg.llm.words import Words
+from tidepeg.operators.graph import unite
 from tidepeg.operators.joins import lookup
 
 # The weight of one side of a tile. A document weighs its shingles and a fixed amount, which bounds the pairs too.

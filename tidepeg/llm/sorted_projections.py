@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 
 from tidepeg.llm.arrays import run_offsets
 from tidepeg.llm.documents import KEY, Columns, given_id, named, pinned
-from tidepeg.llm.links import BOTH, LEFT, components_of, stars, tiled, unite, with_component
+from tidepeg.llm.links import BOTH, LEFT, components_of, stars, tiled, with_component
 from tidepeg.llm.tasks import map_blocks, numbers, sliced_udf
+from tidepeg.operators.graph import unite
 from tidepeg.operators.joins import lookup
 from tidepeg.operators.ordering import number_rows
 

@@ -1,9 +1,6 @@
 """Running NumPy code in Spark tasks over Arrow batches of bounded size."""
 
-import io
-import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -14,25 +11,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tidepeg.llm.arrays import chunks
-from tidepeg.scratch import ScratchFolder
+from tidepeg.workers import ship_library
 
 # Tasks work on about this much input at a time, so their temporary arrays stay small whatever Spark hands them.
 SLICE_BYTES = 1 << 20
 
-_ARCHIVE = "tidepeg-library.zip"
-
-
-def ship_library(spark: SparkSession) -> None:
-    """Make this library importable on the executors, once per application, through the shared folder."""
-    package = Path(__file__).parents[1]
-    if not package.is_dir() or any(name.endswith(_ARCHIVE) for name in spark.sparkContext.listFiles):
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
-        for source in package.rglob("*.py"):
-            archive.write(source, source.relative_to(package.parent))
-    spark.sparkContext.addPyFile(ScratchFolder(spark).put(_ARCHIVE, content.getvalue()))
-
 
 def row_slices(values: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     """Slices of whole rows that hold about ``limit`` bytes of these strings, or elements of these lists."""
@@ -102,19 +85,6 @@ def _whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Re
         yield pa.concat_batches(unfinished)
 
 
-def gathered(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
-    """The batches joined into larger ones of about so many rows."""
-    held, count = [], 0
-    for batch in batches:
-        held.append(batch)
-        count += len(batch)
-        if count >= rows:
-            yield pa.concat_batches(held)
-            held, count = [], 0
-    if count:
-        yield pa.concat_batches(held)
-
-
 def numbers(batch: pa.RecordBatch, *names: str) -> list[np.ndarray]:
     """Some columns of a batch, which must hold no nulls, as NumPy arrays."""
     return [batch[name].to_numpy(zero_copy_only=False) for name in names]
