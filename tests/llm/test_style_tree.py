@@ -30,6 +30,14 @@ def test_tree_alone_removes_a_template_that_no_markup_gives_away(spark):
     assert rows(found, "page_id", "text") == [*expected, (31, "Welcome to our site")]
 
 
+@pytest.mark.parametrize("addresses", [1, 3])
+def test_tree_alone_removes_adverts_that_rotate_among_many_texts(spark, addresses):
+    htmls = [f"<div>Offer {prose(number % 20, 6)}</div><div>{prose(100 + number, 80)}</div>" for number in range(60)]
+    given_pages = [(number, "http://a.example/", html) for number, html in enumerate(htmls * addresses)]
+    found = extract_main_text(frame(spark, SCHEMAS["pages"], given_pages), Pruning(trust_markup=False))
+    assert rows(found, "page_id", "text") == [(number, prose(100 + number % 60, 80)) for number, _, _ in given_pages]
+
+
 def test_an_article_with_many_copies_is_not_taken_for_the_template(spark):
     copied = f"<article><h1>Title</h1><section>{prose(0, 30)}</section></article>"
     htmls = [copied] * 10 + [f"<article>{prose(number, 30)}</article>" for number in range(1, 21)]

@@ -2,8 +2,9 @@
 
 The DOMs of a host are merged into one tree: elements are the same node if their parents are, and lay their children
 out in the same style. Two entropies over the host's pages say how important a node is. Presentation counts for
-more the more its style varies. Content counts for less the more pages a block of text is spread over, and link text
-counts for nothing. A branch that is much less important than its whole site is the template, and is removed.
+more the more its style varies. A block of content counts for ``exp(-H)``, where ``H`` is the entropy of its spread
+over the pages, which also exposes adverts that rotate among many texts. Link text counts for nothing. A branch that
+is much less important than its whole site is the template, and is removed.
 
 A few pages say little about a template, and reader comments vary as much as articles do. So what the markup itself
 declares to be furniture is removed as well, and what it declares to be the content is never removed as a whole.
@@ -86,19 +87,17 @@ def site_style_tree(pages: DataFrame, url: str = "url", html: str = "html") -> D
         F.max("lineage").alias("lineage"),
         F.sum(styled).alias("pages"),
         F.sum("chars").alias("chars"),
-        F.sum("plain_chars").alias("plain_chars"),
-        F.sum(F.col("plain_chars") * entropy).alias("text_entropy"),
+        F.sum(F.col("plain_chars") * F.exp(-entropy)).alias("content"),
         (F.log(F.sum(styled)) - F.sum(styled * entropy) / F.sum(styled)).alias("style_entropy"),
     )
     nodes = pinned(nodes).frame
 
     sizes = nodes.where("node = site").select("site", F.col("pages").alias("site_pages"))
     most_entropy = F.log(F.greatest("site_pages", F.lit(2)))
-    content = F.col("plain_chars") - F.col("text_entropy") / most_entropy
     presentation = F.col("chars") * F.col("style_entropy") / most_entropy
     shares = lookup(nodes, sizes, ["site"], "inner").withColumns(
         {
-            "weighted": (1 - _PRESENTATION_WEIGHT) * content + _PRESENTATION_WEIGHT * presentation,
+            "weighted": (1 - _PRESENTATION_WEIGHT) * F.col("content") + _PRESENTATION_WEIGHT * presentation,
             "node": F.explode(F.array_append("lineage", F.bitwise_not("node"))),
         }
     )
