@@ -37,6 +37,18 @@ def test_kernel_equals_the_enumeration_of_subsequences():
     assert np.allclose(next(Landmarks(SubsequenceKernel(4, 3, 0.9, 3), marks).similarities(words)), expected)
 
 
+def test_a_stem_is_as_close_to_any_of_its_forms_as_a_word_is_to_itself():
+    forms = ["cretin", "cretinous", "cretinisms"]
+    *near, far = next(Landmarks(SubsequenceKernel(), ["cretin-", "cretin"]).similarities([*forms, "certain"]))
+    assert np.allclose([to_stem for to_stem, _ in near], 1)
+    assert near[-1][1] < 0.5 and far.max() < 0.5
+
+
+def test_repeating_a_word_does_not_change_the_margin_of_its_sentence(model):
+    once, often = model.margins(Sentences(pa.array(["the studio", "the" + " studio" * 5000])))
+    assert once == often < 0
+
+
 def test_sentences_end_at_marks_and_lines_and_join_spelled_words():
     found = Sentences(pa.array(["A b. You f o o l, sir\nN-o!", "", "x y", "z"]))
     words = [bare(word) for word in found.distinct.take(found.words).to_pylist()]

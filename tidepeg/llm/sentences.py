@@ -6,6 +6,7 @@ import unicodedata
 import numpy as np
 import pyarrow as pa
 
+from tidepeg.llm.arrays import owners, run_offsets
 from tidepeg.llm.words import Words, substrings
 
 _NOT_A_LETTER = re.compile(r"[\W\d_]+")
@@ -41,3 +42,13 @@ class Sentences:
         self.distinct, self.words = coded.dictionary, coded.indices.to_numpy()
         self.offsets = np.append(0, np.flatnonzero(closing) + 1)
         self.firsts = np.searchsorted(starts[self.offsets[:-1]], words.text_offsets)
+
+    def word_set(self, sentence: int) -> list[int]:
+        """The distinct words of one sentence in its own order, which does not depend on the rest of the batch."""
+        return list(dict.fromkeys(self.words[self.offsets[sentence] : self.offsets[sentence + 1]].tolist()))
+
+    def word_sets(self) -> tuple[np.ndarray, np.ndarray]:
+        """Every pair of a sentence and a word in it, once."""
+        pairs = np.sort(owners(np.diff(self.offsets)) << 32 | self.words)
+        pairs = pairs[run_offsets(pairs)[:-1]]
+        return pairs >> 32, pairs & 0xFFFFFFFF

@@ -15,6 +15,9 @@ _GAP_BITS, _CODE_BITS = 4, 44
 _LETTERS_AT_ONCE = 1 << 12
 _LONGEST_WORD = 96
 
+# A stem is written with this after it. It has no closing edge, so it is close to every word that starts with it.
+OPEN_END = "-"
+
 
 @dataclass(frozen=True)
 class SubsequenceKernel:
@@ -31,8 +34,9 @@ class SubsequenceKernel:
 
     def features(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The word, subsequence and weight of each entry of the sparse vectors of up to 65,536 words."""
-        letters = mix(code_points("".join(f"^{word}$" for word in words)).astype(np.uint64))
-        sizes = np.array([len(word) + 2 for word in words], np.int64)
+        marked = [f"^{word}$".removesuffix(f"{OPEN_END}$") for word in words]
+        letters = mix(code_points("".join(marked)).astype(np.uint64))
+        sizes = np.fromiter(map(len, marked), np.int64, len(marked))
         word_at = owners(sizes)
         room = offsets_of(sizes)[word_at + 1] - np.arange(len(letters))
         found = []

@@ -1,7 +1,8 @@
 """Toxicity scores from a support vector machine over sentences, with a subsequence kernel and Nyström landmarks.
 
-The kernel of two sentences is the sum of the subsequence kernel over their words, so an insult is still seen with
-letters or marks inserted. The landmarks are the words that best tell toxic from clean examples.
+The kernel of two sentences is the sum of the subsequence kernel over their distinct words, so an insult is still
+seen with letters or marks inserted, and a faint likeness does not add up by being repeated. The landmarks are the
+words and stems that best tell toxic from clean examples.
 
 Training takes labelled sentences, or longer texts whose label is passed on to their sentences (Andrews,
 Tsochantaridis and Hofmann, 2002): the most suspect few of a toxic text are toxic, and those of a clean text are
@@ -25,7 +26,7 @@ from tidepeg.llm.arrays import owners
 from tidepeg.llm.documents import DEFAULT_COLUMNS, Columns, named, pinned
 from tidepeg.llm.linear import fit_logistic, fit_svm, sigmoid
 from tidepeg.llm.sentences import Sentences, bare
-from tidepeg.llm.string_kernel import Landmarks, SubsequenceKernel
+from tidepeg.llm.string_kernel import OPEN_END, Landmarks, SubsequenceKernel
 from tidepeg.llm.tasks import map_slices, sliced_udf
 from tidepeg.llm.words import WordCache
 from tidepeg.operators.joins import lookup
@@ -33,7 +34,7 @@ from tidepeg.operators.joins import lookup
 # A word is judged together with its stems of these lengths, so that the rare forms of one insult back each other.
 _STEM_LETTERS = range(3, 9)
 # Beyond the first few, a landmark needs a stem with a log-likelihood ratio that chance hardly ever gives.
-_SURE_LANDMARKS, _STEM_CONTRAST = 32, 10
+_SURE_LANDMARKS, _STEM_CONTRAST = 64, 10
 # A text gives at most so many sentences to training, and a toxic one only one in so many.
 _SENTENCES_PER_TEXT, _SENTENCES_PER_TOXIC = 4, 8
 # A sentence's evidence rises from 0 to 1 as its margin rises by 1 from here.
@@ -70,7 +71,8 @@ class ToxicityModel:
         """The decision value of each sentence, positive for a toxic one."""
         values = _word_values(self.landmarks.kernel, tuple(self.landmarks.words), self.weights.tobytes())
         of_word = values(sentences.distinct).to_numpy()
-        return self.bias + np.add.reduceat(of_word[sentences.words], sentences.offsets[:-1])
+        sentence_at, words = sentences.word_sets()
+        return self.bias + np.bincount(sentence_at, of_word[words], len(sentences.offsets) - 1)
 
     def evidence(self, texts: pa.StringArray) -> np.ndarray:
         """A row per text: how dense and how many its toxic sentences are, and how long it is."""
@@ -143,7 +145,10 @@ def _examples(docs: DataFrame, labels: DataFrame, per_class: int, columns: Colum
 
 
 def _telling_words(examples: DataFrame, count: int) -> list[str]:
-    """The words whose own spread over the toxic texts, and that of their best stem, is the least likely by chance."""
+    """The words whose own spread over the toxic texts, and that of their best stem, is the least likely by chance.
+
+    A stem that is the best of several words competes too. It stands for the forms that no example holds.
+    """
     sizes = Counter(dict(examples.groupBy("label").count().collect()))
     if not (sizes[0] and sizes[1]):
         return []
@@ -155,9 +160,11 @@ def _telling_words(examples: DataFrame, count: int) -> list[str]:
         words = telling.frame.where("not stem").select(F.col("term").alias("word"), "contrast", stems.alias("term"))
         backing = telling.frame.where("stem").select("term", F.col("contrast").alias("backing"))
         by_word = lookup(words, backing, ["term"], "inner").groupBy("word", "contrast")
-        ranked = by_word.agg(F.max("backing").alias("best")).orderBy(-F.col("contrast") * F.col("best"), "word")
-        top = ranked.limit(count).collect()
-    return [row.word for rank, row in enumerate(top) if rank < _SURE_LANDMARKS or row.best >= _STEM_CONTRAST]
+        backed = by_word.agg(F.max(F.struct("backing", "term")).alias("best")).select("word", "contrast", "best.*")
+        inflected = backed.groupBy("term", "backing").count().where("count > 1")
+        both = backed.drop("term").union(inflected.select(F.concat("term", F.lit(OPEN_END)), "backing", "backing"))
+        top = both.orderBy(-F.col("contrast") * F.col("backing"), "word").limit(count).collect()
+    return [row.word for rank, row in enumerate(top) if rank < _SURE_LANDMARKS or row.backing >= _STEM_CONTRAST]
 
 
 def _contrast(toxic: Column, texts: Column, toxic_share: float) -> Column:
@@ -188,7 +195,7 @@ def _suspect_sentences(model: ToxicityModel, whitening: np.ndarray, batch: pa.Re
     for lot, toxic, (start, stop) in texts:
         count = min(_SENTENCES_PER_TEXT, 1 + (stop - start) // _SENTENCES_PER_TOXIC) if toxic else _SENTENCES_PER_TEXT
         chosen = [
-            [bare(word) for word in spellings[sentences.words[sentences.offsets[at] : sentences.offsets[at + 1]]]]
+            [bare(word) for word in spellings[sentences.word_set(at)]]
             for at in start + np.argsort(-margins[start:stop].round(9), kind="stable")[:count]
         ]
         if toxic and chosen:
