@@ -33,6 +33,22 @@ def test_equals_brute_force_with_clusters_larger_than_window_and_tile(spark, mon
     assert rows(mark_near_vectors(table, SortedProjections(window=8)), *RESULT) == expected
 
 
+def test_vectors_on_the_edge_of_a_crowd_find_their_few_partners(spark):
+    noise = np.random.default_rng(2).standard_normal
+    centre = np.sign(noise(64))
+    vectors = np.vstack([centre + 0.14 * noise((3000, 64)), centre + 0.44 * noise((1000, 64))]).astype(np.float32)
+    units = vectors / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
+    close = units @ units.T >= 0.93
+    first = ids = np.arange(len(vectors))
+    while ((reached := np.where(close, first, len(ids)).min(1)) != first).any():
+        first = reached
+    expected = list(zip(ids, close.sum(1) - 1, first, first == ids, strict=True))
+
+    table = frame(spark, SCHEMAS["embeddings"], [(one, vectors[one], 0) for one in ids]).repartition(3)
+    found = rows(mark_near_vectors(table), *RESULT)
+    assert [row for row, right in zip(found, expected, strict=True) if row != right] == []
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     given = [(10 + at, vector, 1) for at, vector in enumerate(unusable * 2)]

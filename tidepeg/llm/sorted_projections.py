@@ -5,12 +5,16 @@ their keys, where close ones tend to be neighbours, and each is compared with a
 The verified pairs of all passes are united into components. The order is cut into equal blocks, so a huge label or
 a dense cluster is spread like any other data.
 
+The number of passes counts on all vectors meeting whose keys start alike. Where more than a window of them do, all
+those that the windows left in different components are compared too, in tiles, so a crowd hides no pair.
+
 A window sees only some links of a dense cluster, so links are then counted exactly within each component. Members
 within half the link angle of its first vector are all linked with each other and need no comparing. The others are
 compared with the whole component, in tiles.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import pairwise
@@ -51,14 +55,17 @@ class SortedProjections:
         if not (0 < self.threshold < 1 and 0 < self.miss_probability < 1 and 1 <= self.window <= BLOCK_VECTORS):
             raise ValueError(f"Need a threshold and a miss probability in (0, 1) and a window up to {BLOCK_VECTORS}.")
 
+    def prefix_bits(self, vectors: int) -> int:
+        """The leading bits of a key that narrow so many spread-out vectors down to one window."""
+        return max(1, (vectors // self.window).bit_length())
+
     def passes(self, vectors: int) -> int:
-        """The passes after which a pair on the threshold, among so many spread-out vectors, has met surely enough.
+        """The passes after which a pair on the threshold, among so many vectors, has met surely enough.
 
-        A pair meets if its keys agree in as many leading bits as narrow the vectors down to one window.
+        A pair meets if its keys agree in the ``prefix_bits``, however many other keys do.
         """
         agreement = 1 - math.acos(self.threshold) / math.pi
-        bits = max(1, (vectors // self.window).bit_length())
-        return math.ceil(math.log(self.miss_probability) / math.log1p(-(agreement**bits)))
+        return math.ceil(math.log(self.miss_probability) / math.log1p(-(agreement ** self.prefix_bits(vectors))))
 
 
 @dataclass(frozen=True)
@@ -91,8 +98,7 @@ def mark_near_vectors(
     )
     distinct = usable.groupBy("space", "digest", "vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
     with pinned(distinct.withColumn("node", F.monotonically_increasing_id())) as nodes:
-        members = with_component(nodes.frame, components_of(_window_links(nodes.frame, search)))
-        linked = _with_link_counts(members, search).drop("id")
+        linked = _with_link_counts(_with_components(nodes.frame, search), search).drop("id")
         found = lookup(usable.select(*KEY, "vector").distinct(), linked, ["digest", "vector"], "inner")
         kept = F.col("first") == F.struct(*KEY)
         results = pinned(found.select(*KEY, "n_links", F.col("first.id").alias("component_id"), kept.alias("kept")))
@@ -106,17 +112,25 @@ def mark_near_vectors(
     )
 
 
-def _window_links(nodes: DataFrame, search: SortedProjections) -> DataFrame:
-    """Links that connect whatever the windows of all passes connect."""
-    largest = nodes.groupBy("space").count().agg(F.max("count")).first()[0]
-    passes = range(search.passes(largest or 0))
-    jobs = (passes[first : first + _PASSES_PER_JOB] for first in passes[::_PASSES_PER_JOB])
-    return reduce(DataFrame.union, (pinned(_sorted_passes(nodes, search, job)).frame for job in jobs))
+def _with_components(nodes: DataFrame, search: SortedProjections) -> DataFrame:
+    """The nodes with the ``component`` that the windows and the crowded key ranges of all passes put them in."""
+    largest = nodes.groupBy("space").count().agg(F.max("count")).first()[0] or 0
+    passes, bits = range(search.passes(largest)), search.prefix_bits(largest)
+    jobs = [passes[first : first + _PASSES_PER_JOB] for first in passes[::_PASSES_PER_JOB]]
+    links = (pinned(_sorted_passes(nodes, search, job)).frame for job in jobs)
+    members = with_component(nodes, components_of(reduce(DataFrame.union, links)))
+    bridges = (_crowded_ranges(members, search, job, bits) for job in jobs)
+    return with_component(members, components_of(reduce(DataFrame.union, bridges)), "component")
 
 
-def _sorted_passes(nodes: DataFrame, search: SortedProjections, passes: range) -> DataFrame:
+def _keys(search: SortedProjections, passes: range) -> Column:
+    """A row for each ``pass``, with the vector's ``key`` in it."""
     keys = sliced_udf(partial(_sign_keys, search.seed, passes), "array<long>")("vector")
-    keyed = nodes.select("node", "space", "digest", F.posexplode(keys).alias("pass", "key"))
+    return F.posexplode(keys).alias("pass", "key")
+
+
+def _sorted_passes(nodes: DataFrame, search: SortedProjections, passes: range) -> DataFrame:
+    keyed = nodes.select("node", "space", "digest", _keys(search, passes))
     ranked = number_rows(keyed, ["pass", "space", "key", "digest"], "rank")
 
     # A block also gets the first window of the next one.
@@ -127,6 +141,18 @@ def _sorted_passes(nodes: DataFrame, search: SortedProjections, passes: range) -
     return map_blocks(blocks, ["block", "rank"], partial(_link_neighbours, search), "src long, dst long")
 
 
+def _crowded_ranges(members: DataFrame, search: SortedProjections, passes: range, bits: int) -> DataFrame:
+    """Staged links between components, from every key prefix of so many bits that holds more than a window."""
+    prefix = F.xxhash64("pass", "space", F.shiftright("key", 64 - bits))
+    keyed = members.select("node", "space", F.col("component").alias("kind"), _keys(search, passes))
+    with pinned(keyed.select(prefix.alias("group"), "kind", "node", F.lit(1).alias("weight"))) as ranges:
+        crowded = ranges.frame.groupBy("group").count().where(F.col("count") > search.window).select("group")
+        tiles = tiled(lookup(ranges.frame, crowded, ["group"], "inner"), BLOCK_VECTORS)
+        rows = lookup(tiles, members.select("node", "vector"), ["node"], "inner")
+        links = map_blocks(rows, ["tile", "side"], partial(_link_kinds, search.threshold), "src long, dst long")
+        return pinned(links).frame
+
+
 def _with_link_counts(members: DataFrame, search: SortedProjections) -> DataFrame:
     """The nodes that have links, with ``n_links`` and the ``first`` key of their component."""
     heads = members.groupBy("component").agg(
@@ -192,16 +218,31 @@ def _link_neighbours(search: SortedProjections, block: pa.RecordBatch) -> tuple:
     return stars(nodes, labels)
 
 
-def _count_links(threshold: float, block: pa.RecordBatch) -> tuple:
-    tiles, sides, kinds, nodes, copies = numbers(block, "tile", "side", "kind", "node", "copies")
-    links = np.zeros(len(block), np.int64)
+def _tile_links(threshold: float, block: pa.RecordBatch) -> Iterator[tuple[slice, slice, np.ndarray]]:
+    """The rows on the two sides of each tile, and which pairs of different kinds are linked, each pair once."""
+    tiles, sides, kinds = numbers(block, "tile", "side", "kind")
     for start, stop in pairwise(run_offsets(tiles)):
         middle = start + np.count_nonzero(sides[start:stop] == LEFT)
         left, right = (slice(start, stop),) * 2 if sides[start] == BOTH else (slice(start, middle), slice(middle, stop))
         if left.start < left.stop and right.start < right.stop:
             cosines = _unit_rows(block["vector"][left]) @ _unit_rows(block["vector"][right]).T
             linked = (cosines >= threshold) & (kinds[left, None] != kinds[right])
-            linked = np.triu(linked) if left == right else linked
-            links[left] += linked @ copies[right]
-            links[right] += copies[left] @ linked
+            yield left, right, np.triu(linked) if left == right else linked
+
+
+def _link_kinds(threshold: float, block: pa.RecordBatch) -> tuple:
+    kinds, kind_of = np.unique(block["kind"].to_numpy(), return_inverse=True)
+    labels = np.arange(len(kinds))
+    for left, right, linked in _tile_links(threshold, block):
+        a, b = np.nonzero(linked)
+        unite(labels, kind_of[left][a], kind_of[right][b])
+    return stars(kinds, labels)
+
+
+def _count_links(threshold: float, block: pa.RecordBatch) -> tuple:
+    nodes, copies = numbers(block, "node", "copies")
+    links = np.zeros(len(block), np.int64)
+    for left, right, linked in _tile_links(threshold, block):
+        links[left] += linked @ copies[right]
+        links[right] += copies[left] @ linked
     return nodes[links > 0], links[links > 0]
