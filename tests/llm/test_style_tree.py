@@ -30,6 +30,25 @@ def test_tree_alone_removes_a_template_that_no_markup_gives_away(spark):
     assert rows(found, "page_id", "text") == [*expected, (31, "Welcome to our site")]
 
 
+def test_tree_alone_removes_templates_that_few_pages_of_a_site_have(spark):
+    def page(number: int) -> str:
+        article = f"<div>{prose(number, 60)}</div>"
+        if number < 30:
+            # Optional blocks split this template into six layouts of five pages.
+            return f"<div>Welcome to our site</div>{'<section></section>' * (number % 6)}{article}Small print"
+        return f"<div><a href=/>Back to the start</a></div>{article}" if number == 30 else article
+
+    pages = frame(spark, SCHEMAS["pages"], [(number, "http://a.example/", page(number)) for number in range(1000)])
+    found = rows(extract_main_text(pages.repartition(3), Pruning(trust_markup=False)), "page_id", "text")
+    assert found == [(number, prose(number, 60)) for number in range(1000)]
+
+
+def test_copies_of_a_page_with_a_layout_of_its_own_keep_their_text(spark):
+    htmls = [f"<section>{prose(0, 60)}</section>"] * 3 + [f"<div>{prose(number, 60)}</div>" for number in range(1, 500)]
+    pages = frame(spark, SCHEMAS["pages"], [(number, "http://a.example/", html) for number, html in enumerate(htmls)])
+    assert rows(extract_main_text(pages).where("page_id < 3"), "text") == [(prose(0, 60),)] * 3
+
+
 @pytest.mark.parametrize("addresses", [1, 3])
 def test_tree_alone_removes_adverts_that_rotate_among_many_texts(spark, addresses):
     htmls = [f"<div>Offer {prose(number % 20, 6)}</div><div>{prose(100 + number, 80)}</div>" for number in range(60)]

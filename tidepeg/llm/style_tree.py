@@ -4,7 +4,8 @@ The DOMs of a host are merged into one tree: elements are the same node if their
 out in the same style. Two entropies over the host's pages say how important a node is. Presentation counts for
 more the more its style varies. A block of content counts for ``exp(-H)``, where ``H`` is the entropy of its spread
 over the pages, which also exposes adverts that rotate among many texts. Link text counts for nothing. A branch that
-is much less important than its whole site is the template, and is removed.
+is much less important than its whole site is the template, and is removed, however few of the pages have it. A block
+that only copies of one page have is not spread at all, so a repeated page is not taken for its own template.
 
 A few pages say little about a template, and reader comments vary as much as articles do. So what the markup itself
 declares to be furniture is removed as well, and what it declares to be the content is never removed as a whole.
@@ -34,13 +35,10 @@ _TREE_DEPTH = 48
 class Pruning:
     """Which branches are removed.
 
-    They have under ``threshold`` times their site's importance, and are on ``min_share`` of its pages or more. A
-    site thus has at most ``1 / min_share`` times as many of them as its average page has branches. Without
-    ``trust_markup`` the tree alone decides.
+    They have under ``threshold`` times their site's importance. Without ``trust_markup`` the tree alone decides.
     """
 
     threshold: float = 0.6
-    min_share: float = 0.01
     trust_markup: bool = True
 
 
@@ -54,16 +52,20 @@ def extract_main_text(
     count as pages. An empty table stays empty.
     """
     low = F.col("importance") < pruning.threshold * F.col("site_importance")
-    common = F.col("pages") >= pruning.min_share * F.col("site_pages")
-    template = site_style_tree(pages, url, html).where(low & common)
-    removed = pinned(template.groupBy("site").agg(F.collect_list("node").alias("removed"))).frame
+    with pinned(_page_features(pages, url, html)) as features:
+        template = _merged_tree(features.frame).where(low).select("site", "node")
+        branch = F.explode(F.array("node", F.bitwise_not("node"))).alias("node")
+        branches = features.frame.where("lineage is not null").select("site", "page", branch)
+        pruned = lookup(branches, template, ["site", "node"], "inner")
+        removed = pinned(pruned.groupBy("site", "page").agg(F.collect_set("node").alias("removed"))).frame
 
     def extract(htmls: pa.Array, sites: pa.Array, nodes: pa.Array) -> pa.Array:
         rows = zip(htmls.to_pylist(), sites.to_pylist(), nodes.to_pylist(), strict=True)
         texts = [_SitePage(page, site).text(set(gone or ()), pruning.trust_markup) for page, site, gone in rows]
         return pa.array(texts)
 
-    rows = lookup(pages.select(_site(url, html), F.struct("*").alias("row")), removed, ["site"])
+    keyed = pages.select(_site(url, html), _page(html), F.struct("*").alias("row"))
+    rows = lookup(keyed, removed.hint("shuffle_hash"), ["site", "page"])
     text = sliced_udf(extract, "string")(_markup(F.col("row")[html]), "site", "removed")
     own = [F.col("row")[name].alias(name) for name in pages.columns if name.lower() != "text"]
     return rows.select(*own, text.alias("text"))
@@ -74,20 +76,30 @@ def site_style_tree(pages: DataFrame, url: str = "url", html: str = "html") -> D
 
     The text that lies directly in a node is a branch too, numbered with the complement of that node.
     """
-    features = map_slices(
-        pages.select(_site(url, html), _markup(named(html)).alias("text")),
+    return _merged_tree(_page_features(pages, url, html))
+
+
+def _page_features(pages: DataFrame, url: str, html: str) -> DataFrame:
+    return map_slices(
+        pages.select(_site(url, html), _page(html), _markup(named(html)).alias("text")),
         _features,
-        "site long, node long, lineage array<long>, feature long, chars long, plain_chars long",
+        "site long, page long, node long, lineage array<long>, feature long, chars long, plain_chars long",
     )
+
+
+def _merged_tree(features: DataFrame) -> DataFrame:
     merged = features.groupBy("site", "node", "lineage", "feature").agg(
-        F.count("*").alias("pages"), F.sum("chars").alias("chars"), F.sum("plain_chars").alias("plain_chars")
+        F.count("*").alias("pages"),
+        (F.min("page") != F.max("page")).alias("spread"),
+        F.sum("chars").alias("chars"),
+        F.sum("plain_chars").alias("plain_chars"),
     )
     styled, entropy = F.when(F.col("lineage").isNotNull(), F.col("pages")), F.log("pages")
     nodes = merged.groupBy("site", "node").agg(
         F.max("lineage").alias("lineage"),
         F.sum(styled).alias("pages"),
         F.sum("chars").alias("chars"),
-        F.sum(F.col("plain_chars") * F.exp(-entropy)).alias("content"),
+        F.sum(F.col("plain_chars") * F.when(F.col("spread"), F.exp(-entropy)).otherwise(1.0)).alias("content"),
         (F.log(F.sum(styled)) - F.sum(styled * entropy) / F.sum(styled)).alias("style_entropy"),
     )
     nodes = pinned(nodes).frame
@@ -113,6 +125,10 @@ def _site(url: str, html: str) -> Column:
     return F.xxhash64(F.coalesce(F.nullif(host, F.lit("")), named(html))).alias("site")
 
 
+def _page(html: str) -> Column:
+    return F.xxhash64(named(html)).alias("page")
+
+
 def _markup(html: Column) -> Column:
     return F.make_valid_utf8(F.coalesce(html, F.lit("")))
 
@@ -122,8 +138,8 @@ def _hash(text: str) -> int:
 
 
 def _features(batch: pa.RecordBatch) -> Iterator[list]:
-    pages = zip(batch["text"].to_pylist(), batch["site"].to_pylist(), strict=True)
-    rows = [(site, *feature) for html, site in pages for feature in _SitePage(html, site).features()]
+    pages = zip(*(batch[name].to_pylist() for name in ("text", "site", "page")), strict=True)
+    rows = [(site, page, *feature) for html, site, page in pages for feature in _SitePage(html, site).features()]
     return map(list, zip(*rows, strict=True))
 
 
