@@ -132,6 +132,27 @@ def test_a_refetched_hour_rewrites_only_its_day(spark, warehouse):
     assert {file.parent.name for file in before ^ data_files(candle_table(warehouse).path)} == {"day=2024-01-02"}
 
 
+def test_a_backfill_opens_one_folder_per_exchange_and_month(spark, warehouse):
+    history = [(exchange, *candle(24 * day, 90, 1)[1:]) for exchange in "xy" for day in range(60)]
+    upsert_candles(frame(spark, "market_candles", history), warehouse)
+    table = candle_table(warehouse)
+    folders = {str(file.parent.relative_to(table.path)) for file in data_files(table.path)}
+    assert folders == {f"exchange_folder={exchange}/day=2024-0{month}" for exchange in "xy" for month in (1, 2)}
+    assert table.read().count() == 120
+
+
+def test_an_hour_is_stored_once_whether_its_fetches_come_alone_or_in_bulk(spark, warehouse):
+    for close, days in enumerate([[0], range(10), [0, 5, 10]], 1):
+        batch = [candle(24 * day, close, 1, f"2024-02-0{close}") for day in days]
+        upsert_candles(frame(spark, "market_candles", batch), warehouse)
+    stored = rows(candle_table(warehouse).read(), "date", "day", "close", "replaced")
+    assert [row[1:] for row in stored] == [
+        ("2024-01-01", 3, True),
+        *[("2024-01", 3 if day == 5 else 2, day == 5) for day in range(1, 10)],
+        ("2024-01", 3, False),
+    ]
+
+
 def test_a_repeated_repair_stores_each_hour_once_with_its_best_source(spark, history_inputs, warehouse):
     _, _, trades, candles = history_inputs
     later = frame(spark, "market_candles", [candle(7, 98, 1)])

@@ -5,15 +5,17 @@ Each touches only the partitions that its batch falls in, and can be run again w
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tidepeg.functions.numbers import total
 from tidepeg.functions.text import folder_name
 from tidepeg.functions.times import instant
 from tidepeg.operators.bars import MARKET, dated_candles, latest_fetch
+from tidepeg.operators.joins import lookup
 from tidepeg.operators.series import badly_dated, typed_observations
 from tidepeg.operators.transfers import TRANSFER_KEY, each_once, of_token, transfer_day
+from tidepeg.scratch import Staged
 from tidepeg.sinks.audit import AuditEntry, audited
 from tidepeg.sinks.table import Table
 from tidepeg.sinks.warehouse import Warehouse
@@ -24,6 +26,9 @@ RATE_PARTITIONS = ("year", "month", "shard")
 _MONTHLY_FROM = 2020
 _SERIES_SHARDS = 8
 
+# A batch opens at most this many folders in one exchange's month of candles.
+_DAY_FOLDERS_PER_BATCH = 3
+
 
 def with_rate_partitions(rates: DataFrame) -> DataFrame:
     """Add the partition columns under which a ``series_id`` and ``date`` are stored."""
@@ -72,11 +77,15 @@ def upsert_rates(observations: DataFrame, warehouse: Warehouse) -> AuditEntry:
 
 
 def candle_table(warehouse: Warehouse) -> Table:
-    """The latest fetch of every candle. By exchange and day, so a refetch rewrites little besides itself."""
+    """The latest fetch of every candle, by exchange and ``day``.
+
+    Days that arrive a few at a time get a folder each, ``yyyy-MM-dd``, so a refetch rewrites little besides itself.
+    Days that arrive in bulk share that of their month, ``yyyy-MM``, as a folder costs far more than a day's candles.
+    """
     return warehouse.table(
         "candles",
         "exchange string, symbol string, date timestamp, open double, high double, low double, close double,"
-        " volume double, fetched_at timestamp, replaced boolean, exchange_folder string, day date",
+        " volume double, fetched_at timestamp, replaced boolean, exchange_folder string, day string",
         ("exchange_folder", "day"),
     )
 
@@ -89,10 +98,30 @@ def upsert_candles(candles: DataFrame, warehouse: Warehouse) -> None:
         replaced = F.bool_or("replaced") | (F.min("fetched_at") < F.max("fetched_at"))
         return rows.groupBy(*table.partition_by, *MARKET, "date").agg(*latest_fetch(), replaced.alias("replaced"))
 
+    day = F.date_format("date", "yyyy-MM-dd")
     batch = dated_candles(candles).withColumns(
-        {"replaced": F.lit(False), "exchange_folder": folder_name(F.col("exchange")), "day": F.to_date("date")}
+        {"replaced": F.lit(False), "exchange_folder": folder_name(F.col("exchange")), "day": day}
     )
-    table.merge(batch, keep_latest)
+    table.recover()
+    with Staged(batch.select(*table.partition_by).distinct()) as days, Staged(_day_folders(days.frame, table)) as homes:
+        placed = lookup(batch, homes.frame, table.partition_by)
+        table.merge(placed.withColumn("day", F.col("folder")), keep_latest)
+
+
+def _day_folders(days: DataFrame, table: Table) -> DataFrame:
+    """The ``folder`` of each exchange's day.
+
+    A day never moves: it keeps a folder of its own if it has one, and gets none once its month has one.
+    """
+    days = days.withColumn("month", F.regexp_replace("day", r"-\d+$", ""))
+    candidates = days.select("exchange_folder", F.explode(F.array("day", "month")).alias("day"))
+    stored = table.partitions_of(candidates).select(*table.partition_by).distinct()
+    for period in ("day", "month"):
+        found = stored.toDF("exchange_folder", period).withColumn(f"{period}_stored", F.lit(True))
+        days = lookup(days, found, ["exchange_folder", period])
+    in_bulk = F.count("*").over(Window.partitionBy("exchange_folder", "month")) > _DAY_FOLDERS_PER_BATCH
+    shared = F.isnull("day_stored") & (F.isnotnull("month_stored") | in_bulk)
+    return days.select(*table.partition_by, F.when(shared, F.col("month")).otherwise(F.col("day")).alias("folder"))
 
 
 def daily_transfers_table(warehouse: Warehouse) -> Table:
