@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import at, frame, rows
 from tidepeg.functions.numbers import round_half_even
 from tidepeg.functions.parsing import decimal_number, iso_date, iso_time, minute_time
-from tidepeg.functions.text import folder_name, is_yes, tag_label
+from tidepeg.functions.text import folder_name, is_yes, packed_hex, tag_label, unpacked_hex
 from tidepeg.functions.times import HOUR, chunk_number, from_epoch_millis, instant
 
 
@@ -70,3 +70,11 @@ def test_only_the_last_chunk_holds_its_end(spark):
     chunks = {"00:30": 0, "01:29:59": 0, "01:30": 1, "02:30": 1}
     expected = {at(f"2024-01-01 {time}"): number for time, number in chunks.items()}
     assert applied(spark, lambda time: chunk_number(time, start, end, HOUR), expected, "timestamp") == expected
+
+
+def test_packing_halves_hex_and_loses_no_text(spark):
+    digest = "0x" + "0f" * 32
+    texts = [None, "", "0x", "0x0", "0x00", "0xAB", "0Xab", "0xab", "0xa\n", "0xzz", "\1", "\0a", "é", digest]
+    given_texts = frame(spark, "text string", [(text,) for text in texts])
+    assert rows(given_texts.select(unpacked_hex(packed_hex("text")))) == rows(given_texts)
+    assert rows(spark.range(1).select(F.length(packed_hex(F.lit(digest))))) == [(33,)]

@@ -175,3 +175,18 @@ def test_exposure_settles_quickly_when_a_withdrawal_keeps_circling(spark, monkey
     shares = rows(exchange_exposure(frame(spark, "token_transfers", transfers), labels), "share")
     assert len(shares) == 12 and all(0.999 <= share <= 1 + 1e-9 for (share,) in shares)
     assert steps.call_count <= 32
+
+
+def test_shares_travel_side_by_side_and_only_from_nodes_that_supply_others(spark, monkeypatch):
+    origins = [f"exchange {number}" for number in range(20)]
+    supplies = [(0, None, origin, 1.0) for origin in origins] + [(leaf, 0, None, 1.0) for leaf in range(1, 50)]
+    sent = []
+
+    def send(edges, values, **options):
+        sent.append(values.count())
+        return graph.send(edges, values, **options)
+
+    monkeypatch.setattr(mixing, "send", send)
+    shares = mixing.origin_shares(frame(spark, "dst long, src long, origin string, weight double", supplies), 0.001)
+    assert rows(shares) == [(node, origin, pytest.approx(0.05)) for node in range(50) for origin in sorted(origins)]
+    assert max(sent) == 2

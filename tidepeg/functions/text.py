@@ -4,6 +4,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _FOLDER_CHARACTERS = "A-Za-z0-9_.:-"
+# The first byte of a packed text says how the others are to be read.
+_VERBATIM, _HEX = b"\0", b"\1"
 
 
 def trimmed(text: Column) -> Column:
@@ -36,3 +38,21 @@ def folder_name(text: Column) -> Column:
     stem = F.substring(F.regexp_replace(text, f"[^{_FOLDER_CHARACTERS}]", "_"), 1, 48)
     digest = F.substring(F.sha2(text, 256), 1, 24)
     return F.when(text.rlike(rf"\A[{_FOLDER_CHARACTERS}]{{1,64}}\z"), text).otherwise(F.concat_ws("~", stem, digest))
+
+
+def packed_hex(text: Column | str) -> Column:
+    """Any text as bytes that are equal only for equal texts, though they may sort differently.
+
+    Lower-case ``0x`` hashes and addresses, which shuffles hardly compress, shrink to half their size.
+    """
+    text = F.col(text) if isinstance(text, str) else text
+    is_hex = text.rlike(r"\A0x[0-9a-f]*\z") & (F.octet_length(text) % 2 == 0)
+    digits = F.concat(F.lit(_HEX), F.unhex(F.substr(text, F.lit(3))))
+    return F.when(is_hex, digits).otherwise(F.concat(F.lit(_VERBATIM), text.cast("binary")))
+
+
+def unpacked_hex(packed: Column | str) -> Column:
+    """The text that ``packed_hex`` was given."""
+    body = F.substr(packed, F.lit(2))
+    digits = F.concat(F.lit("0x"), F.lower(F.hex(body)))
+    return F.when(F.substring(packed, 1, 1) == F.lit(_HEX), digits).otherwise(body.cast("string"))

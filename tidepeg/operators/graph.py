@@ -25,9 +25,9 @@ _EDGES_PER_SHARD = 10_000
 _EDGES_PER_TASK = 1 << 19
 
 
-def send(edges: DataFrame, values: DataFrame) -> DataFrame:
+def send(edges: DataFrame, values: DataFrame, *, narrow: bool = False) -> DataFrame:
     """Pass the rows that ``values`` holds for a ``node`` along its edges; ``node`` is then the receiving end."""
-    arrived = lookup(edges, values.withColumnRenamed("node", "src"), ["src"], "inner")
+    arrived = lookup(edges, values.withColumnRenamed("node", "src"), ["src"], "inner", narrow=narrow)
     return arrived.drop("src").withColumnRenamed("dst", "node")
 
 

@@ -11,23 +11,23 @@ _BUCKETS_PER_PERIOD = 4
 _ROWS_PER_SLICE = 500
 
 
-def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left", *, narrow: bool = False
+) -> DataFrame:
     """Join on equally named and typed keys in a form whose hot keys adaptive execution can always split.
 
     Spark splits a skewed join partition only if both sides come straight out of a shuffle. A side that was just
     grouped by the key is partitioned already and gets none, which would leave a hot wallet's rows in one task.
     Joining on a digest of the key as well gives each side its own shuffle. Nothing is hinted: Spark broadcasts
     a side only if its size is under the session's threshold.
+
+    A digest sorts fast but does not compress. For ``narrow`` rows, of which it would be a large part, it is one bit.
     """
     for key in keys:
         if facts.schema[key].dataType != dimension.schema[key].dataType:
             raise TypeError(f"Join key {key} must have the same type on both sides.")
-    digest = F.xxhash64(*keys)
-    return (
-        facts.withColumn("_digest", digest)
-        .join(dimension.withColumn("_digest", digest), ["_digest", *keys], how)
-        .drop("_digest")
-    )
+    digest, on = (F.hash(*keys) == 0, [*keys, "_digest"]) if narrow else (F.xxhash64(*keys), ["_digest", *keys])
+    return facts.withColumn("_digest", digest).join(dimension.withColumn("_digest", digest), on, how).drop("_digest")
 
 
 def pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -8,15 +8,17 @@ with the logarithm of their laps. Nodes that have settled leave the graph after
 The settings below change how fast shares converge, not what they converge to.
 """
 
+from functools import partial
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidepeg.functions.numbers import total
-from tidepeg.operators.graph import renamed_ends, send
+from tidepeg.operators.graph import send
 from tidepeg.operators.joins import lookup
-from tidepeg.scratch import Staged, read_together, stage
+from tidepeg.operators.ordering import number_rows
+from tidepeg.scratch import Staged, read_together
 
 _BYPASSES_PER_SWEEP = 4
 _STEPS_PER_SWEEP = 8
@@ -30,6 +32,11 @@ _SLOW_FAN_IN = 128
 # Stands in as the origin of funds that have not been followed to their end.
 _UNTRACED = "\0untraced"
 
+# In the first sweep, a node's shares travel side by side, those of up to this many origins in a row.
+_ORIGINS_PER_ROW = 16
+
+_lookup = partial(lookup, narrow=True)
+
 
 def origin_shares(supplies: DataFrame, tolerance: float) -> DataFrame:
     """The ``share`` of each ``node``'s funds that stems from each ``origin``.
@@ -37,10 +44,9 @@ def origin_shares(supplies: DataFrame, tolerance: float) -> DataFrame:
     A row of ``supplies`` gives ``dst`` an amount, ``weight``: from the node ``src``, or where that is null from an
     ``origin``, itself null if of no interest. Every loop must have some supply from outside. All funds start as
     untraced and are followed back until no node has more than ``tolerance`` of them left, which is thus the most by
-    which a node's shares together fall short.
+    which a node's shares together fall short. Nodes are shuffled many times, so number those with long names first.
     """
-    ids = stage(supplies.select("dst").distinct().withColumn("id", F.monotonically_increasing_id()))
-    graph, state, settled = Staged(renamed_ends(supplies, ids)), None, []
+    graph, state, settled = Staged(supplies), None, []
     for number in count(1):
         # A settled node hands its untraced rest on for good, so later sweeps must be allowed a little more.
         limit = tolerance * (1 - 0.1 / number)
@@ -48,15 +54,15 @@ def origin_shares(supplies: DataFrame, tolerance: float) -> DataFrame:
         for _ in range(_BYPASSES_PER_SWEEP):
             graph = graph.replaced_by(_bypass(_as_shares(graph.frame), slow))
         graph = graph.replaced_by(_as_shares(graph.frame).drop("fan_in"))
-        state = _trace(graph.frame, state, limit)
+        state = _trace(graph.frame, state, limit) if state else _first_trace(graph.frame, limit)
         if not state.metrics["unsettled"]:
             break
         unsettled = _nodes_above(state.frame, limit)
-        settled.append(Staged(lookup(state.frame, unsettled, ["node"], "left_anti")))
+        settled.append(Staged(_lookup(state.frame, unsettled, ["node"], "left_anti")))
+        graph = graph.replaced_by(_lookup(graph.frame, unsettled.toDF("dst"), ["dst"], "left_semi"))
         graph = graph.replaced_by(_among(unsettled, graph.frame, settled[-1].frame))
     graph.discard()
-    shares = read_together([*settled, state]).where(F.col("origin") != _UNTRACED)
-    return ids.toDF("node", "id").join(shares.withColumnRenamed("node", "id"), "id").drop("id")
+    return read_together([*settled, state]).where(F.col("origin") != _UNTRACED)
 
 
 def _untraced_above(limit: float) -> Column:
@@ -67,39 +73,73 @@ def _nodes_above(state: DataFrame, limit: float) -> DataFrame:
     return state.where(_untraced_above(limit)).select("node")
 
 
-def _trace(shares: DataFrame, state: Staged | None, limit: float) -> Staged:
-    """Mix shares along the edges for one sweep, or until they settle."""
+def _as_state(shares: DataFrame) -> DataFrame:
+    origin = F.coalesce("origin", F.lit(_UNTRACED))
+    return shares.select(F.col("dst").alias("node"), origin.alias("origin"), F.col("weight").alias("share"))
 
-    def summed(parts: DataFrame) -> DataFrame:
-        return parts.union(direct).groupBy("node", "origin").agg(F.sum("share").alias("share"))
 
-    unsettled = F.count_if(_untraced_above(limit))
-    origin = F.coalesce("origin", F.lit(_UNTRACED))
-    as_state = [F.col("dst").alias("node"), origin.alias("origin"), F.col("weight").alias("share")]
-    direct = shares.dropna(subset="origin").select(*as_state)
-    state = state or Staged(summed(shares.dropna(subset="src").select(*as_state)), unsettled=unsettled)
+def _first_trace(shares: DataFrame, limit: float) -> Staged:
+    """Mix shares along the edges for the sweep that still holds the whole graph.
+
+    Its steps form one plan, which shuffles the edges once. Nodes that supply nobody join in only at the last.
+    """
+    origins = Staged(number_rows(_as_state(shares).select("origin").distinct(), ["origin"], "number"))
+    width = min(max(origins.rows, 1), _ORIGINS_PER_ROW)
+    lanes = [f"share_{lane}" for lane in range(width)]
+    index = F.col("number") - 1
+    places = origins.frame.select("origin", F.floor(index / width).alias("row"), (index % width).alias("lane"))
+
+    def side_by_side(supplies: DataFrame) -> DataFrame:
+        weights = [F.when(F.col("lane") == lane, F.col("weight")).alias(name) for lane, name in enumerate(lanes)]
+        return supplies.select(F.col("dst").alias("node"), "row", *weights)
+
+    def summed(parts: DataFrame) -> DataFrame:
+        return parts.groupBy("node", "row").agg(*[F.sum(name).alias(name) for name in lanes])
+
+    def mixed(supplies: DataFrame, state: DataFrame) -> DataFrame:
+        passed = send(supplies.select("src", "dst", "weight"), state, narrow=True)
+        inherited = passed.select("node", "row", *[(F.col(name) * F.col("weight")).alias(name) for name in lanes])
+        return summed(inherited.union(side_by_side(supplies.where("src is null"))))
+
+    of_interest = shares.dropna(how="all", subset=["src", "origin"]).fillna(_UNTRACED, ["origin"])
+    placed = _lookup(of_interest, places, ["origin"]).drop("origin")
+    senders = shares.select(F.col("src").alias("dst")).distinct()
+    with origins, Staged(_lookup(placed, senders, ["dst"], "left_semi")) as of_senders:
+        state = summed(side_by_side(of_senders.frame))
+        for _ in range(_STEPS_PER_SWEEP - 1):
+            state = mixed(of_senders.frame, state)
+        apart = mixed(placed, state).select("node", "row", F.posexplode(F.array(*lanes)).alias("lane", "share"))
+        held = apart.dropna(subset="share").withColumn("lane", F.col("lane").cast("long"))
+        named = _lookup(held, places, ["row", "lane"]).select("node", "origin", "share")
+        return Staged(named, unsettled=F.count_if(_untraced_above(limit)))
+
+
+def _trace(shares: DataFrame, state: Staged, limit: float) -> Staged:
+    """Mix shares along the edges for one more sweep, or until they settle."""
+    direct = _as_state(shares.dropna(subset="origin"))
     for _ in range(_STEPS_PER_SWEEP):
         if state.metrics["unsettled"]:
-            passed = send(shares.drop("origin"), state.frame)
+            passed = send(shares.drop("origin"), state.frame, narrow=True)
             inherited = passed.select("node", "origin", (F.col("share") * F.col("weight")).alias("share"))
-            state = state.replaced_by(summed(inherited), unsettled=unsettled)
+            summed = inherited.union(direct).groupBy("node", "origin").agg(F.sum("share").alias("share"))
+            state = state.replaced_by(summed, unsettled=F.count_if(_untraced_above(limit)))
     return state
 
 
-def _among(unsettled: DataFrame, shares: DataFrame, settled: DataFrame) -> DataFrame:
+def _among(unsettled: DataFrame, supplies: DataFrame, settled: DataFrame) -> DataFrame:
     """The supplies of the unsettled nodes, where what comes from a settled one is stated by its origins."""
-    supplies = lookup(shares, unsettled.toDF("dst"), ["dst"], "left_semi")
-    closed = lookup(supplies.dropna(subset="src"), unsettled.toDF("src"), ["src"], "left_anti").select("src").distinct()
-    known = lookup(closed, settled.withColumnRenamed("node", "src"), ["src"])
+    closed = _lookup(supplies.select("src").dropna().distinct(), unsettled.toDF("src"), ["src"], "left_anti")
+    known = _lookup(closed, settled.withColumnRenamed("node", "src"), ["src"])
     others = known.groupBy("src").agg(F.greatest(1 - total("share"), F.lit(0.0)).alias("share"))
     origins = known.dropna(subset="share").unionByName(others, allowMissingColumns=True)
-    supply = F.struct(F.lit(None).cast("long").alias("src"), "origin", F.col("share").alias("weight"))
+    nobody = F.lit(None).cast(supplies.schema["src"].dataType)
+    supply = F.struct(nobody.alias("src"), "origin", F.col("share").alias("weight"))
     return _substituted(supplies, F.col("src"), origins.select(F.col("src").alias("bypassed"), supply.alias("supply")))
 
 
 def _as_shares(supplies: DataFrame) -> DataFrame:
     totals = supplies.groupBy("dst").agg(F.sum("weight").alias("total"), F.count("*").alias("fan_in"))
-    shares = lookup(supplies, totals, ["dst"], "inner")
+    shares = _lookup(supplies, totals, ["dst"], "inner")
     return shares.withColumn("weight", F.col("weight") / F.col("total")).drop("total")
 
 
@@ -110,7 +150,7 @@ def _bypass(shares: DataFrame, slow: DataFrame | None) -> DataFrame:
         upstream = shares.where(F.col("fan_in") <= _MAIN_FAN_IN)
     else:
         sender = F.col("src")
-        upstream = lookup(shares.where(F.col("fan_in") <= _SLOW_FAN_IN), slow.toDF("dst"), ["dst"], "left_semi")
+        upstream = _lookup(shares.where(F.col("fan_in") <= _SLOW_FAN_IN), slow.toDF("dst"), ["dst"], "left_semi")
     supply = F.struct("src", "origin", "weight")
     return _substituted(shares, sender, upstream.select(F.col("dst").alias("bypassed"), supply.alias("supply")))
 
@@ -122,7 +162,7 @@ def _substituted(shares: DataFrame, sender: Column, upstream: DataFrame) -> Data
     """
     unchanged = F.struct("src", "origin", F.lit(1.0).alias("weight"))
     return (
-        lookup(shares.withColumn("bypassed", sender), upstream, ["bypassed"])
+        _lookup(shares.withColumn("bypassed", sender), upstream, ["bypassed"])
         .withColumn("supply", F.coalesce("supply", unchanged))
         .groupBy("dst", "supply.src", "supply.origin")
         .agg(F.sum(F.col("weight") * F.col("supply.weight")).alias("weight"))
