@@ -1,5 +1,7 @@
 """Properties of the plans that matter on a cluster, provoked on small data by lowering Spark's size thresholds."""
 
+import re
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -105,3 +107,25 @@ def test_a_key_that_is_frequent_on_both_sides_is_paired_by_many_tasks(spark):
         pairs = pair_join(side.toDF("key", "a").limit(100), side.toDF("key", "b"), ["key"])
         per_task = [count for (count,) in rows(pairs.groupBy(F.spark_partition_id()).count(), "count")]
     assert sum(per_task) == 400_000 and max(per_task) < 170_000
+
+
+def requests_for_a_year(spark, count):
+    period = ["timestamp'2024-01-01 00:10' AS start_ts", "timestamp'2025-01-01' AS end_ts"]
+    return spark.range(count).selectExpr("id AS request_id", "string(id) AS exchange", "string(id) AS symbol", *period)
+
+
+def test_more_trades_are_rolled_up_by_more_tasks(spark):
+    def tasks(count):
+        market = ["string(id % 3) AS exchange", "string(id % 3) AS symbol", "1704067200000 + id AS timestamp"]
+        trades = spark.range(count).selectExpr(*market, "string(id) AS id", "1d AS price", "1d AS amount")
+        summaries = request_summaries(requests_for_a_year(spark, 3), trades, frame(spark, "market_candles", []))
+        return max(int(number) for number in re.findall(r"(\d+)\), REPARTITION_BY", physical_plan(summaries)))
+
+    assert tasks(50_000_000) >= 9 * tasks(5_000_000)
+
+
+def test_many_requests_are_not_copied_to_every_task(spark, sample_tables):
+    inputs, requests = Inputs(spark, sample_tables), requests_for_a_year(spark, 20_000)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        plan = physical_plan(request_summaries(requests, inputs["market_trades"], inputs["market_candles"]))
+    assert not re.search(r"BroadcastHashJoin .*Inner", plan)

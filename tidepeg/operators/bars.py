@@ -6,11 +6,17 @@ from pyspark.sql import functions as F
 from tidepeg.functions.numbers import round_half_even
 from tidepeg.functions.times import HOUR
 from tidepeg.operators.joins import lookup, period_join, span_of
+from tidepeg.session import fixed_partitions
 
 MARKET = ("exchange", "symbol")
 PRICES = ("open", "high", "low", "close")
 OHLCV = (*PRICES, "volume")
 
+# A task rolls up about this many raw rows at most, which bounds its memory.
+_ROWS_PER_TASK = 150_000
+# Up to this many requests may be copied to every task.
+_BROADCAST_REQUESTS = 10_000
+
 
 def dated_candles(candles: DataFrame) -> DataFrame:
     """The candles with their epoch-millisecond start as the instant ``date``."""
@@ -107,17 +113,35 @@ def requested_span() -> Column:
     return span_of(F.when(F.col("symbol").isNotNull(), F.date_trunc("hour", "start_ts")), F.col("end_ts"))
 
 
-def _asked_for(rows: DataFrame, requests: DataFrame, span: Row) -> DataFrame:
-    """The raw trades or candles of requested markets within the span of all requests, which reaches the scan."""
+def _shuffled_if_many(requests: DataFrame) -> DataFrame:
+    """Keep many requests from being broadcast. Spark goes by their size on disk, which hides their size in memory."""
+    return requests.hint("merge") if requests.count() > _BROADCAST_REQUESTS else requests
+
+
+def _asked_for(rows: DataFrame, requests: DataFrame, span: Row, date: Column) -> DataFrame:
+    """The raw trades or candles of requested markets within the span of all requests, which reaches the scan.
+
+    They come partitioned by market and ``date``, into at least as many tasks as their number calls for. Adaptive
+    execution would go by their compressed size, a small fraction of the memory that grouping them takes.
+    """
     first, last = ((micros or 0) // 1000 for micros in (span.earliest, span.latest))
-    return lookup(rows.where(F.col("timestamp").between(first, last)), requests.select(*MARKET), MARKET, "left_semi")
+    in_span = rows.where(F.col("timestamp").between(first, last))
+    asked = lookup(in_span, requests.select(*MARKET).distinct(), MARKET, "left_semi")
+    tasks = max(in_span.count() // _ROWS_PER_TASK + 1, fixed_partitions(rows.sparkSession))
+    return asked.withColumn("date", date).repartition(tasks, *MARKET, "date")
+
+
+def _candle_hours(candles: DataFrame, requests: DataFrame, span: Row) -> DataFrame:
+    """The latest candle of each requested market and hour."""
+    fetches = _asked_for(candles, requests, span, F.timestamp_millis("timestamp"))
+    return fetches.groupBy(*MARKET, "date").agg(*latest_fetch())
 
 
-def _trade_hours(trades: DataFrame) -> DataFrame:
-    """The at most sixty bars, ``minutes``, of each market and hour. One shuffle serves all three groupings."""
+def _trade_hours(trades: DataFrame, requests: DataFrame, span: Row) -> DataFrame:
+    """The at most sixty bars, ``minutes``, of each requested market and hour. One shuffle serves all groupings."""
     hour = F.date_trunc("hour", F.timestamp_millis("timestamp"))
     return (
-        priced_trades(trades.withColumn("date", hour).repartition(*MARKET, "date"), "date")
+        priced_trades(_asked_for(trades, requests, span, hour), "date")
         .groupBy(*MARKET, "date", F.date_trunc("minute", "traded_at").alias("minute"))
         .agg(*_bar_of_trades())
         .groupBy(*MARKET, "date")
@@ -136,16 +160,17 @@ def _bars_of_both_sources(requests: DataFrame, trades: DataFrame, candles: DataF
     checked = F.when(on_minutes, True).otherwise(F.raise_error("A request must start and end on whole minutes."))
     listed = requests.dropna(subset="symbol").where(checked)
     span = span or listed.agg(requested_span()).first()[0]
-    traded = _trade_hours(_asked_for(trades, listed, span)).withColumn("source", F.lit("trades"))
+    traded = _trade_hours(trades, listed, span).withColumn("source", F.lit("trades"))
 
     hourly = traded.select(*MARKET, date, "source", _roll_up(F.col("minutes")).alias("bar")).union(
-        latest_candles(_asked_for(candles, listed, span)).select(*MARKET, date, F.lit("candles"), F.struct(*OHLCV))
+        _candle_hours(candles, listed, span).select(*MARKET, date, F.lit("candles"), F.struct(*OHLCV))
     )
     is_whole = (F.col("source") == "candles") | (date + F.lit(HOUR) <= end)
-    whole = period_join(hourly, listed, date, start, end, MARKET, span).where(is_whole)
+    periods = _shuffled_if_many(listed)
+    whole = period_join(hourly, periods, date, start, end, MARKET, span).where(is_whole)
 
     cut_hours = F.array(*[F.nullif(F.date_trunc("hour", bound), bound) for bound in (start, end)])
-    edges = listed.withColumn("date", F.explode(F.array_distinct(cut_hours)))
+    edges = periods.withColumn("date", F.explode(F.array_distinct(cut_hours)))
     minutes = F.filter("minutes", lambda bar: (bar["minute"] >= start) & (bar["minute"] < end))
     cut = lookup(edges, traded, [*MARKET, "date"], "inner").withColumn("minutes", minutes).where("size(minutes) > 0")
     bars = whole.unionByName(cut.withColumn("bar", _roll_up(F.col("minutes"))).drop("minutes"))
@@ -172,8 +197,8 @@ def request_candles(requests: DataFrame, candles: DataFrame, span: Row | None =
     """The latest candles that start within each resolved request's period, both bounds included."""
     listed = requests.dropna(subset="symbol")
     span = span or listed.agg(requested_span()).first()[0]
-    needed = latest_candles(_asked_for(candles, listed, span))
-    return period_join(needed, listed, F.col("date"), F.col("start_ts"), F.col("end_ts"), MARKET, span)
+    needed, periods = _candle_hours(candles, listed, span), _shuffled_if_many(listed)
+    return period_join(needed, periods, F.col("date"), F.col("start_ts"), F.col("end_ts"), MARKET, span)
 
 
 def request_bars(requests: DataFrame, trades: DataFrame, candles: DataFrame, span: Row | None = None) -> DataFrame:
