@@ -13,6 +13,7 @@ from tidepeg.operators.bars import request_summaries
 from tidepeg.operators.joins import pair_join
 from tidepeg.operators.labels import describe_side, entities
 from tidepeg.operators.ordering import number_rows, top_rows
+from tidepeg.operators.pairs import resolve_requests
 from tidepeg.queries.flows import flow_hourly_chunks
 from tidepeg.queries.markets import depeg_episodes
 from tidepeg.queries.quality import landing_health
@@ -129,3 +130,9 @@ def test_many_requests_are_not_copied_to_every_task(spark, sample_tables):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
         plan = physical_plan(request_summaries(requests, inputs["market_trades"], inputs["market_candles"]))
     assert not re.search(r"BroadcastHashJoin .*Inner", plan)
+
+
+def test_the_catalogue_is_not_copied_to_every_task(spark, sample_tables):
+    inputs = Inputs(spark, sample_tables)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        assert "Broadcast" not in physical_plan(resolve_requests(inputs["pair_requests"], inputs["exchange_markets"]))

@@ -73,12 +73,14 @@ def resolve_requests(requests: DataFrame, markets: DataFrame) -> DataFrame:
 
     The spelling as typed wins over the reversed one. An unlisted pair keeps its row, with a null symbol, so that
     it can be reported without stopping the other requests.
+
+    The catalogue is never broadcast: it compresses so well that a small file can fill a task's memory.
     """
     typed = requests.withColumns({name: trimmed(F.col(name)) for name in ("exchange", "base", "quote")})
     for spelling, assets in {"direct": ("base", "quote"), "reversed": ("quote", "base")}.items():
         listed = markets.distinct().select("exchange", "symbol", F.col("symbol").alias(spelling))
         asked = typed.withColumn("symbol", F.upper(F.concat_ws("/", *assets)))
-        typed = lookup(asked, listed, ["exchange", "symbol"])
+        typed = lookup(asked, listed.hint("merge"), ["exchange", "symbol"])
     default_label = F.concat_ws("_", "exchange", "base", "quote", F.date_format("start_ts", _LABEL_TIME_FORMAT))
     resolution = F.when(F.col("direct").isNotNull(), "direct").when(F.col("reversed").isNotNull(), "reversed")
     return typed.select(
