@@ -1,13 +1,17 @@
 """Holding ages against a transfer-by-transfer simulation."""
 
+import re
 from collections import defaultdict, deque
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
-from tests.support import rows, sql_rows
+from tests.support import AS_IF_LARGE, at, frame, rows, sql_rows
+from tidepeg.analytics.holdings import holding_ages
 from tidepeg.functions.assets import ZERO_ADDRESS
 from tidepeg.queries.fragments import EXACT_USDT_PAYMENTS, OPENING_HOLDINGS
 from tidepeg.queries.holdings import transfer_holding_age
+from tidepeg.session import settings
 
 
 def test_every_transfer_spends_the_oldest_funds_first(spark, tables):
@@ -35,3 +39,21 @@ def test_every_transfer_spends_the_oldest_funds_first(spark, tables):
             age = pytest.approx(rested / float(from_receipts), rel=1e-9) if from_receipts else None
             expected.append((tx_hash, event_index, sender, amount, from_opening, from_receipts, left, age))
     assert rows(transfer_holding_age(spark, tables)) == sorted(expected, key=lambda row: row[:2])
+
+
+def test_hashes_order_a_second_as_text_and_are_shuffled_only_twice(spark, monkeypatch, capsys):
+    moves = [("0xAB", "a", "b"), ("0xaa", "b", "a"), ("0xb", "a", "b")]
+    paid = frame(spark, "token_transfers", [(name, 0, at("2024-01-01"), a, b, "USDT", 5.0) for name, a, b in moves])
+    observe = DataFrame.observe
+
+    def explained(staged, *metrics):
+        staged.explain("formatted")
+        return observe(staged, *metrics)
+
+    monkeypatch.setattr(DataFrame, "observe", explained)
+    with settings(spark, AS_IF_LARGE):
+        ages = holding_ages(paid, frame(spark, "opening_balances", []))
+        ages.explain("formatted")
+        assert rows(ages, "tx_hash", "from_receipts") == [("0xAB", 0), ("0xaa", 5), ("0xb", 5)]
+    shuffled = re.findall(r"\) Exchange\s+Input .*", capsys.readouterr().out)
+    assert sum("tx_hash" in columns for columns in shuffled) == 2

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidepeg.functions.assets import STABLECOINS, USDT, ZERO_ADDRESS
 from tidepeg.functions.numbers import total
+from tidepeg.functions.text import packed_hex, unpacked_hex
 from tidepeg.functions.times import seconds_between
 from tidepeg.operators.joins import lookup
 from tidepeg.operators.labels import addresses, by_address, exchange_labels
@@ -93,14 +94,16 @@ def holding_ages(transfers: DataFrame, balances: DataFrame, symbol: str = USDT)
     leaves no debt. All that an address ever had is laid out on one line, on which a receipt and the covered part of
     a payment are each a stretch; a payment spends the receipts that it overlaps. Stretches are matched first as
     whole hours and then within hours, so the history of a hot wallet is never sorted in one task.
+
+    Once they are in order, moves and addresses go by numbers. Their long names rejoin only for the result.
     """
     paid = exact_amounts(payments(transfers, [symbol])).where(~F.col("from_address").eqNullSafe(F.col("to_address")))
-    moves = legs(each_once(paid, *ENDS, "amount", "block_timestamp")).where(F.col("party") != ZERO_ADDRESS)
-    moves = moves.withColumns({"address": F.col("party"), "hour": F.date_trunc("hour", "block_timestamp")})
-    placed = stage(_on_the_line(moves.drop("party", "counterparty"), opening_holdings(balances, [symbol])))
+    moves = stage(_summed_within_hours(paid))
+    opening = opening_holdings(balances, [symbol]).withColumn("address", packed_hex("address"))
+    placed = stage(_on_the_line(moves, opening))
     stretches, place = placed.where("start < end"), ("address", "hour", "start", "end")
     receipts = stretches.where("not outgoing").select(*place, F.col("block_timestamp").alias("received_at"))
-    spendings = stretches.where("outgoing").select(*place, *TRANSFER_KEY, "block_timestamp")
+    spendings = stretches.where("outgoing").select(*place, "move", "block_timestamp")
 
     def by_hour(rows: DataFrame) -> DataFrame:
         return rows.groupBy("address", "hour").agg(F.min("start").alias("start"), F.max("end").alias("end"))
@@ -108,7 +111,7 @@ def holding_ages(transfers: DataFrame, balances: DataFrame, symbol: str = USDT)
     hours = _overlaps(by_hour(spendings), by_hour(receipts).withColumnRenamed("hour", "receipt_hour"), ["address"])
     routed = _overlaps(spendings, hours, ["address", "hour"]).drop("hour").withColumnRenamed("receipt_hour", "hour")
     rested = (F.col("end") - F.col("start")).cast("double") * seconds_between("received_at", "block_timestamp")
-    ages = _overlaps(routed, receipts, ["address", "hour"]).groupBy(*TRANSFER_KEY).agg(F.sum(rested).alias("rested"))
+    ages = _overlaps(routed, receipts, ["address", "hour"]).groupBy("move").agg(F.sum(rested).alias("rested"))
 
     from_receipts = F.greatest("end", "opening") - F.greatest("start", "opening")
     parts = {
@@ -117,50 +120,79 @@ def holding_ages(transfers: DataFrame, balances: DataFrame, symbol: str = USDT)
         "from_receipts": from_receipts,
         "uncovered": F.col("amount") - (F.col("end") - F.col("start")),
     }
-    return lookup(placed.where("outgoing"), ages, TRANSFER_KEY).select(
-        *TRANSFER_KEY,
-        F.col("address").alias("sender"),
+    names = moves.where("outgoing").select("move", *TRANSFER_KEY, F.col("address").alias("sender"))
+    spent = placed.where("outgoing").join(names, "move").join(ages, "move", "left")
+    return spent.select(
+        unpacked_hex("tx_hash").alias("tx_hash"),
+        "event_index",
+        unpacked_hex("sender").alias("sender"),
         *[part.cast(_RESULT_AMOUNT).alias(name) for name, part in parts.items()],
         F.try_divide("rested", from_receipts).alias("age_seconds"),
     )
 
 
-def _on_the_line(moves: DataFrame, opening: DataFrame) -> DataFrame:
-    """Add where each move ``start``s and ``end``s on its address's line, whose first stretch is the ``opening``.
+def _running(amount: Column | str, rows: WindowSpec) -> Column:
+    return F.coalesce(F.sum(amount).over(rows), F.lit(0)).cast(_RUNNING_AMOUNT)
 
-    An address has spent all that it sent but the deepest shortfall that it has had.
-    """
 
-    def running(amount: Column | str, rows: WindowSpec) -> Column:
-        return F.coalesce(F.sum(amount).over(rows), F.lit(0)).cast(_RUNNING_AMOUNT)
+def _summed_within_hours(paid: DataFrame) -> DataFrame:
+    """Each side of a payment once, as a numbered ``move`` with what its address has moved so far in that hour.
 
+    One shuffle drops repeated deliveries and orders the rest. The numbers hold only once the result is staged.
+    """
     amount, outgoing, excess = F.col("amount"), F.col("outgoing"), F.col("sent") - F.col("received")
-    in_hour = Window.partitionBy("address", "hour").orderBy("block_timestamp", *TRANSFER_KEY)
-    sums = {"sent": running(F.when(outgoing, amount), in_hour), "received": running(F.when(~outgoing, amount), in_hour)}
-    worst_before = F.max(excess).over(in_hour.rowsBetween(Window.unboundedPreceding, -1))
-    moves = stage(moves.withColumns(sums).withColumn("worst_excess", worst_before))
+    names = [packed_hex("party").alias("address"), packed_hex("tx_hash").alias("tx_hash"), "event_index"]
+    in_hour = Window.partitionBy("address", "hour").orderBy("block_timestamp", "tx_text", "event_index")
+    sides = {"sent": outgoing, "received": ~outgoing}
+    return (
+        legs(paid)
+        .where(F.col("party") != ZERO_ADDRESS)
+        .select(*names, F.date_trunc("hour", "block_timestamp").alias("hour"), "block_timestamp", outgoing, amount)
+        .repartition("address", "hour")
+        .distinct()
+        .withColumns({"tx_text": unpacked_hex("tx_hash"), "move": F.monotonically_increasing_id()})
+        .withColumns({name: _running(F.when(side, amount), in_hour) for name, side in sides.items()})
+        .withColumns(
+            {
+                "worst_excess": F.max(excess).over(in_hour.rowsBetween(Window.unboundedPreceding, -1)),
+                "first_move": F.first("move").over(in_hour),
+                "closes_hour": F.lead("move").over(in_hour).isNull(),
+            }
+        )
+        .withColumn("tx_hash", F.when(outgoing, F.col("tx_hash")))
+        .drop("tx_text")
+    )
 
+
+def _on_the_line(moves: DataFrame, opening: DataFrame) -> DataFrame:
+    """Where each move ``start``s and ``end``s on its address's line, whose first stretch is the ``opening``.
+
+    An address has spent all that it sent but the deepest shortfall that it has had. In the result, it goes by the
+    number of its first move.
+    """
+    amount, outgoing, excess = F.col("amount"), F.col("outgoing"), F.col("sent") - F.col("received")
     earlier = Window.partitionBy("address").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
     debt = F.col("sent_before") - F.col("had_before")
-    totals = [F.max(name).alias(name) for name in sums]
     hours = (
-        moves.groupBy("address", "hour")
-        .agg(*totals, F.max(excess).alias("excess"))
+        moves.where("closes_hour")
+        .select("address", "hour", "first_move", "sent", "received", F.greatest("worst_excess", excess).alias("excess"))
         .join(opening.select("address", amount.alias("opening")), "address", "left")
         .withColumn("opening", F.coalesce("opening", F.lit(0)))
-        .withColumn("sent_before", running("sent", earlier))
-        .withColumn("had_before", F.col("opening") + running("received", earlier))
+        .withColumn("line", F.coalesce(F.first("first_move").over(earlier), "first_move"))
+        .withColumn("sent_before", _running("sent", earlier))
+        .withColumn("had_before", F.col("opening") + _running("received", earlier))
         .withColumn("shortfall", F.greatest(F.max(debt + F.col("excess")).over(earlier), F.lit(0)))
-        .drop(*sums, "excess")
+        .select("first_move", "line", "opening", "sent_before", "had_before", "shortfall")
     )
 
     sent, had = F.col("sent_before") + F.col("sent"), F.col("had_before") + F.col("received")
     shortfall = F.greatest("shortfall", debt + F.col("worst_excess"))
     start = F.when(outgoing, sent - shortfall).otherwise(had) - amount
     end = F.when(outgoing, sent - F.greatest(shortfall, debt + excess)).otherwise(had)
-    own = [*TRANSFER_KEY, "address", "hour", "block_timestamp", "outgoing", "amount", "opening"]
+    hour = F.date_trunc("hour", "block_timestamp").alias("hour")
+    own = ["move", F.col("line").alias("address"), hour, "block_timestamp", "outgoing", "amount", "opening"]
     bounds = [start.cast(_RUNNING_AMOUNT).alias("start"), end.cast(_RUNNING_AMOUNT).alias("end")]
-    return lookup(moves, hours, ["address", "hour"], "inner").select(*own, *bounds)
+    return moves.join(hours, "first_move").select(*own, *bounds)
 
 
 def _overlaps(a: DataFrame, b: DataFrame, keys: list[str]) -> DataFrame:
