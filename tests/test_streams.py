@@ -146,6 +146,21 @@ def test_labels_are_read_once_however_many_batches_follow(feed, warehouse):
     assert rows(transfers.live_flows_table(warehouse).read(), "to_entity") == [("shop",)] * 2
 
 
+def test_payments_without_a_partner_stay_out_of_the_pairing(feed, warehouse, monkeypatch):
+    pair_join, paired = transfers.pair_join, []
+
+    def counted(left, right, keys):
+        paired.append((left.count(), right.count()))
+        return pair_join(left, right, keys)
+
+    monkeypatch.setattr(transfers, "pair_join", counted)
+    unrelated = [(f"2024-01-01 10:{minute}", f"payer {minute}", f"payee {minute}") for minute in range(10, 50)]
+    pay(feed, ("2024-01-01 10:55", "0xaa", "0xbb"), ("2024-01-01 11:05", "0xBB", "0xcc"), *unrelated)
+    transfers.alert_pass_through(feed.stream(), warehouse).awaitTermination()
+    assert rows(transfers.pass_through_table(warehouse).read(), "address", "delay_seconds") == [("0xbb", 600)]
+    assert paired == [(4, 1)]
+
+
 def test_a_lateness_bound_releases_state_and_keeps_rows_within_it(feed, warehouse):
     pay(feed, ("2024-01-01 10:00", "0xold", "0xolder"), ("2024-01-09 10:30", "0xb", "0xc"))
     options = StreamOptions(every="100 milliseconds", max_lateness="2 days", state_partitions=2)

@@ -22,7 +22,7 @@ class Feed:
 
     def deliver(self, rows: DataFrame) -> None:
         """Let the rows arrive as new files."""
-        rows.write.parquet(self.folder, mode="append")
+        rows.write.parquet(self.folder, mode="append", compression="zstd")
 
     def stream(self, max_batch_bytes: int = 256 * 2**30) -> DataFrame:
         """The feed as a stream. A backlog is worked off in batches of about ``max_batch_bytes``."""

@@ -2,10 +2,11 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tidepeg.functions.text import packed_hex, unpacked_hex
 from tidepeg.functions.times import HOUR, MICROSECOND, seconds_between
 from tidepeg.operators.joins import lookup, pair_join
 from tidepeg.operators.labels import describe_side, entities, involved, label_counts, label_with_counts
@@ -172,30 +173,57 @@ def alert_pass_through(
         bounds = batch.agg(F.unix_micros(F.min(time) - F.lit(within)), F.unix_micros(F.max(time) + F.lit(within)))
         near = time.between(*[F.timestamp_micros(F.lit(bound)) for bound in bounds.first()])
         earlier = seen.read().where((F.col("batch_id") < batch_id) & near).drop("batch_id")
-        for target, rows in ((table, _pass_throughs(batch, earlier, within)), (seen, batch.sortWithinPartitions(time))):
-            target.write(rows.withColumn("batch_id", F.lit(batch_id)), "replace_partitions", clustered=True)
+        with Staged(_legs_with_partners(batch, earlier, within)) as candidates:
+            alerts = _pass_throughs(candidates.frame, within)
+            for target, rows in ((table, alerts), (seen, batch.sortWithinPartitions(time))):
+                target.write(rows.withColumn("batch_id", F.lit(batch_id)), "replace_partitions", clustered=True)
 
     paid = _first_deliveries(payments(transfers), options, *ENDS, "amount")
     return store_batches(paid, warehouse, table, options, store)
 
 
-def _pass_throughs(batch: DataFrame, earlier: DataFrame, within: timedelta) -> DataFrame:
-    """The pairs with at least one payment in the batch. A pair wholly in it is found from its incoming end."""
-    leg, outgoing = F.struct(*TRANSFER_KEY, "block_timestamp"), F.col("outgoing")
-    slot = F.floor(F.unix_micros("block_timestamp") / (within // MICROSECOND))
-    partner_slots = F.explode(F.array(slot, slot + F.when(outgoing, -1).otherwise(1)))
-    new = legs(batch).select("party", "amount", outgoing, partner_slots.alias("slot"), leg.alias("own"))
-    same_amount = lookup(earlier, batch.select("amount").distinct(), ["amount"], "left_semi")
-    partners = legs(batch).where(outgoing).unionByName(legs(same_amount))
+def _slot(within: timedelta) -> Column:
+    return F.floor(F.unix_micros("block_timestamp") / (within // MICROSECOND))
+
+
+def _partner_slots(within: timedelta) -> Column:
+    """A row for each ``slot`` of time in which the other leg of a pair can lie."""
+    slot = _slot(within)
+    return F.explode(F.array(slot, slot + F.when(F.col("outgoing"), -1).otherwise(1))).alias("slot")
+
+
+def _legs_with_partners(batch: DataFrame, earlier: DataFrame, within: timedelta) -> DataFrame:
+    """The legs, ``new`` or not, whose party moved the same amount the other way at about that time.
+
+    Most have no such partner, so legs seek each other by a digest alone. Digests that collide only let a leg too
+    many through to the pairing. Parties and transaction hashes come packed.
+    """
+    moves = legs(batch.withColumn("new", F.lit(True)).unionByName(earlier.withColumn("new", F.lit(False))))
+    opposites = moves.select("party", "amount", (~F.col("outgoing")).alias("outgoing"), _partner_slots(within))
+    sought = opposites.select(F.xxhash64(*opposites.columns).alias("place"))
+    return (
+        moves.withColumn("place", F.xxhash64("party", "amount", "outgoing", _slot(within)))
+        .withColumns({name: packed_hex(name) for name in ("party", "tx_hash")})
+        .join(sought.hint("merge"), "place", "left_semi")
+        .drop("place", "counterparty")
+    )
+
+
+def _pass_throughs(moves: DataFrame, within: timedelta) -> DataFrame:
+    """The pairs with at least one new leg. A pair that is wholly new is found from its incoming end."""
+    leg, outgoing, slot = F.struct(*TRANSFER_KEY, "block_timestamp"), F.col("outgoing"), _slot(within)
+    new = moves.where("new").select("party", "amount", outgoing, _partner_slots(within), leg.alias("own"))
+    partners = moves.where(outgoing | ~F.col("new"))
     offered = partners.select("party", "amount", (~outgoing).alias("outgoing"), slot.alias("slot"), leg.alias("other"))
 
     came, went = (F.when(side, F.col("other")).otherwise(F.col("own")) for side in (outgoing, ~outgoing))
     came_at, went_at = came["block_timestamp"], went["block_timestamp"]
     pairs = pair_join(new, offered, ["party", "amount", "outgoing", "slot"])
-    return pairs.where((went_at > came_at) & (went_at <= came_at + F.lit(within))).select(
+    alerts = pairs.where((went_at > came_at) & (went_at <= came_at + F.lit(within))).select(
         F.col("party").alias("address"),
         *[came[name].alias(f"in_{name}") for name in TRANSFER_KEY],
         *[went[name].alias(f"out_{name}") for name in TRANSFER_KEY],
         "amount",
         seconds_between(came_at, went_at).alias("delay_seconds"),
     )
+    return alerts.withColumns({name: unpacked_hex(name) for name in ("address", "in_tx_hash", "out_tx_hash")})
