@@ -6,7 +6,7 @@ from collections import defaultdict, deque
 import pytest
 from pyspark.sql.classic.dataframe import DataFrame
 
-from tests.support import AS_IF_LARGE, at, frame, rows, sql_rows
+from tests.support import AS_IF_LARGE, at, frame, physical_plan, rows, sql_rows
 from tidepeg.analytics.holdings import holding_ages
 from tidepeg.functions.assets import ZERO_ADDRESS
 from tidepeg.queries.fragments import EXACT_USDT_PAYMENTS, OPENING_HOLDINGS
@@ -57,3 +57,41 @@ def test_hashes_order_a_second_as_text_and_are_shuffled_only_twice(spark, monkey
         assert rows(ages, "tx_hash", "from_receipts") == [("0xAB", 0), ("0xaa", 5), ("0xb", 5)]
     shuffled = re.findall(r"\) Exchange\s+Input .*", capsys.readouterr().out)
     assert sum("tx_hash" in columns for columns in shuffled) == 2
+
+
+def test_ordered_moves_are_read_once_each_for_hours_receipts_and_payments(spark, awkward_tables):
+    with settings(spark, AS_IF_LARGE):
+        plan = physical_plan(transfer_holding_age(spark, awkward_tables))
+    scans = [line for line in plan.splitlines() if "FileScan" in line and "balance" not in line]
+    assert (len(scans), plan.count("Exchange"), plan.count("Join")) == (3, 4, 0)
+
+
+def test_null_repeated_and_tiny_transfers(spark):
+    # The transfers are made up for the test.
+    moves = [
+        ("a", "09:00:00", "0xME", None, 3.0),
+        ("b", "10:00:00", "0xme", "", 4.0),
+        ("c", "10:10:00.7", None, "0xme", 6.0),
+        ("d", "10:15:00", ZERO_ADDRESS, "0xme", 1e-9),
+        ("e", "10:20:00", ZERO_ADDRESS, "0xme", 2.0),
+        ("f", "10:25:00", "0xme", "0xyou", 1e-9),
+        ("g", "10:30:00.2", "0xme", "0xyou", 4.0),
+        ("h", "10:40:00", "0xme", "0xME", 1.0),
+        ("i", "10:50:00", "0xme", "0xyou", None),
+        ("j", "12:00:00", "0xme", "0xyou", 5.0),
+        ("k", "13:00:00", "0xme", "0xyou", 1.0),
+        ("k", "14:00:00", "", None, 1.0),
+        (None, None, "0xyou", None, 1.0),
+    ]
+    paid = [(name, 0, time and at(f"2024-01-01 {time}"), a, b, "USDT", amount) for name, time, a, b, amount in moves]
+    balances = frame(spark, "opening_balances", [("0xMe", "USDT", balance) for balance in (5.0, 2.0, None)])
+    assert rows(holding_ages(frame(spark, "token_transfers", paid * 2), balances).drop("event_index")) == [
+        (None, "0xyou", 1, 0, 0, 1, None),
+        ("a", "0xme", 3, 3, 0, 0, None),
+        ("b", "0xme", 4, 2, 0, 2, None),
+        ("f", "0xme", 0, 0, 0, 0, None),
+        ("g", "0xme", 4, 0, 4, 0, 1199),
+        ("j", "0xme", 5, 0, 4, 1, (6599 + 6000) / 2),
+        ("k", "", 1, 0, 1, 0, 14400),
+        ("k", "0xme", 1, 0, 0, 1, None),
+    ]

transfer_holding_age: send receipts to the hours that spend them

Symptom: Every transfer was staged twice, and the two staged tables were scanned eight times and joined back together.
Evidence: For 821,117 transfers the query read 9,744,153 rows in 10 scans and 17 stages, and shuffled 417 MB.
Fix: Match hours in the pass that totals them and route receipts to their payments, which drops the second staged table and all four joins.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 806 -> 737 s, shuffle 4.23 -> 2.68 GB, spill 0.00 -> 0.00 GB, read 3.05 -> 1.85 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 3542 -> 2708 s, shuffle 25.61 -> 16.19 GB, spill 0.00 -> 0.00 GB, read 18.71 -> 11.42 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 554 -> 554 MB; with hot keys, at 1 GB of input CPU 836 -> 553 s, shuffle 3.78 -> 2.45 GB, spill 0.00 -> 0.00 GB, read 2.86 -> 1.76 GB, longest task 17 -> 11 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -91,43 +91,26 @@ def holding_ages(transfers: DataFrame, balances: DataFrame, symbol: str = USDT)
     """What each transfer spent, oldest funds first, and how long the spent receipts had rested on average.
 
     A sender spends its opening holding, then its receipts in order. What it sends beyond that is ``uncovered`` and
-    leaves no debt. All that an address ever had is laid out on one line, on which a receipt and the covered part of
-    a payment are each a stretch; a payment spends the receipts that it overlaps. Stretches are matched first as
-    whole hours and then within hours, so the history of a hot wallet is never sorted in one task.
+    leaves no debt. An address's payments and receipts are each laid end to end, and a payment spends the receipts
+    that it overlaps. Stretches are matched first as whole hours and then within hours, so the history of a hot
+    wallet is never sorted in one task.
 
-    Once they are in order, moves and addresses go by numbers. Their long names rejoin only for the result.
+    Receipts travel to the hours that spend them, so the payments, with their long names, need no join.
     """
     paid = exact_amounts(payments(transfers, [symbol])).where(~F.col("from_address").eqNullSafe(F.col("to_address")))
     moves = stage(_summed_within_hours(paid))
     opening = opening_holdings(balances, [symbol]).withColumn("address", packed_hex("address"))
-    placed = stage(_on_the_line(moves, opening))
-    stretches, place = placed.where("start < end"), ("address", "hour", "start", "end")
-    receipts = stretches.where("not outgoing").select(*place, F.col("block_timestamp").alias("received_at"))
-    spendings = stretches.where("outgoing").select(*place, "move", "block_timestamp")
-
-    def by_hour(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("address", "hour").agg(F.min("start").alias("start"), F.max("end").alias("end"))
-
-    hours = _overlaps(by_hour(spendings), by_hour(receipts).withColumnRenamed("hour", "receipt_hour"), ["address"])
-    routed = _overlaps(spendings, hours, ["address", "hour"]).drop("hour").withColumnRenamed("receipt_hour", "hour")
-    rested = (F.col("end") - F.col("start")).cast("double") * seconds_between("received_at", "block_timestamp")
-    ages = _overlaps(routed, receipts, ["address", "hour"]).groupBy("move").agg(F.sum(rested).alias("rested"))
-
-    from_receipts = F.greatest("end", "opening") - F.greatest("start", "opening")
-    parts = {
-        "amount": F.col("amount"),
-        "from_opening": F.least("end", "opening") - F.least("start", "opening"),
-        "from_receipts": from_receipts,
-        "uncovered": F.col("amount") - (F.col("end") - F.col("start")),
-    }
-    names = moves.where("outgoing").select("move", *TRANSFER_KEY, F.col("address").alias("sender"))
-    spent = placed.where("outgoing").join(names, "move").join(ages, "move", "left")
+    lots = _spent_lots(moves.where("not outgoing and amount > 0"), _draws(_on_the_line(moves, opening)))
+
+    from_receipts = F.col("amount") - F.col("from_opening") - F.col("uncovered")
+    parts = ("amount", "from_opening", "from_receipts", "uncovered")
+    spent = _settled(moves.where("outgoing"), lots).withColumn("from_receipts", from_receipts)
     return spent.select(
         unpacked_hex("tx_hash").alias("tx_hash"),
         "event_index",
-        unpacked_hex("sender").alias("sender"),
-        *[part.cast(_RESULT_AMOUNT).alias(name) for name, part in parts.items()],
-        F.try_divide("rested", from_receipts).alias("age_seconds"),
+        unpacked_hex("address").alias("sender"),
+        *[F.col(part).cast(_RESULT_AMOUNT) for part in parts],
+        F.try_divide("rested", "from_receipts").alias("age_seconds"),
     )
 
 
@@ -136,9 +119,10 @@ def _running(amount: Column | str, rows: WindowSpec) -> Column:
 
 
 def _summed_within_hours(paid: DataFrame) -> DataFrame:
-    """Each side of a payment once, as a numbered ``move`` with what its address has moved so far in that hour.
+    """Each side of a payment once, with what its address has moved so far in that hour.
 
-    One shuffle drops repeated deliveries and orders the rest. The numbers hold only once the result is staged.
+    One shuffle drops repeated deliveries and orders the rest. An address's hour goes by the number of its
+    ``first_move``, which holds only once the result is staged.
     """
     amount, outgoing, excess = F.col("amount"), F.col("outgoing"), F.col("sent") - F.col("received")
     names = [packed_hex("party").alias("address"), packed_hex("tx_hash").alias("tx_hash"), "event_index"]
@@ -160,53 +144,119 @@ def _summed_within_hours(paid: DataFrame) -> DataFrame:
             }
         )
         .withColumn("tx_hash", F.when(outgoing, F.col("tx_hash")))
-        .drop("tx_text")
+        .drop("tx_text", "move")
     )
 
 
 def _on_the_line(moves: DataFrame, opening: DataFrame) -> DataFrame:
-    """Where each move ``start``s and ``end``s on its address's line, whose first stretch is the ``opening``.
+    """Where each hour lies on the line of all that its address ever had, which begins with the opening holding.
 
-    An address has spent all that it sent but the deepest shortfall that it has had. In the result, it goes by the
-    number of its first move.
+    An address has spent all that it sent but the deepest shortfall that it has had. ``held`` is what it has left
+    when the hour begins, and ``opening`` what is left of its opening holding, below zero once it has spent more.
     """
-    amount, outgoing, excess = F.col("amount"), F.col("outgoing"), F.col("sent") - F.col("received")
-    earlier = Window.partitionBy("address").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-    debt = F.col("sent_before") - F.col("had_before")
-    hours = (
-        moves.where("closes_hour")
-        .select("address", "hour", "first_move", "sent", "received", F.greatest("worst_excess", excess).alias("excess"))
-        .join(opening.select("address", amount.alias("opening")), "address", "left")
-        .withColumn("opening", F.coalesce("opening", F.lit(0)))
-        .withColumn("line", F.coalesce(F.first("first_move").over(earlier), "first_move"))
-        .withColumn("sent_before", _running("sent", earlier))
-        .withColumn("had_before", F.col("opening") + _running("received", earlier))
-        .withColumn("shortfall", F.greatest(F.max(debt + F.col("excess")).over(earlier), F.lit(0)))
-        .select("first_move", "line", "opening", "sent_before", "had_before", "shortfall")
+    excess = F.greatest("worst_excess", F.col("sent") - F.col("received")).alias("excess")
+    hours = moves.where("closes_hour").select("address", "hour", "first_move", "sent", "received", excess)
+    # An opening holding has no first move, so it sorts before every hour.
+    earlier = Window.partitionBy("address").orderBy("hour", "first_move").rowsBetween(Window.unboundedPreceding, -1)
+    sent_before, had_before = F.col("sent_before"), F.col("had_before")
+    deepest = sent_before - had_before + F.col("excess")
+    return (
+        hours.unionByName(opening.select("address", F.col("amount").alias("opening")), allowMissingColumns=True)
+        .withColumns({f"{name}_before": _running(name, earlier) for name in ("opening", "sent", "received")})
+        .where("first_move is not null")
+        .withColumn("had_before", F.col("opening_before") + F.col("received_before"))
+        .withColumn("shortfall", F.greatest(F.max(deepest).over(earlier), F.lit(0)))
+        .withColumn("spent_before", (sent_before - F.col("shortfall")).cast(_RUNNING_AMOUNT))
+        .withColumn("spent", (sent_before + F.col("sent") - F.greatest("shortfall", deepest)).cast(_RUNNING_AMOUNT))
+        .withColumn("held", had_before - F.col("spent_before"))
+        .withColumn("opening", F.col("opening_before") - F.col("spent_before"))
     )
 
-    sent, had = F.col("sent_before") + F.col("sent"), F.col("had_before") + F.col("received")
-    shortfall = F.greatest("shortfall", debt + F.col("worst_excess"))
-    start = F.when(outgoing, sent - shortfall).otherwise(had) - amount
-    end = F.when(outgoing, sent - F.greatest(shortfall, debt + excess)).otherwise(had)
-    hour = F.date_trunc("hour", "block_timestamp").alias("hour")
-    own = ["move", F.col("line").alias("address"), hour, "block_timestamp", "outgoing", "amount", "opening"]
-    bounds = [start.cast(_RUNNING_AMOUNT).alias("start"), end.cast(_RUNNING_AMOUNT).alias("end")]
-    return moves.join(hours, "first_move").select(*own, *bounds)
 
+def _draws(hours: DataFrame) -> DataFrame:
+    """The stretch that each paying hour, the ``payer``, takes of the receipts of each hour.
+
+    It is measured from the first of those receipts, which lies ``shift`` after the first funds that the payer spends.
+    Every payer has a draw, if only an empty one on itself, to tell its payments what it ``held``.
+    """
+    paying = F.struct(F.col("spent").alias("end"), "first_move", "spent_before", "held", "opening")
+    receiving = F.struct((F.col("had_before") + F.col("received")).alias("end"), "first_move", "had_before")
+    pays = F.col("pays")
+    sides = hours.withColumn("pays", F.explode(F.array(F.lit(True), F.lit(False))))
+    stretches = sides.where("if(pays, sent, received) > 0").select(
+        "address",
+        F.when(pays, F.col("spent_before")).otherwise(F.col("had_before")).alias("start"),
+        F.when(pays, paying).alias("need"),
+        F.when(~pays, receiving).alias("funds"),
+    )
+    origin = F.coalesce("funds.had_before", "start")
+    draw = F.struct(
+        (F.col("end") - origin).alias("end"),
+        F.col("need.first_move").alias("payer"),
+        (origin - F.col("need.spent_before")).alias("shift"),
+        "need.held",
+        "need.opening",
+    )
+    return _overlaps(stretches, "address").select(
+        F.coalesce("funds.first_move", "need.first_move").alias("first_move"),
+        (F.col("start") - origin).alias("start"),
+        draw.alias("need"),
+    )
 
-def _overlaps(a: DataFrame, b: DataFrame, keys: list[str]) -> DataFrame:
-    """The common parts of two sets of stretches, each disjoint within a key, with the other columns of both."""
 
-    def packed(rows: DataFrame, side: str) -> DataFrame:
-        others = F.struct(*rows.drop(*keys, "start", "end").columns).alias("others")
-        return rows.select(*keys, "start", F.lit(side).alias("side"), F.struct("end", others).alias(side))
+def _spent_lots(receipts: DataFrame, draws: DataFrame) -> DataFrame:
+    """The parts of receipts that each hour spends, as stretches of what it sends. An empty draw has no ``funds``."""
+    receipt = F.struct(F.col("received").alias("end"), "block_timestamp", "worst_excess").alias("funds")
+    stretches = receipts.select("first_move", (F.col("received") - F.col("amount")).alias("start"), receipt)
+    # A receipt cannot cover what was sent before it in its own hour.
+    shift = F.greatest("need.shift", F.when(F.col("need.payer") == F.col("first_move"), F.col("funds.worst_excess")))
+    lot = F.struct((F.col("end") + shift).alias("end"), "funds.block_timestamp")
+    return _overlaps(draws.unionByName(stretches, allowMissingColumns=True), "first_move").select(
+        F.col("need.payer").alias("first_move"),
+        (F.col("start") + shift).alias("start"),
+        F.when(F.col("funds").isNotNull(), lot).alias("funds"),
+        "need.held",
+        "need.opening",
+    )
 
-    so_far = Window.partitionBy(*keys).orderBy("start", "side").rowsBetween(Window.unboundedPreceding, 0)
+
+def _settled(paid: DataFrame, lots: DataFrame) -> DataFrame:
+    """Each payment's parts ``from_opening`` and ``uncovered``, and its lots times the seconds that they ``rested``."""
+    own = [*TRANSFER_KEY, "address", "block_timestamp", "amount"]
+    payment = F.when(F.col("outgoing"), F.struct(F.col("sent").alias("end"), *own, "received", "worst_excess"))
+    start = F.coalesce("start", F.col("sent") - F.col("amount"))
+    by_hour = paid.unionByName(lots, allowMissingColumns=True).repartition("first_move").withColumn("start", start)
+    parts = _overlaps(by_hour.select(*lots.columns, payment.alias("need")), "first_move")
+
+    sent, amount = F.col("need.end"), F.col("need.amount")
+    held, opening = (F.coalesce(name, F.lit(0)) for name in ("held", "opening"))
+    short_before = F.greatest(F.col("need.worst_excess") - held, F.lit(0))
+    short = F.greatest(sent - F.col("need.received") - held, short_before)
+    from_opening = F.least(sent - short, opening) - F.least(sent - amount - short_before, opening)
+    seconds = seconds_between("funds.block_timestamp", "need.block_timestamp")
+    return parts.groupBy(
+        "first_move",
+        *[F.col("need")[name].alias(name) for name in own],
+        from_opening.cast(_RUNNING_AMOUNT).alias("from_opening"),
+        (short - short_before).cast(_RUNNING_AMOUNT).alias("uncovered"),
+    ).agg(F.sum((F.col("end") - F.col("start")).cast("double") * seconds).alias("rested"))
+
+
+def _overlaps(stretches: DataFrame, key: str) -> DataFrame:
+    """The parts, from ``start`` to ``end``, that each ``need`` has in common with ``funds`` of the same key.
+
+    A stretch has a ``start`` and one of those two structs, which holds its ``end``; those of one kind are disjoint.
+    A need that starts outside all funds also gets an empty part without any. Other columns are filled forward.
+    """
+    start, end, goes_on = F.col("start"), F.least("need.end", "funds.end"), F.col("goes_on")
+    along = Window.partitionBy(key).orderBy("start", "brings_funds", "goes_on")
+    so_far = along.rowsBetween(Window.unboundedPreceding, 0)
+    latest = {name: F.last(name, ignorenulls=True).over(so_far) for name in stretches.drop(key, "start").columns}
+    covered = (start < F.col("need.end")) & (start < F.col("funds.end"))
+    met_at_once = goes_on & start.eqNullSafe(F.col("next_start"))
     return (
-        packed(a, "a")
-        .unionByName(packed(b, "b"), allowMissingColumns=True)
-        .withColumns({side: F.last(side, ignorenulls=True).over(so_far) for side in "ab"})
-        .where("start < a.end and start < b.end")
-        .select(*keys, "start", F.least("a.end", "b.end").alias("end"), "a.others.*", "b.others.*")
+        stretches.withColumns({"brings_funds": F.col("funds").isNotNull(), "goes_on": start < F.col("need.end")})
+        .withColumns({**latest, "next_start": F.lead("start").over(along)})
+        .where(covered | (goes_on.isNotNull() & ~met_at_once))
+        .withColumns({"funds": F.when(covered, F.col("funds")), "end": F.when(covered, end).otherwise(start)})
     )
