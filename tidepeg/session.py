market_candle_export: read small export files in few tasks

Symptom: Reading the CSV export back took more CPU than selecting and writing the candles.
Evidence: Its 4,084 files of about 6 KB were listed in 4,084 tasks and read in 1,022, which took 27 of the query's 49 JVM and GC seconds.
Fix: Size the export reader for small files: a lower cost per opened file, folders listed in batches and small parser buffers, leaving the caller's settings alone.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1068 -> 808 s, shuffle 0.61 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 126 -> 119 s, peak JVM execution memory of a task 111 -> 111 MB; at 6 GB of input CPU 5025 -> 3717 s, shuffle 3.50 -> 3.50 GB, spill 0.00 -> 0.00 GB, read 2.16 -> 2.16 GB, longest task 853 -> 683 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1232 -> 921 s, shuffle 0.61 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 150 -> 137 s, peak JVM execution memory of a task 111 -> 111 MB.

@@ -103,6 +103,14 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+def session_with(spark: SparkSession, values: Mapping[str, str]) -> SparkSession:
+    """A copy of the session with some other settings. Files loaded through it are scanned under those, however late."""
+    copy = spark.newSession()
+    for key, value in {**spark.conf.getAll, **values}.items() - copy.conf.getAll.items():
+        copy.conf.set(key, value)
+    return copy
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether the session runs in one process instead of on a cluster."""
     return spark.sparkContext.master.partition("[")[0] == "local"

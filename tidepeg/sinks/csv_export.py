@@ -4,8 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidepeg.functions.times import SECOND_FORMAT
+from tidepeg.session import fixed_partitions, session_with
 from tidepeg.sinks.table import WRITE_MODES
 
 # RFC 4180 quoting, which spreadsheets and pandas expect, with text kept exactly as it is.
@@ -19,6 +21,12 @@ _DIALECT = {
 # Spark reads quoted empty text as null unless it is first given another spelling.
 _EMPTY_TEXT = "\0empty\0"
 
+# Exports are mostly small files, one to a folder. By default Spark lists each folder in a task of its own, counts
+# each file as 4 MB more than it is when it fills tasks, and gives it buffers for a million characters.
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_SMALL_FILES = {"spark.sql.files.openCostInBytes": "64k"}
+_BUFFERED_CHARACTERS = 16_384
+
 
 def export_csv(
     rows: DataFrame, path: str, folders: Sequence[str], order: Sequence[str], mode: str, *, header: bool = True
@@ -42,6 +50,10 @@ def export_headers(folders: DataFrame, path: str, columns: Sequence[str]) -> Non
 
 def read_export(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read all files of an export as one table. A file whose header differs from the schema is an error."""
+    fields = StructType.fromDDL(schema)
     checks = {"header": True, "enforceSchema": False, "mode": "FAILFAST"}
-    rows = spark.read.load(path, "csv", schema, multiLine=True, emptyValue=_EMPTY_TEXT, **checks, **_DIALECT)
-    return rows.replace(_EMPTY_TEXT, "")
+    buffers = {"inputBufferSize": _BUFFERED_CHARACTERS, "maxColumns": len(fields) + 1}
+    reader = session_with(spark, {**_SMALL_FILES, _LISTING_TASKS: str(fixed_partitions(spark))}).read
+    rows = reader.load(path, "csv", fields, multiLine=True, emptyValue=_EMPTY_TEXT, **checks, **buffers, **_DIALECT)
+    # The union hands the rows back to the caller's session, whose settings then govern everything but the scan.
+    return spark.createDataFrame([], rows.schema).limit(0).union(rows).replace(_EMPTY_TEXT, "")
