@@ -3,11 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_table, at, data_files, frame, rows, run_sql, stopped_after_writing
+from tests.support import assert_same_table, at, data_files, frame, physical_plan, rows, run_sql, stopped_after_writing
 from tidepeg import Inputs
 from tidepeg.plans.wallets import registry_table, seed_registry
 from tidepeg.queries import streams
 from tidepeg.queries.wallets import WALLET_REGISTRY_LOAD_SQL
+from tidepeg.scratch import Staged
 from tidepeg.sources.inputs import SCHEMAS
 from tidepeg.streaming import rates, trades, transfers, wallets
 from tidepeg.streaming.feeds import Feed
@@ -161,6 +162,40 @@ def test_payments_without_a_partner_stay_out_of_the_pairing(feed, warehouse, mon
     assert paired == [(4, 1)]
 
 
+def test_a_batch_is_matched_from_the_payments_table_without_a_second_copy(feed, warehouse, monkeypatch):
+    stage, scans = Staged.__init__, []
+
+    def counted(staged, result, *args):
+        scans.append(physical_plan(result).count("FileScan"))
+        stage(staged, result, *args)
+
+    monkeypatch.setattr(Staged, "__init__", counted)
+    for move in [("2024-01-01 11:00", "0xb", "0xc"), ("2024-01-01 10:00", "0xa", "0xb")]:
+        pay(feed, move)
+        transfers.alert_pass_through(feed.stream(), warehouse).awaitTermination()
+    assert rows(transfers.pass_through_table(warehouse).read(), "delay_seconds", "batch_id") == [(3600, 1)]
+    # A copy of the live batch would be staged without any file scan.
+    assert 0 not in scans and max(scans) == 2
+
+
+@pytest.mark.parametrize("last_written", ["pass_through_payments", "pass_through_alerts"])
+def test_null_repeated_and_empty_deliveries_alert_once_across_a_stop(feed, warehouse, last_written):
+    def arrive(*moves):
+        paid = [(name, 0, time and at(f"2024-01-01 {time}"), a, b, "USDT", sent) for name, time, a, b, sent in moves]
+        feed.deliver(frame(feed.spark, "token_transfers", paid))
+        transfers.alert_pass_through(feed.stream(), warehouse).awaitTermination()
+
+    # The transfers are made up for the test.
+    receipts = [("a", "10:00", None, "", 1.0), ("b", "10:00", "0xa", None, 1.0), ("c", "10:00", "0xa", "", None)]
+    payouts = [("d", "10:10", "", None, 1.0), ("e", "10:10", None, "0xc", 1.0), ("f", "10:10", "", "0xc", None)]
+    arrive(("timeless", None, "0xa", "", 1.0))
+    with stopped_after_writing(last_written):
+        arrive(*receipts, *payouts, *receipts)
+    arrive(*payouts)
+    arrive()
+    assert rows(transfers.pass_through_table(warehouse).read()) == [("", "a", 0, "d", 0, 1.0, 600, 1)]
+
+
 def test_a_lateness_bound_releases_state_and_keeps_rows_within_it(feed, warehouse):
     pay(feed, ("2024-01-01 10:00", "0xold", "0xolder"), ("2024-01-09 10:30", "0xb", "0xc"))
     options = StreamOptions(every="100 milliseconds", max_lateness="2 days", state_partitions=2)

@@ -52,12 +52,17 @@ def store_batches(
     table: Table,
     options: StreamOptions,
     store: Callable[[DataFrame, int], object],
+    *,
+    stage_first: bool = True,
 ) -> StreamingQuery:
     """Start a query that hands each batch of new or changed rows, and the batch's id, to ``store``.
 
     After a stop the last batch may come again, so ``store`` must be idempotent. The batch is staged first: its
     stateful steps then run once, and ``store`` reads it in the warehouse's session, where adaptive execution can
     split hot keys as it cannot inside a stateful query.
+
+    A ``store`` that uses the batch just once, to write all of it to a table, can do without ``stage_first``. It then
+    gets empty batches too.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -65,4 +70,5 @@ def store_batches(
             if staged.rows:
                 store(staged.frame, batch_id)
 
-    return start(rows.writeStream.outputMode("update").foreachBatch(handle), warehouse, table, options)
+    writer = rows.writeStream.outputMode("update").foreachBatch(handle if stage_first else store)
+    return start(writer, warehouse, table, options)

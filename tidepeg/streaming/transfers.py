@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,12 +13,16 @@ from tidepeg.operators.labels import describe_side, entities, involved, label_co
 from tidepeg.operators.sessions import as_sessions, merge_sessions
 from tidepeg.operators.transfers import ENDS, TRANSFER_KEY, legs, of_token, payments
 from tidepeg.scratch import Staged, stage
+from tidepeg.session import settings
 from tidepeg.sinks.table import Table
 from tidepeg.sinks.warehouse import Warehouse
 from tidepeg.streaming.runtime import UNTIL_CAUGHT_UP, StreamOptions, store_batches, watermarked
 
 SESSION_GAP = timedelta(minutes=30)
 
+# A time filter skips a sorted file page by page, and a batch's files may be smaller than one default page.
+_SMALL_PAGES = {"parquet.page.row.count.limit": "2000"}
+
 
 def _first_deliveries(transfers: DataFrame, options: StreamOptions, *columns: str) -> DataFrame:
     """Each transfer once. State holds only its key and its time, by which a watermark can release it."""
@@ -159,6 +163,7 @@ def alert_pass_through(
 
     Either transfer may arrive first. Earlier payments wait in a table instead of in the state of a join, so a batch
     reads only those near its own times, and a hot wallet that moves one round amount is shared among many tasks.
+    A batch goes straight into that table and is matched from there.
     """
     table = pass_through_table(warehouse)
     seen = warehouse.table(
@@ -169,17 +174,27 @@ def alert_pass_through(
     )
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        time = F.col("block_timestamp")
-        bounds = batch.agg(F.unix_micros(F.min(time) - F.lit(within)), F.unix_micros(F.max(time) + F.lit(within)))
-        near = time.between(*[F.timestamp_micros(F.lit(bound)) for bound in bounds.first()])
-        earlier = seen.read().where((F.col("batch_id") < batch_id) & near).drop("batch_id")
-        with Staged(_legs_with_partners(batch, earlier, within)) as candidates:
+        near, number = _keep_payments(batch.withColumn("batch_id", F.lit(batch_id)), seen, within), F.col("batch_id")
+        if near is None:
+            return
+        nearby = seen.read().where((number <= batch_id) & near).withColumn("new", number == batch_id)
+        with Staged(_legs_with_partners(nearby.drop("batch_id"), within)) as candidates:
             alerts = _pass_throughs(candidates.frame, within)
-            for target, rows in ((table, alerts), (seen, batch.sortWithinPartitions(time))):
-                target.write(rows.withColumn("batch_id", F.lit(batch_id)), "replace_partitions", clustered=True)
+            table.write(alerts.withColumn("batch_id", F.lit(batch_id)), "replace_partitions", clustered=True)
 
     paid = _first_deliveries(payments(transfers), options, *ENDS, "amount")
-    return store_batches(paid, warehouse, table, options, store)
+    return store_batches(paid, warehouse, table, options, store, stage_first=False)
+
+
+def _keep_payments(batch: DataFrame, seen: Table, within: timedelta) -> Column | None:
+    """Store a batch in time order. Unless it is empty, return the test for payments near its times."""
+    time, reach = F.col("block_timestamp"), Observation()
+    bounds = {"since": F.min(time) - F.lit(within), "until": F.max(time) + F.lit(within)}
+    measured = batch.observe(reach, *[F.unix_micros(bound).alias(name) for name, bound in bounds.items()])
+    with settings(batch.sparkSession, _SMALL_PAGES):
+        if not seen.write(measured.sortWithinPartitions(time), "replace_partitions", clustered=True):
+            return None
+    return time.between(*[F.timestamp_micros(F.lit(reach.get[name])) for name in bounds])
 
 
 def _slot(within: timedelta) -> Column:
@@ -192,13 +207,13 @@ def _partner_slots(within: timedelta) -> Column:
     return F.explode(F.array(slot, slot + F.when(F.col("outgoing"), -1).otherwise(1))).alias("slot")
 
 
-def _legs_with_partners(batch: DataFrame, earlier: DataFrame, within: timedelta) -> DataFrame:
+def _legs_with_partners(paid: DataFrame, within: timedelta) -> DataFrame:
     """The legs, ``new`` or not, whose party moved the same amount the other way at about that time.
 
     Most have no such partner, so legs seek each other by a digest alone. Digests that collide only let a leg too
     many through to the pairing. Parties and transaction hashes come packed.
     """
-    moves = legs(batch.withColumn("new", F.lit(True)).unionByName(earlier.withColumn("new", F.lit(False))))
+    moves = legs(paid)
     opposites = moves.select("party", "amount", (~F.col("outgoing")).alias("outgoing"), _partner_slots(within))
     sought = opposites.select(F.xxhash64(*opposites.columns).alias("place"))
     return (
