@@ -110,6 +110,18 @@ def test_a_key_that_is_frequent_on_both_sides_is_paired_by_many_tasks(spark):
     assert sum(per_task) == 400_000 and max(per_task) < 170_000
 
 
+@pytest.mark.parametrize("repeats", [0, 2, 2000])
+def test_pairing_shuffles_each_side_once_with_or_without_a_frequent_key(spark, repeats):
+    left = frame(spark, "key string, a int", [("k", 1), ("k", 1), ("", 2), (None, 3), ("alone", 4)])
+    right = frame(spark, "key string, b int", [("", None), *[(key, b) for key in ("k", None) for b in range(repeats)]])
+    # Sides of unknown size are planned like large tables.
+    left, right = (spark.createDataFrame(side.rdd, side.schema) for side in (left, right))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "256k"}):
+        pairs = pair_join(left, right, ["key"])
+        assert physical_plan(pairs).count("Exchange hashpartitioning") == 2
+        assert rows(pairs) == [("", 2, None), *sorted([("k", 1, b) for b in range(repeats)] * 2)]
+
+
 def requests_for_a_year(spark, count):
     period = ["timestamp'2024-01-01 00:10' AS start_ts", "timestamp'2025-01-01' AS end_ts"]
     return spark.range(count).selectExpr("id AS request_id", "string(id) AS exchange", "string(id) AS symbol", *period)

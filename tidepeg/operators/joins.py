@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tidepeg.functions.times import HOUR, MICROSECOND
+from tidepeg.scratch import Staged
 
 _BUCKETS_PER_PERIOD = 4
 _ROWS_PER_SLICE = 500
@@ -33,10 +34,15 @@ def lookup(
 def pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner join for keys that may be frequent on both sides, where few bytes can make a great many pairs.
 
-    The right rows of a key are dealt into slices by their number, and its left rows go to every slice.
+    The right rows of a key are dealt into slices by their number, and its left rows go to every slice. The keys that
+    need several are staged first. Spark would otherwise shuffle both sides to meet them before it saw how few they are.
     """
-    slices = right.groupBy(*keys).agg(F.ceil(F.count("*") / _ROWS_PER_SLICE).alias("_slices")).where("_slices > 1")
-    count = F.coalesce("_slices", F.lit(1))
+    needed = right.groupBy(*keys).agg(F.ceil(F.count("*") / _ROWS_PER_SLICE).alias("_slices"))
+    frequent = Staged(needed.where("_slices > 1"))
+    if not frequent.rows:
+        frequent.discard()
+        return lookup(left, right, keys, "inner")
+    slices, count = frequent.frame, F.coalesce("_slices", F.lit(1))
     dealt = lookup(right, slices, keys).withColumn("_slice", F.pmod(F.xxhash64(*right.columns), count))
     copied = lookup(left, slices, keys).withColumn("_slice", F.explode(F.sequence(F.lit(0), count - 1)))
     return lookup(copied.drop("_slices"), dealt.drop("_slices"), [*keys, "_slice"], "inner").drop("_slice")
