@@ -1,5 +1,7 @@
 """The streaming jobs under disorder, repeated deliveries and stops."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -210,3 +212,11 @@ def test_a_lateness_bound_releases_state_and_keeps_rows_within_it(feed, warehous
     operators = [operator for progress in query.recentProgress for operator in progress.stateOperators]
     released = {operator.operatorName for operator in operators if operator.numRowsRemoved}
     assert released == {operator.operatorName for operator in operators} == {"dedupe"}
+
+
+def test_state_partitions_reserve_no_disk_that_they_do_not_use(spark, feed, warehouse):
+    local = Path(spark._jvm.org.apache.spark.util.Utils.getLocalDir(spark._jsc.sc().conf()))
+    earlier = set(local.rglob("MANIFEST-*"))
+    pay(feed, ("2024-01-01 10:00", "0xa", "0xb"))
+    transfers.alert_pass_through(feed.stream(), warehouse).awaitTermination()
+    assert max(file.stat().st_blocks * 512 for file in set(local.rglob("MANIFEST-*")) - earlier) < 2**20
